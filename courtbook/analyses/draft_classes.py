@@ -1,6 +1,6 @@
 """Which draft classes, colleges and countries produced the most career value."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from courtbook.functions.numbers import zero_if_null
@@ -53,6 +53,44 @@ def draft_class_strength(spark: SparkSession, source_dir: str) -> DataFrame:
     return ranked.drop("top_three_score").join(notable, "draft_year", "left")
 
 
+def draft_class_shrunk_strength(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rank draft classes by an average that a few stars in a small class cannot inflate.
+
+    Each class average is drawn towards the overall average by the share of its variance that is
+    mere sampling noise. ``reliability`` is the remaining share, from 0 to 1. The variances within
+    and between classes are the moment estimates of a one-way analysis of variance.
+    """
+    score, size = F.col(_SCORE), F.col("players")
+    by_year = drafted_players(Staging(spark, source_dir)).groupBy("draft_year")
+    classes = by_year.agg(*score_summary(), F.var_pop(score).alias("variance"))
+
+    # This window has no partition, but there is only one row per year in it.
+    def overall(value: Column) -> Column:
+        return F.sum(value.cast("double")).over(Window.partitionBy())
+
+    everyone, class_count = overall(size), overall(F.lit(1))
+    pooled = classes.withColumns(
+        {
+            "mean": overall(F.col("total_score")) / everyone,
+            "noise": F.try_divide(overall(size * F.col("variance")), everyone - class_count),
+        }
+    )
+    mean, noise = F.col("mean"), F.col("noise")
+    lead = F.col("avg_score") - mean
+    excess = overall(size * lead**2) - (class_count - 1) * noise
+    signal = F.greatest(F.try_divide(excess, everyone - overall(size**2) / everyone), F.lit(0.0))
+    reliability = F.coalesce(F.try_divide(signal, signal + noise / size), F.lit(0.0))
+    shrunk = pooled.withColumn("reliability", reliability).select(
+        "draft_year",
+        "players",
+        "avg_score",
+        "reliability",
+        (mean + F.col("reliability") * lead).alias("shrunk_score"),
+    )
+    rank = F.rank().over(Window.orderBy(F.desc("shrunk_score")))
+    return shrunk.withColumn("shrunk_rank", rank.cast("long"))
+
+
 def draft_class_early_career(spark: SparkSession, source_dir: str, seasons: int = 5) -> DataFrame:
     """Compare draft classes on their first seasons only, so unfinished careers are no handicap.
 

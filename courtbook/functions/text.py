@@ -41,3 +41,15 @@ def match_key(text: Column | str) -> Column:
     """Text reduced to its letters and digits, without case or accents. Null if none are left."""
     plain = F.translate(F.lower(text), "".join(_PLAIN_LETTERS), "".join(_PLAIN_LETTERS.values()))
     return null_if_empty(F.regexp_replace(plain, r"[^\p{L}\p{N}]+", ""))
+
+
+def slip_keys(text: Column) -> Column:
+    """Keys of which two texts share one if they are a slip of the pen apart.
+
+    The keys are hashes of the text itself and of the text without each character in turn. That
+    covers one character added, lost, changed or moved, and lets an equality join find such texts.
+    """
+    return F.transform(
+        F.sequence(F.lit(1), F.length(text) + 1),
+        lambda position: F.xxhash64(F.overlay(text, F.lit(""), position, F.lit(1))),
+    )

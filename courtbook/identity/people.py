@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtbook.functions.dates import parse_slash_date
-from courtbook.functions.text import match_key, null_if_empty
+from courtbook.functions.text import match_key, null_if_empty, slip_keys
 from courtbook.operators.graphs import connected_components, follow_chains
 from courtbook.operators.joins import lookup
 from courtbook.operators.ranking import first_row
@@ -24,7 +24,7 @@ from courtbook.runtime.session import run_together
 from courtbook.staging.corrections import correct_ids
 from courtbook.staging.layer import Staging
 
-NICKNAME_LENGTHS = (3, 4, 5)
+NICKNAME_LENGTHS = (2, 3, 4, 5)
 YOUNGEST_AGE = 16
 OLDEST_PLAYING_AGE = 50
 
@@ -165,7 +165,7 @@ def _loose_matches(mentions: DataFrame, register: DataFrame) -> DataFrame:
     name = ["last_key", "form"]
     by_name = sought.where(~F.col("form").isin("any", "none"))
     namesakes = materialize(_restricted_to(offered, by_name, name))
-    slips = F.explode(_with_one_character_less(F.col("id_key")))
+    slips = F.explode(slip_keys(F.col("id_key")))
     rules = {
         "loose_id": _only_match(
             sought, _restricted_to(offered, sought, ["id_key"]), ["id_key", "form"]
@@ -233,14 +233,6 @@ def _tagged(tag: str, names: Column) -> Column:
     return F.transform(F.array_distinct(names), lambda name: _joined(F.lit(tag), name))
 
 
-def _with_one_character_less(text: Column) -> Column:
-    """Hashes of the text itself, and of it without each one of its characters in turn."""
-    return F.transform(
-        F.sequence(F.lit(1), F.length(text) + 1),
-        lambda position: F.xxhash64(F.overlay(text, F.lit(""), position, F.lit(1))),
-    )
-
-
 def _has_own_id() -> Column:
     return F.col("player_id").isNotNull() & F.col("is_taken").isNull()
 

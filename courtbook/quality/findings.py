@@ -4,11 +4,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtbook.functions.codes import COACH, OPENING_STINT
+from courtbook.operators.profiles import profile_columns
 from courtbook.operators.reshape import union_all
-from courtbook.quality.checks import AcceptedValues, Relationship
+from courtbook.quality.checks import AcceptedValues, NotNull, Relationship
 from courtbook.quality.suite import DECLARED_CHECKS
 from courtbook.staging.admission import admitted
-from courtbook.staging.layer import Staging
+from courtbook.staging.layer import STAGING_VIEWS, Staging
 
 # The season that a row belongs to, in the models whose findings are dated.
 _SEASONS = {
@@ -20,6 +21,24 @@ _SEASONS = {
 }
 
 
+def check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Count the nulls in every column of every staging model, in one scan per model.
+
+    ``is_tested`` marks the columns with a declared not-null test. The other columns without nulls
+    are candidates for one.
+    """
+    staged = Staging(spark, source_dir)
+
+    def null_counts(model: str) -> DataFrame:
+        rows = staged.model(model)
+        tested = [name for name in rows.columns if NotNull(model, name) in DECLARED_CHECKS]
+        return profile_columns(rows).select(
+            F.lit(model).alias("model"), "*", F.col("column_name").isin(tested).alias("is_tested")
+        )
+
+    return union_all(map(null_counts, STAGING_VIEWS))
+
+
 def check_unique_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """List the repeated source keys that multiply mart rows.
 

@@ -2,11 +2,11 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
 
 from courtbook.functions.codes import COACH, COVERED_LEAGUE, DISPERSAL_ROUND, PLAYER
+from courtbook.operators.profiles import profile_columns
 from courtbook.operators.reshape import union_all
-from courtbook.sources.schemas import SOURCE_SCHEMAS, TEXT
+from courtbook.sources.schemas import SOURCE_SCHEMAS
 from courtbook.sources.warehouse import Warehouse
 from courtbook.staging.admission import admitted, rejection_reason
 from courtbook.staging.layer import Staging
@@ -93,24 +93,12 @@ def _set_aside(rows: DataFrame, table: str, outcome: Column) -> DataFrame:
 
 
 def _coverage(raw: DataFrame, table: str, year: str) -> DataFrame:
-    """Count in one wide aggregation, and only then turn the few result rows into one per column."""
+    def blanks(column: str, is_text: bool) -> str:
+        return f"count_if({column} = '')" if is_text else f"count_if({column} = 0)"
 
-    def gaps(field: StructField) -> str:
-        column, blank = f"`{field.name}`", "''" if field.dataType == TEXT else "0"
-        return f"""struct('{field.name}' AS column_name, count(*) - count({column}) AS null_count,
-            count_if({column} = {blank}) AS blank_count)"""
-
-    profiled = [gaps(field) for field in raw.schema if field.name not in ("lgid", year)]
     rows = raw.where((F.col("lgid") == COVERED_LEAGUE) & F.col(year).isNotNull())
-    years = rows.groupBy(F.col(year).alias("data_year")).agg(
-        F.count("*").alias("row_count"), F.expr(f"array({', '.join(profiled)})").alias("columns")
-    )
-    return years.select("*", F.inline("columns")).select(
-        F.lit(table).alias("source_table"),
-        "column_name",
-        "data_year",
-        "row_count",
-        "null_count",
-        "blank_count",
-        (F.col("null_count") + F.col("blank_count") == F.col("row_count")).alias("unusable"),
+    dated = rows.drop("lgid").withColumnRenamed(year, "data_year")
+    unusable = F.col("null_count") + F.col("blank_count") == F.col("row_count")
+    return profile_columns(dated, ["data_year"], blank_count=blanks).select(
+        F.lit(table).alias("source_table"), "*", unusable.alias("unusable")
     )

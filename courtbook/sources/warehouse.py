@@ -2,6 +2,7 @@
 
 from pyspark.sql import SparkSession
 
+from courtbook.runtime import files
 from courtbook.runtime.scratch import scratch_folder
 from courtbook.sources.stored import StoredTable
 
@@ -30,6 +31,10 @@ class Warehouse:
     def table(self, name: str) -> StoredTable:
         return StoredTable(self.spark, f"{self.folder}/{name}", TABLE_KEYS.get(name, ()))
 
+    def table_names(self) -> list[str]:
+        folders = (path.rsplit("/")[-1] for path in files.matching(self.spark, f"{self.folder}/*"))
+        return sorted(name for name in folders if self.table(name).exists())
+
     def stream_checkpoint(self, stream: str) -> str:
         """Where a stream records its progress. It lies with the tables, as they belong together."""
         return f"{self.folder}/_streams/{stream}"
