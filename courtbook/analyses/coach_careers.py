@@ -1,6 +1,6 @@
 """Coaching careers: the best of each era, their spells, and the playing careers before them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from courtbook.functions.codes import OPENING_STINT
@@ -12,7 +12,7 @@ from courtbook.marts.players import distinct_players
 from courtbook.operators.joins import lookup
 from courtbook.operators.ranking import number_rows, top_k, with_rank
 from courtbook.operators.runs import with_run_start
-from courtbook.runtime.scratch import materialize
+from courtbook.runtime.scratch import materialize, materialize_and_measure
 from courtbook.staging.layer import Staging
 
 _SCORE_PARTS = {
@@ -31,7 +31,7 @@ def coach_leaderboard(spark: SparkSession, source_dir: str, places: int = 10) ->
     ]
     coaches = materialize(
         distinct_coaches(Staging(spark, source_dir)).select(
-            decade_label(F.col("first_season")).alias("start_decade"),
+            _start_decade(),
             "coach_id",
             "coach_name",
             "coach_score",
@@ -49,7 +49,8 @@ def coach_full_season_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Credit coaches only with team seasons that had no mid-season change, and count the rest."""
     staged = Staging(spark, source_dir)
     season = ["team_id", "season_year"]
-    totals = [F.sum(name).alias(name) for name in ("wins", "losses", "team_points", "opponent_points")]
+    summed = ("wins", "losses", "team_points", "opponent_points")
+    totals = [F.sum(name).alias(name) for name in summed]
     jobs = staged.coach_info.groupBy("coach_id", *season).agg(
         F.bool_or(F.col("stint").eqNullSafe(OPENING_STINT)).alias("opened")
     )
@@ -70,20 +71,31 @@ def coach_full_season_totals(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def coach_tenure_spells(spark: SparkSession, source_dir: str) -> DataFrame:
     """Split coaching careers into unbroken spells with one team, numbered, with their records."""
-    job = ["coach_id", "team_id"]
-    stints = Staging(spark, source_dir).coach_info
-    years = stints.groupBy(*job, "season_year").agg(
-        F.sum("season_wins").alias("wins"),
-        F.sum("season_losses").alias("losses"),
-        F.sum("playoff_wins").alias("playoff_wins"),
+    spells = _spells(Staging(spark, source_dir).coach_info)
+    return number_rows(spells, ["coach_id"], ["first_season", "team_id"], "spell_number")
+
+
+def coach_survival_curve(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Show how long coaches keep a job, by the decade in which they took it.
+
+    ``survival`` is the Kaplan-Meier estimate of the share of spells that outlast ``seasons``. A
+    spell that reaches the latest season counts as at risk while it lasts, but not as ended.
+    """
+    spells = _spells(Staging(spark, source_dir).coach_info)
+    periods, measured = materialize_and_measure(
+        spells.groupBy("first_season", "last_season", "seasons").count(),
+        latest_season=F.max("last_season"),
     )
-    labelled = with_run_start(years, job, "season_year", "first_season")
-    spells = labelled.groupBy(*job, "first_season").agg(
-        F.max("season_year").alias("last_season"),
-        F.count("*").alias("seasons"),
-        *[F.sum(name).alias(name) for name in ("wins", "losses", "playoff_wins")],
+    is_over = F.col("last_season") < F.lit(measured["latest_season"])
+    lengths = periods.groupBy(_start_decade(), "seasons").agg(
+        F.sum("count").alias("spells"),
+        F.sum(F.when(is_over, F.col("count")).otherwise(0)).alias("spells_ended"),
     )
-    return number_rows(spells, ["coach_id"], ["first_season", "team_id"], "spell_number")
+    decade = Window.partitionBy("start_decade")
+    at_risk = F.sum("spells").over(decade.orderBy(F.desc("seasons"))).alias("spells_at_risk")
+    steps = lengths.select("start_decade", "seasons", at_risk, "spells_ended")
+    staying = 1 - F.col("spells_ended") / F.col("spells_at_risk")
+    return steps.withColumn("survival", F.product(staying).over(decade.orderBy("seasons")))
 
 
 def coach_results_by_playing_career(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -110,3 +122,23 @@ def coach_results_by_playing_career(spark: SparkSession, source_dir: str) -> Dat
             F.avg("career_win_pct").alias("avg_win_pct"),
         )
     )
+
+
+def _start_decade() -> Column:
+    return decade_label(F.col("first_season")).alias("start_decade")
+
+
+def _spells(stints: DataFrame) -> DataFrame:
+    """Each longest run of consecutive years that one coach spent with one team."""
+    job = ["coach_id", "team_id"]
+    years = stints.groupBy(*job, "season_year").agg(
+        F.sum("season_wins").alias("wins"),
+        F.sum("season_losses").alias("losses"),
+        F.sum("playoff_wins").alias("playoff_wins"),
+    )
+    labelled = with_run_start(years, job, "season_year", "first_season")
+    return labelled.groupBy(*job, "first_season").agg(
+        F.max("season_year").alias("last_season"),
+        F.count("*").alias("seasons"),
+        *[F.sum(name).alias(name) for name in ("wins", "losses", "playoff_wins")],
+    )

@@ -19,7 +19,7 @@ def coach_change_effect(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     staged = Staging(spark, source_dir)
     records = staged.regular_season.groupBy(*_SEASON).agg(
-        F.count("*").alias("team_rows"), F.max("wins").alias("wins"), F.max("losses").alias("losses")
+        F.count("*").alias("team_rows"), *[F.max(name).alias(name) for name in ("wins", "losses")]
     )
     benches = staged.coach_info.groupBy(*_SEASON).agg(
         F.min("coach_id").alias("coach_id"), (F.min("coach_id") == F.max("coach_id")).alias("alone")

@@ -1,20 +1,11 @@
 """Which draft classes, colleges and countries produced the most career value."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from courtbook.functions.numbers import zero_if_null
-from courtbook.functions.scoring import (
-    AWARD_PATTERNS,
-    ON_COURT_WEIGHTS,
-    PLAYER_WEIGHTS,
-    Weights,
-    weighted_score,
-)
+from courtbook.functions.scoring import AWARD_PATTERNS, PLAYER_WEIGHTS, Weights, weighted_score
 from courtbook.functions.text import folded, null_if_empty
 from courtbook.marts.drafts import best_first, drafted_players, notable_names, score_summary
-from courtbook.marts.players import season_honours
-from courtbook.operators.joins import lookup
 from courtbook.operators.ranking import first_row, top_k, with_rank
 from courtbook.runtime.scratch import materialize, materialize_and_measure
 from courtbook.staging.layer import Staging
@@ -49,77 +40,10 @@ def draft_class_strength(spark: SparkSession, source_dir: str) -> DataFrame:
             "rank_by_average": F.rank().over(Window.orderBy(F.desc("avg_score"))).cast("long"),
         }
     )
-    notable = notable_names(players, "draft_year", "notable_players_in_class")
+    notable = notable_names(players, ["draft_year"], "notable_players_in_class")
     return ranked.drop("top_three_score").join(notable, "draft_year", "left")
 
 
-def draft_class_shrunk_strength(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rank draft classes by an average that a few stars in a small class cannot inflate.
-
-    Each class average is drawn towards the overall average by the share of its variance that is
-    mere sampling noise. ``reliability`` is the remaining share, from 0 to 1. The variances within
-    and between classes are the moment estimates of a one-way analysis of variance.
-    """
-    score, size = F.col(_SCORE), F.col("players")
-    by_year = drafted_players(Staging(spark, source_dir)).groupBy("draft_year")
-    classes = by_year.agg(*score_summary(), F.var_pop(score).alias("variance"))
-
-    # This window has no partition, but there is only one row per year in it.
-    def overall(value: Column) -> Column:
-        return F.sum(value.cast("double")).over(Window.partitionBy())
-
-    everyone, class_count = overall(size), overall(F.lit(1))
-    pooled = classes.withColumns(
-        {
-            "mean": overall(F.col("total_score")) / everyone,
-            "noise": F.try_divide(overall(size * F.col("variance")), everyone - class_count),
-        }
-    )
-    mean, noise = F.col("mean"), F.col("noise")
-    lead = F.col("avg_score") - mean
-    excess = overall(size * lead**2) - (class_count - 1) * noise
-    signal = F.greatest(F.try_divide(excess, everyone - overall(size**2) / everyone), F.lit(0.0))
-    reliability = F.coalesce(F.try_divide(signal, signal + noise / size), F.lit(0.0))
-    shrunk = pooled.withColumn("reliability", reliability).select(
-        "draft_year",
-        "players",
-        "avg_score",
-        "reliability",
-        (mean + F.col("reliability") * lead).alias("shrunk_score"),
-    )
-    rank = F.rank().over(Window.orderBy(F.desc("shrunk_score")))
-    return shrunk.withColumn("shrunk_rank", rank.cast("long"))
-
-
-def draft_class_early_career(spark: SparkSession, source_dir: str, seasons: int = 5) -> DataFrame:
-    """Compare draft classes on their first seasons only, so unfinished careers are no handicap.
-
-    A class is ``complete`` once the data reaches the last of those seasons.
-    """
-    staged = Staging(spark, source_dir)
-    picks = staged.picks.select("player_id", "draft_year")
-    honours, measured = materialize_and_measure(
-        season_honours(staged).select(
-            "player_id", "season_year", weighted_score(ON_COURT_WEIGHTS).alias("season_score")
-        ),
-        latest_season=F.max("season_year"),
-    )
-    last_early_season = F.col("draft_year") + (seasons - 1)
-    is_early = F.col("season_year").between(F.col("draft_year"), last_early_season)
-    early_score = zero_if_null(F.sum(F.when(is_early, F.col("season_score"))))
-    # A player has at most one row of honours per year, so this join has no hot key.
-    careers = picks.join(honours, "player_id", "left").groupBy("player_id", "draft_year")
-    players = careers.agg(early_score.alias("early_score"))
-    classes = players.groupBy("draft_year").agg(
-        F.count("*").alias("players"),
-        F.count_if(F.col("early_score") > 0).alias("honoured_players"),
-        F.sum("early_score").alias("total_early_score"),
-        (F.sum("early_score") / F.count("*")).alias("avg_early_score"),
-    )
-    is_complete = last_early_season <= F.lit(measured["latest_season"])
-    return classes.withColumn("complete", is_complete.eqNullSafe(True))
-
-
 def draft_score_reweighted(
     spark: SparkSession, source_dir: str, weights: Weights = SINGLE_COUNT_WEIGHTS
 ) -> DataFrame:
@@ -140,11 +64,36 @@ def draft_score_reweighted(
     return with_rank(ranked, "new_score", "new_class_rank", within=["draft_year"], among=players)
 
 
+def draft_score_sensitivity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Show how much the career score rests on each of its weights, which are a matter of choice.
+
+    ``class_leaders_changed`` counts the classes that would have another best player if the accolade
+    earned nothing.
+    """
+    parts = {name: weighted_score({name: weight}) for name, weight in PLAYER_WEIGHTS.items()}
+    players = drafted_players(Staging(spark, source_dir)).withColumns(parts)
+    earnings = players.unpivot(["player_id", "draft_year", _SCORE], [*parts], "accolade", "points")
+    score, points = F.col(_SCORE), F.col("points")
+    leader, new_leader = (first_row([-total], ["player_id"]) for total in (score, score - points))
+    classes = earnings.groupBy("accolade", "draft_year").agg(
+        F.count_if(points > 0).alias("players_scoring"),
+        F.sum(points).alias("points"),
+        F.sum(score).alias("all_points"),
+        (leader["player_id"] != new_leader["player_id"]).alias("leader_changes"),
+    )
+    return classes.groupBy("accolade").agg(
+        F.sum("players_scoring").alias("players_scoring"),
+        F.sum("points").alias("points"),
+        F.try_divide(F.sum("points"), F.sum("all_points")).alias("share_of_points"),
+        F.count_if("leader_changes").alias("class_leaders_changed"),
+    )
+
+
 def draft_value_by_origin(spark: SparkSession, source_dir: str) -> DataFrame:
     """Show which colleges and countries draft value comes from, whatever their case or padding."""
     origin = F.coalesce(null_if_empty(folded("drafted_from")), F.lit("unknown")).alias("origin")
     players, total_score, avg_score = score_summary()
-    by_origin = drafted_players(Staging(spark, source_dir)).groupBy(origin)
+    by_origin = drafted_players(Staging(spark, source_dir), "drafted_from").groupBy(origin)
     origins, measured = materialize_and_measure(
         by_origin.agg(
             players,

@@ -24,7 +24,7 @@ def pick_value_curve(
 ) -> DataFrame:
     """Show how much career value each overall pick has produced, over all years."""
     players = materialize(
-        drafted_players(Staging(spark, source_dir))
+        drafted_players(Staging(spark, source_dir), _PICK)
         .where(_is_charted(last_pick))
         .select(
             "player_id", "leading_names", _PICK, _SCORE, "all_star_appearances", "inducted_to_hof"
@@ -37,7 +37,7 @@ def pick_value_curve(
     )
     return (
         picks.join(exact_percentiles(players, [_PICK], _SCORE, median_score=0.5), _PICK)
-        .join(notable_names(players, _PICK, "notable_players_at_pick"), _PICK, "left")
+        .join(notable_names(players, [_PICK], "notable_players_at_pick"), _PICK, "left")
         .select(
             _PICK,
             "players",
@@ -55,7 +55,7 @@ def pick_expected_value(
     spark: SparkSession, source_dir: str, last_pick: int = LAST_CHARTED_PICK
 ) -> DataFrame:
     """Give each overall pick's expected career value, counting picks who never played as zero."""
-    picks = _all_picks(Staging(spark, source_dir)).where(_is_charted(last_pick))
+    picks = _all_picks(Staging(spark, source_dir), _PICK).where(_is_charted(last_pick))
     return picks.groupBy(_PICK).agg(
         *_pick_counts(),
         (F.count("player_id") / F.count("*")).alias("played_share"),
@@ -66,10 +66,10 @@ def pick_expected_value(
 
 def pick_value_fit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fit a value chart per decade in which a later pick is never worth more than an earlier."""
-    players = drafted_players(Staging(spark, source_dir)).where(F.col(_PICK) >= 1)
+    players = drafted_players(Staging(spark, source_dir), _PICK).where(F.col(_PICK) >= 1)
     picks = players.groupBy("draft_decade", _PICK).agg(*score_summary())
-    chart = fit_non_increasing(picks, "draft_decade", _PICK, "total_score", "players", "fitted_score")
-    return chart.drop("total_score")
+    fit = fit_non_increasing(picks, "draft_decade", _PICK, "total_score", "players", "fitted_score")
+    return fit.drop("total_score")
 
 
 def draft_value_and_bust_boards(
@@ -77,7 +77,7 @@ def draft_value_and_bust_boards(
 ) -> DataFrame:
     """List each decade's best value picks and biggest busts against their pick's usual yield."""
     shown = ["player_id", "player_name", "draft_year", _PICK, _SCORE]
-    charted = drafted_players(Staging(spark, source_dir)).where(_is_charted(last_pick))
+    charted = drafted_players(Staging(spark, source_dir), _PICK).where(_is_charted(last_pick))
     players = materialize(charted.select("draft_decade", *shown))
     usual = decimal_ratio(F.sum(_SCORE), F.count("*")).cast("decimal(18,3)")
     expected = players.groupBy(_PICK).agg(usual.alias("expected_score"))
@@ -96,7 +96,7 @@ def approx_score_percentiles(
 
     Each estimate is a score that occurs, and its rank is off by at most ``1 / accuracy``.
     """
-    players = drafted_players(Staging(spark, source_dir))
+    players = drafted_players(Staging(spark, source_dir), "draft_round")
     decorated = players.where((F.col(_SCORE) > 0) & F.col("draft_round").isNotNull())
     estimates = F.percentile_approx(_SCORE, [0.5, 0.9, 0.99], accuracy)
     return decorated.groupBy("draft_round").agg(
@@ -107,18 +107,17 @@ def approx_score_percentiles(
 
 def team_draft_record(spark: SparkSession, source_dir: str, best: int = 3) -> DataFrame:
     """Judge each team's drafting: picks used and wasted, career value gained and best picks."""
-    all_picks = _all_picks(Staging(spark, source_dir))
-    picks = materialize(all_picks.select("team_id", "draft_year", "player_id", _SCORE))
+    picks = materialize(_all_picks(Staging(spark, source_dir), "team_id"))
     records = picks.groupBy("team_id").agg(
         *_pick_counts(),
         F.count_distinct("draft_year").alias("draft_years"),
         F.sum(_SCORE).alias("total_score"),
         (F.sum(_SCORE) / F.count("*")).alias("score_per_pick"),
     )
-    leaders = top_k(picks.dropna(subset="player_id"), ["team_id"], best_first(), best)
+    leaders = top_k(picks.where(F.isnotnull("player_id")), ["team_id"], best_first(), best)
     best_ids = leaders.groupBy("team_id").agg(in_place_order(F.col("player_id")).alias("ids"))
-    listed = F.coalesce("ids", F.array().cast("array<string>"))
-    return records.join(best_ids, "team_id", "left").withColumn("best_player_ids", listed).drop("ids")
+    listed = F.coalesce("ids", F.array().cast("array<string>")).alias("best_player_ids")
+    return records.join(best_ids, "team_id", "left").select(*records.columns, listed)
 
 
 def _is_charted(last_pick: int) -> Column:
@@ -126,10 +125,11 @@ def _is_charted(last_pick: int) -> Column:
     return F.col(_PICK).between(1, last_pick)
 
 
-def _all_picks(staged: Staging) -> DataFrame:
+def _all_picks(staged: Staging, entry_column: str) -> DataFrame:
     """Each drafted player once, and each entry of a pick who never played with a score of 0."""
-    never_played = staged.draft_entries.where(F.col("player_id").isNull())
-    return union_all([drafted_players(staged), never_played.withColumn(_SCORE, F.lit(0))])
+    never_played = staged.draft_entries.where(F.isnull("player_id")).withColumn(_SCORE, F.lit(0))
+    picks = union_all([drafted_players(staged, entry_column), never_played])
+    return picks.select("player_id", "draft_year", entry_column, _SCORE)
 
 
 def _pick_counts() -> list[Column]:

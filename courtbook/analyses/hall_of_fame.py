@@ -42,7 +42,8 @@ def hall_of_fame_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 def hall_rate_by_allstar_count(spark: SparkSession, source_dir: str) -> DataFrame:
     """Find how many all-star appearances make induction likely, with and without an MVP award."""
     players = distinct_players(Staging(spark, source_dir))
-    groups = players.groupBy((F.col("mvp_awards") > 0).alias("has_mvp"), "all_star_appearances").agg(
+    has_mvp = (F.col("mvp_awards") > 0).alias("has_mvp")
+    groups = players.groupBy(has_mvp, "all_star_appearances").agg(
         F.count("*").alias("players"), F.count_if("inducted_to_hof").alias("inducted")
     )
     above = Window.partitionBy("has_mvp").orderBy(F.desc("all_star_appearances"))

@@ -1,10 +1,13 @@
 """The league as a whole, season by season: its size and its parity."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from courtbook.functions.dates import decade_label
 from courtbook.functions.numbers import has_valid_record
-from courtbook.operators.quantiles import exact_percentiles
+from courtbook.operators.joins import lookup
+from courtbook.operators.quantiles import exact_percentiles, histogram
+from courtbook.runtime.scratch import materialize
 from courtbook.staging.layer import Staging
 
 # Sketches of 2 ** 14 registers take at most 16 KB and have a standard error of 0.8%.
@@ -26,6 +29,35 @@ def league_parity(spark: SparkSession, source_dir: str) -> DataFrame:
     return seasons.join(spreads, "season_year", "left")
 
 
+def standings_mobility(spark: SparkSession, source_dir: str, tiers: int = 4) -> DataFrame:
+    """Show by decade how teams moved between tiers of the standings from one season to the next.
+
+    Tiers are equal parts of a season's teams by win share, 1 being the best, and tied teams share
+    the better one. In a league with parity, a team's tier says little about its next.
+    """
+    rated = team_seasons(Staging(spark, source_dir)).where(F.isnotnull("win_share"))
+    teams = materialize(rated.drop("made_playoffs"))
+    # These windows run over a season's distinct win shares and over a team's years.
+    season, club = Window.partitionBy("season_year"), Window.partitionBy("team_id")
+    ahead = F.sum("frequency").over(season.orderBy(F.desc("win_share"))) - F.col("frequency")
+    tier = 1 + F.floor(tiers * ahead / F.sum("frequency").over(season))
+    levels = histogram(teams, ["season_year"], "win_share").withColumn("tier", tier)
+    following = F.lead(F.struct("season_year", "tier")).over(club.orderBy("season_year"))
+    moves = (
+        lookup(teams, levels, ["season_year", "win_share"])
+        .withColumn("after", following)
+        .where(F.col("after.season_year") == F.col("season_year") + 1)
+        .groupBy(
+            decade_label(F.col("season_year")).alias("season_decade"),
+            F.col("tier").alias("from_tier"),
+            F.col("after.tier").alias("to_tier"),
+        )
+        .agg(F.count("*").alias("teams"))
+    )
+    from_same_tier = F.sum("teams").over(Window.partitionBy("season_decade", "from_tier"))
+    return moves.withColumn("share_of_tier", F.col("teams") / from_same_tier)
+
+
 def approx_league_size(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimate the distinct teams and coaches of each season, and of the trailing ten seasons.
 

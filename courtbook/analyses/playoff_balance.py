@@ -19,7 +19,8 @@ from courtbook.marts.playoffs import (
     playoff_year_of_season,
     with_normalized_depth,
 )
-from courtbook.operators.joins import attach_all, lookup
+from courtbook.operators.combinations import attach_all
+from courtbook.operators.joins import lookup
 from courtbook.runtime.scratch import materialize
 from courtbook.staging.layer import Staging
 
@@ -30,7 +31,7 @@ def conference_balance(spark: SparkSession, source_dir: str) -> DataFrame:
     seasons = playoff_seasons(staged.regular_season)
     memberships = seasons.select(*RUN_KEY, "conference_id", "division_id")
     runs = playoff_runs(staged.playoffs).drop("total_series_wins", "total_series_losses")
-    members = attach_all(runs, memberships, RUN_KEY).select(*runs.columns, conference_of_run())
+    members = attach_all(runs, [memberships], RUN_KEY).select(*runs.columns, conference_of_run())
     teams = with_normalized_depth(members.distinct(), deepest_rounds(staged.playoffs))
     conferences = materialize(
         teams.groupBy("playoff_year", "conference_normalized").agg(

@@ -15,6 +15,7 @@ stretches AS (
 SELECT draft_decade, pick AS draft_overall_pick, players, total / players AS avg_score,
        min(greatest_mean) AS fitted_score
 FROM points
-JOIN (SELECT *, max(mean) OVER (PARTITION BY draft_decade, opens ORDER BY pick DESC) AS greatest_mean
+JOIN (SELECT *, max(mean) OVER (PARTITION BY draft_decade, opens ORDER BY pick DESC)
+                    AS greatest_mean
       FROM stretches) USING (draft_decade, pick)
 GROUP BY ALL

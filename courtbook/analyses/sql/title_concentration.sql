@@ -1,4 +1,5 @@
--- Each decade's titles. A team's share summed over its titles is its squared share times their number.
+-- Each decade's titles.
+-- A team's share summed over its titles is its squared share times their number.
 SELECT decade AS playoff_decade, count(*) AS titles, count(DISTINCT team_id) AS champions,
        count(*) FILTER (is_repeat) AS repeat_titles,
        first(team_id ORDER BY team_titles DESC, team_id) AS top_team_id,

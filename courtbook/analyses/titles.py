@@ -3,8 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtbook.functions.codes import FINAL_ROUND
-from courtbook.marts.playoffs import RUN_KEY, playoff_decade, playoff_runs, playoff_year_of_season
+from courtbook.marts.playoffs import (
+    RUN_KEY,
+    final_series,
+    playoff_decade,
+    playoff_runs,
+    playoff_year_of_season,
+    titles_won,
+)
 from courtbook.operators.joins import lookup
 from courtbook.operators.ranking import first_row, with_rank
 from courtbook.operators.runs import with_run_start
@@ -25,7 +31,7 @@ def greatest_playoff_runs(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def playoff_dynasties(spark: SparkSession, source_dir: str, max_gap: int = 3) -> DataFrame:
     """Find teams that won two or more titles, each at most ``max_gap`` years after the last."""
-    finals = playoff_runs(_final_series(Staging(spark, source_dir)))
+    finals = playoff_runs(final_series(Staging(spark, source_dir).playoffs))
     titles = finals.where("won_championship").select(*RUN_KEY)
     titles = with_run_start(titles, ["team_id"], "playoff_year", "first_title_year", max_gap)
     titles = with_run_start(titles, ["team_id"], "playoff_year", "streak_start")
@@ -46,7 +52,7 @@ def playoff_dynasties(spark: SparkSession, source_dir: str, max_gap: int = 3) ->
 
 def title_concentration(spark: SparkSession, source_dir: str) -> DataFrame:
     """Show how concentrated each decade's titles were, as the sum of the teams' squared shares."""
-    titles = _titles(Staging(spark, source_dir))
+    titles = titles_won(Staging(spark, source_dir).playoffs)
     streaks = with_run_start(titles, ["team_id"], "playoff_year", "streak_start")
     teams = streaks.groupBy(playoff_decade(), "team_id").agg(
         F.count("*").alias("won"),
@@ -66,14 +72,14 @@ def title_concentration(spark: SparkSession, source_dir: str) -> DataFrame:
 def franchise_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sum up each franchise over all its team codes: seasons, record, playoffs and titles."""
     staged = Staging(spark, source_dir)
-    rows = staged.regular_season.dropna(subset="franchise_id").select("*", playoff_year_of_season())
-    seasons = rows.groupBy("franchise_id", "season_year", *RUN_KEY).agg(
+    rows = staged.regular_season.where(F.isnotnull("franchise_id"))
+    seasons = rows.groupBy("franchise_id", "team_id", "season_year", playoff_year_of_season()).agg(
         F.min("team_name").alias("team_name"),
         F.sum("wins").alias("wins"),
         F.sum("losses").alias("losses"),
         F.bool_or("made_playoffs").alias("made_playoffs"),
     )
-    crowned = lookup(seasons, _titles(staged).withColumn("title", F.lit(True)), RUN_KEY)
+    crowned = lookup(seasons, titles_won(staged.playoffs).withColumn("title", F.lit(True)), RUN_KEY)
     year = F.col("season_year")
     return crowned.groupBy("franchise_id").agg(
         first_row([F.isnull("team_name"), -year], ["team_name"])["team_name"].alias("latest_name"),
@@ -86,11 +92,3 @@ def franchise_history(spark: SparkSession, source_dir: str) -> DataFrame:
         F.count_distinct(F.when(F.col("made_playoffs"), year)).alias("playoff_seasons"),
         F.count("title").alias("titles"),
     )
-
-
-def _final_series(staged: Staging) -> DataFrame:
-    return staged.playoffs.where(F.col("playoff_round") == FINAL_ROUND)
-
-
-def _titles(staged: Staging) -> DataFrame:
-    return _final_series(staged).select("playoff_year", "winner_team_id").distinct().toDF(*RUN_KEY)

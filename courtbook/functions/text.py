@@ -11,7 +11,7 @@ _ACCENTED_LATIN = range(0xC0, 0x250)
 
 
 def _plain_letters() -> dict[str, str]:
-    bases = {letter: unicodedata.normalize("NFD", letter)[0] for letter in map(chr, _ACCENTED_LATIN)}
+    bases = {chr(code): unicodedata.normalize("NFD", chr(code))[0] for code in _ACCENTED_LATIN}
     return {letter: base for letter, base in bases.items() if "a" <= base <= "z"} | _STROKED_LETTERS
 
 
@@ -39,7 +39,10 @@ def folded(text: Column | str) -> Column:
 
 def match_key(text: Column | str) -> Column:
     """Text reduced to its letters and digits, without case or accents. Null if none are left."""
-    plain = F.translate(F.lower(text), "".join(_PLAIN_LETTERS), "".join(_PLAIN_LETTERS.values()))
+    lowered = F.lower(text)
+    unaccented = F.translate(lowered, "".join(_PLAIN_LETTERS), "".join(_PLAIN_LETTERS.values()))
+    is_ascii = F.octet_length(text) == F.length(text)
+    plain = F.when(is_ascii, lowered).otherwise(unaccented)
     return null_if_empty(F.regexp_replace(plain, r"[^\p{L}\p{N}]+", ""))
 
 

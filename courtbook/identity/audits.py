@@ -7,6 +7,7 @@ from courtbook.functions.scoring import PLAYER_WEIGHTS
 from courtbook.functions.text import folded
 from courtbook.operators.joins import lookup
 from courtbook.operators.reshape import two_sided
+from courtbook.runtime.scratch import materialize
 from courtbook.staging.corrections import with_canonical_id
 from courtbook.staging.layer import Staging
 
@@ -68,13 +69,14 @@ def audit_namesakes(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     name, profile = ["first_name", "last_name"], ["birth_year", "college"]
     bios = Staging(spark, source_dir).bios.withColumn("birth_year", F.year("birth_date"))
-    entries = bios.dropna(subset=name).select(*name, *profile, "bio_id").distinct()
-    profiles = entries.dropna().groupBy(*name, *profile).agg(F.count("*").alias("holders"))
+    entries = bios.where(F.isnotnull("first_name")).select(*name, *profile, "bio_id")
+    is_shared = (F.min("bio_id") != F.max("bio_id")).alias("is_shared")
+    profiles = materialize(entries.dropna().groupBy(*name, *profile).agg(is_shared))
     ids = (
-        lookup(entries, profiles.where(F.col("holders") > 1), [*name, *profile])
+        lookup(entries, profiles.where("is_shared"), [*name, *profile])
         .groupBy(*name, "bio_id")
         .agg(
-            (F.count("holders") > 0).alias("is_suspect"),
+            (F.count("is_shared") > 0).alias("is_suspect"),
             F.bool_and(F.isnull("birth_year") | F.isnull("college")).alias("is_unverifiable"),
         )
     )

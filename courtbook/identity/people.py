@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from courtbook.functions.dates import parse_slash_date
 from courtbook.functions.text import match_key, null_if_empty, slip_keys
 from courtbook.operators.graphs import connected_components, follow_chains
-from courtbook.operators.joins import lookup
+from courtbook.operators.joins import lookup, with_repeated_key
 from courtbook.operators.ranking import first_row
 from courtbook.operators.reshape import union_all
 from courtbook.runtime.scratch import materialize
@@ -60,46 +60,34 @@ def resolve_person_identities(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def build_register(bios: DataFrame) -> DataFrame:
-    """Every raw biography with its match keys and its ``person_id``.
-
-    Two ids are one person if they share a name and birth date, and also a college, birthplace or
-    build. Where neither has a readable birth date, all three of those must agree.
-    """
-    born = parse_slash_date(F.col("birthdate"))
-    build = F.when((F.col("height") > 0) & (F.col("weight") > 0), _joined("height", "weight"))
-    details = [match_key("college"), match_key("birthcity"), build]
-    any_detail = [_joined(born, F.lit(kind), detail) for kind, detail in enumerate(details)]
+    """Every raw biography with its match keys and its ``person_id``."""
     own_id = null_if_empty(F.col("bioid"))
-    rows = materialize(
-        bios.select(
-            F.col("bioid").alias("source_id"),
-            F.col("firstname").alias("first_name"),
-            F.col("lastname").alias("last_name"),
-            F.coalesce(own_id, _made_id("firstname", "lastname", "birthdate")).alias("player_id"),
-            F.array_distinct(
-                F.array_compact(F.array(match_key("firstname"), match_key("usefirst")))
-            ).alias("first_keys"),
-            match_key("lastname").alias("last_key"),
-            F.year(born).alias("birth_year"),
-            F.when(born.isNotNull(), F.array(*any_detail))
-            .otherwise(F.array(_joined(*details)))
-            .alias("evidence"),
-        )
+    first_keys = F.array(match_key("firstname"), match_key("usefirst"))
+    keyed = bios.withColumns(
+        {
+            "player_id": F.coalesce(own_id, _made_id("firstname", "lastname", "birthdate")),
+            "first_keys": F.array_except(first_keys, F.array(F.lit(None))),
+            "last_key": match_key("lastname"),
+            "born": parse_slash_date(F.col("birthdate")),
+        }
     )
-    clues = rows.withColumn("first_key", F.explode("first_keys")).select(
-        "player_id", "first_key", "last_key", F.explode("evidence").alias("detail")
+    register = keyed.select(
+        F.col("bioid").alias("source_id"),
+        F.col("firstname").alias("first_name"),
+        F.col("lastname").alias("last_name"),
+        "player_id",
+        match_key("player_id").alias("id_key"),
+        "first_keys",
+        "last_key",
+        F.year("born").alias("birth_year"),
     )
-    clues = clues.withColumn("clue", _joined("first_key", "last_key", "detail"))
-    merged = connected_components(clues, "player_id", "clue", "person_id")
-    register = lookup(rows.drop("evidence"), merged, ["player_id"])
-    return materialize(register.withColumn("person_id", F.coalesce("person_id", "player_id")))
+    merged = lookup(register, _second_ids(keyed), ["player_id"])
+    return materialize(merged.withColumn("person_id", F.coalesce("person_id", "player_id")))
 
 
 def match_mentions(mentions: DataFrame, register: DataFrame) -> DataFrame:
-    """Add ``person_id`` and ``matched_by``. Only what fails the plain rule meets the costly ones."""
-    first_names = register.withColumn("first_key", F.explode("first_keys"))
-    plain = _only_match(mentions, first_names, ["player_id", "first_key"])
-    tried = materialize(mentions.join(plain, "mention", "left"))
+    """Add ``person_id`` and ``matched_by``. Only what the plain rule leaves meets the others."""
+    tried = materialize(_plain_matches(mentions, register))
     matched = tried.where(F.col("person_id").isNotNull()).withColumn("matched_by", F.lit("id"))
 
     owned_ids = register.select("player_id", F.lit(True).alias("is_taken")).distinct()
@@ -121,6 +109,27 @@ def match_mentions(mentions: DataFrame, register: DataFrame) -> DataFrame:
     return union_all([matched, settled, clueless])
 
 
+def _second_ids(bios: DataFrame) -> DataFrame:
+    """Each ``player_id`` whose person also has a smaller id, with the smallest as ``person_id``.
+
+    Two ids are one person if they share a name and birth date, and also a college, birthplace or
+    build. Where neither has a readable birth date, all three of those must agree.
+    """
+    columns = ["player_id", "first_keys", "last_key", "born", "college", "birthcity"]
+    build = F.when((F.col("height") > 0) & (F.col("weight") > 0), _joined("height", "weight"))
+    described = bios.select(*columns, build.alias("build"))
+    details = [match_key("college"), match_key("birthcity"), F.col("build")]
+    any_detail = [_joined("born", F.lit(kind), detail) for kind, detail in enumerate(details)]
+    evidence = F.when(F.isnull("born"), F.array(_joined(*details))).otherwise(F.array(*any_detail))
+    clues = (
+        with_repeated_key(described, ["last_key", "born"])
+        .withColumn("detail", F.explode(evidence))
+        .withColumn("first_key", F.explode("first_keys"))
+        .select("player_id", _joined("first_key", "last_key", "detail").alias("clue"))
+    )
+    return connected_components(materialize(clues), "player_id", "clue", "person_id")
+
+
 def _mentions(staged: Staging) -> DataFrame:
     """The distinct ways in which people are filed outside the biographies, each with a number."""
 
@@ -156,20 +165,31 @@ def _mentions(staged: Staging) -> DataFrame:
     return materialize(corrected.withColumns(derived).drop("only_year", "filed_id"))
 
 
+def _plain_matches(mentions: DataFrame, register: DataFrame) -> DataFrame:
+    """Add ``person_id`` where a biography of plausible age has the mention's id and first name."""
+    keys = ["player_id", "first_key"]
+    names = register.withColumn("first_key", F.explode("first_keys")).groupBy(*keys, "person_id")
+    bearers = names.agg(F.min("birth_year").alias("earliest"), F.max("birth_year").alias("latest"))
+    person_id = F.when(_could_be_born("earliest", "latest"), F.col("person_id"))
+    return lookup(mentions, bearers, keys).select(*mentions.columns, person_id.alias("person_id"))
+
+
 def _loose_matches(mentions: DataFrame, register: DataFrame) -> DataFrame:
     """The match of each mention by the first of the looser rules that finds one."""
-    id_key = {"id_key": match_key("player_id")}
-    sought = mentions.withColumns(id_key).withColumn("form", F.explode(_sought_forms()))
-    offered = register.withColumns(id_key).withColumn("form", F.explode(_offered_forms()))
+    keyed = mentions.withColumn("id_key", match_key("player_id"))
+    sought = keyed.withColumn("form", F.explode(_sought_forms()))
+
+    def offered(key: str) -> DataFrame:
+        relevant = lookup(register, keyed.select(key).dropna().distinct(), [key], "semi")
+        return relevant.withColumn("form", F.explode(_offered_forms()))
 
     name = ["last_key", "form"]
     by_name = sought.where(~F.col("form").isin("any", "none"))
-    namesakes = materialize(_restricted_to(offered, by_name, name))
+    names_sought = by_name.select(*name).distinct()
+    namesakes = materialize(lookup(offered("last_key"), names_sought, name, "semi"))
     slips = F.explode(slip_keys(F.col("id_key")))
     rules = {
-        "loose_id": _only_match(
-            sought, _restricted_to(offered, sought, ["id_key"]), ["id_key", "form"]
-        ),
+        "loose_id": _only_match(sought, offered("id_key"), ["id_key", "form"]),
         "similar_id": _only_match(
             by_name.withColumn("slip", slips), namesakes.withColumn("slip", slips), [*name, "slip"]
         ),
@@ -188,11 +208,9 @@ def _only_match(mentions: DataFrame, register: DataFrame, keys: Sequence[str]) -
     cohorts = register.groupBy(*keys, "birth_year").agg(
         F.min("person_id").alias("lowest"), F.max("person_id").alias("highest")
     )
-    born = F.col("birth_year")
-    is_implausible = (born < F.col("born_from")) | (born > F.col("born_until"))
     candidates = lookup(mentions.dropna(subset=list(keys)), cohorts, keys, "inner")
     return (
-        candidates.where(~is_implausible.eqNullSafe(True))
+        candidates.where(_could_be_born("birth_year", "birth_year"))
         .groupBy("mention")
         .agg(F.min("lowest").alias("person_id"), F.max("highest").alias("highest"))
         .where(F.col("person_id") == F.col("highest"))
@@ -200,8 +218,10 @@ def _only_match(mentions: DataFrame, register: DataFrame, keys: Sequence[str]) -
     )
 
 
-def _restricted_to(register: DataFrame, mentions: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return lookup(register, mentions.select(*keys).dropna().distinct(), keys, "semi")
+def _could_be_born(earliest: str, latest: str) -> Column:
+    """Whether a birth between these years suits the mention. An unknown year rules nothing out."""
+    is_implausible = (F.col(latest) < F.col("born_from")) | (F.col(earliest) > F.col("born_until"))
+    return ~is_implausible.eqNullSafe(True)
 
 
 def _offered_forms() -> Column:

@@ -9,7 +9,7 @@ a corrected season can simply be delivered again.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtbook.marts.coaches import career_win_pct
+from courtbook.marts.coaches import career_span, career_win_pct
 from courtbook.operators.joins import lookup
 from courtbook.sources.warehouse import Warehouse
 from courtbook.staging.layer import Staging
@@ -61,10 +61,7 @@ def _season_totals(stints: DataFrame) -> DataFrame:
 
 def _careers(seasons: DataFrame, last_change: Column) -> DataFrame:
     careers = seasons.groupBy("coach_id").agg(
-        F.count_distinct("season_year").alias("seasons_coached"),
-        F.count_distinct("team_id").alias("teams_coached"),
-        F.min("season_year").alias("first_season"),
-        F.max("season_year").alias("last_season"),
+        *career_span(),
         F.sum("season_wins").alias("career_wins"),
         F.sum("season_losses").alias("career_losses"),
         F.sum("games_coached").alias("career_games_coached"),

@@ -16,7 +16,7 @@ def replace_playoff_year(
     """Rebuild one year of the stored playoff mart, by default the latest, and report the change.
 
     A year's rows depend on its own season only. So only that season is read, only that year is
-    written, and the other years' files stay as they are. Repeating the refresh gives the same table.
+    written, and the other years' files stay as they are. Repeating it gives the same table.
     The year must have series in the source: a refresh replaces rows, but cannot remove a year.
     """
     if playoff_year is None:
@@ -36,8 +36,8 @@ def latest_playoff_year(staged: Staging) -> int | None:
 
 
 def _compare_years(before: DataFrame, after: DataFrame, refreshed_year: int | None) -> DataFrame:
-    rows = union_all([before.withColumn("is_old", F.lit(True)), after.withColumn("is_old", F.lit(False))])
-    old, new = F.col("is_old"), ~F.col("is_old")
+    rows = union_all([before.withColumn("is_old", F.lit(True)), after])
+    old, new = F.isnotnull("is_old"), F.isnull("is_old")
     champion = F.when(F.col("won_championship"), F.col("team_id"))
     deepest = F.col("max_round_order_that_year")
     return rows.groupBy("playoff_year").agg(

@@ -13,8 +13,10 @@ from courtbook.functions.scoring import (
     weighted_score,
 )
 from courtbook.functions.text import full_name
-from courtbook.operators.joins import attach_all, lookup
+from courtbook.operators.combinations import attach_all
+from courtbook.operators.joins import lookup
 from courtbook.operators.ranking import top_k
+from courtbook.runtime.scratch import materialize
 from courtbook.staging.layer import Staging
 
 # Career totals, by the column of a stint or of a team season that they add up.
@@ -50,16 +52,16 @@ def coach_performance(staged: Staging, weights: Weights = COACH_WEIGHTS) -> Data
     count as often as they occur. They are aggregated first and applied as multipliers, which gives
     the totals over all pairings of rows without ever forming the pairs.
     """
-    listed = attach_all(_names(staged), _inductions(staged), ["coach_id"])
-    return _scored(listed, _careers(staged), weights)
+    listed = attach_all(_careers(staged), [_names(staged), _inductions(staged)], ["coach_id"])
+    return _scored(listed, weights)
 
 
-def distinct_coaches(staged: Staging, weights: Weights = COACH_WEIGHTS) -> DataFrame:
+def distinct_coaches(staged: Staging) -> DataFrame:
     """One mart row per coach: the highest score, then the smallest name."""
     inducted = _inductions(staged).groupBy("coach_id", "inducted_to_hof")
     first_inductions = inducted.agg(F.min("induction_year").alias("induction_year"))
-    listed = lookup(_names(staged), first_inductions, ["coach_id"])
-    rows = _scored(listed, _careers(staged), weights)
+    careers = _careers(staged).join(first_inductions, "coach_id", "left")
+    rows = _scored(attach_all(careers, [_names(staged)], ["coach_id"]), COACH_WEIGHTS)
     return top_k(rows, ["coach_id"], [F.desc("coach_score"), "coach_name"], 1).drop("place")
 
 
@@ -71,6 +73,16 @@ def appearance_counts() -> list[Column]:
     ]
 
 
+def career_span() -> list[Column]:
+    """Aggregates over a coach's stints: their seasons and teams, and the first and last season."""
+    return [
+        F.count_distinct("season_year").alias("seasons_coached"),
+        F.count_distinct("team_id").alias("teams_coached"),
+        F.min("season_year").alias("first_season"),
+        F.max("season_year").alias("last_season"),
+    ]
+
+
 def career_win_pct() -> Column:
     """Regular-season wins over all games coached, playoff games included."""
     return rounded_ratio(F.col("career_wins"), F.col("career_games_coached"))
@@ -81,13 +93,12 @@ def win_pct_bonus() -> Column:
 
 
 def _names(staged: Staging) -> DataFrame:
-    """Each coach under each of their names, with the number of biographies that bear it."""
-    name = F.coalesce(full_name(), "bio_id").alias("coach_name")
-    known = staged.bios.groupBy(F.col("bio_id").alias("coach_id"), name).agg(
-        F.count("*").alias("copies")
+    """Each name that a coach's biographies give, with the number of ``copies`` that give it."""
+    people = staged.bios.select(
+        F.col("bio_id").alias("coach_id"), F.coalesce(full_name(), "bio_id").alias("coach_name")
     )
-    names = attach_all(staged.coach_info.select("coach_id").distinct(), known, ["coach_id"])
-    return names.withColumn("coach_name", F.coalesce("coach_name", "coach_id")).fillna({"copies": 1})
+    coaches = lookup(people, staged.coach_info.select("coach_id").distinct(), ["coach_id"], "semi")
+    return materialize(coaches.groupBy("coach_id", "coach_name").agg(F.count("*").alias("copies")))
 
 
 def _inductions(staged: Staging) -> DataFrame:
@@ -106,35 +117,32 @@ def _careers(staged: Staging) -> DataFrame:
     )
     stints = lookup(staged.coach_info, seasons, ["team_id", "season_year", "stint"])
     pairings = F.coalesce("team_rows", F.lit(1))
-    careers = stints.groupBy("coach_id").agg(
-        F.count_distinct("season_year").alias("seasons_coached"),
-        F.count_distinct("team_id").alias("teams_coached"),
-        F.min("season_year").alias("first_season"),
-        F.max("season_year").alias("last_season"),
+    totals = stints.groupBy("coach_id").agg(
         *[F.sum(pairings * F.col(figure)).alias(total) for total, figure in _OWN_TOTALS.items()],
         *[F.sum(total).alias(total) for total in _TEAM_TOTALS],
         *[zero_if_null(F.sum(count)).alias(count) for count in APPEARANCES],
     )
+    # Each distinct count copies the rows of its aggregation, so they stay out of the wide one.
+    spans = staged.coach_info.groupBy("coach_id").agg(*career_span())
     awards = staged.coach_awards.groupBy("coach_id").agg(
         F.count("*").alias("coach_of_year_awards"),
         F.min("award_year").alias("first_award_year"),
         F.max("award_year").alias("last_award_year"),
     )
-    return careers.join(awards, "coach_id", "left")
+    return totals.join(spans, "coach_id").join(awards, "coach_id", "left")
 
 
-def _scored(listed: DataFrame, careers: DataFrame, weights: Weights) -> DataFrame:
+def _scored(listed: DataFrame, weights: Weights) -> DataFrame:
     additive = (*_OWN_TOTALS, *_TEAM_TOTALS, *APPEARANCES)
     rows = (
-        lookup(listed, careers, ["coach_id"], "inner")
-        .fillna({"coach_of_year_awards": 0, "inducted_to_hof": False})
+        listed.fillna({"copies": 1, "coach_of_year_awards": 0, "inducted_to_hof": False})
         .withColumns({total: F.expr(f"{total} * copies") for total in additive})
         .withColumn("career_win_pct", career_win_pct())
     )
     playoff_rate = rounded_ratio(F.col("playoff_appearances"), F.col("seasons_coached"))
     return rows.select(
         "coach_id",
-        "coach_name",
+        F.coalesce("coach_name", "coach_id").alias("coach_name"),
         "seasons_coached",
         "teams_coached",
         *_OWN_TOTALS,

@@ -1,5 +1,7 @@
 """Draft performance: each pick's career score, set against their class and their pick number."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,10 +16,30 @@ from courtbook.runtime.scratch import materialize
 from courtbook.staging.layer import Staging
 
 _NOTABLE_ROWS = 3
+_ENTRY_COLUMNS = ("draft_overall_pick", "draft_round", "team_id", "drafted_from")
+_ACCOLADE_COLUMNS = (
+    "total_awards",
+    "mvp_awards",
+    "finals_mvp_awards",
+    "all_nba_selections",
+    "all_star_appearances",
+    "all_rookie_selections",
+    "sixth_man_awards",
+    "inducted_to_hof",
+)
+_PLAYER_COLUMNS = (
+    "player_id",
+    *BIOGRAPHY_COLUMNS,
+    "draft_year",
+    "draft_decade",
+    *_ENTRY_COLUMNS,
+    *_ACCOLADE_COLUMNS,
+    "draft_pick_score",
+)
 
 
 def draft_performance(
-    picks: DataFrame, accolades: DataFrame, weights: Weights = PLAYER_WEIGHTS
+    staged: Staging, accolades: DataFrame, weights: Weights = PLAYER_WEIGHTS
 ) -> DataFrame:
     """The mart, from the standing draft entries and the player accolades mart.
 
@@ -26,34 +48,24 @@ def draft_performance(
     times, and no pairing is needed. Class and pick figures are aggregated per player and joined
     back, because a window would put a whole class in one task.
     """
-    people = accolades.groupBy("player_id", *COUNTERS, "inducted_to_hof").agg(*_name_summary())
-    players = materialize(_scored(picks, people, weights))
+    people = accolades.groupBy("player_id").agg(
+        *_name_summary(),
+        *[F.first(name).alias(name) for name in (*BIOGRAPHY_COLUMNS, *COUNTERS, "inducted_to_hof")],
+    )
+    scored = _scored(staged.picks(*_ENTRY_COLUMNS), people, weights)
+    players = materialize(scored.select(*_PLAYER_COLUMNS, "biographies", "leading_names"))
 
+    # Most players are complete by now. Only those with several biographies go back for them all.
+    has_several = F.col("biographies") > 1
+    several = players.where(has_several).drop(*BIOGRAPHY_COLUMNS)
     profiles = accolades.select("player_id", *BIOGRAPHY_COLUMNS)
-    with_biography = repeat_rows(lookup(profiles, players, ["player_id"], "inner"), "biographies")
-    rows = union_all([with_biography, players.where(F.col("biographies") == 0)])
-
-    rows = lookup(rows, _class_context(players), ["draft_year"])
-    rows = lookup(rows, _pick_context(players), ["draft_overall_pick"])
-    return rows.select(
-        "player_id",
-        *BIOGRAPHY_COLUMNS,
-        "draft_year",
-        "draft_decade",
-        "draft_overall_pick",
-        "draft_round",
-        "team_id",
-        "drafted_from",
-        "total_awards",
-        "mvp_awards",
-        "finals_mvp_awards",
-        "all_nba_selections",
-        "all_star_appearances",
-        "all_rookie_selections",
-        "sixth_man_awards",
-        "inducted_to_hof",
-        "draft_pick_score",
-        "avg_class_score",
+    repeated = repeat_rows(lookup(profiles, several, ["player_id"], "inner"), "biographies")
+    rows = union_all([players.where(~has_several), repeated]).select(*_PLAYER_COLUMNS)
+
+    classes, picks = _cohorts(players)
+    return lookup(lookup(rows, classes, ["draft_year"]), picks, ["draft_overall_pick"]).select(
+        *_PLAYER_COLUMNS,
+        (F.col("total_class_score") / F.col("class_size")).alias("avg_class_score"),
         "total_class_score",
         "class_size",
         "players_at_pick",
@@ -62,19 +74,21 @@ def draft_performance(
     )
 
 
-def drafted_players(staged: Staging, weights: Weights = PLAYER_WEIGHTS) -> DataFrame:
-    """The mart's players, one row each. As in the mart, accolades count only with a biography.
+def drafted_players(staged: Staging, *entry_columns: str) -> DataFrame:
+    """The mart's players, one row each, with the year and the named columns of their draft entry.
 
-    All three inputs are aggregated by player first, so the joins need no further shuffle.
+    As in the mart, accolades count only with a biography. All three inputs are aggregated by player
+    first, so the joins need no further shuffle.
     """
     names = biographies(staged).groupBy("player_id").agg(*_name_summary())
-    return _scored(staged.picks, names.join(honours(staged), "player_id", "left"), weights)
+    people = names.join(honours(staged), "player_id", "left")
+    return _scored(staged.picks(*entry_columns), people, PLAYER_WEIGHTS)
 
 
 def score_summary() -> list[Column]:
     """Aggregates over drafted players: their number, and their total and average score."""
-    players, total = F.count("*"), F.sum("draft_pick_score")
-    return [players.alias("players"), total.alias("total_score"), (total / players).alias("avg_score")]
+    size, total = F.count("*"), F.sum("draft_pick_score")
+    return [size.alias("players"), total.alias("total_score"), (total / size).alias("avg_score")]
 
 
 def best_first() -> list[Column]:
@@ -82,12 +96,12 @@ def best_first() -> list[Column]:
     return [F.desc("draft_pick_score"), F.asc("player_id")]
 
 
-def notable_names(players: DataFrame, cohort: str, name: str) -> DataFrame:
+def notable_names(players: DataFrame, cohort: Sequence[str], name: str) -> DataFrame:
     """The names on each cohort's three best mart rows as one text. A null cohort has no list."""
-    named = players.where(F.col(cohort).isNotNull() & (F.size("leading_names") > 0))
-    leaders = top_k(named, [cohort], best_first(), _NOTABLE_ROWS)
+    named = players.dropna(subset=list(cohort)).where(F.size("leading_names") > 0)
+    leaders = top_k(named, cohort, best_first(), _NOTABLE_ROWS)
     names = F.slice(F.flatten(in_place_order(F.col("leading_names"))), 1, _NOTABLE_ROWS)
-    return leaders.groupBy(cohort).agg(F.array_join(names, ", ").alias(name))
+    return leaders.groupBy(*cohort).agg(F.array_join(names, ", ").alias(name))
 
 
 def _name_summary() -> list[Column]:
@@ -99,20 +113,21 @@ def _name_summary() -> list[Column]:
     """
     name = full_name()
     smallest = F.array_repeat(F.min(name), F.least(F.count("*"), F.lit(_NOTABLE_ROWS)).cast("int"))
-    other = F.when(F.count(name) > 1, F.max(name))
+    leading = (
+        F.when(F.count(name) > 1, F.array_append(smallest, F.max(name)))
+        .when(F.count(name) == 1, smallest)
+        .otherwise(F.array())
+    )
     return [
         F.count("*").alias("biographies"),
         F.min(name).alias("player_name"),
-        F.array_compact(F.array_append(smallest, other)).alias("leading_names"),
+        leading.alias("leading_names"),
     ]
 
 
 def _scored(picks: DataFrame, people: DataFrame, weights: Weights) -> DataFrame:
     defaults = {**dict.fromkeys([*COUNTERS, "biographies"], 0), "inducted_to_hof": False}
-    entries = picks.select(
-        "player_id", "draft_year", "draft_overall_pick", "draft_round", "team_id", "drafted_from"
-    )
-    players = entries.join(people, "player_id", "left").fillna(defaults)
+    players = picks.join(people, "player_id", "left").fillna(defaults)
     return players.withColumns(
         {
             "draft_decade": decade_label(F.col("draft_year")),
@@ -121,22 +136,28 @@ def _scored(picks: DataFrame, people: DataFrame, weights: Weights) -> DataFrame:
     )
 
 
-def _mart_rows() -> Column:
-    return F.greatest(F.col("biographies") * F.col("biographies"), F.lit(1))
-
+def _cohorts(players: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The figures of each class and of each pick number, over the mart rows of their players.
 
-def _class_context(players: DataFrame) -> DataFrame:
-    total, size = F.sum(F.col("draft_pick_score") * _mart_rows()), F.sum(_mart_rows())
-    classes = players.groupBy("draft_year").agg(
-        (total / size).alias("avg_class_score"),
-        total.alias("total_class_score"),
-        size.alias("class_size"),
+    They are stored so that Spark knows how small they are, and need not shuffle the mart to them.
+    """
+    cohort = ["kind", "cohort"]
+    carried = ["player_id", "draft_pick_score", "biographies", "leading_names"]
+    members = players.unpivot(carried, ["draft_year", "draft_overall_pick"], *cohort)
+    mart_rows = F.greatest(F.col("biographies") * F.col("biographies"), F.lit(1))
+    totals = members.groupBy(*cohort).agg(
+        F.sum(mart_rows).alias("size"), F.sum(mart_rows * F.col("draft_pick_score")).alias("total")
     )
-    notable = notable_names(players, "draft_year", "notable_players_in_class")
-    return classes.join(notable, "draft_year", "left")
-
-
-def _pick_context(players: DataFrame) -> DataFrame:
-    picks = players.groupBy("draft_overall_pick").agg(F.sum(_mart_rows()).alias("players_at_pick"))
-    notable = notable_names(players, "draft_overall_pick", "notable_players_at_pick")
-    return picks.join(notable, "draft_overall_pick", "left")
+    cohorts = materialize(totals.join(notable_names(members, cohort, "notable"), cohort, "left"))
+    classes = cohorts.where(F.col("kind") == "draft_year").select(
+        F.col("cohort").alias("draft_year"),
+        F.col("total").alias("total_class_score"),
+        F.col("size").alias("class_size"),
+        F.col("notable").alias("notable_players_in_class"),
+    )
+    picks = cohorts.where(F.col("kind") == "draft_overall_pick").select(
+        F.col("cohort").alias("draft_overall_pick"),
+        F.col("size").alias("players_at_pick"),
+        F.col("notable").alias("notable_players_at_pick"),
+    )
+    return classes, picks

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from courtbook.functions.scoring import COACH_WEIGHTS, PLAYER_WEIGHTS, Weights
 from courtbook.marts.coaches import coach_performance
 from courtbook.marts.drafts import draft_performance
 from courtbook.marts.players import player_accolades
@@ -13,10 +14,13 @@ from courtbook.staging.layer import Staging
 
 
 def mart_coach_performance(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    weights: Weights = COACH_WEIGHTS,
 ) -> DataFrame:
     """Rebuild the coach mart: career totals, team figures, honours and a weighted score."""
-    rows = coach_performance(Staging(spark, source_dir))
+    rows = coach_performance(Staging(spark, source_dir), weights)
     return _store_and_test(Warehouse(spark, warehouse_dir), "mart_coach_performance", rows)
 
 
@@ -29,12 +33,15 @@ def mart_player_accolades(
 
 
 def mart_draft_performance(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    weights: Weights = PLAYER_WEIGHTS,
 ) -> DataFrame:
     """Rebuild the player mart and, from it, the draft mart: scores with class and pick context."""
     warehouse = Warehouse(spark, warehouse_dir)
     accolades = mart_player_accolades(spark, source_dir, warehouse.folder)
-    rows = draft_performance(Staging(spark, source_dir).picks, accolades)
+    rows = draft_performance(Staging(spark, source_dir), accolades, weights)
     return _store_and_test(warehouse, "mart_draft_performance", rows)
 
 

@@ -18,7 +18,7 @@ COUNTERS = (*AWARD_COUNTERS, *ALL_STAR_COUNTERS)
 
 
 def player_accolades(staged: Staging) -> DataFrame:
-    """The mart: one row per biography of anyone who won an award, was an all-star or was drafted."""
+    """The mart: one row per biography of an award winner, all-star or drafted player."""
     return lookup(biographies(staged), _careers(staged), ["player_id"], "inner").select(
         "player_id",
         *BIOGRAPHY_COLUMNS,
@@ -106,8 +106,8 @@ def _all_star_totals() -> list[Column]:
 def _accolades(staged: Staging) -> DataFrame:
     """Awards and all-star games in one frame. Each row has the year column of its own kind only."""
     awards = staged.player_awards.select("player_id", "award", "award_year")
-    games = staged.allstars.select("player_id", "points", F.col("season_year").alias("all_star_year"))
-    return union_all([awards, games])
+    games = staged.allstars.select("player_id", "points", "season_year")
+    return union_all([awards, games.withColumnRenamed("season_year", "all_star_year")])
 
 
 def _is_decorated() -> Column:
@@ -116,9 +116,7 @@ def _is_decorated() -> Column:
 
 def _careers(staged: Staging) -> DataFrame:
     """Honours and draft entry of each id that belongs in the mart. An induction is not enough."""
-    picks = staged.picks.select(
-        "player_id", "draft_year", "draft_overall_pick", "team_id", "drafted_from"
-    )
-    careers = honours(staged).join(picks, "player_id", "full")
-    qualified = careers.where(_is_decorated() | F.col("draft_year").isNotNull())
+    picks = staged.picks("draft_overall_pick", "team_id", "drafted_from")
+    careers = honours(staged).join(picks.withColumn("drafted", F.lit(True)), "player_id", "full")
+    qualified = careers.where(_is_decorated() | F.col("drafted")).drop("drafted")
     return qualified.fillna({**dict.fromkeys(COUNTERS, 0), "inducted_to_hof": False})

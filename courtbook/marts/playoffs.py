@@ -12,7 +12,8 @@ from courtbook.functions.codes import (
 )
 from courtbook.functions.dates import decade_label
 from courtbook.functions.numbers import rounded_ratio
-from courtbook.operators.joins import attach_all, lookup
+from courtbook.operators.combinations import attach_all
+from courtbook.operators.joins import lookup
 from courtbook.operators.reshape import two_sided
 from courtbook.staging.layer import Staging
 
@@ -31,9 +32,8 @@ _SEASON_FIGURES = (
 
 def playoff_trends(staged: Staging) -> DataFrame:
     """The mart: one row per run, regular-season row and opening coach of that season."""
-    runs = playoff_runs(staged.playoffs)
-    rows = attach_all(runs, playoff_seasons(staged.regular_season), RUN_KEY)
-    rows = attach_all(rows, opening_coaches(staged.coach_info), RUN_KEY)
+    details = [playoff_seasons(staged.regular_season), opening_coaches(staged.coach_info)]
+    rows = attach_all(playoff_runs(staged.playoffs), details, RUN_KEY)
     league_sizes = staged.regular_season.groupBy(playoff_year_of_season()).agg(
         F.count_distinct("team_id").alias("total_teams_that_year")
     )
@@ -89,6 +89,15 @@ def playoff_runs(playoffs: DataFrame) -> DataFrame:
     )
 
 
+def final_series(playoffs: DataFrame) -> DataFrame:
+    return playoffs.where(F.col("playoff_round") == FINAL_ROUND)
+
+
+def titles_won(playoffs: DataFrame) -> DataFrame:
+    """The key of each run that won a final."""
+    return final_series(playoffs).select("playoff_year", "winner_team_id").distinct().toDF(*RUN_KEY)
+
+
 def deepest_rounds(playoffs: DataFrame) -> DataFrame:
     """The deepest round played in each year."""
     deepest = F.max(round_order(F.col("playoff_round")))

@@ -19,7 +19,8 @@ WITH combined AS (
 ),
 notable AS (
     SELECT draft_year AS of_year, draft_overall_pick AS of_pick,
-           array_to_string(list(name ORDER BY draft_pick_score DESC, player_id, name)[:3], ', ') AS names
+           array_to_string(list(name ORDER BY draft_pick_score DESC, player_id, name)[:3], ', ')
+               AS names
     FROM (SELECT *, first_name || ' ' || last_name AS name FROM combined)
     WHERE name IS NOT NULL
     GROUP BY GROUPING SETS (draft_year, draft_overall_pick)

@@ -7,6 +7,7 @@ SELECT year + 1 AS playoff_year, if(is_winner, tmidwinner, tmidloser) AS team_id
        7 + max(depth - year_depth) AS deepest_round_normalized,
        bool_or(round = 'F') IS TRUE AS reached_finals,
        bool_or(round = 'F' AND is_winner) IS TRUE AS won_championship
-FROM (SELECT *, max(depth) OVER (PARTITION BY year) AS year_depth, unnest([true, false]) AS is_winner
+FROM (SELECT *, max(depth) OVER (PARTITION BY year) AS year_depth,
+             unnest([true, false]) AS is_winner
       FROM series_depths)
 GROUP BY 1, 2

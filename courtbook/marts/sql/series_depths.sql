@@ -1,5 +1,3 @@
 -- Admitted series with the depth of their round.
-SELECT *,
-       coalesce(MAP {'RR': 1, 'QF': 2, 'DSF': 2, 'DF': 3, 'SF': 3, 'CFR': 4, 'CSF': 5, 'CF': 6,
-                     'F': 7}[round], 0)::BIGINT AS depth
-FROM admitted_series
+SELECT admitted_series.*, coalesce(known.depth, 0) AS depth
+FROM admitted_series LEFT JOIN round_depths AS known USING (round)

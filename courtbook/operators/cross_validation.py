@@ -12,6 +12,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from courtbook.runtime.scratch import materialize
 from courtbook.runtime.session import run_together
 
 
@@ -39,14 +40,16 @@ def cross_validate_logistic(
 ) -> CrossValidation:
     """Predict the boolean ``label`` in each of a few folds with a model fitted on the others.
 
-    ``examples`` is read once per fold and should be cheap to read.
+    Equal examples are counted first and enter the fit as one weighted row, so its many passes run
+    over the distinct examples only.
     """
-    sizes = examples.groupBy(fold).agg(F.count("*"), F.count_if(label)).collect()
+    distinct = examples.groupBy(fold, label, F.array(*features.values()).alias("features")).count()
+    counted = materialize(distinct)
+    positive_count = F.when(F.col(label), F.col("count")).otherwise(0)
+    sizes = counted.groupBy(fold).agg(F.sum("count"), F.sum(positive_count)).collect()
     rows, positives = sum(size[1] for size in sizes), sum(size[2] for size in sizes)
-    vectors = examples.select(
-        fold,
-        array_to_vector(F.array(*features.values())).alias("features"),
-        F.col(label).cast("double").alias("label"),
+    vectors = counted.withColumns(
+        {"features": array_to_vector("features"), "label": F.col(label).cast("double")}
     )
 
     def fit(held_out: int, held_rows: int, held_positives: int) -> tuple[int, _Model]:
@@ -56,7 +59,7 @@ def cross_validate_logistic(
             # With one class or none there is nothing to learn but a smoothed base rate.
             base_odds = (seen_positives + 1) / (seen_negatives + 1)
             return held_out, _Model(math.log(base_odds), dict.fromkeys(features, 0.0))
-        learner = LogisticRegression(family="binomial", regParam=penalty, tol=1e-4)
+        learner = LogisticRegression(weightCol="count", regParam=penalty, tol=1e-4)
         fitted = learner.fit(vectors.where(F.col(fold) != held_out))
         slopes = dict(zip(features, fitted.coefficients.toArray().tolist(), strict=True))
         return held_out, _Model(fitted.intercept, slopes)
@@ -66,7 +69,8 @@ def cross_validate_logistic(
         F.when(F.col(fold) == held_out, model.probability(features))
         for held_out, model in models.items()
     ]
-    predictions = examples.withColumn("probability", F.coalesce(*by_fold, F.lit(None).cast("double")))
+    probability = F.coalesce(*by_fold, F.lit(None).cast("double"))
+    predictions = examples.withColumn("probability", probability)
     return CrossValidation(
         predictions,
         _quality(predictions, label, has_both_classes=0 < positives < rows),

@@ -22,8 +22,8 @@ def fit_crossed_effects(
 ) -> DataFrame:
     """Return each ``subject`` with its ``effect``, proven to be within ``tolerance``.
 
-    ``observations`` has ``subject``, ``context``, ``outcome`` and a positive ``weight``. The effects
-    minimise the weighted squared error plus ``penalty`` times the sum of all squared effects.
+    ``observations`` has ``subject``, ``context``, ``outcome`` and a positive ``weight``. The
+    effects minimise the weighted squared error plus ``penalty`` times all squared effects.
     """
     if penalty <= 0 or tolerance <= 0:
         raise ValueError("penalty and tolerance must be positive")

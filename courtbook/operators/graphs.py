@@ -58,9 +58,9 @@ def connected_components(memberships: DataFrame, member: str, group: str, name:
     merged by the alternating algorithm of Kiveris et al., "Connected Components in MapReduce and
     Beyond" (2014), under which the number of edges never grows.
     """
-    members = memberships.select(F.col(member).alias("child"), group).dropna().distinct()
-    centres = members.groupBy(group).agg(F.min("child").alias("parent"), F.count("*").alias("size"))
-    spokes = lookup(members, centres.where(F.col("size") > 1), [group], "inner")
+    members = memberships.select(F.col(member).alias("child"), group).dropna()
+    ends = members.groupBy(group).agg(F.min("child").alias("parent"), F.max("child").alias("last"))
+    spokes = lookup(members, ends.where(F.col("parent") != F.col("last")), [group], "inner")
     edges = materialize(_without_repeats(spokes))
     while not _is_star_forest(edges):
         edges = materialize(_small_star(_large_star(edges)))

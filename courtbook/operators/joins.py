@@ -26,12 +26,10 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(table.withColumnsRenamed(theirs), matches, how).drop(*theirs.values())
 
 
-def attach_all(rows: DataFrame, details: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Left join to ``details`` that may have any number of rows per key.
+def with_repeated_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose ``keys`` occur more than once, found by counting the keys alone.
 
-    Spark cannot split the optional side of an outer join, so this is an inner join, which can be
-    split on either side, plus the rows that found no partner.
+    Where repeats are rare, this keeps most rows out of the costlier work that follows.
     """
-    matched = lookup(rows, details, keys, "inner")
-    unmatched = lookup(rows, details.select(*keys).distinct(), keys, "anti")
-    return matched.unionByName(unmatched, allowMissingColumns=True)
+    repeated = rows.groupBy(*keys).count().where(F.col("count") > 1)
+    return lookup(rows, repeated, keys, "semi")

@@ -25,7 +25,7 @@ def top_k(
     """Keep each group's first ``k`` rows, numbered from 1 in the column ``place``.
 
     The filter sits directly on the row number, which lets Spark cut every group to ``k`` rows in
-    each task before the shuffle.
+    each task before the shuffle. By default it does so for ``k`` up to 1000.
     """
     place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
     leaders = rows.withColumn("place", place).where(F.col("place") <= k)
@@ -47,8 +47,9 @@ def with_rank(
 ) -> DataFrame:
     """Add 1 plus the number of rows with a strictly better ``value``. Null values get no rank.
 
-    The window runs over a count per distinct value rather than over the rows, which suits values
-    that repeat a lot, such as scores. ``among`` may name a wider field that includes ``rows``.
+    The window runs over a count per distinct value rather than over the rows. That suits counts and
+    scores, as n different whole scores take a total of n * (n - 1) / 2 points. ``among`` may name a
+    wider field that includes ``rows``.
     """
     keys = [*within, value]
     field = rows if among is None else among

@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from courtbook.runtime.session import shuffle_partitions
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name, with nulls for the columns that a frame lacks."""
@@ -27,16 +29,13 @@ def two_sided(rows: DataFrame, sides: Mapping[str, tuple[Column, Column]]) -> Da
 def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
     """Emit each row as often as its ``copies`` column says, and drop that column.
 
-    Rows that multiply are first dealt out over the cluster, so that no task expands a whole group.
-    The others are not shuffled. ``rows`` is read twice and should be cheap to read.
+    Rows are first dealt out over the cluster, so that no task expands a whole group.
     """
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    several = rows.where(F.col(copies) > 1).repartition(tasks)
-    repeated = several.withColumn(copies, F.explode(F.sequence(F.lit(1), copies)))
-    return rows.where(F.col(copies) == 1).unionByName(repeated).drop(copies)
+    dealt = rows.where(F.col(copies) > 0).repartition(shuffle_partitions(rows.sparkSession))
+    return dealt.withColumn(copies, F.explode(F.sequence(F.lit(1), copies))).drop(copies)
 
 
 def literal_rows(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
     """A handful of values, such as a model's report, as a DataFrame of one partition."""
-    records = F.array(*[F.struct(*map(F.lit, row)).cast(StructType.fromDDL(schema)) for row in rows])
-    return spark.tvf.inline(records)
+    record = StructType.fromDDL(schema)
+    return spark.tvf.inline(F.array(*[F.struct(*map(F.lit, row)).cast(record) for row in rows]))

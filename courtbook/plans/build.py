@@ -10,7 +10,7 @@ from courtbook.marts.coaches import coach_performance
 from courtbook.marts.drafts import draft_performance
 from courtbook.marts.players import player_accolades
 from courtbook.marts.playoffs import playoff_trends
-from courtbook.operators.reshape import union_all
+from courtbook.operators.reshape import literal_rows, union_all
 from courtbook.quality.checks import log_results, run_checks
 from courtbook.quality.suite import DECLARED_CHECKS
 from courtbook.runtime.session import run_together
@@ -23,6 +23,8 @@ from courtbook.staging.layer import STAGING_VIEWS, Staging
 Models = Mapping[str, DataFrame]
 Store = Callable[[str, Callable[[], DataFrame]], DataFrame]
 
+_RESULTS_TABLE = "data_test_results"
+
 
 def build_warehouse(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, build_id: str = ""
@@ -32,32 +34,8 @@ def build_warehouse(
     Each table is replaced atomically, so a build that stopped can simply be run again. Run under
     the same ``build_id``, it also keeps the tables that it had finished instead of redoing them.
     """
-    layers, results = _build_and_test(spark, source_dir, Warehouse(spark, warehouse_dir), build_id)
-    sizes = union_all(
-        rows.agg(
-            F.lit(model).alias("model"),
-            F.lit(layer).alias("layer"),
-            F.lit("view" if layer == "staging" else "table").alias("materialized"),
-            F.count("*").alias("row_count"),
-        )
-        for layer, models in layers.items()
-        for model, rows in models.items()
-    )
-    failed = results.groupBy("model").agg(F.count_if(~F.col("passed")).alias("failed_tests"))
-    return sizes.join(failed, "model", "left").fillna({"failed_tests": 0})
-
-
-def data_test_report(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
-) -> DataFrame:
-    """Run all declared data tests on freshly built models, and store the results."""
-    _, results = _build_and_test(spark, source_dir, Warehouse(spark, warehouse_dir), build_id="")
-    return results
-
+    warehouse = Warehouse(spark, warehouse_dir)
 
-def _build_and_test(
-    spark: SparkSession, source_dir: str, warehouse: Warehouse, build_id: str
-) -> tuple[dict[str, Models], DataFrame]:
     def store(name: str, build: Callable[[], DataFrame]) -> DataFrame:
         table = warehouse.table(name)
         return table.read() if table.has_write(build_id) else table.replace(build(), build_id)
@@ -67,9 +45,49 @@ def _build_and_test(
     staged = Staging(spark, source_dir, **lookups)
     views = {view: staged.publish(view) for view in STAGING_VIEWS}
     marts = _build_marts(staged, store)
-    results = store("data_test_results", lambda: run_checks(DECLARED_CHECKS, views | marts))
+    results = store(_RESULTS_TABLE, partial(run_checks, DECLARED_CHECKS, views | marts))
+    log_results(results)
+    return _list_models({"lookup": lookups, "staging": views, "mart": marts}, results)
+
+
+def data_test_report(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Run all declared data tests, and store the results in ``data_test_results``.
+
+    Marts are tested as they are stored. One that has not been built yet is tested as it would be
+    built, without being published.
+    """
+    warehouse = Warehouse(spark, warehouse_dir)
+
+    def stored_or_planned(name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        table = warehouse.table(name)
+        return table.read() if table.exists() else build()
+
+    staged = Staging(spark, source_dir)
+    views = {view: staged.model(view) for view in STAGING_VIEWS}
+    marts = _build_marts(staged, stored_or_planned)
+    results = warehouse.table(_RESULTS_TABLE).replace(run_checks(DECLARED_CHECKS, views | marts))
     log_results(results)
-    return {"lookup": lookups, "staging": views, "mart": marts}, results
+    return results
+
+
+def _list_models(layers: Mapping[str, Models], results: DataFrame) -> DataFrame:
+    listed = [
+        (model, layer, "view" if layer == "staging" else "table")
+        for layer, models in layers.items()
+        for model in models
+    ]
+    tagged_rows = [
+        rows.select(F.lit(model).alias("model"))
+        for models in layers.values()
+        for model, rows in models.items()
+    ]
+    sizes = union_all(tagged_rows).groupBy("model").agg(F.count("*").alias("row_count"))
+    failed = results.groupBy("model").agg(F.count_if(~F.col("passed")).alias("failed_tests"))
+    schema = "model string, layer string, materialized string"
+    report = literal_rows(results.sparkSession, listed, schema)
+    return report.join(sizes, "model", "left").join(failed, "model", "left").fillna(0)
 
 
 def _build_lookups(spark: SparkSession, source_dir: str, store: Store) -> dict[str, DataFrame]:
@@ -92,7 +110,7 @@ def _build_marts(staged: Staging, store: Store) -> dict[str, DataFrame]:
     def players_then_drafts() -> None:
         build("mart_player_accolades", player_accolades, staged)
         accolades = marts["mart_player_accolades"]
-        build("mart_draft_performance", draft_performance, staged.picks, accolades)
+        build("mart_draft_performance", draft_performance, staged, accolades)
 
     coaches = partial(build, "mart_coach_performance", coach_performance, staged)
     playoffs = partial(build, "mart_playoff_trends", playoff_trends, staged)

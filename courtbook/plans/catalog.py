@@ -1,6 +1,7 @@
 """Every job that can be run by name. A job takes the session first and returns a DataFrame."""
 
 from courtbook.analyses import (
+    class_comparisons,
     coach_careers,
     coach_impact,
     draft_classes,
@@ -10,6 +11,7 @@ from courtbook.analyses import (
     league,
     player_careers,
     playoff_balance,
+    team_strength,
     titles,
 )
 from courtbook.identity import audits, lineage, name_matching, people, team_codes
@@ -52,10 +54,12 @@ JOBS_BY_TOPIC = {
         fan_out.audit_mart_fan_out,
         source_audits.audit_dropped_rows,
         source_audits.audit_coverage_by_year,
+        source_audits.audit_box_scores,
         source_audits.audit_repeated_draft_entries,
         source_audits.audit_hall_double_inductions,
         season_audits.audit_playoff_season_gaps,
         season_audits.audit_coach_records,
+        season_audits.audit_playoff_records,
         season_audits.audit_games_played,
     ),
     "Identity": (
@@ -77,9 +81,11 @@ JOBS_BY_TOPIC = {
         draft_picks.approx_score_percentiles,
         draft_picks.team_draft_record,
         draft_classes.draft_class_strength,
-        draft_classes.draft_class_shrunk_strength,
-        draft_classes.draft_class_early_career,
+        class_comparisons.draft_class_shrunk_strength,
+        class_comparisons.draft_class_early_career,
+        class_comparisons.draft_class_projection,
         draft_classes.draft_score_reweighted,
+        draft_classes.draft_score_sensitivity,
         draft_classes.draft_value_by_origin,
     ),
     "Players and the Hall of Fame": (
@@ -95,6 +101,7 @@ JOBS_BY_TOPIC = {
         coach_careers.coach_leaderboard,
         coach_careers.coach_full_season_totals,
         coach_careers.coach_tenure_spells,
+        coach_careers.coach_survival_curve,
         coach_careers.coach_results_by_playing_career,
         coach_impact.coach_change_effect,
         coach_impact.coach_midseason_change_effect,
@@ -109,7 +116,10 @@ JOBS_BY_TOPIC = {
         playoff_balance.playoff_upsets,
         playoff_balance.playoff_depth_profile,
         league.league_parity,
+        league.standings_mobility,
         league.approx_league_size,
+        team_strength.team_expected_wins,
+        team_strength.champion_playing_style,
     ),
     "Incremental updates": (
         stored_careers.build_coach_careers,

@@ -60,9 +60,8 @@ def _runs(staged: Staging) -> DataFrame:
     runs = playoff_runs(staged.playoffs)
     for name, rows in partners.items():
         runs = runs.join(rows.groupBy(*RUN_KEY).agg(F.count("*").alias(name)), [*RUN_KEY], "left")
-    return runs.select(
-        F.col("team_id").alias("key_id"), "playoff_year", *_product("mart_playoff_trends", *partners)
-    )
+    product = _product("mart_playoff_trends", *partners)
+    return runs.select(F.col("team_id").alias("key_id"), "playoff_year", *product)
 
 
 def _product(mart: str, first: str, second: str) -> list[Column]:

@@ -1,4 +1,4 @@
-"""Audits that reconcile the three accounts of a season: the team's, its coaches' and the playoffs'.
+"""Audits that reconcile the accounts of a season: the team's, its coaches' and the playoffs'.
 
 Each side is reduced to one row per team and season first, so the joins cannot multiply or skew.
 """
@@ -6,6 +6,7 @@ Each side is reduced to one row per team and season first, so the joins cannot m
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from courtbook.functions.codes import round_order
 from courtbook.functions.numbers import zero_if_null
 from courtbook.marts.playoffs import RUN_KEY, opening_coaches, playoff_runs, playoff_year_of_season
 from courtbook.staging.admission import admitted
@@ -50,11 +51,12 @@ def audit_coach_records(spark: SparkSession, source_dir: str) -> DataFrame:
 
     coaches = account(staged.coach_info, "coach", "season_wins", "season_losses")
     teams = account(staged.regular_season, "team", "wins", "losses")
+    records_agree = F.expr("coach_wins <=> team_wins AND coach_losses <=> team_losses")
     finding = (
         F.when(F.col("team_rows") == 0, "no_team_row")
         .when(F.col("coach_rows") == 0, "no_coach_row")
         .when(F.col("team_rows") > 1, "repeated_team_row")
-        .when(~F.expr("coach_wins <=> team_wins AND coach_losses <=> team_losses"), "record_differs")
+        .when(~records_agree, "record_differs")
     )
     both = coaches.join(teams, key, "full").fillna({"coach_rows": 0, "team_rows": 0})
     return both.where(finding.isNotNull()).select(
@@ -69,6 +71,44 @@ def audit_coach_records(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def audit_playoff_records(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Find playoff runs on which the series, the team's record and its coaches' records disagree.
+
+    The coach mart takes playoff results from the records and the playoff mart from the series, so
+    these are the runs on which the marts differ. ``finding`` is the first that applies:
+
+    - 'no_series': the team or its coaches claim playoff games, but no series names the team
+    - 'round_differs': the team's last round is not as deep as its deepest series, or is deeper
+    - 'games_differ': the coaches' playoff wins or losses are not those of the series
+    """
+    staged = Staging(spark, source_dir)
+    run = [playoff_year_of_season(), "team_id"]
+    last_round = F.max(round_order(F.col("playoff_round"))).alias("team_round_order")
+    teams = staged.regular_season.where("made_playoffs").groupBy(*run).agg(last_round)
+    benches = staged.coach_info.groupBy(*run).agg(
+        F.sum("playoff_wins").alias("coach_wins"), F.sum("playoff_losses").alias("coach_losses")
+    )
+    is_claimed = F.expr("team_round_order IS NOT NULL OR coach_wins <> 0 OR coach_losses <> 0")
+    games_differ = F.expr("coach_wins <> total_series_wins OR coach_losses <> total_series_losses")
+    finding = (
+        F.when(F.isnull("deepest_round_order") & is_claimed, "no_series")
+        .when(F.col("team_round_order") != F.col("deepest_round_order"), "round_differs")
+        .when(games_differ, "games_differ")
+    )
+    runs = playoff_runs(staged.playoffs)
+    accounts = runs.join(teams, [*RUN_KEY], "full").join(benches, [*RUN_KEY], "full")
+    return accounts.where(finding.isNotNull()).select(
+        *RUN_KEY,
+        "deepest_round_order",
+        "team_round_order",
+        "total_series_wins",
+        "total_series_losses",
+        "coach_wins",
+        "coach_losses",
+        finding.alias("finding"),
+    )
+
+
 def audit_games_played(spark: SparkSession, source_dir: str) -> DataFrame:
     """Check per season that the stored games and the venue splits agree with wins plus losses."""
     seasons = admitted(Staging(spark, source_dir).raw("team_results"), "team_results")

@@ -3,13 +3,16 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtbook.functions.codes import COACH, COVERED_LEAGUE, DISPERSAL_ROUND, PLAYER
+from courtbook.functions.codes import COACH, COVERED_LEAGUE, PLAYER
+from courtbook.functions.numbers import zero_if_null
+from courtbook.operators.joins import with_repeated_key
 from courtbook.operators.profiles import profile_columns
 from courtbook.operators.reshape import union_all
 from courtbook.sources.schemas import SOURCE_SCHEMAS
 from courtbook.sources.warehouse import Warehouse
 from courtbook.staging.admission import admitted, rejection_reason
 from courtbook.staging.layer import Staging
+from courtbook.staging.models import is_dispersal, superseded_entries
 
 
 def audit_dropped_rows(
@@ -23,9 +26,7 @@ def audit_dropped_rows(
     staged = Staging(spark, source_dir)
     raw = {table: staged.raw(table) for table in SOURCE_SCHEMAS}
     rejected = [_set_aside(rows, table, rejection_reason(table)) for table, rows in raw.items()]
-    # Spark runs exceptAll as an aggregation, so the entries without a player id are no hot key.
-    losing_entries = staged.draft_entries.exceptAll(staged.drafts).toDF(*raw["drafts"].columns)
-    superseded = _set_aside(losing_entries, "drafts", F.lit("superseded"))
+    superseded = _set_aside(superseded_entries(raw["drafts"]), "drafts", F.lit("superseded"))
     quarantine = Warehouse(spark, warehouse_dir).table("quarantine_dropped_rows")
     dropped = quarantine.replace(union_all([*rejected, superseded]))
 
@@ -47,26 +48,49 @@ def audit_coverage_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def audit_box_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Count per season the all-star, team and opponent box scores whose figures do not add up.
+
+    A row is checked against a rule only if it has the figures that the rule needs.
+    """
+    staged = Staging(spark, source_dir)
+    boxes = {
+        "all_star": (staged.allstars_as_filed, ""),
+        "team": (staged.regular_season, "team_"),
+        "opponent": (staged.regular_season, "opponent_"),
+    }
+    verdicts = union_all(
+        rows.select(F.lit(kind).alias("box_score"), "season_year", *_box_score_rules(prefix))
+        for kind, (rows, prefix) in boxes.items()
+    )
+    holds = F.col("holds")
+    return (
+        verdicts.unpivot(["box_score", "season_year"], None, "rule", "holds")
+        .where(holds.isNotNull())
+        .groupBy("box_score", "season_year", "rule")
+        .agg(F.count("*").alias("checked_rows"), F.count_if(~holds).alias("failing_rows"))
+    )
+
+
 def audit_repeated_draft_entries(spark: SparkSession, source_dir: str) -> DataFrame:
     """List players with several draft entries: re-drafted, dispersed or listed twice in a year."""
     entries = Staging(spark, source_dir).draft_entries.where(F.col("player_id").isNotNull())
-    is_dispersal = F.col("draft_round").eqNullSafe(DISPERSAL_ROUND)
-    regular_year = F.when(~is_dispersal, F.col("draft_year"))
+    regular_year = F.when(~is_dispersal(), F.col("draft_year"))
     kind = (
         F.when(F.max(regular_year) > F.min(regular_year), "redraft")
-        .when(F.bool_or(is_dispersal), "dispersal")
+        .when(F.bool_or(is_dispersal()), "dispersal")
         .otherwise("same_year")
     )
-    players = entries.groupBy("player_id").agg(
+    players = with_repeated_key(entries, ["player_id"]).groupBy("player_id")
+    return players.agg(
         F.count("*").alias("entries"),
         F.count_distinct("draft_year").alias("distinct_years"),
         F.count_distinct("team_id").alias("distinct_teams"),
-        F.count_if(is_dispersal).alias("dispersal_entries"),
+        F.count_if(is_dispersal()).alias("dispersal_entries"),
         F.min("draft_year").alias("first_year"),
         F.max("draft_year").alias("last_year"),
         kind.alias("kind"),
     )
-    return players.where(F.col("entries") > 1)
 
 
 def audit_hall_double_inductions(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -102,3 +126,23 @@ def _coverage(raw: DataFrame, table: str, year: str) -> DataFrame:
     return profile_columns(dated, ["data_year"], blank_count=blanks).select(
         F.lit(table).alias("source_table"), "*", unusable.alias("unusable")
     )
+
+
+def _box_score_rules(prefix: str) -> list[Column]:
+    """Whether each rule holds. Early seasons have no three pointers and do not split rebounds."""
+
+    def figure(name: str) -> Column:
+        return F.col(prefix + name)
+
+    threes = zero_if_null(figure("three_pointers_made"))
+    points = 2 * figure("field_goals_made") + threes + figure("free_throws_made")
+    rebounds = figure("offensive_rebounds") + figure("defensive_rebounds")
+    within_attempts = [
+        (figure(f"{shot}_made") <= figure(f"{shot}_attempted")).alias(f"{shot}_within_attempts")
+        for shot in ("field_goals", "free_throws", "three_pointers")
+    ]
+    return [
+        (figure("points") == points).alias("points_add_up"),
+        F.when(rebounds != 0, figure("total_rebounds") == rebounds).alias("rebounds_add_up"),
+        *within_attempts,
+    ]

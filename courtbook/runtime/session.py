@@ -11,15 +11,18 @@ Result = TypeVar("Result")
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
     # The join operators rely on adaptive execution to split hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Where every partition of one side proves this small, a hash join spares sorting both sides.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Jobs share most of their generated code, which isolated class loaders would compile anew.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Recording the Python call site of every column expression doubles the time to build a plan.
+    # Recording the Python call site of every column expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Streams keep one state row per player or team run, which can outgrow the executors' heap.
     "spark.sql.streaming.stateStore.providerClass": (
@@ -39,6 +42,10 @@ def build_session(
     return builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:
     """Submit independent jobs at once, so that the tail of one does not leave the cluster idle."""
     with ThreadPoolExecutor() as pool:

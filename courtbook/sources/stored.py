@@ -50,14 +50,13 @@ class StoredTable:
         live = self._live_versions()
         if not live:
             raise FileNotFoundError(f"No published table at {self.path}")
-        folders = [self._folder(version.number) for version in live]
-        rows = self.spark.read.option("basePath", self.path).parquet(*folders)
-        if self.key and len(live) > 1:
-            changes = rows.where(F.col("version") > live[0].number)
-            newest = changes.groupBy(*self.key).agg(F.max("version").alias("_newest"))
-            is_current = F.col("version") == F.coalesce("_newest", "version")
-            rows = lookup(rows, newest, self.key).where(is_current)
-        return rows.drop("version", "_newest")
+        if not self.key or len(live) == 1:
+            return self._scan(live).drop("version")
+        base, changes = self._scan(live[:1]), self._scan(live[1:])
+        newest = changes.groupBy(*self.key).agg(F.max("version").alias("version"))
+        unchanged = lookup(base, newest, self.key, "anti")
+        changed = lookup(changes, newest, [*self.key, "version"], "semi")
+        return unchanged.unionByName(changed).drop("version")
 
     def replace(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
@@ -97,5 +96,9 @@ class StoredTable:
         base = max((version.number for version in versions if version.kind == _FULL), default=0)
         return [version for version in versions if version.number >= base]
 
+    def _scan(self, versions: list[_Version]) -> DataFrame:
+        folders = [self._folder(version.number) for version in versions]
+        return self.spark.read.option("basePath", self.path).parquet(*folders)
+
     def _folder(self, number: int) -> str:
         return f"{self.path}/version={number}"

@@ -1,10 +1,13 @@
 """Raw tables, read in batch or as a stream under their declared schemas."""
 
 from collections.abc import Iterable
+from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 
 from courtbook.runtime import files
+from courtbook.runtime.session import run_together
 from courtbook.sources.schemas import SCHEMAS
 from courtbook.sources.stored import StoredTable
 
@@ -30,13 +33,15 @@ def stream_table(
 
 def require_declared_columns(spark: SparkSession, source_dir: str, names: Iterable[str]) -> None:
     """Stop if a Parquet table lacks a declared column, which Spark would read as all nulls."""
-    missing = []
-    for name in names:
+
+    def lacking(name: str) -> list[str]:
         delivered = _parquet_path(source_dir, name)
-        if files.exists(spark, delivered):
-            present = {column.lower() for column in spark.read.parquet(delivered).columns}
-            declared = SCHEMAS[name].names
-            missing += [f"{name}.{column}" for column in declared if column not in present]
+        if not files.exists(spark, delivered):
+            return []
+        present = {column.lower() for column in spark.read.parquet(delivered).columns}
+        return [f"{name}.{column}" for column in SCHEMAS[name].names if column not in present]
+
+    missing = list(chain(*run_together(spark, [partial(lacking, name) for name in names])))
     if missing:
         raise ValueError(f"Declared columns are missing from {source_dir}: {', '.join(missing)}")
 

@@ -77,12 +77,12 @@ class Staging:
 
     @cached_property
     def drafts(self) -> DataFrame:
-        return models.standing_entries(self.draft_entries).drop("entries_seen")
+        return models.drafts(self.raw("drafts"))
 
-    @cached_property
-    def picks(self) -> DataFrame:
-        """The standing draft entries of the picks who went on to play, and so have an id."""
-        return self.drafts.where(F.col("player_id").isNotNull())
+    def picks(self, *columns: str) -> DataFrame:
+        """The id, ``draft_year`` and ``columns`` of the standing entry of each pick who played."""
+        played = self.draft_entries.where(F.col("player_id").isNotNull())
+        return models.standing_entries(played, columns).drop("entries_seen")
 
     @cached_property
     def hall_of_fame(self) -> DataFrame:

@@ -1,14 +1,15 @@
 """The nine staging models, each a function of its raw table. All of them also run on streams."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courtbook.functions.codes import DISPERSAL_ROUND
+from courtbook.functions.codes import COVERED_LEAGUE, DISPERSAL_ROUND
 from courtbook.functions.dates import parse_slash_date
 from courtbook.functions.numbers import zero_if_null
 from courtbook.functions.text import is_filled
+from courtbook.operators.joins import lookup
 from courtbook.operators.ranking import first_row
 from courtbook.sources.schemas import TEAM_FIGURES
 from courtbook.staging.admission import admitted
@@ -132,8 +133,8 @@ def unreadable_birth_dates(raw: DataFrame) -> DataFrame:
 
 def coach_info(raw: DataFrame) -> DataFrame:
     """Coaching stints. A missing playoff figure reads as 0, yet leaves ``games_coached`` null."""
-    games = F.expr("season_wins + season_losses + playoff_wins + playoff_losses")
-    stints = _with_columns_after(_cleaned(raw, "coaches"), "season_losses", {"games_coached": games})
+    games = {"games_coached": F.expr("season_wins + season_losses + playoff_wins + playoff_losses")}
+    stints = _with_columns_after(_cleaned(raw, "coaches"), "season_losses", games)
     return stints.withColumns(
         {name: zero_if_null(name) for name in ("playoff_wins", "playoff_losses")}
     )
@@ -161,20 +162,44 @@ def draft_entries(raw: DataFrame) -> DataFrame:
     return _cleaned(raw, "drafts")
 
 
-def standing_entries(entries: DataFrame) -> DataFrame:
-    """The entry that stands for each ``player_id``, and the number of ``entries_seen``.
+def drafts(raw: DataFrame) -> DataFrame:
+    """One entry per player, and one for all the picks without a player id together."""
+    standing = standing_entries(draft_entries(raw), _DRAFT_TIE_BREAKERS)
+    in_league = standing.withColumn("league_id", F.lit(COVERED_LEAGUE))
+    return in_league.select(*STAGED_NAMES["drafts"].values())
 
-    A regular draft beats a dispersal draft, and then a later year an earlier one. All entries
-    without a player id form one group, which is reduced before the shuffle like any other.
+
+def standing_entries(entries: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The year and ``columns`` of the entry that stands for each player, and ``entries_seen``.
+
+    All entries without a player id form one group, which is reduced before the shuffle.
     """
-    is_dispersal = F.col("draft_round").eqNullSafe(DISPERSAL_ROUND)
-    best = first_row(
-        [is_dispersal, -F.col("draft_year")], [*_DRAFT_TIE_BREAKERS, "draft_year", "league_id"]
-    )
-    players = entries.groupBy("player_id").agg(best.alias("best"), F.count("*").alias("entries_seen"))
-    return players.select("player_id", "best.*", "entries_seen").select(
-        *entries.columns, "entries_seen"
+    # A tie-breaker cannot change the columns before it, so the trailing unwanted ones are not read.
+    depth = max((_DRAFT_TIE_BREAKERS.index(name) + 1 for name in columns), default=0)
+    players = entries.groupBy("player_id").agg(
+        first_row(_draft_preference(), [*_DRAFT_TIE_BREAKERS[:depth], "draft_year"]).alias("best"),
+        F.count("*").alias("entries_seen"),
     )
+    chosen = [f"best.{name}" for name in ("draft_year", *columns)]
+    return players.select("player_id", *chosen, "entries_seen")
+
+
+def superseded_entries(raw: DataFrame) -> DataFrame:
+    """The admitted raw draft rows that lose to another entry. ``raw`` must be read from Parquet.
+
+    Rows go by their position in the files. That tells a standing entry from its exact copies, and
+    gives the join an even key however many entries one player id has.
+    """
+    position = {"file": F.xxhash64("_metadata.file_path"), "row": F.col("_metadata.row_index")}
+    entries = draft_entries(raw.withColumns(position))
+    best = first_row(_draft_preference(), [*_DRAFT_TIE_BREAKERS, *position])
+    standing = entries.groupBy("player_id").agg(*[best[name].alias(name) for name in position])
+    losing = lookup(entries, standing, ["player_id", *position], "anti")
+    return losing.drop(*position).toDF(*raw.columns)
+
+
+def is_dispersal() -> Column:
+    return F.col("draft_round").eqNullSafe(DISPERSAL_ROUND)
 
 
 def playoffs(raw: DataFrame) -> DataFrame:
@@ -190,6 +215,11 @@ def regular_season(raw: DataFrame) -> DataFrame:
     return _with_columns_after(seasons, "conference_rank", {"made_playoffs": made_playoffs})
 
 
+def _draft_preference() -> list[Column]:
+    """A regular draft beats a dispersal draft, and then a later year an earlier one."""
+    return [is_dispersal(), -F.col("draft_year")]
+
+
 def _cleaned(raw: DataFrame, table: str) -> DataFrame:
     return admitted(raw, table).withColumnsRenamed(STAGED_NAMES[table])
 

@@ -23,11 +23,21 @@ def run_stream(
     After a stop Spark replays the last batch under the same number. ``write`` gets that number as a
     label for its stored tables, which skip a write that they have, so each row counts exactly once.
     """
+
+    def handle(batch: DataFrame, number: int) -> None:
+        batch.persist()
+        try:
+            # State is saved as a batch is computed, so that must happen even if no table needs it.
+            batch.count()
+            write(batch, f"batch-{number}")
+        finally:
+            batch.unpersist()
+
     trigger = {"processingTime": poll_every} if poll_every else {"availableNow": True}
     query = (
         changes.writeStream.outputMode("update")
         .option("checkpointLocation", warehouse.stream_checkpoint(table))
-        .foreachBatch(lambda batch, number: write(batch, f"batch-{number}"))
+        .foreachBatch(handle)
         .trigger(**trigger)
         .start()
     )

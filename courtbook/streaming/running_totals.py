@@ -1,21 +1,30 @@
 """Award counters, draft entries and playoff runs as streaming aggregations.
 
 These are the aggregates of the batch models, so a stream ends where a rebuild would, in whatever
-order the records arrive. State is one small row per key, and a batch writes only the keys it changed.
+order the records arrive. State is one small row per key, and only changed keys are written.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtbook.marts.players import award_totals
 from courtbook.marts.playoffs import RUN_KEY, playoff_runs, with_normalized_depth
 from courtbook.operators.joins import lookup
-from courtbook.sources.stored import StoredTable
 from courtbook.sources.tables import stream_table
 from courtbook.sources.warehouse import Warehouse
 from courtbook.staging import models
 from courtbook.streaming.runner import FILES_PER_BATCH, run_stream
 
+_ENTRY_COLUMNS = (
+    "draft_round",
+    "draft_pick",
+    "draft_overall_pick",
+    "team_id",
+    "first_name",
+    "drafted_from",
+)
 _YEAR_DEPTH = "max_round_order_that_year"
 
 
@@ -43,8 +52,7 @@ def stream_draft_upsert(
 ) -> DataFrame:
     """Keep one entry per player in the table ``draft_entries``, replaced only by a better one."""
     entries = models.draft_entries(stream_table(spark, source_dir, "drafts", files_per_batch))
-    standing = models.standing_entries(entries.dropna(subset="player_id")).drop("league_id")
-    standing = standing.select("player_id", *standing.drop("player_id").columns)
+    standing = models.standing_entries(entries.where(F.isnotnull("player_id")), _ENTRY_COLUMNS)
     warehouse = Warehouse(spark, warehouse_dir)
     upsert = warehouse.table("draft_entries").merge
     return run_stream(standing, warehouse, "draft_entries", upsert, poll_every)
@@ -60,15 +68,7 @@ def stream_playoff_runs(
     """Keep the table ``playoff_runs`` current, renormalising a year when it reaches a new depth."""
     series = models.playoffs(stream_table(spark, source_dir, "playoff_results", files_per_batch))
     warehouse = Warehouse(spark, warehouse_dir)
-    table = warehouse.table("playoff_runs")
-
-    def upsert(changed: DataFrame, label: str) -> None:
-        changed.persist()
-        try:
-            table.merge(_renormalized(changed, table), label)
-        finally:
-            changed.unpersist()
-
+    upsert = partial(_upsert_runs, warehouse)
     return run_stream(playoff_runs(series), warehouse, "playoff_runs", upsert, poll_every).select(
         *RUN_KEY,
         "series_won",
@@ -81,16 +81,19 @@ def stream_playoff_runs(
     )
 
 
-def _renormalized(changed: DataFrame, table: StoredTable) -> DataFrame:
-    """The changed runs, and the stored runs of years that they take deeper, with their depths."""
-
-    def year_depths(runs: DataFrame) -> DataFrame:
-        return runs.groupBy("playoff_year").agg(F.max("deepest_round_order").alias(_YEAR_DEPTH))
-
-    if not table.exists():
-        return with_normalized_depth(changed, year_depths(changed))
-    stored = table.read()
-    years = year_depths(stored.select(*changed.columns).unionByName(changed))
-    outdated = lookup(stored, years, ["playoff_year", _YEAR_DEPTH], "anti")
-    untouched = outdated.join(changed, [*RUN_KEY], "anti").select(*changed.columns)
-    return with_normalized_depth(untouched.unionByName(changed), years)
+def _upsert_runs(warehouse: Warehouse, changed: DataFrame, label: str) -> None:
+    """Store the changed runs, and the other runs of the years that they take deeper.
+
+    Each year's depth is kept in the small table ``playoff_depths``, so stored runs are read only
+    when a year deepens. It is written last: a replayed batch then finds the same years again.
+    """
+    runs, years = warehouse.table("playoff_runs"), warehouse.table("playoff_depths")
+    reached = changed.select("playoff_year", F.col("deepest_round_order").alias(_YEAR_DEPTH))
+    known = years.read() if years.exists() else reached.limit(0)
+    depths = reached.union(known).groupBy("playoff_year").agg(F.max(_YEAR_DEPTH).alias(_YEAR_DEPTH))
+    deepened = known.subtract(depths)
+    if not deepened.isEmpty():
+        outdated = lookup(runs.read().select(*changed.columns), deepened, ["playoff_year"], "semi")
+        changed = outdated.join(changed, [*RUN_KEY], "anti").unionByName(changed)
+    runs.merge(with_normalized_depth(changed, depths), label)
+    years.replace(depths, label)
