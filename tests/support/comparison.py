@@ -5,6 +5,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from courtbook.plans.definitions import self_contained
 from courtbook.sources.schemas import SCHEMAS
 
 
@@ -23,6 +24,12 @@ def database(source_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def query(source_dir: str, sql: str) -> list[tuple]:
+    """Run SQL that may select from the raw tables and from the jobs' definitions."""
+    with database(source_dir) as connection:
+        return connection.sql(self_contained(sql)).fetchall()
+
+
 def assert_matches_sql(result: pa.Table, sql: str, source_dir: str) -> None:
     """Same column names and types, and the same multiset of rows up to floating-point noise."""
     with database(source_dir) as connection:

@@ -31,6 +31,10 @@ def rows(columns: str, *values: object) -> list[dict]:
     return [dict(zip(names, row if len(names) > 1 else [row], strict=True)) for row in values]
 
 
+def read_rows(source_dir: str, table: str) -> list[dict]:
+    return pq.read_table(f"{source_dir}/{table}.parquet").to_pylist()
+
+
 def write_table(path: Path, table: str, content: Rows) -> None:
     filled = [{**_DEFAULTS.get(table, {}), **row} for row in content]
     unknown = {name for row in filled for name in row} - set(SCHEMAS[table].names)
