@@ -72,13 +72,17 @@ def draft_score_sensitivity(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     parts = {name: weighted_score({name: weight}) for name, weight in PLAYER_WEIGHTS.items()}
     players = drafted_players(Staging(spark, source_dir)).withColumns(parts)
-    earnings = players.unpivot(["player_id", "draft_year", _SCORE], [*parts], "accolade", "points")
-    score, points = F.col(_SCORE), F.col("points")
+    # Most players of a class have the same points. The smallest id stands for all of them.
+    alike = players.groupBy("draft_year", _SCORE, *parts).agg(
+        F.count("*").alias("players"), F.min("player_id").alias("player_id")
+    )
+    earnings = alike.unpivot(alike.drop(*parts).columns, [*parts], "accolade", "points")
+    size, score, points = F.col("players"), F.col(_SCORE), F.col("points")
     leader, new_leader = (first_row([-total], ["player_id"]) for total in (score, score - points))
     classes = earnings.groupBy("accolade", "draft_year").agg(
-        F.count_if(points > 0).alias("players_scoring"),
-        F.sum(points).alias("points"),
-        F.sum(score).alias("all_points"),
+        F.sum(F.when(points > 0, size).otherwise(0)).alias("players_scoring"),
+        F.sum(size * points).alias("points"),
+        F.sum(size * score).alias("all_points"),
         (leader["player_id"] != new_leader["player_id"]).alias("leader_changes"),
     )
     return classes.groupBy("accolade").agg(

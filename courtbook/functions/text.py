@@ -32,6 +32,11 @@ def full_name(first: Column | str = "first_name", last: Column | str = "last_nam
     return F.concat(first, F.lit(" "), last)
 
 
+def joined_key(*parts: Column | str) -> Column:
+    """The parts as one key, null if any part is."""
+    return F.concat(*[piece for part in parts for piece in (F.lit("|"), part)][1:])
+
+
 def folded(text: Column | str) -> Column:
     """Text without outer spaces and in lower case. Accents and inner spaces still matter."""
     return F.lower(F.trim(text))

@@ -1,35 +1,24 @@
 """One id per real person across biographies, all-star games, drafts and inductions.
 
-Biographies are the register of people: ids whose biographies describe the same person are merged
-first. Every other *mention* of a person is then matched to the register by a series of rules, from
-the safest to the loosest. A rule counts only if it leaves exactly one person of a plausible age.
-
-No rule compares records in pairs. Each is an equality join against the register, reduced beforehand
-to one row per key and birth year, so a common name costs no more than a rare one.
+Biographies are the register of people. Every other mention of a person is matched to it by a series
+of rules, from the safest to the loosest. Most are settled by the first, and meet no other.
 """
 
-from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtbook.functions.dates import parse_slash_date
-from courtbook.functions.text import match_key, null_if_empty, slip_keys
-from courtbook.operators.graphs import connected_components, follow_chains
-from courtbook.operators.joins import lookup, with_repeated_key
-from courtbook.operators.ranking import first_row
+from courtbook.identity.loose_matching import loose_matches
+from courtbook.identity.mentions import AS_FILED, could_be_born, gather_mentions
+from courtbook.identity.register import build_register, made_id
+from courtbook.operators.joins import lookup
 from courtbook.operators.reshape import union_all
 from courtbook.runtime.scratch import materialize
 from courtbook.runtime.session import run_together
-from courtbook.staging.corrections import correct_ids
 from courtbook.staging.layer import Staging
 
-NICKNAME_LENGTHS = (2, 3, 4, 5)
-YOUNGEST_AGE = 16
-OLDEST_PLAYING_AGE = 50
-
-_MENTION = ("source_table", "source_id", "first_name", "last_name")
-_RESULT = (*_MENTION, "first_year", "last_year", "row_count", "person_id", "matched_by")
+_NAME = ["first_key", "last_key"]
 
 
 def resolve_person_identities(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -44,228 +33,66 @@ def resolve_person_identities(spark: SparkSession, source_dir: str) -> DataFrame
     - 'similar_id': the name agrees, and the id is one slip of the pen away
     - 'name': the id is missing or somebody else's, and one person of that name is of the right age
     - 'own_id': no biography fits, and the id is nobody else's
-    - 'new_id': no biography fits and the id is unusable, so one is made from the record
+    - 'other_record': no biography fits, but one person of that name has an id of their own
+    - 'ambiguous': several biographies fit, so an id is made from the record rather than guessed
+    - 'new_id': nobody fits and the id is unusable, so one is made from the record
     - 'unidentified': nothing to go by, as for picks who never played; ``person_id`` is null
     """
     staged = Staging(spark, source_dir)
     register, mentions = run_together(
-        spark, [lambda: build_register(staged.raw("bios")), lambda: _mentions(staged)]
+        spark, [partial(build_register, staged.raw("bios")), partial(gather_mentions, staged)]
     )
-    biographies = register.groupBy(*_MENTION[1:], "person_id").agg(
+    biographies = register.groupBy("source_id", "first_name", "last_name", "person_id").agg(
         F.lit("bios").alias("source_table"),
         F.count("*").alias("row_count"),
         F.lit("biography").alias("matched_by"),
     )
-    return union_all([match_mentions(mentions, register), biographies]).select(*_RESULT)
-
-
-def build_register(bios: DataFrame) -> DataFrame:
-    """Every raw biography with its match keys and its ``person_id``."""
-    own_id = null_if_empty(F.col("bioid"))
-    first_keys = F.array(match_key("firstname"), match_key("usefirst"))
-    keyed = bios.withColumns(
-        {
-            "player_id": F.coalesce(own_id, _made_id("firstname", "lastname", "birthdate")),
-            "first_keys": F.array_except(first_keys, F.array(F.lit(None))),
-            "last_key": match_key("lastname"),
-            "born": parse_slash_date(F.col("birthdate")),
-        }
-    )
-    register = keyed.select(
-        F.col("bioid").alias("source_id"),
-        F.col("firstname").alias("first_name"),
-        F.col("lastname").alias("last_name"),
-        "player_id",
-        match_key("player_id").alias("id_key"),
-        "first_keys",
-        "last_key",
-        F.year("born").alias("birth_year"),
-    )
-    merged = lookup(register, _second_ids(keyed), ["player_id"])
-    return materialize(merged.withColumn("person_id", F.coalesce("person_id", "player_id")))
-
-
-def match_mentions(mentions: DataFrame, register: DataFrame) -> DataFrame:
-    """Add ``person_id`` and ``matched_by``. Only what the plain rule leaves meets the others."""
-    tried = materialize(_plain_matches(mentions, register))
-    matched = tried.where(F.col("person_id").isNotNull()).withColumn("matched_by", F.lit("id"))
-
-    owned_ids = register.select("player_id", F.lit(True).alias("is_taken")).distinct()
-    rest = tried.where(F.col("person_id").isNull()).drop("person_id")
-    has_name = F.col("first_key").isNotNull() & F.col("last_key").isNotNull()
-    has_clue = F.col("player_id").isNotNull() | has_name
-    clueless = rest.where(~has_clue).withColumn("matched_by", F.lit("unidentified"))
-    rest = materialize(lookup(rest.where(has_clue), owned_ids, ["player_id"]))
-
-    made_id = _made_id("player_id", "first_key", "last_key", _year_if_no_id("first_year"))
-    fallback_id = F.when(_has_own_id(), F.col("player_id")).otherwise(made_id)
-    fallback_rule = F.when(_has_own_id(), "own_id").otherwise("new_id")
-    settled = rest.join(_loose_matches(rest, register), "mention", "left").withColumns(
-        {
-            "person_id": F.coalesce("person_id", fallback_id),
-            "matched_by": F.coalesce("matched_by", fallback_rule),
-        }
-    )
-    return union_all([matched, settled, clueless])
-
-
-def _second_ids(bios: DataFrame) -> DataFrame:
-    """Each ``player_id`` whose person also has a smaller id, with the smallest as ``person_id``.
-
-    Two ids are one person if they share a name and birth date, and also a college, birthplace or
-    build. Where neither has a readable birth date, all three of those must agree.
-    """
-    columns = ["player_id", "first_keys", "last_key", "born", "college", "birthcity"]
-    build = F.when((F.col("height") > 0) & (F.col("weight") > 0), _joined("height", "weight"))
-    described = bios.select(*columns, build.alias("build"))
-    details = [match_key("college"), match_key("birthcity"), F.col("build")]
-    any_detail = [_joined("born", F.lit(kind), detail) for kind, detail in enumerate(details)]
-    evidence = F.when(F.isnull("born"), F.array(_joined(*details))).otherwise(F.array(*any_detail))
-    clues = (
-        with_repeated_key(described, ["last_key", "born"])
-        .withColumn("detail", F.explode(evidence))
-        .withColumn("first_key", F.explode("first_keys"))
-        .select("player_id", _joined("first_key", "last_key", "detail").alias("clue"))
-    )
-    return connected_components(materialize(clues), "player_id", "clue", "person_id")
-
-
-def _mentions(staged: Staging) -> DataFrame:
-    """The distinct ways in which people are filed outside the biographies, each with a number."""
-
-    def filed(table: str, rows: DataFrame, *columns: Column | str) -> DataFrame:
-        return rows.select(F.lit(table), *columns).toDF(*_MENTION, "year")
-
-    allstars, drafts = staged.raw("all_star_data"), staged.raw("drafts")
-    inductions = staged.raw("hall_of_fame").where(~F.col("category").eqNullSafe("Team"))
-    name_parts = F.split(F.trim("name"), " +", 2)
-    rows = union_all(
-        [
-            filed("all_star_data", allstars, "player_id", "first_name", "last_name", "season_id"),
-            filed("drafts", drafts, "playerid", "firstname", F.lit(None), "draftyear"),
-            filed("hall_of_fame", inductions, "hofid", name_parts[0], F.get(name_parts, 1), "year"),
-        ]
-    ).withColumn("player_id", null_if_empty(F.col("source_id")))
-    mentions = rows.groupBy(*_MENTION, "player_id", _year_if_no_id("year").alias("only_year")).agg(
-        F.min("year").alias("first_year"),
-        F.max("year").alias("last_year"),
-        F.count("*").alias("row_count"),
+    tried = materialize(_match_by_id(mentions, register))
+    has_clue = F.isnotnull("player_id") | (F.isnotnull("first_key") & F.isnotnull("last_key"))
+    is_open = F.isnull("person_id") & has_clue
+    verdict = F.when(F.isnull("person_id"), "unidentified").otherwise("id")
+    closed = tried.where(~is_open).withColumn("matched_by", verdict)
+    others = materialize(_match_the_rest(tried.where(is_open).drop("person_id"), register))
+    return union_all([biographies, closed, _link_unregistered(others)]).select(
+        *AS_FILED, "first_year", "last_year", "row_count", "person_id", "matched_by"
     )
-    chains = follow_chains(staged.raw("allstar_id_corrections").toDF("source", "target"))
-    final_ids = chains.select(F.col("source").alias("old_id"), F.col("target").alias("new_id"))
-    corrected = correct_ids(mentions, final_ids, staged.raw("player_id_composite_corrections"))
-    is_playing = F.col("source_table") != "hall_of_fame"
-    derived = {
-        "mention": F.monotonically_increasing_id(),
-        "first_key": match_key("first_name"),
-        "last_key": match_key("last_name"),
-        "born_from": F.when(is_playing, F.col("last_year") - OLDEST_PLAYING_AGE),
-        "born_until": F.col("first_year") - YOUNGEST_AGE,
-    }
-    return materialize(corrected.withColumns(derived).drop("only_year", "filed_id"))
 
 
-def _plain_matches(mentions: DataFrame, register: DataFrame) -> DataFrame:
+def _match_by_id(mentions: DataFrame, register: DataFrame) -> DataFrame:
     """Add ``person_id`` where a biography of plausible age has the mention's id and first name."""
     keys = ["player_id", "first_key"]
     names = register.withColumn("first_key", F.explode("first_keys")).groupBy(*keys, "person_id")
     bearers = names.agg(F.min("birth_year").alias("earliest"), F.max("birth_year").alias("latest"))
-    person_id = F.when(_could_be_born("earliest", "latest"), F.col("person_id"))
+    person_id = F.when(could_be_born("earliest", "latest"), F.col("person_id"))
     return lookup(mentions, bearers, keys).select(*mentions.columns, person_id.alias("person_id"))
 
 
-def _loose_matches(mentions: DataFrame, register: DataFrame) -> DataFrame:
-    """The match of each mention by the first of the looser rules that finds one."""
-    keyed = mentions.withColumn("id_key", match_key("player_id"))
-    sought = keyed.withColumn("form", F.explode(_sought_forms()))
-
-    def offered(key: str) -> DataFrame:
-        relevant = lookup(register, keyed.select(key).dropna().distinct(), [key], "semi")
-        return relevant.withColumn("form", F.explode(_offered_forms()))
-
-    name = ["last_key", "form"]
-    by_name = sought.where(~F.col("form").isin("any", "none"))
-    names_sought = by_name.select(*name).distinct()
-    namesakes = materialize(lookup(offered("last_key"), names_sought, name, "semi"))
-    slips = F.explode(slip_keys(F.col("id_key")))
-    rules = {
-        "loose_id": _only_match(sought, offered("id_key"), ["id_key", "form"]),
-        "similar_id": _only_match(
-            by_name.withColumn("slip", slips), namesakes.withColumn("slip", slips), [*name, "slip"]
-        ),
-        "name": _only_match(by_name.where(~_has_own_id()), namesakes, name),
-    }
-    found = union_all(
-        matches.withColumns({"priority": F.lit(priority), "matched_by": F.lit(rule)})
-        for priority, (rule, matches) in enumerate(rules.items())
+def _match_the_rest(mentions: DataFrame, register: DataFrame) -> DataFrame:
+    """Try the looser rules. A mention that fails them all keeps its id, or is given a new one."""
+    taken_ids = register.select("player_id", F.lit(True).alias("is_taken")).distinct()
+    is_free = F.isnotnull("player_id") & F.isnull("is_taken")
+    rest = materialize(lookup(mentions, taken_ids, ["player_id"]).withColumn("has_own_id", is_free))
+    own_id = F.when(F.col("has_own_id"), F.col("player_id"))
+    person_id = F.coalesce("person_id", own_id, made_id("player_id", *_NAME, "year_without_id"))
+    matched_by = (
+        F.when(F.isnotnull("person_id"), F.col("matched_by"))
+        .when(F.col("has_own_id"), "own_id")
+        .when(F.isnotnull("matched_by"), "ambiguous")
+        .otherwise("new_id")
     )
-    best = first_row([F.col("priority")], ["person_id", "matched_by"]).alias("best")
-    return found.groupBy("mention").agg(best).select("mention", "best.person_id", "best.matched_by")
-
-
-def _only_match(mentions: DataFrame, register: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The mentions for which exactly one person of plausible age has equal ``keys``."""
-    cohorts = register.groupBy(*keys, "birth_year").agg(
-        F.min("person_id").alias("lowest"), F.max("person_id").alias("highest")
-    )
-    candidates = lookup(mentions.dropna(subset=list(keys)), cohorts, keys, "inner")
-    return (
-        candidates.where(_could_be_born("birth_year", "birth_year"))
-        .groupBy("mention")
-        .agg(F.min("lowest").alias("person_id"), F.max("highest").alias("highest"))
-        .where(F.col("person_id") == F.col("highest"))
-        .drop("highest")
-    )
-
+    tried = rest.join(loose_matches(rest, register), "mention", "left")
+    return tried.withColumns({"person_id": person_id, "matched_by": matched_by})
 
-def _could_be_born(earliest: str, latest: str) -> Column:
-    """Whether a birth between these years suits the mention. An unknown year rules nothing out."""
-    is_implausible = (F.col(latest) < F.col("born_from")) | (F.col(earliest) > F.col("born_until"))
-    return ~is_implausible.eqNullSafe(True)
 
-
-def _offered_forms() -> Column:
-    """The forms of first name under which a biography can be found."""
-    names = F.col("first_keys")
-    return F.concat(
-        _tagged("whole", names),
-        _tagged("short", F.flatten(F.transform(names, _nicknames))),
-        F.array_compact(F.array(F.lit("any"), F.when(F.size(names) == 0, "none"))),
-    )
-
-
-def _sought_forms() -> Column:
-    """The forms that agree with a mention's first name: either may be short for the other."""
-    name = F.col("first_key")
-    forms = F.concat(
-        _tagged("whole", F.array_append(_nicknames(name), name)),
-        _tagged("short", F.array(name)),
-        F.array(F.lit("none")),
+def _link_unregistered(mentions: DataFrame) -> DataFrame:
+    """Prefer to a new id that of the only namesake who is known from other records alone."""
+    unregistered = mentions.where(F.col("matched_by") == "own_id").dropna(subset=_NAME)
+    only_id = F.when(F.min("person_id") == F.max("person_id"), F.min("person_id"))
+    namesakes = unregistered.groupBy(*_NAME).agg(only_id.alias("namesake_id"))
+    is_linked = (F.col("matched_by") == "new_id") & F.isnotnull("namesake_id")
+    return lookup(mentions, namesakes, _NAME).withColumns(
+        {
+            "person_id": F.when(is_linked, F.col("namesake_id")).otherwise(F.col("person_id")),
+            "matched_by": F.when(is_linked, "other_record").otherwise(F.col("matched_by")),
+        }
     )
-    return F.when(name.isNull(), F.array(F.lit("any"))).otherwise(forms)
-
-
-def _nicknames(name: Column) -> Column:
-    return F.array(*[F.substring(name, 1, length) for length in NICKNAME_LENGTHS])
-
-
-def _tagged(tag: str, names: Column) -> Column:
-    return F.transform(F.array_distinct(names), lambda name: _joined(F.lit(tag), name))
-
-
-def _has_own_id() -> Column:
-    return F.col("player_id").isNotNull() & F.col("is_taken").isNull()
-
-
-def _year_if_no_id(year: str) -> Column:
-    return F.when(F.col("player_id").isNull(), F.col(year))
-
-
-def _joined(*parts: Column | str) -> Column:
-    """The parts as one key, null if any part is."""
-    return F.concat(*[piece for part in parts for piece in (F.lit("|"), part)][1:])
-
-
-def _made_id(*parts: Column | str) -> Column:
-    """A repeatable id for a person who has none. The tilde keeps it apart from issued ids."""
-    return F.concat_ws("~", F.lit(""), *parts)

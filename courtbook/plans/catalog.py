@@ -18,7 +18,7 @@ from courtbook.identity import audits, lineage, name_matching, people, team_code
 from courtbook.incremental import coach_careers as stored_careers
 from courtbook.incremental import playoff_years
 from courtbook.marts import jobs as marts
-from courtbook.plans import build, query
+from courtbook.plans import build, maintenance, query
 from courtbook.quality import fan_out, findings, season_audits, source_audits
 from courtbook.sources import csv_files
 from courtbook.staging import jobs as staging
@@ -27,7 +27,13 @@ from courtbook.streaming import allstar_intake, running_totals
 
 JOBS_BY_TOPIC = {
     "Loading": (csv_files.load_source_files, csv_files.load_correction_files),
-    "Whole warehouse": (build.build_warehouse, build.data_test_report, query.query_warehouse),
+    "Whole warehouse": (
+        build.build_warehouse,
+        build.data_test_report,
+        query.query_warehouse,
+        maintenance.compact_table,
+        maintenance.list_unused_folders,
+    ),
     "Staging": (
         staging.stage_bios,
         staging.stage_coach_info,

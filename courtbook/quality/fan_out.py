@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from courtbook.functions.codes import COACH
 from courtbook.functions.text import full_name
 from courtbook.marts.playoffs import RUN_KEY, opening_coaches, playoff_runs, playoff_seasons
+from courtbook.operators.joins import with_repeated_key
 from courtbook.operators.reshape import union_all
+from courtbook.runtime.scratch import materialize
 from courtbook.staging.layer import Staging
 
 
@@ -17,9 +19,12 @@ def audit_mart_fan_out(spark: SparkSession, source_dir: str) -> DataFrame:
     blow a build up is found cheaply. ``causes`` names the repeats.
     """
     staged = Staging(spark, source_dir)
-    people = staged.bios.groupBy(F.col("bio_id").alias("key_id")).agg(
-        F.count("*").alias("biographies"),
-        F.count_distinct(F.coalesce(full_name(), "bio_id")).alias("names"),
+    repeated = with_repeated_key(staged.bios, ["bio_id"]).groupBy(F.col("bio_id").alias("key_id"))
+    people = materialize(
+        repeated.agg(
+            F.count("*").alias("biographies"),
+            F.count_distinct(F.coalesce(full_name(), "bio_id")).alias("names"),
+        )
     )
     findings = union_all([_players(staged, people), _coaches(staged, people), _runs(staged)])
     return findings.where(F.col("mart_rows") > 1).select(

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtbook.functions.codes import COACH, OPENING_STINT
+from courtbook.operators.joins import with_repeated_key
 from courtbook.operators.profiles import profile_columns
 from courtbook.operators.reshape import union_all
 from courtbook.quality.checks import AcceptedValues, NotNull, Relationship
@@ -46,23 +47,21 @@ def check_unique_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     staged = Staging(spark, source_dir)
 
-    def repeated(table: str, key: str, season: Column, scope: Column) -> DataFrame:
-        rows = admitted(staged.raw(table), table).where(scope)
+    def repeated(table: str, key: list[str], scope: Column) -> DataFrame:
+        rows = with_repeated_key(admitted(staged.raw(table), table).where(scope), key)
         versions = rows.groupBy(*rows.columns).count()
-        keys = versions.groupBy(F.col(key).alias("key_id"), season.alias("season_year")).agg(
+        keys = versions.groupBy(F.lit(table).alias("source_table"), *key).agg(
             F.sum("count").alias("row_count"), F.count("*").alias("distinct_rows")
         )
-        return keys.where(F.col("row_count") > 1).select(F.lit(table).alias("source_table"), "*")
-
-    year, undated, all_rows = F.col("year"), F.lit(None).cast("long"), F.lit(True)
-    return union_all(
-        [
-            repeated("bios", "bioid", undated, all_rows),
-            repeated("hall_of_fame", "hofid", undated, F.col("category") == COACH),
-            repeated("team_results", "tmid", year, all_rows),
-            repeated("coaches", "tmid", year, F.col("stint") == OPENING_STINT),
-        ]
-    )
+        return keys.withColumnsRenamed({key[0]: "key_id", "year": "season_year"})
+
+    findings = [
+        repeated("team_results", ["tmid", "year"], F.lit(True)),
+        repeated("coaches", ["tmid", "year"], F.col("stint") == OPENING_STINT),
+        repeated("bios", ["bioid"], F.lit(True)),
+        repeated("hall_of_fame", ["hofid"], F.col("category") == COACH),
+    ]
+    return union_all(findings)
 
 
 def check_accepted_values(spark: SparkSession, source_dir: str) -> DataFrame:

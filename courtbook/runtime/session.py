@@ -9,21 +9,25 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
-SESSION_DEFAULTS = {
+# These can only be chosen before a session starts.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.ui.explainMode": "simple",
+    # Jobs share most of their generated code, which isolated class loaders would compile anew.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every column expression slows down the building of plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.ui.explainMode": "simple",
     # The join operators rely on adaptive execution to split hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Where every partition of one side proves this small, a hash join spares sorting both sides.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # Jobs share most of their generated code, which isolated class loaders would compile anew.
-    "spark.sql.artifact.isolation.enabled": "false",
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    # Recording the Python call site of every column expression slows down the building of plans.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Streams keep one state row per player or team run, which can outgrow the executors' heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -35,11 +39,18 @@ SESSION_DEFAULTS = {
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session with the library's defaults. Leave ``master`` unset under spark-submit."""
-    builder = SparkSession.builder.appName("courtbook")
-    if master:
-        builder = builder.master(master)
-    return builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
+    """Start a session, or join the running one. Leave ``master`` unset under spark-submit.
+
+    The library's SQL defaults apply unless ``settings`` or the submitter have chosen otherwise.
+    """
+    settings = dict(settings or {})
+    builder = SparkSession.builder.appName("courtbook").config(map=STARTUP_SETTINGS | settings)
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    submitted = spark.sparkContext.getConf()
+    for name, value in SQL_DEFAULTS.items():
+        if name not in settings and not submitted.contains(name):
+            spark.conf.set(name, value)
+    return spark
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

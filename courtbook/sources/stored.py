@@ -2,8 +2,8 @@
 
 Each write goes to a new folder ``<table>/version=<n>`` and counts only once a marker file has been
 put beside its rows. A job that stops half way therefore leaves the table as it was, and a job may
-read a table while it writes the next version. Nothing is deleted here: versions before the latest
-full one are no longer read, and are left to the retention rules of the storage.
+read a table while it writes the next version. Nothing is deleted here: versions that are no
+longer read are only listed, for whoever looks after the storage.
 
 A table has one writer at a time.
 """
@@ -74,7 +74,17 @@ class StoredTable:
             return
         self._publish(rows, _CHANGE, label)
         if self.key and len(self._live_versions()) > self.compact_after:
-            self._publish(self.read(), _FULL, label)
+            self.compact()
+
+    def compact(self) -> None:
+        """Fold all changes into a new full version, which keeps the latest write's label."""
+        self._publish(self.read(), _FULL, self._live_versions()[-1].label)
+
+    def unused_folders(self) -> list[str]:
+        """The superseded and abandoned versions. One that may still be written is not listed."""
+        live = {version.number for version in self._live_versions()}
+        unused = sorted(set(self._started_versions()) - live)
+        return [self._folder(number) for number in unused if number < max(live, default=0)]
 
     def has_write(self, label: str) -> bool:
         """Whether the latest published write carries this (non-empty) label."""
@@ -83,12 +93,15 @@ class StoredTable:
     def _publish(self, rows: DataFrame, kind: str, label: str) -> str:
         if not _LABEL.fullmatch(label):
             raise ValueError(f"A label may hold only letters, digits, '_', '.' and '-': {label!r}")
-        started = files.matching(self.spark, f"{self.path}/version=*")
-        folder = self._folder(1 + max((int(path.rsplit("=")[-1]) for path in started), default=0))
+        folder = self._folder(1 + max(self._started_versions(), default=0))
         rows.write.parquet(folder)
         files.touch(self.spark, f"{folder}/_published.{kind}-{label}")
         return folder
 
+    def _started_versions(self) -> list[int]:
+        folders = files.matching(self.spark, f"{self.path}/version=*")
+        return [int(folder.rpartition("=")[-1]) for folder in folders]
+
     def _live_versions(self) -> list[_Version]:
         markers = files.matching(self.spark, f"{self.path}/version=*/_published.*")
         found = [match.groups() for match in map(_MARKER.search, markers) if match]

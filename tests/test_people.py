@@ -16,6 +16,13 @@ BIOS = rows(
     ("poeal01", "Alvin", None, "Poe", "1961/05/05", "East"),
     ("poeal55", "Alvin", None, "Poe", "1961/05/05", "West"),
 )
+UNDATED_BIOS = rows(
+    "bioid college height weight",
+    ("doesa01", "North", 80.0, 220),
+    ("doesa02", "North", 80.0, 220),
+    ("doesa03", "North", 70.0, 170),
+    ("doesa04", None, 80.0, 220),
+)
 
 # An all-star of 1990 as filed, and who that is by which rule.
 ALL_STARS = {
@@ -26,9 +33,10 @@ ALL_STARS = {
     ("poal55", "Alvin", "Poe"): ("poeal55", "similar_id"),
     ("poeal01", "Edgar", "Roe"): ("roeed01", "name"),
     (None, "Emile", "Roe"): ("roeem01", "name"),
-    (None, "Alvin", "Poe"): ("~alvin~poe~1990", "new_id"),
+    (None, "Alvin", "Poe"): ("~alvin~poe~1990", "ambiguous"),
     ("roeed01", "Zeno", "Roe"): ("~roeed01~zeno~roe", "new_id"),
     ("moeka01", "Karl", "Moe"): ("moeka01", "own_id"),
+    (None, "Karl", "Moe"): ("moeka01", "other_record"),
     (None, None, "Roe"): (None, "unidentified"),
 }
 
@@ -36,7 +44,7 @@ ALL_STARS = {
 @pytest.fixture(scope="module")
 def people(spark, sources):
     source_dir = sources(
-        bios=BIOS,
+        bios=BIOS + UNDATED_BIOS,
         all_star_data=rows("player_id first_name last_name", *ALL_STARS),
         allstar_id_corrections=rows(
             "old_id new_id", ("first-typo", "second-typo"), ("second-typo", "roeed01")
@@ -52,8 +60,8 @@ def resolved(people, table):
 
 
 def test_two_ids_of_one_person_are_merged_and_namesakes_are_not(people):
-    own_ids = {bio["bioid"]: bio["bioid"] for bio in BIOS}
-    assert resolved(people, "bios") == own_ids | {"roeem01b": "roeem01"}
+    own_ids = {bio["bioid"]: bio["bioid"] for bio in BIOS + UNDATED_BIOS}
+    assert resolved(people, "bios") == own_ids | {"roeem01b": "roeem01", "doesa02": "doesa01"}
 
 
 def test_each_all_star_is_matched_by_the_safest_rule_that_applies(people):

@@ -4,6 +4,7 @@ from unittest.mock import Mock
 
 import pytest
 
+from courtbook.plans.maintenance import compact_table, list_unused_folders
 from courtbook.runtime.scratch import CHECKPOINT_SETTING, materialize, shared_folder
 from courtbook.sources.stored import StoredTable
 from tests.support.comparison import values
@@ -59,6 +60,21 @@ def test_a_repeated_append_counts_once(spark, tmp_path, frame):
     assert values(log.read()) == [("a", 1)] * 2
 
 
+def test_compaction_keeps_the_rows_and_frees_all_older_folders(spark, tmp_path, frame):
+    log = StoredTable(spark, f"{tmp_path}/log")
+    for label in ("first", "second"):
+        log.merge(frame(("a", 1)), label)
+    assert list_unused_folders(spark, str(tmp_path)).isEmpty()
+
+    compact_table(spark, str(tmp_path), "log")
+    log.merge(frame(("a", 1)), "second")
+    with stopping_at("log"):
+        log.merge(frame(("b", 2)), "still-being-written")
+    assert values(log.read()) == [("a", 1)] * 2
+    unused = values(list_unused_folders(spark, str(tmp_path)))
+    assert unused == [("log", f"{log.path}/version={number}") for number in (1, 2)]
+
+
 def test_a_label_cannot_leave_the_folder(table, frame):
     with pytest.raises(ValueError, match="label"):
         table.replace(frame(), "../other")
