@@ -93,4 +93,5 @@ def hall_induction_wait(spark: SparkSession, source_dir: str) -> DataFrame:
         .withColumn("wait_years", F.col("induction_year") - F.col("last_active_year"))
     )
     averages = waits.groupBy("category").agg(F.avg("wait_years").alias("category_avg_wait"))
-    return lookup(waits, averages, ["category"])
+    # Staging admits two categories only.
+    return lookup(waits, F.broadcast(averages), ["category"])

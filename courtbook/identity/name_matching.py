@@ -16,25 +16,29 @@ _NAME = ["first", "last"]
 def suggest_id_corrections(spark: SparkSession, source_dir: str) -> DataFrame:
     """For each all-star id that has no biography even after correction, look for one by name.
 
-    ``suggested_id`` is set where exactly one person bears a name that the id was filed with.
+    ``suggested_id`` is set where exactly one person bears a name that the id was filed with. All
+    ids that were filed with the same names share one search.
     """
     staged = Staging(spark, source_dir)
     last = _name_key("last_name").alias("last")
     filed = staged.allstars.groupBy("player_id", _name_key("first_name").alias("first"), last)
     orphans = materialize(lookup(filed.count(), staged.known_ids, ["player_id"], "anti"))
+    ids = orphans.groupBy("player_id").agg(
+        F.sum("count").alias("appearances"), _name_set().alias("names_sought")
+    )
+    searches = lookup(orphans, ids, ["player_id"]).select(*_NAME, "names_sought").distinct()
 
     first_names = F.array(_name_key("first_name"), _name_key("preferred_name"))
     names = staged.bios.select("bio_id", F.explode(first_names).alias("first"), last)
     bearers = lookup(names, orphans.select(*_NAME).dropna().distinct(), _NAME, "semi").distinct()
     candidates = (
-        lookup(orphans, _namesake_groups(materialize(bearers)), _NAME, "inner")
-        .select("player_id", "name_set", "people", "bio_id")
+        lookup(searches, _namesake_groups(materialize(bearers)), _NAME, "inner")
+        .select("names_sought", "names_borne", "people", "bio_id")
         .distinct()
-        .groupBy("player_id")
+        .groupBy("names_sought")
         .agg(F.sum("people").alias("candidates"), F.min("bio_id").alias("bio_id"))
     )
-    ids = orphans.groupBy("player_id").agg(F.sum("count").alias("appearances"))
-    return ids.join(candidates, "player_id", "left").select(
+    return lookup(ids, candidates, ["names_sought"]).select(
         "player_id", "appearances", *_verdict("suggested_id")
     )
 
@@ -65,18 +69,23 @@ def _name_key(name: str) -> Column:
     return null_if_empty(folded(name))
 
 
+def _name_set() -> Column:
+    """Aggregate distinct names to a 128-bit digest that identifies the set, whatever its order."""
+    name = F.to_json(F.array(*_NAME))
+    return F.array(*[F.bit_xor(F.xxhash64(F.lit(seed), name)) for seed in range(2)])
+
+
 def _namesake_groups(bearers: DataFrame) -> DataFrame:
     """Count the bearers of each name in groups of people who bear the same set of names.
 
     One person can match through two names, so counts per name cannot be added up. Counts per group
-    can, as a person is in one group only, and joining to groups spares pairing every id with every
-    bearer of a common name. A set is identified by a 128-bit digest that ignores order.
+    can, as a person is in one group only, and joining to groups spares pairing every search with
+    every bearer of a common name.
     """
-    digest = [F.bit_xor(F.xxhash64(F.lit(seed), *_NAME)) for seed in range(2)]
-    name_sets = bearers.groupBy("bio_id").agg(F.array(*digest).alias("name_set"))
+    name_sets = bearers.groupBy("bio_id").agg(_name_set().alias("names_borne"))
     return (
         lookup(bearers, name_sets, ["bio_id"], "inner")
-        .groupBy(*_NAME, "name_set")
+        .groupBy(*_NAME, "names_borne")
         .agg(F.count("*").alias("people"), F.min("bio_id").alias("bio_id"))
     )
 

@@ -13,7 +13,6 @@ from courtbook.functions.codes import (
 from courtbook.functions.dates import decade_label
 from courtbook.functions.numbers import rounded_ratio
 from courtbook.operators.combinations import attach_all
-from courtbook.operators.joins import lookup
 from courtbook.operators.reshape import two_sided
 from courtbook.staging.layer import Staging
 
@@ -105,9 +104,13 @@ def deepest_rounds(playoffs: DataFrame) -> DataFrame:
 
 
 def with_normalized_depth(runs: DataFrame, years: DataFrame) -> DataFrame:
-    """Join each year's figures to its runs, and measure a run against the year's deepest round."""
+    """Join each year's figures to its runs, and measure a run against the year's deepest round.
+
+    ``years`` has one row per year however large the data, so it is broadcast.
+    """
     depth = normalized_depth(F.col("deepest_round_order"), F.col("max_round_order_that_year"))
-    return lookup(runs, years, ["playoff_year"]).withColumn("deepest_round_normalized", depth)
+    dated = runs.join(F.broadcast(years), "playoff_year", "left")
+    return dated.withColumn("deepest_round_normalized", depth)
 
 
 def playoff_seasons(regular_season: DataFrame) -> DataFrame:

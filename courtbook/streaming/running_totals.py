@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from courtbook.marts.players import award_totals
 from courtbook.marts.playoffs import RUN_KEY, playoff_runs, with_normalized_depth
-from courtbook.operators.joins import lookup
 from courtbook.sources.tables import stream_table
 from courtbook.sources.warehouse import Warehouse
 from courtbook.staging import models
@@ -93,7 +92,8 @@ def _upsert_runs(warehouse: Warehouse, changed: DataFrame, label: str) -> None:
     depths = reached.union(known).groupBy("playoff_year").agg(F.max(_YEAR_DEPTH).alias(_YEAR_DEPTH))
     deepened = known.subtract(depths)
     if not deepened.isEmpty():
-        outdated = lookup(runs.read().select(*changed.columns), deepened, ["playoff_year"], "semi")
-        changed = outdated.join(changed, [*RUN_KEY], "anti").unionByName(changed)
+        outdated = runs.read().join(F.broadcast(deepened), "playoff_year", "semi")
+        untouched = outdated.join(changed, [*RUN_KEY], "anti")
+        changed = untouched.select(*changed.columns).union(changed)
     runs.merge(with_normalized_depth(changed, depths), label)
     years.replace(depths, label)
