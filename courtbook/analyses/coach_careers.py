@@ -24,7 +24,10 @@ _SCORE_PARTS = {
 
 
 def coach_leaderboard(spark: SparkSession, source_dir: str, places: int = 10) -> DataFrame:
-    """Rank the best coaches by the decade in which they began, and break their scores down."""
+    """Rank the best coaches by the decade in which they began, and break their scores down.
+
+    The five parts add up to ``coach_score``. ``overall_rank`` is among the coaches of all decades.
+    """
     parts = [
         weighted_score({achievement: COACH_WEIGHTS[achievement]}).alias(part)
         for part, achievement in _SCORE_PARTS.items()
@@ -46,7 +49,10 @@ def coach_leaderboard(spark: SparkSession, source_dir: str, places: int = 10) ->
 
 
 def coach_full_season_totals(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Credit coaches only with team seasons that had no mid-season change, and count the rest."""
+    """Credit coaches only with team seasons that had no mid-season change, and count the rest.
+
+    A split season's figures cannot be put down to one coach, so here they go to nobody.
+    """
     staged = Staging(spark, source_dir)
     season = ["team_id", "season_year"]
     summed = ("wins", "losses", "team_points", "opponent_points")
@@ -70,7 +76,10 @@ def coach_full_season_totals(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def coach_tenure_spells(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Split coaching careers into unbroken spells with one team, numbered, with their records."""
+    """Split coaching careers into unbroken spells with one team, numbered, with their records.
+
+    A year without a stint at that team ends a spell.
+    """
     spells = _spells(Staging(spark, source_dir).coach_info)
     return number_rows(spells, ["coach_id"], ["first_season", "team_id"], "spell_number")
 
@@ -99,7 +108,11 @@ def coach_survival_curve(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def coach_results_by_playing_career(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Show whether great players make great coaches, by grouping coaches on how they played."""
+    """Show whether great players make great coaches, by grouping coaches on how they played.
+
+    The groups are 'hall_of_fame', 'all_star', 'other_player' for the rest of the player mart, and
+    'no_record'.
+    """
     staged = Staging(spark, source_dir)
     standing = (
         F.when(F.col("inducted_to_hof"), "hall_of_fame")

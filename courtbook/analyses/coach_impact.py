@@ -45,7 +45,11 @@ def coach_change_effect(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def coach_midseason_change_effect(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Compare each team's record before and after a mid-season change of coach."""
+    """Compare each team's record before and after a mid-season change of coach.
+
+    The opening stint is before, and all later stints together are after. Playoff games do not
+    count.
+    """
     recorded = Staging(spark, source_dir).coach_info.dropna(subset=["season_wins", "season_losses"])
     periods = {"before": F.col("stint") == OPENING_STINT, "after": F.col("stint") > OPENING_STINT}
     totals = [

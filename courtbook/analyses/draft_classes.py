@@ -21,7 +21,10 @@ _SCORE = "draft_pick_score"
 
 
 def draft_class_strength(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rank draft classes by total and average score, with the share of their three best players."""
+    """Rank draft classes by total and average score, with the share of their three best players.
+
+    Every player of a class counts once, even if their pick number is unknown. Ties share a rank.
+    """
     drafted = drafted_players(Staging(spark, source_dir))
     players = materialize(
         drafted.select("player_id", "leading_names", "draft_year", "draft_decade", _SCORE)
@@ -94,7 +97,10 @@ def draft_score_sensitivity(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def draft_value_by_origin(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Show which colleges and countries draft value comes from, whatever their case or padding."""
+    """Show which colleges and countries draft value comes from, whatever their case or padding.
+
+    ``score_share`` is an origin's part of all career points. Players without one are 'unknown'.
+    """
     origin = F.coalesce(null_if_empty(folded("drafted_from")), F.lit("unknown")).alias("origin")
     players, total_score, avg_score = score_summary()
     by_origin = drafted_players(Staging(spark, source_dir), "drafted_from").groupBy(origin)

@@ -22,7 +22,11 @@ _SCORE = "draft_pick_score"
 def pick_value_curve(
     spark: SparkSession, source_dir: str, last_pick: int = LAST_CHARTED_PICK
 ) -> DataFrame:
-    """Show how much career value each overall pick has produced, over all years."""
+    """Show how much career value each overall pick has produced, over all years.
+
+    One row per pick number up to ``last_pick``. Each player counts once, and picks who never played
+    do not count: ``pick_expected_value`` includes them.
+    """
     players = materialize(
         drafted_players(Staging(spark, source_dir), _PICK)
         .where(_is_charted(last_pick))
@@ -65,7 +69,11 @@ def pick_expected_value(
 
 
 def pick_value_fit(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Fit a value chart per decade in which a later pick is never worth more than an earlier."""
+    """Fit a value chart per decade in which a later pick is never worth more than an earlier.
+
+    ``fitted_score`` is the least-squares fit to the players' scores under that constraint. Every
+    known pick number is charted, however late.
+    """
     players = drafted_players(Staging(spark, source_dir), _PICK).where(F.col(_PICK) >= 1)
     picks = players.groupBy("draft_decade", _PICK).agg(*score_summary())
     fit = fit_non_increasing(picks, "draft_decade", _PICK, "total_score", "players", "fitted_score")
@@ -75,7 +83,11 @@ def pick_value_fit(spark: SparkSession, source_dir: str) -> DataFrame:
 def draft_value_and_bust_boards(
     spark: SparkSession, source_dir: str, places: int = 10, last_pick: int = LAST_CHARTED_PICK
 ) -> DataFrame:
-    """List each decade's best value picks and biggest busts against their pick's usual yield."""
+    """List each decade's best value picks and biggest busts against their pick's usual yield.
+
+    ``expected_score`` is the mean score at the pick number over all years, and ``surplus`` is the
+    player's score less that. The board 'value' holds the highest surpluses and 'bust' the lowest.
+    """
     shown = ["player_id", "player_name", "draft_year", _PICK, _SCORE]
     charted = drafted_players(Staging(spark, source_dir), _PICK).where(_is_charted(last_pick))
     players = materialize(charted.select("draft_decade", *shown))
@@ -106,7 +118,11 @@ def approx_score_percentiles(
 
 
 def team_draft_record(spark: SparkSession, source_dir: str, best: int = 3) -> DataFrame:
-    """Judge each team's drafting: picks used and wasted, career value gained and best picks."""
+    """Judge each team's drafting: picks used and wasted, career value gained and best picks.
+
+    A pick who never played counts with a score of 0. A player counts for the team of their standing
+    draft entry.
+    """
     picks = materialize(_all_picks(Staging(spark, source_dir), "team_id"))
     records = picks.groupBy("team_id").agg(
         *_pick_counts(),

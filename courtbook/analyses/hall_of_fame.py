@@ -21,7 +21,10 @@ from courtbook.staging.layer import Staging
 
 
 def hall_of_fame_profile(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Compare inducted all-stars with the other all-stars, accolade by accolade."""
+    """Compare inducted all-stars with the other all-stars, accolade by accolade.
+
+    One row per accolade and side, with the mean, median and maximum, and the share who have any.
+    """
     players = decorated_players(Staging(spark, source_dir)).where(F.col("all_star_appearances") > 0)
     group = ["metric", "inducted_to_hof"]
     values = players.unpivot("inducted_to_hof", list(COUNTERS), "metric", "value")
@@ -40,7 +43,11 @@ def hall_of_fame_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def hall_rate_by_allstar_count(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Find how many all-star appearances make induction likely, with and without an MVP award."""
+    """Find how many all-star appearances make induction likely, with and without an MVP award.
+
+    ``induction_rate`` is for exactly that many appearances and ``rate_at_or_above`` for at least
+    that many.
+    """
     players = distinct_players(Staging(spark, source_dir))
     has_mvp = (F.col("mvp_awards") > 0).alias("has_mvp")
     groups = players.groupBy(has_mvp, "all_star_appearances").agg(
@@ -56,7 +63,10 @@ def hall_rate_by_allstar_count(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def hall_of_fame_snubs(spark: SparkSession, source_dir: str, places: int = 100) -> DataFrame:
-    """List the most decorated players outside the Hall, and how many inductees each outscores."""
+    """List the most decorated players outside the Hall, and how many inductees each outscores.
+
+    ``accolade_score`` is the career score without the points for induction.
+    """
     score, is_inducted = F.col("accolade_score"), F.col("inducted_to_hof")
     scored = distinct_players(Staging(spark, source_dir)).select(
         "player_id",
@@ -77,7 +87,11 @@ def hall_of_fame_snubs(spark: SparkSession, source_dir: str, places: int = 100)
 
 
 def hall_induction_wait(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Show how long each inductee waited after their last accolade or last season coached."""
+    """Show how long each inductee waited after their last accolade or last season coached.
+
+    One row per person and role, dated by their first induction in it. The wait is negative for
+    someone who was still active.
+    """
     staged = Staging(spark, source_dir)
     key = ["hof_id", "category"]
     activity = [

@@ -16,7 +16,11 @@ _TRAILING_SEASONS = 10
 
 
 def league_parity(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Track parity by season: league size, share of playoff teams and spread of win shares."""
+    """Track parity by season: league size, share of playoff teams and spread of win shares.
+
+    The spread is given as the standard deviation and as the exact 10th and 90th percentiles, over
+    the teams that have a valid record.
+    """
     teams = team_seasons(Staging(spark, source_dir))
     seasons = teams.groupBy("season_year").agg(
         F.count("*").alias("total_teams"),

@@ -11,7 +11,10 @@ from courtbook.staging.layer import Staging
 
 
 def allstar_career_box_scores(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Roll all-star box scores up to careers, with shooting percentages and the best game."""
+    """Roll all-star box scores up to careers, with shooting percentages and the best game.
+
+    A selection is a game played only if it has minutes. Of equally good games the earliest is best.
+    """
     games = Staging(spark, source_dir).allstars
     best_game = first_row([F.isnull("points"), -F.col("points")], ["season_year"])
     return games.groupBy("player_id").agg(
@@ -27,7 +30,11 @@ def allstar_career_box_scores(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def player_accolade_timeline(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Trace each player's career score season by season, and mark the earliest peak season."""
+    """Trace each player's career score season by season, and mark the earliest peak season.
+
+    One row per season with an award or all-star game. ``career_score`` is the running total, in
+    which induction earns nothing.
+    """
     seasons = season_honours(Staging(spark, source_dir)).select(
         "player_id",
         "season_year",

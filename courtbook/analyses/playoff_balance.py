@@ -26,7 +26,11 @@ from courtbook.staging.layer import Staging
 
 
 def conference_balance(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Compare conferences' playoff success in every year, also before there were conferences."""
+    """Compare conferences' playoff success in every year, also before there were conferences.
+
+    Earlier divisions stand in for conferences. ``title_share`` is the conference's part of the
+    year's champions, and ``avg_depth`` is on the scale where the year's last round is 7.
+    """
     staged = Staging(spark, source_dir)
     seasons = playoff_seasons(staged.regular_season)
     memberships = seasons.select(*RUN_KEY, "conference_id", "division_id")
@@ -48,7 +52,10 @@ def conference_balance(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def playoff_upsets(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Show by decade and round how often the team with the worse regular season won a series."""
+    """Show by decade and round how often the team with the worse regular season won a series.
+
+    A series is ``comparable`` if both teams have a win share and the two differ.
+    """
     staged = Staging(spark, source_dir)
     shares = team_seasons(staged).select(playoff_year_of_season(), "team_id", "win_share")
     series = staged.playoffs
@@ -68,7 +75,10 @@ def playoff_upsets(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def playoff_depth_profile(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Relate regular-season strength to how deep teams went, on the scale that spans all eras."""
+    """Relate regular-season strength to how deep teams went, on the scale that spans all eras.
+
+    One row per decade and depth. A run weighs as one, however many season rows it has.
+    """
     staged = Staging(spark, source_dir)
     seasons = playoff_seasons(staged.regular_season)
     strengths = seasons.groupBy(*RUN_KEY).agg(

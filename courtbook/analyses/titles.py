@@ -19,7 +19,10 @@ from courtbook.staging.layer import Staging
 
 
 def greatest_playoff_runs(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rank championship runs, over all years and within each, by how few games were lost."""
+    """Rank championship runs, over all years and within each, by how few games were lost.
+
+    Ties share a rank. A champion whose games are not recorded has none.
+    """
     runs = playoff_runs(Staging(spark, source_dir).playoffs).where("won_championship")
     losses = "total_series_losses"
     champions = materialize(runs.select(*RUN_KEY, "series_won", "total_series_wins", losses))
@@ -30,7 +33,11 @@ def greatest_playoff_runs(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def playoff_dynasties(spark: SparkSession, source_dir: str, max_gap: int = 3) -> DataFrame:
-    """Find teams that won two or more titles, each at most ``max_gap`` years after the last."""
+    """Find teams that won two or more titles, each at most ``max_gap`` years after the last.
+
+    ``longest_streak`` is the most titles in consecutive years. ``finals`` counts the years from the
+    first title to the last in which the team played a final, won or lost.
+    """
     finals = playoff_runs(final_series(Staging(spark, source_dir).playoffs))
     titles = finals.where("won_championship").select(*RUN_KEY)
     titles = with_run_start(titles, ["team_id"], "playoff_year", "first_title_year", max_gap)
@@ -51,7 +58,10 @@ def playoff_dynasties(spark: SparkSession, source_dir: str, max_gap: int = 3) ->
 
 
 def title_concentration(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Show how concentrated each decade's titles were, as the sum of the teams' squared shares."""
+    """Show how concentrated each decade's titles were, as the sum of the teams' squared shares.
+
+    ``concentration`` is 1 if one team won them all. ``repeat_titles`` counts defended titles.
+    """
     titles = titles_won(Staging(spark, source_dir).playoffs)
     streaks = with_run_start(titles, ["team_id"], "playoff_year", "streak_start")
     teams = streaks.groupBy(playoff_decade(), "team_id").agg(

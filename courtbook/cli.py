@@ -15,19 +15,28 @@ from pyspark.sql import DataFrame
 
 from courtbook.plans.catalog import JOBS, JOBS_BY_TOPIC
 from courtbook.runtime.session import build_session
+from courtbook.sources.csv_files import WRITE_OPTIONS
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     options = vars(_parser().parse_args(argv))
-    job, output_dir, show = JOBS[options.pop("job")], options.pop("output_dir"), options.pop("show")
+    job = JOBS[options.pop("job")]
+    output = {name: options.pop(name) for name in ("output_dir", "output_table", "format", "show")}
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("courtbook").setLevel(logging.INFO)
+    _deliver(job(build_session(), **options), argparse.Namespace(**output))
 
-    result = job(build_session(), **options)
-    if output_dir:
-        result.write.parquet(output_dir)
+
+def _deliver(result: DataFrame, output: argparse.Namespace) -> None:
+    writer = result.write.format(output.format)
+    if output.format == "csv":
+        writer = writer.options(**WRITE_OPTIONS)
+    if output.output_dir:
+        writer.save(output.output_dir)
+    elif output.output_table:
+        writer.saveAsTable(output.output_table)
     else:
-        result.show(show, truncate=40)
+        result.show(output.show, truncate=40)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -39,11 +48,18 @@ def _parser() -> argparse.ArgumentParser:
         _, *parameters = inspect.signature(job).parameters.values()
         for parameter in parameters:
             _add_option(command, parameter)
-        command.add_argument("--output-dir", help="write the result to this new Parquet folder")
-        command.add_argument("--show", type=int, default=30, help="rows to print otherwise")
+        _add_output_options(command)
     return parser
 
 
+def _add_output_options(command: argparse.ArgumentParser) -> None:
+    target = command.add_mutually_exclusive_group()
+    target.add_argument("--output-dir", help="write the result to this new folder")
+    target.add_argument("--output-table", help="write the result to this new catalog table")
+    target.add_argument("--show", type=int, default=30, help="rows to print instead")
+    command.add_argument("--format", choices=("parquet", "orc", "csv", "json"), default="parquet")
+
+
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     flag = f"--{parameter.name.replace('_', '-')}"
     kind = parameter.annotation

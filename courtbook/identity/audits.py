@@ -41,7 +41,10 @@ def audit_allstar_id_collisions(spark: SparkSession, source_dir: str) -> DataFra
 
 
 def audit_correction_impact(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Show which ids gain or lose all-star appearances, and so score, by the correction lists."""
+    """Show which ids gain or lose all-star appearances, and so score, by the correction lists.
+
+    One row per id that an all-star row leaves or enters. The score changes sum to zero.
+    """
     staged = Staging(spark, source_dir)
     rows = staged.with_corrected_ids(staged.allstars_as_filed)
     filed, corrected = F.col("filed_id"), F.col("corrected_id")

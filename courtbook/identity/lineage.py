@@ -23,7 +23,11 @@ def resolve_correction_chains(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def franchise_lineage(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Group team codes that shared franchise ids link, directly or not, under the smallest code."""
+    """Group team codes that shared franchise ids link, directly or not, under the smallest code.
+
+    Clubs change their code when they move, and are sometimes booked under another franchise. Each
+    code gets one row, with the size and the span of seasons of its whole lineage.
+    """
     bookings = Staging(spark, source_dir).regular_season.groupBy("team_id", "franchise_id")
     spans = bookings.agg(
         F.min("season_year").alias("first_season"), F.max("season_year").alias("last_season")

@@ -1,5 +1,7 @@
 """Mentions: the distinct ways in which people are filed outside the biographies."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,24 +15,23 @@ from courtbook.staging.layer import Staging
 YOUNGEST_AGE = 16
 OLDEST_PLAYING_AGE = 50
 
+MENTIONING_TABLES = ("all_star_data", "drafts", "hall_of_fame")
 AS_FILED = ("source_table", "source_id", "first_name", "last_name")
 
 
-def gather_mentions(staged: Staging) -> DataFrame:
+def gather_mentions(staged: Staging, tables: Sequence[str]) -> DataFrame:
     """Each mention with its number, corrected ``player_id``, match keys and plausible birth years.
 
     Rows without an id are also kept apart by year, which they carry as ``year_without_id``.
     """
-    rows = _filed_rows(staged).withColumn("player_id", null_if_empty(F.col("source_id")))
+    filed = _filed_rows(staged).where(F.col("source_table").isin(*tables))
+    rows = filed.withColumn("player_id", null_if_empty(F.col("player_id")))
     year_without_id = F.when(F.isnull("player_id"), F.col("year")).alias("year_without_id")
     mentions = rows.groupBy(*AS_FILED, "player_id", year_without_id).agg(
         F.min("year").alias("first_year"),
         F.max("year").alias("last_year"),
         F.count("*").alias("row_count"),
     )
-    chains = follow_chains(staged.raw("allstar_id_corrections").toDF("source", "target"))
-    final_ids = chains.select(F.col("source").alias("old_id"), F.col("target").alias("new_id"))
-    corrected = correct_ids(mentions, final_ids, staged.raw("player_id_composite_corrections"))
     is_playing = F.col("source_table") != "hall_of_fame"
     derived = {
         "mention": F.monotonically_increasing_id(),
@@ -39,7 +40,7 @@ def gather_mentions(staged: Staging) -> DataFrame:
         "born_from": F.when(is_playing, F.col("last_year") - OLDEST_PLAYING_AGE),
         "born_until": F.col("first_year") - YOUNGEST_AGE,
     }
-    return materialize(corrected.withColumns(derived).drop("filed_id"))
+    return materialize(mentions.withColumns(derived))
 
 
 def could_be_born(earliest: str, latest: str) -> Column:
@@ -49,16 +50,20 @@ def could_be_born(earliest: str, latest: str) -> Column:
 
 
 def _filed_rows(staged: Staging) -> DataFrame:
-    def filed(table: str, rows: DataFrame, *columns: Column | str) -> DataFrame:
-        return rows.select(F.lit(table), *columns).toDF(*AS_FILED, "year")
-
-    allstars, drafts = staged.raw("all_star_data"), staged.raw("drafts")
-    inductions = staged.raw("hall_of_fame").where(~F.col("category").eqNullSafe("Team"))
+    """The rows that name a person. All-star ids are corrected, along a chain to its very end."""
+    chains = follow_chains(staged.raw("allstar_id_corrections").toDF("source", "target"))
+    final_ids = chains.select(F.col("source").alias("old_id"), F.col("target").alias("new_id"))
+    composite = staged.raw("player_id_composite_corrections")
+    allstars = correct_ids(staged.raw("all_star_data"), final_ids, composite).select(
+        F.lit("all_star_data"), "filed_id", "first_name", "last_name", "season_id", "player_id"
+    )
+    drafts = staged.raw("drafts").select(
+        F.lit("drafts"), "playerid", "firstname", F.lit(None), "draftyear", "playerid"
+    )
     name_parts = F.split(F.trim("name"), " +", 2)
-    return union_all(
-        [
-            filed("all_star_data", allstars, "player_id", "first_name", "last_name", "season_id"),
-            filed("drafts", drafts, "playerid", "firstname", F.lit(None), "draftyear"),
-            filed("hall_of_fame", inductions, "hofid", name_parts[0], F.get(name_parts, 1), "year"),
-        ]
+    people = staged.raw("hall_of_fame").where(~F.col("category").eqNullSafe("Team"))
+    inductions = people.select(
+        F.lit("hall_of_fame"), "hofid", name_parts[0], F.get(name_parts, 1), "year", "hofid"
     )
+    columns = (*AS_FILED, "year", "player_id")
+    return union_all(rows.toDF(*columns) for rows in (allstars, drafts, inductions))

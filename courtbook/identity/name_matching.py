@@ -44,7 +44,11 @@ def suggest_id_corrections(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def recover_hall_ids_by_name(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Match inducted players and coaches who lack an id, and so get no credit, to biographies."""
+    """Match inducted players and coaches who lack an id, and so get no credit, to biographies.
+
+    Names are compared without case and outer spaces. ``bio_id`` is set where only one person bears
+    the name.
+    """
     staged = Staging(spark, source_dir)
     lacks_id = F.col("hofid").isNull() & F.col("name").isNotNull()
     inductees = (

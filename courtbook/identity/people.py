@@ -4,13 +4,14 @@ Biographies are the register of people. Every other mention of a person is match
 of rules, from the safest to the loosest. Most are settled by the first, and meet no other.
 """
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtbook.identity.loose_matching import loose_matches
-from courtbook.identity.mentions import AS_FILED, could_be_born, gather_mentions
+from courtbook.identity.mentions import AS_FILED, MENTIONING_TABLES, could_be_born, gather_mentions
 from courtbook.identity.register import build_register, made_id
 from courtbook.operators.joins import lookup
 from courtbook.operators.reshape import union_all
@@ -38,24 +39,56 @@ def resolve_person_identities(spark: SparkSession, source_dir: str) -> DataFrame
     - 'new_id': nobody fits and the id is unusable, so one is made from the record
     - 'unidentified': nothing to go by, as for picks who never played; ``person_id`` is null
     """
-    staged = Staging(spark, source_dir)
-    register, mentions = run_together(
-        spark, [partial(build_register, staged.raw("bios")), partial(gather_mentions, staged)]
-    )
+    register, mentions = _identify(Staging(spark, source_dir), MENTIONING_TABLES)
     biographies = register.groupBy("source_id", "first_name", "last_name", "person_id").agg(
         F.lit("bios").alias("source_table"),
         F.count("*").alias("row_count"),
         F.lit("biography").alias("matched_by"),
     )
+    return union_all([biographies, mentions]).select(
+        *AS_FILED, "first_year", "last_year", "row_count", "person_id", "matched_by"
+    )
+
+
+def propose_composite_corrections(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Propose the entries that the composite list needs to file each all-star under their person.
+
+    The first three columns are the list's own. An id and first name is proposed if all its rows are
+    matched to one known person, and staging now gives them an id that is not that person's. That
+    covers misspelt ids, borrowed ids and corrections that stop half way along a chain.
+    """
+    staged = Staging(spark, source_dir)
+    register, mentions = _identify(staged, ["all_star_data"])
+    is_known = ~F.col("matched_by").isin("ambiguous", "new_id", "unidentified")
+    is_certain = F.bool_and(is_known) & (F.min("person_id") == F.max("person_id"))
+    filings = mentions.groupBy(F.col("source_id").alias("player_id"), "first_name").agg(
+        F.when(is_certain, F.min("person_id")).alias("person_id"),
+        F.sum("row_count").alias("appearances"),
+    )
+    staged_as = staged.with_corrected_ids(filings.dropna())
+    misfiled = staged_as.where(F.col("player_id") != F.col("person_id"))
+    second_ids = register.where(F.col("player_id") != F.col("person_id"))
+    ids = ["player_id", "person_id"]
+    return lookup(misfiled, second_ids.select(*ids).distinct(), ids, "anti").select(
+        F.col("filed_id").alias("source_id"),
+        F.col("first_name").alias("source_first_name"),
+        F.col("person_id").alias("canonical_id"),
+        F.col("player_id").alias("staged_id"),
+        "appearances",
+    )
+
+
+def _identify(staged: Staging, tables: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The register, and the mentions in ``tables`` with their ``person_id`` and ``matched_by``."""
+    steps = [partial(build_register, staged.raw("bios")), partial(gather_mentions, staged, tables)]
+    register, mentions = run_together(staged.spark, steps)
     tried = materialize(_match_by_id(mentions, register))
     has_clue = F.isnotnull("player_id") | (F.isnotnull("first_key") & F.isnotnull("last_key"))
     is_open = F.isnull("person_id") & has_clue
     verdict = F.when(F.isnull("person_id"), "unidentified").otherwise("id")
     closed = tried.where(~is_open).withColumn("matched_by", verdict)
     others = materialize(_match_the_rest(tried.where(is_open).drop("person_id"), register))
-    return union_all([biographies, closed, _link_unregistered(others)]).select(
-        *AS_FILED, "first_year", "last_year", "row_count", "person_id", "matched_by"
-    )
+    return register, union_all([closed, _link_unregistered(others)])
 
 
 def _match_by_id(mentions: DataFrame, register: DataFrame) -> DataFrame:

@@ -23,7 +23,11 @@ def build_coach_careers(spark: SparkSession, source_dir: str, warehouse_dir: str
 
 
 def merge_coach_delivery(spark: SparkSession, source_dir: str, warehouse_dir: str) -> DataFrame:
-    """Merge the newly delivered coaching rows in ``source_dir`` into the coach career table."""
+    """Merge the newly delivered coaching rows in ``source_dir`` into the coach career table.
+
+    A delivery holds all rows of each coach, team and season that it covers, and replaces what was
+    stored for them. Merging it again changes nothing.
+    """
     return merge_delivery(Warehouse(spark, warehouse_dir), Staging(spark, source_dir).coach_info)
 
 

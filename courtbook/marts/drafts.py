@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from courtbook.functions.dates import decade_label
 from courtbook.functions.scoring import PLAYER_WEIGHTS, Weights, weighted_score
 from courtbook.functions.text import full_name
-from courtbook.marts.players import BIOGRAPHY_COLUMNS, COUNTERS, biographies, honours
+from courtbook.marts.players import BIOGRAPHY_COLUMNS, COUNTERS, NO_HONOURS, biographies, honours
+from courtbook.operators.combinations import attach_all
 from courtbook.operators.joins import lookup
 from courtbook.operators.ranking import in_place_order, top_k
 from courtbook.operators.reshape import repeat_rows, union_all
@@ -44,26 +45,22 @@ def draft_performance(
     """The mart, from the standing draft entries and the player accolades mart.
 
     A pick has one row per combination of a biography and an accolades row. The accolades mart holds
-    exactly one row per biography of a drafted player, so n biographies give each of these rows n
-    times, and no pairing is needed. Class and pick figures are aggregated per player and joined
-    back, because a window would put a whole class in one task.
+    exactly one row per biography of a drafted player, so each of a player's n rows there stands for
+    n ``copies``, and biographies need not be read again. Class and pick figures are aggregated and
+    joined back, because a window would put a whole class in one task.
     """
-    people = accolades.groupBy("player_id").agg(
-        *_name_summary(),
-        *[F.first(name).alias(name) for name in (*BIOGRAPHY_COLUMNS, *COUNTERS, "inducted_to_hof")],
-    )
-    scored = _scored(staged.picks(*_ENTRY_COLUMNS), people, weights)
-    players = materialize(scored.select(*_PLAYER_COLUMNS, "biographies", "leading_names"))
-
-    # Most players are complete by now. Only those with several biographies go back for them all.
-    has_several = F.col("biographies") > 1
-    several = players.where(has_several).drop(*BIOGRAPHY_COLUMNS)
-    profiles = accolades.select("player_id", *BIOGRAPHY_COLUMNS)
-    repeated = repeat_rows(lookup(profiles, several, ["player_id"], "inner"), "biographies")
-    rows = union_all([players.where(~has_several), repeated]).select(*_PLAYER_COLUMNS)
-
-    classes, picks = _cohorts(players)
-    return lookup(lookup(rows, classes, ["draft_year"]), picks, ["draft_overall_pick"]).select(
+    drafted = accolades.where(F.isnotnull("draft_year"))
+    profiles = drafted.select("player_id", *BIOGRAPHY_COLUMNS, *COUNTERS, "inducted_to_hof")
+    is_repeated = F.col("copies") > 1
+    repeats = profiles.groupBy("player_id").agg(F.count("*").alias("copies")).where(is_repeated)
+    picks = staged.picks(*_ENTRY_COLUMNS).join(repeats, "player_id", "left").fillna({"copies": 1})
+    scored = _scored(attach_all(picks, [profiles], ["player_id"]), weights)
+    players = materialize(scored.select(*_PLAYER_COLUMNS, "copies"))
+
+    repeated = repeat_rows(players.where(is_repeated), "copies")
+    rows = union_all([players.where(~is_repeated), repeated])
+    classes, numbers = _cohorts(players)
+    return lookup(lookup(rows, classes, ["draft_year"]), numbers, ["draft_overall_pick"]).select(
         *_PLAYER_COLUMNS,
         (F.col("total_class_score") / F.col("class_size")).alias("avg_class_score"),
         "total_class_score",
@@ -82,7 +79,7 @@ def drafted_players(staged: Staging, *entry_columns: str) -> DataFrame:
     """
     names = biographies(staged).groupBy("player_id").agg(*_name_summary())
     people = names.join(honours(staged), "player_id", "left")
-    return _scored(staged.picks(*entry_columns), people, PLAYER_WEIGHTS)
+    return _scored(staged.picks(*entry_columns).join(people, "player_id", "left"), PLAYER_WEIGHTS)
 
 
 def score_summary() -> list[Column]:
@@ -99,7 +96,7 @@ def best_first() -> list[Column]:
 def notable_names(players: DataFrame, cohort: Sequence[str], name: str) -> DataFrame:
     """The names on each cohort's three best mart rows as one text. A null cohort has no list."""
     named = players.dropna(subset=list(cohort)).where(F.size("leading_names") > 0)
-    leaders = top_k(named, cohort, best_first(), _NOTABLE_ROWS)
+    leaders = top_k(named, cohort, [*best_first(), "leading_names"], _NOTABLE_ROWS)
     names = F.slice(F.flatten(in_place_order(F.col("leading_names"))), 1, _NOTABLE_ROWS)
     return leaders.groupBy(*cohort).agg(F.array_join(names, ", ").alias(name))
 
@@ -118,17 +115,11 @@ def _name_summary() -> list[Column]:
         .when(F.count(name) == 1, smallest)
         .otherwise(F.array())
     )
-    return [
-        F.count("*").alias("biographies"),
-        F.min(name).alias("player_name"),
-        leading.alias("leading_names"),
-    ]
+    return [F.min(name).alias("player_name"), leading.alias("leading_names")]
 
 
-def _scored(picks: DataFrame, people: DataFrame, weights: Weights) -> DataFrame:
-    defaults = {**dict.fromkeys([*COUNTERS, "biographies"], 0), "inducted_to_hof": False}
-    players = picks.join(people, "player_id", "left").fillna(defaults)
-    return players.withColumns(
+def _scored(players: DataFrame, weights: Weights) -> DataFrame:
+    return players.fillna(NO_HONOURS).withColumns(
         {
             "draft_decade": decade_label(F.col("draft_year")),
             "draft_pick_score": weighted_score(weights),
@@ -142,11 +133,15 @@ def _cohorts(players: DataFrame) -> tuple[DataFrame, DataFrame]:
     They are stored so that Spark knows how small they are, and need not shuffle the mart to them.
     """
     cohort = ["kind", "cohort"]
-    carried = ["player_id", "draft_pick_score", "biographies", "leading_names"]
-    members = players.unpivot(carried, ["draft_year", "draft_overall_pick"], *cohort)
-    mart_rows = F.greatest(F.col("biographies") * F.col("biographies"), F.lit(1))
+    name, copies = full_name(), F.col("copies")
+    names = F.array_repeat(name, F.least(copies, F.lit(_NOTABLE_ROWS)).cast("int"))
+    members = players.withColumn("leading_names", F.when(name.isNotNull(), names)).unpivot(
+        ["player_id", "draft_pick_score", "copies", "leading_names"],
+        ["draft_year", "draft_overall_pick"],
+        *cohort,
+    )
     totals = members.groupBy(*cohort).agg(
-        F.sum(mart_rows).alias("size"), F.sum(mart_rows * F.col("draft_pick_score")).alias("total")
+        F.sum(copies).alias("size"), F.sum(copies * F.col("draft_pick_score")).alias("total")
     )
     cohorts = materialize(totals.join(notable_names(members, cohort, "notable"), cohort, "left"))
     classes = cohorts.where(F.col("kind") == "draft_year").select(

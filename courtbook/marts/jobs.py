@@ -19,7 +19,11 @@ def mart_coach_performance(
     warehouse_dir: str | None = None,
     weights: Weights = COACH_WEIGHTS,
 ) -> DataFrame:
-    """Rebuild the coach mart: career totals, team figures, honours and a weighted score."""
+    """Rebuild the coach mart: career totals, team figures, honours and a weighted score.
+
+    One row per coach, repeated for each further name or induction that the sources give them. A
+    team's figures and playoff results go to the coach who opened its season.
+    """
     rows = coach_performance(Staging(spark, source_dir), weights)
     return _store_and_test(Warehouse(spark, warehouse_dir), "mart_coach_performance", rows)
 
@@ -27,7 +31,11 @@ def mart_coach_performance(
 def mart_player_accolades(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Rebuild the player mart: award counters, all-star totals, draft entry and induction."""
+    """Rebuild the player mart: award counters, all-star totals, draft entry and induction.
+
+    One row per biography of an award winner, all-star or drafted player. An award may feed several
+    counters, and always counts in ``total_awards``.
+    """
     rows = player_accolades(Staging(spark, source_dir))
     return _store_and_test(Warehouse(spark, warehouse_dir), "mart_player_accolades", rows)
 
@@ -38,7 +46,11 @@ def mart_draft_performance(
     warehouse_dir: str | None = None,
     weights: Weights = PLAYER_WEIGHTS,
 ) -> DataFrame:
-    """Rebuild the player mart and, from it, the draft mart: scores with class and pick context."""
+    """Rebuild the player mart and, from it, the draft mart: scores with class and pick context.
+
+    One row per drafted player, or n * n rows for a player with n biographies. The notable players
+    are the names on the three best rows of the pick number or class.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
     accolades = mart_player_accolades(spark, source_dir, warehouse.folder)
     rows = draft_performance(Staging(spark, source_dir), accolades, weights)
@@ -48,7 +60,11 @@ def mart_draft_performance(
 def mart_playoff_trends(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Rebuild the playoff mart: each run with its regular season, coach and league size."""
+    """Rebuild the playoff mart: each run with its regular season, coach and league size.
+
+    One row per team and playoff year, repeated for each further season row or opening coach.
+    ``deepest_round_normalized`` is 7 for the deepest round played that year, whatever its format.
+    """
     rows = playoff_trends(Staging(spark, source_dir))
     return _store_and_test(Warehouse(spark, warehouse_dir), "mart_playoff_trends", rows)
 

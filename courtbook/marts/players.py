@@ -15,6 +15,7 @@ BIOGRAPHY_COLUMNS = ("first_name", "last_name", "position", "birth_country", "co
 AWARD_COUNTERS = ("total_awards", *AWARD_PATTERNS)
 ALL_STAR_COUNTERS = ("all_star_appearances", "total_all_star_points")
 COUNTERS = (*AWARD_COUNTERS, *ALL_STAR_COUNTERS)
+NO_HONOURS = {**dict.fromkeys(COUNTERS, 0), "inducted_to_hof": False}
 
 
 def player_accolades(staged: Staging) -> DataFrame:
@@ -119,4 +120,4 @@ def _careers(staged: Staging) -> DataFrame:
     picks = staged.picks("draft_overall_pick", "team_id", "drafted_from")
     careers = honours(staged).join(picks.withColumn("drafted", F.lit(True)), "player_id", "full")
     qualified = careers.where(_is_decorated() | F.col("drafted")).drop("drafted")
-    return qualified.fillna({**dict.fromkeys(COUNTERS, 0), "inducted_to_hof": False})
+    return qualified.fillna(NO_HONOURS)

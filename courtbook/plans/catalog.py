@@ -31,6 +31,7 @@ JOBS_BY_TOPIC = {
         build.build_warehouse,
         build.data_test_report,
         query.query_warehouse,
+        maintenance.compare_warehouses,
         maintenance.compact_table,
         maintenance.list_unused_folders,
     ),
@@ -78,6 +79,7 @@ JOBS_BY_TOPIC = {
         lineage.resolve_correction_chains,
         lineage.franchise_lineage,
         people.resolve_person_identities,
+        people.propose_composite_corrections,
     ),
     "Draft value": (
         draft_picks.pick_value_curve,

@@ -2,9 +2,22 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from courtbook.operators.differences import changed_keys
 from courtbook.sources.warehouse import Warehouse
 
 
+def compare_warehouses(
+    spark: SparkSession, old_dir: str, new_dir: str, table: str, key: str
+) -> DataFrame:
+    """List the keys of a table that differ between two warehouses, and in which columns.
+
+    Build a fix into a second warehouse, and this shows what it changes before it goes live. ``key``
+    names one column, or several with commas between them.
+    """
+    before, after = (Warehouse(spark, folder).table(table).read() for folder in (old_dir, new_dir))
+    return changed_keys(before, after, key.split(","))
+
+
 def compact_table(spark: SparkSession, warehouse_dir: str, table: str) -> DataFrame:
     """Rewrite a table that many appends or merges have built up as a single version.
 

@@ -65,7 +65,10 @@ def check_unique_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def check_accepted_values(spark: SparkSession, source_dir: str) -> DataFrame:
-    """List the conference and round codes that are not accepted, with how often and when."""
+    """List the conference and round codes that are not accepted, with how often and when.
+
+    Codes are compared exactly, so padded, lower-case and empty ones are listed. Null passes.
+    """
     staged = Staging(spark, source_dir)
     offending = [
         staged.model(check.model)
@@ -79,7 +82,10 @@ def check_accepted_values(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def check_relationships(spark: SparkSession, source_dir: str) -> DataFrame:
-    """List the team codes and player ids that lack a parent row, with how often and when."""
+    """List the team codes and player ids that lack a parent row, with how often and when.
+
+    A coach's team must have a season, and an award winner or corrected all-star a biography.
+    """
     staged = Staging(spark, source_dir)
 
     def orphans(check: Relationship) -> DataFrame:

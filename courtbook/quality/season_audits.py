@@ -14,7 +14,12 @@ from courtbook.staging.layer import Staging
 
 
 def audit_playoff_season_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Find runs that the playoff mart shows blank or doubled, for want of one season and coach."""
+    """Find runs that the playoff mart shows blank or doubled, for want of one season and coach.
+
+    A sound run has one season row that is flagged for the playoffs, and one opening coach.
+    ``season_status`` is 'missing', 'not_flagged', 'repeated', or 'ok' if only the coach is at
+    fault.
+    """
     staged = Staging(spark, source_dir)
     seasons = staged.regular_season.groupBy(playoff_year_of_season(), "team_id").agg(
         F.count("*").alias("season_rows"), F.count_if("made_playoffs").alias("flagged_rows")
@@ -38,7 +43,11 @@ def audit_playoff_season_gaps(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def audit_coach_records(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Find team seasons whose coaches' records are missing, unmatched or do not add up."""
+    """Find team seasons whose coaches' records are missing, unmatched or do not add up.
+
+    ``finding`` is the first that applies of 'no_team_row', 'no_coach_row', 'repeated_team_row' and
+    'record_differs'.
+    """
     staged = Staging(spark, source_dir)
     key = ["team_id", "season_year"]
 
@@ -110,7 +119,11 @@ def audit_playoff_records(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def audit_games_played(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Check per season that the stored games and the venue splits agree with wins plus losses."""
+    """Check per season that the stored games and the venue splits agree with wins plus losses.
+
+    The split is tried without and with games at neutral sites. Rows that lack a figure of the
+    record or the split count as incomplete, and not as mismatches.
+    """
     seasons = admitted(Staging(spark, source_dir).raw("team_results"), "team_results")
     played = F.col("won") + F.col("lost")
     split = F.expr("homewon + homelost + awaywon + awaylost")

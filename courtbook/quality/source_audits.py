@@ -40,7 +40,10 @@ def audit_dropped_rows(
 
 
 def audit_coverage_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Count nulls and blanks per team or draft column and year, to find eras a figure lacks."""
+    """Count nulls and blanks per team or draft column and year, to find eras a figure lacks.
+
+    A blank is a zero or an empty text. A column is ``unusable`` in a year that has nothing else.
+    """
     staged = Staging(spark, source_dir)
     return union_all(
         _coverage(staged.raw(table), table, year)
@@ -73,7 +76,11 @@ def audit_box_scores(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def audit_repeated_draft_entries(spark: SparkSession, source_dir: str) -> DataFrame:
-    """List players with several draft entries: re-drafted, dispersed or listed twice in a year."""
+    """List players with several draft entries: re-drafted, dispersed or listed twice in a year.
+
+    ``kind`` is 'redraft' if their regular entries fall in several years, else 'dispersal' if any is
+    from a dispersal draft, else 'same_year'.
+    """
     entries = Staging(spark, source_dir).draft_entries.where(F.col("player_id").isNotNull())
     regular_year = F.when(~is_dispersal(), F.col("draft_year"))
     kind = (

@@ -11,6 +11,9 @@ from courtbook.runtime.session import run_together
 from courtbook.sources.schemas import SCHEMAS
 from courtbook.sources.stored import StoredTable
 
+# By default a stream skips a file whose timestamp is a week behind the newest that it has seen.
+_ANY_AGE = "36500d"
+
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Read ``<name>.parquet`` (a file or a folder), or else the table that a CSV load stored."""
@@ -27,8 +30,8 @@ def stream_table(
     # Spark's file source insists on a folder unless it is given a pattern. This pattern matches
     # the one path only, and so accepts a single file as well.
     pattern = f"{source_dir}/{{{name}}}.parquet"
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(pattern)
+    reader = spark.readStream.schema(SCHEMAS[name])
+    return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE).parquet(pattern)
 
 
 def require_declared_columns(spark: SparkSession, source_dir: str, names: Iterable[str]) -> None:

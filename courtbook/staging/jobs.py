@@ -30,7 +30,11 @@ def stage_bios(
 
 
 def stage_coach_info(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Publish coaching stints, with games coached and missing playoff figures as 0."""
+    """Publish coaching stints, with games coached and missing playoff figures as 0.
+
+    A stint is one coach's part of a team's season: 1 opened it, and 2 and 3 took over.
+    ``games_coached`` includes playoff games, and is null if any of its four parts was.
+    """
     return Staging(spark, source_dir).publish("stage_coach_info")
 
 
@@ -40,7 +44,11 @@ def stage_coach_awards(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stage_drafts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Publish one draft entry per player: regular before dispersal drafts, then the latest."""
+    """Publish one draft entry per player: regular before dispersal drafts, then the latest.
+
+    Players recur when they are drafted again, dispersed or listed twice. Remaining ties go to the
+    smaller team code and pick. All picks without a player id collapse into one row.
+    """
     return Staging(spark, source_dir).publish("stage_drafts")
 
 
@@ -55,7 +63,10 @@ def stage_player_awards(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stage_allstars(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Publish all-star selections, with ids repaired from the two correction lists."""
+    """Publish all-star selections, with ids repaired from the two correction lists.
+
+    An entry for an id and first name wins over one for the id alone. Each id is corrected once.
+    """
     return Staging(spark, source_dir).publish("stage_allstars")
 
 

@@ -21,6 +21,7 @@ def spark(tmp_path_factory) -> SparkSession:
         # Test data is too small for the optimising compiler to pay for itself.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "3",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)

@@ -4,6 +4,7 @@ import pytest
 
 from courtbook.cli import main
 from courtbook.plans.catalog import JOBS
+from courtbook.sources.csv_files import read_csv
 from tests.support.comparison import values
 from tests.support.tables import rows
 
@@ -35,3 +36,14 @@ def test_a_job_takes_its_parameters_as_options_and_writes_its_result(spark, sour
 def test_a_result_is_printed_without_an_output_folder(sources, capsys):
     main(["stage_coach_awards", "--source-dir", sources(coach_awards=rows("coachid", "winner"))])
     assert "winner" in capsys.readouterr().out
+
+
+def test_a_result_goes_to_a_csv_extract_or_a_catalog_table(spark, sources, tmp_path):
+    labels = [None, "", ' The "big" prize, shared ']
+    awards = [{"coachid": "a", "award": label} for label in labels]
+    job = ["stage_coach_awards", "--source-dir", sources(coach_awards=awards)]
+    main([*job, "--output-table", "prizes"])
+    main([*job, "--output-dir", f"{tmp_path}/extract", "--format", "csv"])
+    table = spark.table("prizes")
+    extract = read_csv(spark, f"{tmp_path}/extract", table.schema)
+    assert values(table, "award") == values(extract, "award") == labels

@@ -2,7 +2,7 @@
 
 import pytest
 
-from courtbook.identity.people import resolve_person_identities
+from courtbook.identity.people import propose_composite_corrections, resolve_person_identities
 from courtbook.sources.schemas import SOURCE_SCHEMAS
 from tests.support.comparison import query, values
 from tests.support.tables import read_rows, rows
@@ -40,19 +40,34 @@ ALL_STARS = {
     (None, None, "Roe"): (None, "unidentified"),
 }
 
+# A draft pick as filed, and who that is. The correction lists are about all-stars only.
+PICKS = {
+    ("roeem01b", "Emile"): "roeem01",
+    ("moeka01", "Karl"): "moeka01",
+    ("doesa03", "Sam"): "doesa03",
+    (None, "Al"): None,
+}
+
 
 @pytest.fixture(scope="module")
-def people(spark, sources):
-    source_dir = sources(
+def people_dir(sources):
+    return sources(
         bios=BIOS + UNDATED_BIOS,
         all_star_data=rows("player_id first_name last_name", *ALL_STARS),
         allstar_id_corrections=rows(
-            "old_id new_id", ("first-typo", "second-typo"), ("second-typo", "roeed01")
+            "old_id new_id",
+            ("first-typo", "second-typo"),
+            ("second-typo", "roeed01"),
+            ("doesa03", "doesa04"),
         ),
-        drafts=rows("playerid firstname", ("roeem01b", "Emile"), ("moeka01", "Karl"), (None, "Al")),
+        drafts=rows("playerid firstname", *PICKS),
         hall_of_fame=rows("name category", ("Edgar Roe", "Player"), ("Edgar Roe", "Team")),
     )
-    return resolve_person_identities(spark, source_dir).collect()
+
+
+@pytest.fixture(scope="module")
+def people(spark, people_dir):
+    return resolve_person_identities(spark, people_dir).collect()
 
 
 def resolved(people, table):
@@ -70,10 +85,27 @@ def test_each_all_star_is_matched_by_the_safest_rule_that_applies(people):
 
 
 def test_picks_and_inductees_get_the_same_ids(people):
-    assert resolved(people, "drafts") == {"roeem01b": "roeem01", "moeka01": "moeka01", None: None}
+    assert {row[1:3]: row.person_id for row in people if row.source_table == "drafts"} == PICKS
     assert resolved(people, "hall_of_fame") == {None: "roeed01"}
 
 
+def test_corrections_are_proposed_for_what_staging_gets_wrong(spark, people_dir):
+    assert values(propose_composite_corrections(spark, people_dir)) == [
+        ("ROE'ED01", "Ed", "roeed01", "ROE'ED01", 1),
+        ("first-typo", "Edgar", "roeed01", "second-typo", 1),
+        ("poal55", "Alvin", "poeal55", "poal55", 1),
+        ("poeal01", "Edgar", "roeed01", "poeal01", 1),
+    ]
+
+
+def test_nothing_is_left_to_propose_once_the_proposals_are_adopted(spark, sample_dir, sources):
+    tables = {table: read_rows(sample_dir, table) for table in ("bios", "all_star_data")}
+    columns = "source_id source_first_name canonical_id"
+    proposals = values(propose_composite_corrections(spark, sources(**tables)), columns)
+    adopted = sources(**tables, player_id_composite_corrections=rows(columns, *proposals))
+    assert proposals and propose_composite_corrections(spark, adopted).collect() == []
+
+
 @pytest.mark.parametrize("tables", ["odd_dir", "empty_dir"])
 def test_every_row_of_a_person_is_accounted_for_once(request, spark, tables):
     source_dir = request.getfixturevalue(tables)

@@ -4,7 +4,7 @@ from unittest.mock import Mock
 
 import pytest
 
-from courtbook.plans.maintenance import compact_table, list_unused_folders
+from courtbook.plans.maintenance import compact_table, compare_warehouses, list_unused_folders
 from courtbook.runtime.scratch import CHECKPOINT_SETTING, materialize, shared_folder
 from courtbook.sources.stored import StoredTable
 from tests.support.comparison import values
@@ -75,6 +75,23 @@ def test_compaction_keeps_the_rows_and_frees_all_older_folders(spark, tmp_path,
     assert unused == [("log", f"{log.path}/version={number}") for number in (1, 2)]
 
 
+def test_two_builds_are_compared_key_by_key(spark, tmp_path, frame):
+    same = [("same", None), ("same", 1), (None, 0)]
+    builds = {
+        "old": frame(*same, ("gone", 1), ("doubled", 2), (None, None)),
+        "new": frame(*same, ("fresh", 1), ("doubled", 2), ("doubled", 2), (None, 3)),
+    }
+    for name, rows in builds.items():
+        StoredTable(spark, f"{tmp_path}/{name}/totals").replace(rows)
+    changes = compare_warehouses(spark, f"{tmp_path}/old", f"{tmp_path}/new", "totals", "key")
+    assert values(changes) == [
+        (None, "altered", 1, 1, ["value"]),
+        ("doubled", "altered", 0, 1, []),
+        ("fresh", "added", 0, 1, []),
+        ("gone", "removed", 1, 0, []),
+    ]
+
+
 def test_a_label_cannot_leave_the_folder(table, frame):
     with pytest.raises(ValueError, match="label"):
         table.replace(frame(), "../other")

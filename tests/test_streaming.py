@@ -1,5 +1,8 @@
 """Streams end at the batch result, whatever the order of arrival and wherever they are stopped."""
 
+import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
 import pytest
@@ -49,6 +52,41 @@ def test_no_row_is_lost_or_counted_twice(spark, sources, tmp_path, job, source,
         assert_matches_sql(run().toArrow(), definition(job.__name__), complete_dir)
 
 
+def deliver_award(folder, name):
+    """Put a file in place in one step, as a sender must for a stream that is running."""
+    draft, path = folder / f"{name}.draft", folder / "player_awards.parquet" / f"{name}.parquet"
+    write_table(draft, "player_awards", rows("playerid", "a"))
+    path.parent.mkdir(exist_ok=True)
+    return draft.rename(path)
+
+
+def test_a_stream_starts_without_files_and_takes_files_of_any_age(spark, tmp_path):
+    run = partial(stream_award_counts, spark, str(tmp_path), f"{tmp_path}/warehouse")
+    assert run().collect() == []
+    deliver_award(tmp_path, "recent")
+    assert values(run(), "total_awards") == [1]
+    os.utime(deliver_award(tmp_path, "from-the-archive"), (1, 1))
+    assert values(run(), "total_awards") == [2]
+
+
+def test_a_polling_stream_takes_in_files_until_it_is_stopped(spark, tmp_path):
+    run = partial(stream_award_counts, spark, str(tmp_path), f"{tmp_path}/warehouse")
+    deliver_award(tmp_path, "first")
+    with ThreadPoolExecutor() as pool:
+        job = pool.submit(run, poll_every="1 second")
+        try:
+            while not (spark.streams.active or job.done()):
+                time.sleep(0.1)
+            (query,) = spark.streams.active
+            query.processAllAvailable()
+            deliver_award(tmp_path, "second")
+            query.processAllAvailable()
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert values(job.result(), "total_awards") == [2]
+
+
 def test_a_deeper_series_renormalises_its_year_only(spark, tmp_path):
     series = "year round tmidwinner tmidloser"
     arrivals = [
