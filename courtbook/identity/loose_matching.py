@@ -35,18 +35,18 @@ def loose_matches(mentions: DataFrame, register: DataFrame) -> DataFrame:
 
     def offered(key: str) -> DataFrame:
         relevant = lookup(register, keyed.select(key).dropna().distinct(), [key], "semi")
-        return relevant.withColumn("form", F.explode(_offered_forms()))
+        forms = F.explode(_offered_forms()).alias("form")
+        return relevant.select("person_id", "id_key", "last_key", "birth_year", forms)
 
     name = ["last_key", "form"]
     named = sought.where(~F.col("form").isin(_NAMELESS_MENTION, _NAMELESS_BIOGRAPHY))
     names_sought = named.select(*name).distinct()
     namesakes = materialize(lookup(offered("last_key"), names_sought, name, "semi"))
-    slips = F.explode(slip_keys(F.col("id_key")))
+    misspelt = lookup(named, _similar_ids(keyed, namesakes), ["last_key", "id_key"], "inner")
+    respelt = misspelt.withColumn("id_key", F.col("similar_key"))
     rules = {
         "loose_id": _only_match(sought, offered("id_key"), ["id_key", "form"]),
-        "similar_id": _only_match(
-            named.withColumn("slip", slips), namesakes.withColumn("slip", slips), [*name, "slip"]
-        ),
+        "similar_id": _only_match(respelt, namesakes, [*name, "id_key"]),
         "name": _only_match(named.where(~F.col("has_own_id")), namesakes, name),
     }
     found = union_all(
@@ -58,6 +58,17 @@ def loose_matches(mentions: DataFrame, register: DataFrame) -> DataFrame:
     return found.groupBy("mention").agg(*[best[column].alias(column) for column in verdict])
 
 
+def _similar_ids(mentions: DataFrame, namesakes: DataFrame) -> DataFrame:
+    """The ids of the same last name that are one slip away. The alphabet bounds their number."""
+
+    def slips(rows: DataFrame, name: str) -> DataFrame:
+        ids = rows.select("last_key", F.col("id_key").alias(name)).dropna().distinct()
+        return ids.withColumn("slip", F.explode(slip_keys(F.col(name))))
+
+    near = slips(mentions, "id_key").join(slips(namesakes, "similar_key"), ["last_key", "slip"])
+    return near.drop("slip").distinct()
+
+
 def _only_match(mentions: DataFrame, register: DataFrame, keys: Sequence[str]) -> DataFrame:
     cohorts = register.groupBy(*keys, "birth_year").agg(
         F.min("person_id").alias("lowest"), F.max("person_id").alias("highest")

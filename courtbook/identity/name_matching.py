@@ -7,6 +7,8 @@ from courtbook.functions.codes import COACH, PLAYER
 from courtbook.functions.numbers import zero_if_null
 from courtbook.functions.text import folded, full_name, null_if_empty
 from courtbook.operators.joins import lookup
+from courtbook.operators.ranking import top_k
+from courtbook.operators.reshape import union_all
 from courtbook.runtime.scratch import materialize
 from courtbook.staging.layer import Staging
 
@@ -31,13 +33,7 @@ def suggest_id_corrections(spark: SparkSession, source_dir: str) -> DataFrame:
     first_names = F.array(_name_key("first_name"), _name_key("preferred_name"))
     names = staged.bios.select("bio_id", F.explode(first_names).alias("first"), last)
     bearers = lookup(names, orphans.select(*_NAME).dropna().distinct(), _NAME, "semi").distinct()
-    candidates = (
-        lookup(searches, _namesake_groups(materialize(bearers)), _NAME, "inner")
-        .select("names_sought", "names_borne", "people", "bio_id")
-        .distinct()
-        .groupBy("names_sought")
-        .agg(F.sum("people").alias("candidates"), F.min("bio_id").alias("bio_id"))
-    )
+    candidates = _count_candidates(searches, materialize(_namesake_groups(bearers)))
     return lookup(ids, candidates, ["names_sought"]).select(
         "player_id", "appearances", *_verdict("suggested_id")
     )
@@ -94,6 +90,24 @@ def _namesake_groups(bearers: DataFrame) -> DataFrame:
     )
 
 
+def _count_candidates(searches: DataFrame, groups: DataFrame) -> DataFrame:
+    """For each search, how many people bear any of its names, and the smallest of their ids.
+
+    The search's commonest name counts by its total, so it is never paired with its groups. The
+    other names add those of their groups that do not bear the commonest name as well.
+    """
+    tally = [F.sum("people").alias("people"), F.min("bio_id").alias("bio_id")]
+    found = materialize(lookup(searches, groups.groupBy(*_NAME).agg(*tally), _NAME, "inner"))
+    commonest = top_k(found, ["names_sought"], [F.desc("people"), *_NAME], 1)
+    leading = commonest.select("names_sought", *_NAME)
+    others = lookup(found.select(*leading.columns), leading, leading.columns, "anti")
+    reached = lookup(others, groups, _NAME, "inner").drop(*_NAME).distinct()
+    beside_leading = lookup(reached, leading, ["names_sought"], "inner")
+    further = lookup(beside_leading, groups, [*_NAME, "names_borne"], "anti")
+    counted = union_all([commonest, further]).groupBy("names_sought").agg(*tally)
+    return counted.withColumnRenamed("people", "candidates")
+
+
 def _verdict(id_column: str) -> list[Column]:
     only_candidate = F.when(F.col("candidates") == 1, F.col("bio_id"))
     return [zero_if_null("candidates").alias("candidates"), only_candidate.alias(id_column)]
