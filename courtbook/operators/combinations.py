@@ -73,7 +73,9 @@ def _join_by_pieces(
         # Only its position tells a row from its copies. Stored, it stays put if a task is retried.
         piece = F.pmod(F.xxhash64(F.monotonically_increasing_id()), _pieces(axis))
         dealt = materialize(sized(detail).withColumns({salts[axis]: piece, "_found": F.lit(True)}))
-        joined = joined.join(copied_to_other_pieces(dealt).drop("_pieces"), keys + salts, "left")
+        # Spark's size estimate leaves the copies out, so it must not choose a broadcast by it.
+        copied = copied_to_other_pieces(dealt).drop("_pieces").hint("merge")
+        joined = joined.join(copied, keys + salts, "left")
         # A piece that happens to be empty does not make its key an unmatched one.
         joined = joined.where(F.col("_found") | (_pieces(axis) == 1)).drop("_found")
     return joined.drop("_pieces", *salts)

@@ -98,6 +98,12 @@ def test_the_combinations_of_one_key_are_split_even_if_all_rows_are_copies(clust
     assert largest_task_share(attach_all(cluster.range(1).toDF("key"), copies, ["key"])) < 0.2
 
 
+def test_salted_copies_are_never_broadcast(spark, plan):
+    copies = [spark.range(700).selectExpr("0 AS key", f"1 AS {name}") for name in "ab"]
+    joins = plan(attach_all(spark.range(1).toDF("key"), copies, ["key"]))
+    assert joins.count(") SortMergeJoin") == len(copies)
+
+
 def test_superseded_copies_of_one_draft_entry_are_split(cluster, sources):
     source_dir = sources(drafts=rows("playerid", *["a"] * 3000))
     assert largest_task_share(superseded_entries(Staging(cluster, source_dir).raw("drafts"))) < 0.2
