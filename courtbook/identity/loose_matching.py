@@ -35,8 +35,9 @@ def loose_matches(mentions: DataFrame, register: DataFrame) -> DataFrame:
 
     def offered(key: str) -> DataFrame:
         relevant = lookup(register, keyed.select(key).dropna().distinct(), [key], "semi")
-        forms = F.explode(_offered_forms()).alias("form")
-        return relevant.select("person_id", "id_key", "last_key", "birth_year", forms)
+        # Taking distinct rows also spreads a hot key over the cluster before its forms multiply it.
+        people = relevant.select("person_id", "id_key", "last_key", "birth_year", "first_keys")
+        return people.distinct().withColumn("form", F.explode(_offered_forms())).drop("first_keys")
 
     name = ["last_key", "form"]
     named = sought.where(~F.col("form").isin(_NAMELESS_MENTION, _NAMELESS_BIOGRAPHY))
