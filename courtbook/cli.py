@@ -7,20 +7,23 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from itertools import chain
 from types import UnionType
 from typing import get_args
 
 from pyspark.sql import DataFrame
 
-from courtbook.plans.catalog import JOBS, JOBS_BY_TOPIC
+from courtbook.plans.catalog import JOBS_BY_TOPIC
 from courtbook.runtime.session import build_session
 from courtbook.sources.csv_files import WRITE_OPTIONS
 
+Topics = Mapping[str, Sequence[Callable[..., DataFrame]]]
 
-def main(argv: Sequence[str] | None = None) -> None:
-    options = vars(_parser().parse_args(argv))
-    job = JOBS[options.pop("job")]
+
+def main(argv: Sequence[str] | None = None, topics: Topics = JOBS_BY_TOPIC) -> None:
+    options = vars(_parser(topics).parse_args(argv))
+    job = options.pop("job")
     output = {name: options.pop(name) for name in ("output_dir", "output_table", "format", "show")}
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("courtbook").setLevel(logging.INFO)
@@ -39,12 +42,13 @@ def _deliver(result: DataFrame, output: argparse.Namespace) -> None:
         result.show(output.show, truncate=40)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(topics: Topics) -> argparse.ArgumentParser:
     layout = {"formatter_class": argparse.RawDescriptionHelpFormatter}
-    parser = argparse.ArgumentParser(prog="courtbook", epilog=_job_list(), **layout)
-    commands = parser.add_subparsers(dest="job", metavar="JOB", required=True, help="see below")
-    for name, job in JOBS.items():
-        command = commands.add_parser(name, description=inspect.getdoc(job), **layout)
+    parser = argparse.ArgumentParser(prog="courtbook", epilog=_job_list(topics), **layout)
+    commands = parser.add_subparsers(metavar="JOB", required=True, help="see below")
+    for job in chain(*topics.values()):
+        command = commands.add_parser(job.__name__, description=inspect.getdoc(job), **layout)
+        command.set_defaults(job=job)
         _, *parameters = inspect.signature(job).parameters.values()
         for parameter in parameters:
             _add_option(command, parameter)
@@ -76,10 +80,10 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument(flag, type=parse, default=parameter.default, help=hint)
 
 
-def _job_list() -> str:
+def _job_list(topics: Topics) -> str:
     def summary(job: Callable[..., DataFrame]) -> str:
         return f"  {job.__name__}\n      {inspect.getdoc(job).splitlines()[0]}"
 
     return "\n\n".join(
-        "\n".join([f"{topic}:", *map(summary, jobs)]) for topic, jobs in JOBS_BY_TOPIC.items()
+        "\n".join([f"{topic}:", *map(summary, jobs)]) for topic, jobs in topics.items()
     )

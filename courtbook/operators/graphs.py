@@ -1,7 +1,8 @@
 """Graph traversals as repeated joins.
 
 Both traversals take a number of passes that grows with the logarithm of the longest path, and run
-until they are finished, however long that path is. Each pass is written to shared scratch space.
+until they are finished, however long that path is. Each pass is written to shared scratch space,
+and freed once the next is there.
 """
 
 from pyspark.sql import DataFrame
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from courtbook.operators.joins import lookup
 from courtbook.operators.reshape import two_sided
-from courtbook.runtime.scratch import materialize, materialize_and_measure
+from courtbook.runtime.scratch import materialize, materialize_and_measure, release
 
 
 def follow_chains(links: DataFrame) -> DataFrame:
@@ -23,9 +24,11 @@ def follow_chains(links: DataFrame) -> DataFrame:
     )
     unfinished = None
     while unfinished != 0:
+        shorter = walks
         walks, measured = materialize_and_measure(
-            _extend_walks(walks), unfinished=F.count_if(~F.col("ended"))
+            _extend_walks(shorter), unfinished=F.count_if(~F.col("ended"))
         )
+        release(shorter)
         # Every pass ends some walk as long as one can end, so a pass that ends none leaves loops.
         if measured["unfinished"] == unfinished:
             break
@@ -63,7 +66,8 @@ def connected_components(memberships: DataFrame, member: str, group: str, name:
     spokes = lookup(members, ends.where(F.col("parent") != F.col("last")), [group], "inner")
     edges = materialize(_without_repeats(spokes))
     while not _is_star_forest(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        earlier, edges = edges, materialize(_small_star(_large_star(edges)))
+        release(earlier)
     return edges.toDF(member, name)
 
 

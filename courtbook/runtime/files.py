@@ -27,9 +27,21 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.create(located, False).close()
 
 
-def make_temporary_folder(spark: SparkSession, parent: str) -> str:
-    """Create a new, uniquely named folder in ``parent`` that goes away with the application."""
-    file_system, located = _resolve(spark, f"{parent}/courtbook-{uuid.uuid4().hex}")
-    file_system.mkdirs(located)
-    file_system.deleteOnExit(located)
-    return located.toString()
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    file_system, located = _resolve(spark, path)
+    if not file_system.rename(located, _resolve(spark, new_path)[1]):
+        raise OSError(f"Could not rename {path} to {new_path}")
+
+
+class TemporaryFolder:
+    """A new, uniquely named folder in ``parent`` that lasts no longer than the application."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self._file_system, self._located = _resolve(spark, f"{parent}/courtbook-{uuid.uuid4().hex}")
+        self._file_system.mkdirs(self._located)
+        self._file_system.deleteOnExit(self._located)
+        self.path: str = self._located.toString()
+
+    def remove(self) -> None:
+        self._file_system.delete(self._located, True)
+        self._file_system.cancelDeleteOnExit(self._located)

@@ -5,6 +5,7 @@ Intermediate results written here survive the loss of any executor, which cached
 
 import tempfile
 from pathlib import Path
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -12,6 +13,8 @@ from courtbook.runtime import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_FOLDERS: WeakKeyDictionary[DataFrame, files.TemporaryFolder] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints. Only a local session may leave it out."""
@@ -25,7 +28,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new empty folder on shared storage that lasts until the application ends."""
-    return files.make_temporary_folder(spark, shared_folder(spark))
+    return files.TemporaryFolder(spark, shared_folder(spark)).path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -35,9 +38,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     and Spark knows its true size. A checkpoint inherits the size estimate of its plan, which
     compounds without limit when a loop joins a result to itself.
     """
-    path = f"{scratch_folder(rows.sparkSession)}/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    spark = rows.sparkSession
+    folder = files.TemporaryFolder(spark, shared_folder(spark))
+    rows.write.parquet(f"{folder.path}/rows")
+    table = spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
+    _FOLDERS[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Free tables that ``materialize`` returned, once nothing will read them again.
+
+    Any other DataFrame is left alone, so a loop may release its first state like all later ones.
+    """
+    for table in tables:
+        if folder := _FOLDERS.pop(table, None):
+            folder.remove()
 
 
 def materialize_and_measure(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
