@@ -17,7 +17,6 @@ from courtbook.llm.batches import encoded, enumerate_groups, offsets_of, small_s
 from courtbook.llm.optimiser import minimise
 from courtbook.llm.recurrent import PADDING, ByteTagger
 from courtbook.llm.rows import packed, unpacked
-from courtbook.operators.ranking import top_k
 
 UNDETERMINED = "und"
 _LETTER = r"\p{L}"
@@ -110,9 +109,10 @@ def _excerpts(labelled: DataFrame, training: Training) -> DataFrame:
     start = (F.pmod(draw, room) + 1).cast("int")
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
     drawn = usable.select("lang", draw.alias("draw"), "text")
-    # Distinct texts are drawn, so that a large group of copies cannot take over the sample.
-    distinct = drawn.select("lang", "draw").distinct()
-    leaders = top_k(distinct, ["lang"], ["draw"], training.documents_per_language)
+    # Each place in a language's sample goes to the lowest draw that falls on it. That is a plain
+    # aggregate, and a group of copies of any size can take one place only.
+    place = F.pmod("draw", F.lit(training.documents_per_language)).alias("place")
+    leaders = drawn.groupBy("lang", place).agg(F.min("draw").alias("draw"))
     chosen = F.broadcast(leaders.orderBy("place", "lang").limit(training.max_documents))
     excerpt = F.min(F.substring("text", start, training.excerpt_characters)).alias("excerpt")
     sampled = drawn.join(chosen, ["lang", "draw"], "semi").groupBy("lang", "draw").agg(excerpt)
