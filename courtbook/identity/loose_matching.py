@@ -1,34 +1,36 @@
 """Rules for the mentions whose id and first name do not simply agree with a biography.
 
-No rule compares records in pairs. Each is an equality join against the register, reduced beforehand
-to one row per key and birth year, so the calendar bounds the partners of even the commonest name.
-First names are joined through *forms*, of which two names share one if they agree.
+Each rule is an equality join against the register, reduced beforehand to one row per key and birth
+year, so the calendar bounds the partners of even the commonest name. First names are joined through
+*forms*, of which two names share one if they agree.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courtbook.functions.text import joined_key, match_key, slip_keys
+from courtbook.functions.text import match_key, slip_keys
 from courtbook.identity.mentions import could_be_born
 from courtbook.operators.joins import lookup
 from courtbook.operators.ranking import first_row
 from courtbook.operators.reshape import union_all
 from courtbook.runtime.scratch import materialize
 
-NICKNAME_LENGTHS = (2, 3, 4, 5)
+# A preferred name is a nickname for a given name that at least this share of its users bear.
+_NICKNAME_SHARE = 0.1
 
 # A missing first name disagrees with nothing. These forms stand for it on either side.
-_NAMELESS_MENTION = "any"
-_NAMELESS_BIOGRAPHY = "none"
+_NAMELESS_MENTION = 0
+_NAMELESS_BIOGRAPHY = 1
 
 
 def loose_matches(mentions: DataFrame, register: DataFrame) -> DataFrame:
-    """The ``person_id`` of each mention by the first rule that leaves one person of plausible age.
+    """The ``person_id`` of each mention by the first rule that leaves one person.
 
-    A mention for which the rules only find several people has a null ``person_id``, and one for
-    which they find nobody has no row. One that ``has_own_id`` is not matched by its name alone.
+    Age chooses among several people and never rules out the only one. A mention for which the rules
+    only find several people has a null ``person_id``, and one for which they find nobody has no
+    row. One that ``has_own_id`` is not matched by its name alone.
     """
     keyed = mentions.withColumn("id_key", match_key("player_id"))
     sought = keyed.withColumn("form", F.explode(_sought_forms()))
@@ -45,9 +47,12 @@ def loose_matches(mentions: DataFrame, register: DataFrame) -> DataFrame:
     namesakes = materialize(lookup(offered("last_key"), names_sought, name, "semi"))
     misspelt = lookup(named, _similar_ids(keyed, namesakes), ["last_key", "id_key"], "inner")
     respelt = misspelt.withColumn("id_key", F.col("similar_key"))
+    formal = lookup(keyed, _nicknames(register), ["first_key"], "inner")
+    owners = offered("id_key")
     rules = {
-        "loose_id": _only_match(sought, offered("id_key"), ["id_key", "form"]),
+        "loose_id": _only_match(sought, owners, ["id_key", "form"]),
         "similar_id": _only_match(respelt, namesakes, [*name, "id_key"]),
+        "nickname": _only_match(formal, owners, ["id_key", "form"]),
         "name": _only_match(named.where(~F.col("has_own_id")), namesakes, name),
     }
     found = union_all(
@@ -75,9 +80,24 @@ def _only_match(mentions: DataFrame, register: DataFrame, keys: Sequence[str]) -
         F.min("person_id").alias("lowest"), F.max("person_id").alias("highest")
     )
     candidates = lookup(mentions.dropna(subset=list(keys)), cohorts, keys, "inner")
-    plausible = candidates.where(could_be_born("birth_year", "birth_year"))
-    only_person = F.when(F.min("lowest") == F.max("highest"), F.min("lowest"))
-    return plausible.groupBy("mention").agg(only_person.alias("person_id"))
+    is_plausible = could_be_born(F.col("birth_year"))
+
+    def extreme(pick: Callable[[Column], Column], person: str) -> Column:
+        return F.coalesce(pick(F.when(is_plausible, F.col(person))), pick(F.col(person)))
+
+    lowest, highest = extreme(F.min, "lowest"), extreme(F.max, "highest")
+    return candidates.groupBy("mention").agg(F.when(lowest == highest, lowest).alias("person_id"))
+
+
+def _nicknames(register: DataFrame) -> DataFrame:
+    """Each preferred name as ``first_key``, with the ``form`` of the given names it stands for."""
+    names = F.col("first_keys")
+    pairs = register.where(F.size(names) == 2).select(
+        F.get(names, 1).alias("first_key"), _form("whole", F.get(names, 0)).alias("form")
+    )
+    users = pairs.groupBy("first_key").agg(F.count("*").alias("users"))
+    counted = lookup(pairs.groupBy("first_key", "form").count(), users, ["first_key"], "inner")
+    return counted.where(F.col("count") >= _NICKNAME_SHARE * F.col("users")).select(*pairs.columns)
 
 
 def _offered_forms() -> Column:
@@ -86,7 +106,7 @@ def _offered_forms() -> Column:
     nameless = F.array(F.lit(_NAMELESS_MENTION), F.when(F.size(names) == 0, _NAMELESS_BIOGRAPHY))
     return F.concat(
         _tagged("whole", names),
-        _tagged("short", F.flatten(F.transform(names, _nicknames))),
+        _tagged("short", F.flatten(F.transform(names, _beginnings))),
         F.array_compact(nameless),
     )
 
@@ -95,16 +115,21 @@ def _sought_forms() -> Column:
     """The forms that agree with a mention's first name: either may be short for the other."""
     name = F.col("first_key")
     forms = F.concat(
-        _tagged("whole", F.array_append(_nicknames(name), name)),
+        _tagged("whole", _beginnings(name)),
         _tagged("short", F.array(name)),
         F.array(F.lit(_NAMELESS_BIOGRAPHY)),
     )
     return F.when(name.isNull(), F.array(F.lit(_NAMELESS_MENTION))).otherwise(forms)
 
 
-def _nicknames(name: Column) -> Column:
-    return F.array(*[F.substring(name, 1, length) for length in NICKNAME_LENGTHS])
+def _beginnings(name: Column) -> Column:
+    """Every beginning of a name, from its initial to all of it."""
+    return F.transform(F.sequence(F.lit(1), F.length(name)), lambda length: F.left(name, length))
 
 
 def _tagged(tag: str, names: Column) -> Column:
-    return F.transform(F.array_distinct(names), lambda name: joined_key(F.lit(tag), name))
+    return F.array_distinct(F.transform(names, lambda name: _form(tag, name)))
+
+
+def _form(tag: str, name: Column) -> Column:
+    return F.xxhash64(F.lit(tag), name)

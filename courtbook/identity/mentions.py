@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from courtbook.functions.text import match_key, null_if_empty
 from courtbook.operators.graphs import follow_chains
 from courtbook.operators.reshape import union_all
-from courtbook.runtime.scratch import materialize
 from courtbook.staging.corrections import correct_ids
 from courtbook.staging.layer import Staging
 
@@ -19,8 +18,10 @@ MENTIONING_TABLES = ("all_star_data", "drafts", "hall_of_fame")
 AS_FILED = ("source_table", "source_id", "first_name", "last_name")
 
 
-def gather_mentions(staged: Staging, tables: Sequence[str]) -> DataFrame:
-    """Each mention with its number, corrected ``player_id``, match keys and plausible birth years.
+def gather_mentions(
+    staged: Staging, tables: Sequence[str], youngest_age: int, oldest_playing_age: int
+) -> DataFrame:
+    """Each mention with its corrected ``player_id``, match keys and plausible birth years.
 
     Rows without an id are also kept apart by year, which they carry as ``year_without_id``.
     """
@@ -34,18 +35,17 @@ def gather_mentions(staged: Staging, tables: Sequence[str]) -> DataFrame:
     )
     is_playing = F.col("source_table") != "hall_of_fame"
     derived = {
-        "mention": F.monotonically_increasing_id(),
         "first_key": match_key("first_name"),
         "last_key": match_key("last_name"),
-        "born_from": F.when(is_playing, F.col("last_year") - OLDEST_PLAYING_AGE),
-        "born_until": F.col("first_year") - YOUNGEST_AGE,
+        "born_from": F.when(is_playing, F.col("last_year") - oldest_playing_age),
+        "born_until": F.col("first_year") - youngest_age,
     }
-    return materialize(mentions.withColumns(derived))
+    return mentions.withColumns(derived)
 
 
-def could_be_born(earliest: str, latest: str) -> Column:
-    """Whether a birth between these years suits a mention. An unknown year rules nothing out."""
-    is_implausible = (F.col(latest) < F.col("born_from")) | (F.col(earliest) > F.col("born_until"))
+def could_be_born(year: Column) -> Column:
+    """Whether a birth in this year suits a mention. An unknown year rules nothing out."""
+    is_implausible = (year < F.col("born_from")) | (year > F.col("born_until"))
     return ~is_implausible.eqNullSafe(True)
 
 

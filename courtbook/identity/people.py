@@ -4,25 +4,35 @@ Biographies are the register of people. Every other mention of a person is match
 of rules, from the safest to the loosest. Most are settled by the first, and meet no other.
 """
 
-from collections.abc import Sequence
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtbook.identity.loose_matching import loose_matches
-from courtbook.identity.mentions import AS_FILED, MENTIONING_TABLES, could_be_born, gather_mentions
+from courtbook.identity.mentions import (
+    AS_FILED,
+    MENTIONING_TABLES,
+    OLDEST_PLAYING_AGE,
+    YOUNGEST_AGE,
+    gather_mentions,
+)
 from courtbook.identity.register import build_register, made_id
 from courtbook.operators.joins import lookup
 from courtbook.operators.reshape import union_all
 from courtbook.runtime.scratch import materialize
-from courtbook.runtime.session import run_together
+from courtbook.sources.warehouse import Warehouse
 from courtbook.staging.layer import Staging
 
 _NAME = ["first_key", "last_key"]
+_REGISTER_TABLE = "person_register"
 
 
-def resolve_person_identities(spark: SparkSession, source_dir: str) -> DataFrame:
+def resolve_person_identities(
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    youngest_age: int = YOUNGEST_AGE,
+    oldest_playing_age: int = OLDEST_PLAYING_AGE,
+) -> DataFrame:
     """Give each real person one id, despite misspelt ids, nicknames and shared ids.
 
     Returns a row per source table, id and name as filed, over all leagues. Rows without an id are
@@ -32,14 +42,22 @@ def resolve_person_identities(spark: SparkSession, source_dir: str) -> DataFrame
     - 'id': id, after the curated corrections, and first name agree with a biography
     - 'loose_id': the id agrees but for case and punctuation, and the first name does not disagree
     - 'similar_id': the name agrees, and the id is one slip of the pen away
-    - 'name': the id is missing or somebody else's, and one person of that name is of the right age
+    - 'nickname': the id agrees, and other biographies show the first name to be its owner's
+    - 'name': the id is missing or somebody else's, and one person has that name
     - 'own_id': no biography fits, and the id is nobody else's
     - 'other_record': no biography fits, but one person of that name has an id of their own
     - 'ambiguous': several biographies fit, so an id is made from the record rather than guessed
     - 'new_id': nobody fits and the id is unusable, so one is made from the record
     - 'unidentified': nothing to go by, as for picks who never played; ``person_id`` is null
+
+    Where a rule finds several people, it prefers those who were at least ``youngest_age`` and, if
+    playing, at most ``oldest_playing_age``. The biographies are stored in ``person_register``.
     """
-    register, mentions = _identify(Staging(spark, source_dir), MENTIONING_TABLES)
+    staged = Staging(spark, source_dir)
+    stored = Warehouse(spark, warehouse_dir).table(_REGISTER_TABLE)
+    register = stored.replace(build_register(staged.raw("bios")))
+    filed = gather_mentions(staged, MENTIONING_TABLES, youngest_age, oldest_playing_age)
+    mentions = _identify(filed, register)
     biographies = register.groupBy("source_id", "first_name", "last_name", "person_id").agg(
         F.lit("bios").alias("source_table"),
         F.count("*").alias("row_count"),
@@ -50,15 +68,28 @@ def resolve_person_identities(spark: SparkSession, source_dir: str) -> DataFrame
     )
 
 
-def propose_composite_corrections(spark: SparkSession, source_dir: str) -> DataFrame:
+def propose_composite_corrections(
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    youngest_age: int = YOUNGEST_AGE,
+    oldest_playing_age: int = OLDEST_PLAYING_AGE,
+) -> DataFrame:
     """Propose the entries that the composite list needs to file each all-star under their person.
 
     The first three columns are the list's own. An id and first name is proposed if all its rows are
     matched to one known person, and staging now gives them an id that is not that person's. That
     covers misspelt ids, borrowed ids and corrections that stop half way along a chain.
+
+    The register that ``resolve_person_identities`` last stored is used, or else built first.
     """
     staged = Staging(spark, source_dir)
-    register, mentions = _identify(staged, ["all_star_data"])
+    stored = Warehouse(spark, warehouse_dir).table(_REGISTER_TABLE)
+    if not stored.exists():
+        stored.replace(build_register(staged.raw("bios")))
+    register = stored.read()
+    filed = gather_mentions(staged, ["all_star_data"], youngest_age, oldest_playing_age)
+    mentions = _identify(filed, register)
     is_known = ~F.col("matched_by").isin("ambiguous", "new_id", "unidentified")
     is_certain = F.bool_and(is_known) & (F.min("person_id") == F.max("person_id"))
     filings = mentions.groupBy(F.col("source_id").alias("player_id"), "first_name").agg(
@@ -78,33 +109,33 @@ def propose_composite_corrections(spark: SparkSession, source_dir: str) -> DataF
     )
 
 
-def _identify(staged: Staging, tables: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """The register, and the mentions in ``tables`` with their ``person_id`` and ``matched_by``."""
-    steps = [partial(build_register, staged.raw("bios")), partial(gather_mentions, staged, tables)]
-    register, mentions = run_together(staged.spark, steps)
-    tried = materialize(_match_by_id(mentions, register))
+def _identify(mentions: DataFrame, register: DataFrame) -> DataFrame:
+    """The mentions with their ``person_id`` and ``matched_by``."""
+    has_id = F.isnotnull("player_id")
+    by_id = _match_by_id(mentions.where(has_id), register)
+    tried = materialize(union_all([by_id, mentions.where(~has_id)]))
     has_clue = F.isnotnull("player_id") | (F.isnotnull("first_key") & F.isnotnull("last_key"))
     is_open = F.isnull("person_id") & has_clue
     verdict = F.when(F.isnull("person_id"), "unidentified").otherwise("id")
     closed = tried.where(~is_open).withColumn("matched_by", verdict)
     others = materialize(_match_the_rest(tried.where(is_open).drop("person_id"), register))
-    return register, union_all([closed, _link_unregistered(others)])
+    return union_all([closed, _link_unregistered(others)])
 
 
 def _match_by_id(mentions: DataFrame, register: DataFrame) -> DataFrame:
-    """Add ``person_id`` where a biography of plausible age has the mention's id and first name."""
+    """Add ``person_id`` where exactly one person has the mention's id and first name."""
     keys = ["player_id", "first_key"]
-    names = register.withColumn("first_key", F.explode("first_keys")).groupBy(*keys, "person_id")
-    bearers = names.agg(F.min("birth_year").alias("earliest"), F.max("birth_year").alias("latest"))
-    person_id = F.when(could_be_born("earliest", "latest"), F.col("person_id"))
-    return lookup(mentions, bearers, keys).select(*mentions.columns, person_id.alias("person_id"))
+    names = register.withColumn("first_key", F.explode("first_keys")).groupBy(*keys)
+    only_bearer = F.when(F.min("person_id") == F.max("person_id"), F.min("person_id"))
+    return lookup(mentions, names.agg(only_bearer.alias("person_id")), keys)
 
 
 def _match_the_rest(mentions: DataFrame, register: DataFrame) -> DataFrame:
     """Try the looser rules. A mention that fails them all keeps its id, or is given a new one."""
     taken_ids = register.select("player_id", F.lit(True).alias("is_taken")).distinct()
     is_free = F.isnotnull("player_id") & F.isnull("is_taken")
-    rest = materialize(lookup(mentions, taken_ids, ["player_id"]).withColumn("has_own_id", is_free))
+    added = {"has_own_id": is_free, "mention": F.monotonically_increasing_id()}
+    rest = materialize(lookup(mentions, taken_ids, ["player_id"]).withColumns(added))
     own_id = F.when(F.col("has_own_id"), F.col("player_id"))
     person_id = F.coalesce("person_id", own_id, made_id("player_id", *_NAME, "year_without_id"))
     matched_by = (

@@ -1,4 +1,4 @@
-"""The register of people: the biographies, with ids that describe the same person merged."""
+"""The register of people: the biographies, with one id for each person and one person per id."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,25 +13,27 @@ from courtbook.runtime.scratch import materialize
 def build_register(bios: DataFrame) -> DataFrame:
     """Every raw biography with its match keys and its ``person_id``."""
     own_id = null_if_empty(F.col("bioid"))
-    keyed = bios.withColumns(
+    filed = bios.withColumns(
         {
             "player_id": F.coalesce(own_id, made_id("firstname", "lastname", "birthdate")),
             "last_key": match_key("lastname"),
             "born": parse_slash_date(F.col("birthdate")),
         }
     )
+    keyed = _with_bearers(filed)
     register = keyed.select(
         F.col("bioid").alias("source_id"),
         F.col("firstname").alias("first_name"),
         F.col("lastname").alias("last_name"),
         "player_id",
+        "bearer_id",
         match_key("player_id").alias("id_key"),
         _first_keys().alias("first_keys"),
         "last_key",
         F.year("born").alias("birth_year"),
     )
-    merged = lookup(register, _second_ids(keyed), ["player_id"])
-    return materialize(merged.withColumn("person_id", F.coalesce("person_id", "player_id")))
+    merged = lookup(register, _second_ids(keyed), ["bearer_id"])
+    return merged.withColumn("person_id", F.coalesce("person_id", "bearer_id")).drop("bearer_id")
 
 
 def made_id(*parts: Column | str) -> Column:
@@ -39,8 +41,26 @@ def made_id(*parts: Column | str) -> Column:
     return F.concat_ws("~", F.lit(""), *parts)
 
 
+def _with_bearers(bios: DataFrame) -> DataFrame:
+    """Add a ``bearer_id`` that tells apart the people who share one ``player_id``.
+
+    The id stays with the eldest. A biography with both another birth date and another name is
+    somebody else, and gets an id made from that date. One difference alone is taken for a slip.
+    """
+    dated = bios.where(F.isnotnull("born"))
+    profile = F.struct("born", "last_key", _first_keys().alias("first_keys"))
+    ids = with_repeated_key(dated, ["player_id"]).groupBy("player_id")
+    owners = ids.agg(F.min(profile).alias("owner"), F.max("born").alias("last_born"))
+    shared = materialize(owners.where(F.col("owner.born") < F.col("last_born")).drop("last_born"))
+    other_first_name = ~F.arrays_overlap(_first_keys(), "owner.first_keys")
+    other_name = other_first_name | (F.col("last_key") != F.col("owner.last_key"))
+    is_stranger = (F.col("born") != F.col("owner.born")) & other_name
+    bearer_id = F.when(is_stranger, made_id("player_id", "born")).otherwise(F.col("player_id"))
+    return lookup(bios, shared, ["player_id"]).withColumn("bearer_id", bearer_id).drop("owner")
+
+
 def _second_ids(bios: DataFrame) -> DataFrame:
-    """Each ``player_id`` whose person also has a smaller id, with the smallest as ``person_id``.
+    """Each ``bearer_id`` whose person also has a smaller id, with the smallest as ``person_id``.
 
     Two ids are one person if they share a name and birth date, and also a college, birthplace or
     build. Where neither has a readable birth date, their build takes its place.
@@ -56,9 +76,9 @@ def _second_ids(bios: DataFrame) -> DataFrame:
         with_repeated_key(bios, ["last_key", "born"])
         .withColumn("detail", F.explode(evidence))
         .withColumn("first_key", F.explode(_first_keys()))
-        .select("player_id", joined_key("first_key", "last_key", "detail").alias("clue"))
+        .select("bearer_id", joined_key("first_key", "last_key", "detail").alias("clue"))
     )
-    return connected_components(materialize(clues), "player_id", "clue", "person_id")
+    return connected_components(materialize(clues), "bearer_id", "clue", "person_id")
 
 
 def _first_keys() -> Column:

@@ -1,5 +1,7 @@
 """Resolving who is who. The people here are made up, and their ids are misspelt on purpose."""
 
+from pathlib import Path
+
 import pytest
 
 from courtbook.identity.people import propose_composite_corrections, resolve_person_identities
@@ -15,6 +17,13 @@ BIOS = rows(
     ("roeed01", "Edgar", None, "Roe", "1962/01/01", "South"),
     ("poeal01", "Alvin", None, "Poe", "1961/05/05", "East"),
     ("poeal55", "Alvin", None, "Poe", "1961/05/05", "West"),
+    ("loech01", "Christopher", None, "Loe", "1963/01/01", None),
+    ("noero01", "Robert", None, "Noe", "1964/01/01", None),
+    ("zoero01", "Robert", "Bob", "Zoe", "1965/01/01", None),
+    ("yoeiv01", "Ivo", None, "Yoe", "1866/01/01", None),
+    ("twice01", "Gil", None, "Foe", "1950/02/02", None),
+    ("twice01", "Gil", None, "Foe", "1950/02/20", None),
+    ("twice01", "Hal", None, "Hoe", "1967/03/03", None),
 )
 UNDATED_BIOS = rows(
     "bioid college height weight",
@@ -38,6 +47,14 @@ ALL_STARS = {
     ("moeka01", "Karl", "Moe"): ("moeka01", "own_id"),
     (None, "Karl", "Moe"): ("moeka01", "other_record"),
     (None, None, "Roe"): (None, "unidentified"),
+    ("loech01", "Christo", "Loe"): ("loech01", "loose_id"),
+    ("loech01", "C.", "Loe"): ("loech01", "loose_id"),
+    ("loch01", "Chris", "Loe"): ("loech01", "similar_id"),
+    ("loch01", "Christo", "Loe"): ("loech01", "similar_id"),
+    ("noero01", "Bob", "Noe"): ("noero01", "nickname"),
+    ("yoeiv01", "Ivo", "Yoe"): ("yoeiv01", "id"),
+    ("twice01", "Gil", "Foe"): ("twice01", "id"),
+    ("twice01", "Hal", "Hoe"): ("~twice01~1967-03-03", "id"),
 }
 
 # A draft pick as filed, and who that is. The correction lists are about all-stars only.
@@ -66,8 +83,13 @@ def people_dir(sources):
 
 
 @pytest.fixture(scope="module")
-def people(spark, people_dir):
-    return resolve_person_identities(spark, people_dir).collect()
+def warehouse_dir(tmp_path_factory):
+    return str(tmp_path_factory.mktemp("warehouse"))
+
+
+@pytest.fixture(scope="module")
+def people(spark, people_dir, warehouse_dir):
+    return resolve_person_identities(spark, people_dir, warehouse_dir).collect()
 
 
 def resolved(people, table):
@@ -76,7 +98,16 @@ def resolved(people, table):
 
 def test_two_ids_of_one_person_are_merged_and_namesakes_are_not(people):
     own_ids = {bio["bioid"]: bio["bioid"] for bio in BIOS + UNDATED_BIOS}
-    assert resolved(people, "bios") == own_ids | {"roeem01b": "roeem01", "doesa02": "doesa01"}
+    unshared = [row for row in people if row.last_name != "Hoe"]
+    assert resolved(unshared, "bios") == own_ids | {"roeem01b": "roeem01", "doesa02": "doesa01"}
+
+
+def test_two_people_under_one_id_are_told_apart(people):
+    shared = [row for row in people if row[:2] == ("bios", "twice01")]
+    assert sorted((row.first_name, row.row_count, row.person_id) for row in shared) == [
+        ("Gil", 2, "twice01"),
+        ("Hal", 1, "~twice01~1967-03-03"),
+    ]
 
 
 def test_each_all_star_is_matched_by_the_safest_rule_that_applies(people):
@@ -89,10 +120,15 @@ def test_picks_and_inductees_get_the_same_ids(people):
     assert resolved(people, "hall_of_fame") == {None: "roeed01"}
 
 
-def test_corrections_are_proposed_for_what_staging_gets_wrong(spark, people_dir):
-    assert values(propose_composite_corrections(spark, people_dir)) == [
+@pytest.mark.usefixtures("people")
+def test_corrections_are_proposed_for_what_staging_gets_wrong(spark, people_dir, warehouse_dir):
+    proposals = values(propose_composite_corrections(spark, people_dir, warehouse_dir))
+    assert len(list(Path(warehouse_dir).glob("person_register/version=*"))) == 1
+    assert proposals == [
         ("ROE'ED01", "Ed", "roeed01", "ROE'ED01", 1),
         ("first-typo", "Edgar", "roeed01", "second-typo", 1),
+        ("loch01", "Chris", "loech01", "loch01", 1),
+        ("loch01", "Christo", "loech01", "loch01", 1),
         ("poal55", "Alvin", "poeal55", "poal55", 1),
         ("poeal01", "Edgar", "roeed01", "poeal01", 1),
     ]
