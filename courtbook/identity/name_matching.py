@@ -33,7 +33,7 @@ def suggest_id_corrections(spark: SparkSession, source_dir: str) -> DataFrame:
     first_names = F.array(_name_key("first_name"), _name_key("preferred_name"))
     names = staged.bios.select("bio_id", F.explode(first_names).alias("first"), last)
     bearers = lookup(names, orphans.select(*_NAME).dropna().distinct(), _NAME, "semi").distinct()
-    candidates = _count_candidates(searches, materialize(_namesake_groups(bearers)))
+    candidates = _count_candidates(materialize(searches), materialize(_namesake_groups(bearers)))
     return lookup(ids, candidates, ["names_sought"]).select(
         "player_id", "appearances", *_verdict("suggested_id")
     )
@@ -78,9 +78,7 @@ def _name_set() -> Column:
 def _namesake_groups(bearers: DataFrame) -> DataFrame:
     """Count the bearers of each name in groups of people who bear the same set of names.
 
-    One person can match through two names, so counts per name cannot be added up. Counts per group
-    can, as a person is in one group only, and joining to groups spares pairing every search with
-    every bearer of a common name.
+    One person can match through two names, so counts per name alone would count them twice.
     """
     name_sets = bearers.groupBy("bio_id").agg(_name_set().alias("names_borne"))
     return (
@@ -93,21 +91,32 @@ def _namesake_groups(bearers: DataFrame) -> DataFrame:
 def _count_candidates(searches: DataFrame, groups: DataFrame) -> DataFrame:
     """For each search, how many people bear any of its names, and the smallest of their ids.
 
-    The search's commonest name counts by its total, so it is never paired with its groups. The
-    other names add those of their groups that do not bear the commonest name as well.
+    The bearers of its names are added up, and those who were counted more than once taken off.
     """
     tally = [F.sum("people").alias("people"), F.min("bio_id").alias("bio_id")]
-    found = materialize(lookup(searches, groups.groupBy(*_NAME).agg(*tally), _NAME, "inner"))
-    commonest = top_k(found, ["names_sought"], [F.desc("people"), *_NAME], 1)
-    leading = commonest.select("names_sought", *_NAME)
-    others = lookup(found.select(*leading.columns), leading, leading.columns, "anti")
-    reached = lookup(others, groups, _NAME, "inner").drop(*_NAME).distinct()
-    beside_leading = lookup(reached, leading, ["names_sought"], "inner")
-    further = lookup(beside_leading, groups, [*_NAME, "names_borne"], "anti")
-    counted = union_all([commonest, further]).groupBy("names_sought").agg(*tally)
+    by_name = lookup(searches, groups.groupBy(*_NAME).agg(*tally), _NAME, "inner")
+    sought = searches.withColumn("is_sought", F.lit(True))
+    met = lookup(groups_met(searches, groups), sought, ["names_sought", *_NAME])
+    times_counted = F.col("other_names") + F.isnotnull("is_sought").cast("long")
+    surplus = met.select("names_sought", (F.col("people") * (1 - times_counted)).alias("people"))
+    counted = union_all([by_name, surplus]).groupBy("names_sought").agg(*tally)
     return counted.withColumnRenamed("people", "candidates")
 
 
+def groups_met(searches: DataFrame, groups: DataFrame) -> DataFrame:
+    """Pair searches with the groups that they may reach through more than one name.
+
+    One of any two names is not the group's most sought name. That name is therefore left out of the
+    join, and so is every group of one name. It is returned with the number of ``other_names`` met.
+    """
+    demand = lookup(groups, searches.groupBy(*_NAME).count(), _NAME, "inner")
+    leading = top_k(demand, ["names_borne"], [F.desc("count"), *_NAME], 1)
+    leading = leading.select("names_borne", *_NAME)
+    met = lookup(searches, lookup(groups, leading, leading.columns, "anti"), _NAME, "inner")
+    pairs = met.groupBy("names_sought", "names_borne", "people")
+    return lookup(pairs.agg(F.count("*").alias("other_names")), leading, ["names_borne"], "inner")
+
+
 def _verdict(id_column: str) -> list[Column]:
     only_candidate = F.when(F.col("candidates") == 1, F.col("bio_id"))
     return [zero_if_null("candidates").alias("candidates"), only_candidate.alias(id_column)]

@@ -1,6 +1,8 @@
 """Suggested corrections of ids and team codes, on made-up rows with hand-worked results."""
 
-from courtbook.identity.name_matching import suggest_id_corrections
+import pytest
+
+from courtbook.identity.name_matching import groups_met, suggest_id_corrections
 from courtbook.identity.team_codes import suggest_team_code_corrections
 from tests.support.comparison import values
 from tests.support.tables import rows
@@ -31,6 +33,20 @@ def test_a_person_who_bears_several_of_the_names_is_one_candidate(spark, sources
     ]
 
 
+@pytest.mark.parametrize("ids", [500, 2000])
+def test_two_common_names_under_many_ids_make_no_more_pairs_than_there_are_people(spark, ids):
+    searches = spark.range(ids).selectExpr(
+        "explode(array('al', 'bo', string(id))) AS first", "'doe' AS last", "id AS names_sought"
+    )
+    groups = spark.range(2 * ids).selectExpr(
+        "explode(array(if(id % 2 = 0, 'al', 'bo'), string(id DIV 2))) AS first",
+        "'doe' AS last",
+        "id AS names_borne",
+        "1 AS people",
+    )
+    assert groups_met(searches, groups).groupBy().sum("other_names").first()[0] == 2 * ids
+
+
 def test_a_team_is_suggested_only_if_no_other_fits(spark, sources):
     source_dir = sources(
         coaches=rows("coachid tmid won lost", ("a", "CHR", 7, 9), ("b", "DAX", 8, 8)),
