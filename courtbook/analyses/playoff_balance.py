@@ -33,7 +33,7 @@ def conference_balance(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     staged = Staging(spark, source_dir)
     seasons = playoff_seasons(staged.regular_season)
-    memberships = seasons.select(*RUN_KEY, "conference_id", "division_id")
+    memberships = seasons.select(*RUN_KEY, "conference_id", "division_id").distinct()
     runs = playoff_runs(staged.playoffs).drop("total_series_wins", "total_series_losses")
     members = attach_all(runs, [memberships], RUN_KEY).select(*runs.columns, conference_of_run())
     teams = with_normalized_depth(members.distinct(), deepest_rounds(staged.playoffs))

@@ -1,9 +1,9 @@
 """Outer joins to tables that may repeat a key any number of times.
 
 Adaptive execution is no help here. It cannot split the optional side of an outer join, and it goes
-by the size of the inputs, whereas n and m rows of one key give n * m. So keys are counted first. If
-none is crowded, ordinary joins do. Otherwise the rows of a crowded key are salted: each table's
-rows are dealt into pieces, and every combination of pieces is joined on its own.
+by the size of the inputs, whereas n and m rows of one key give n * m. So keys are counted first. The
+rows of a crowded key are salted: each table's rows are dealt into pieces, and every combination of
+pieces is joined on its own. All other rows take ordinary joins and are never stored.
 """
 
 from collections.abc import Sequence
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from courtbook.operators.joins import lookup
 from courtbook.operators.reshape import union_all
-from courtbook.runtime.scratch import materialize, materialize_and_measure
+from courtbook.runtime.scratch import materialize
 from courtbook.runtime.session import shuffle_partitions
 
 _PIECES_PER_TASK = 4
@@ -28,12 +28,10 @@ def attach_all(
     A key is crowded if it has more than ``piece_rows`` rows in any of the ``details``.
     """
     keys = list(keys)
-    crowded, measured = materialize_and_measure(
-        _crowded_keys(details, keys, piece_rows), keys=F.count("*")
-    )
-    if measured["keys"]:
-        return _join_by_pieces(rows, details, keys, crowded)
-    return reduce(lambda joined, detail: joined.join(detail, keys, "left"), details, rows)
+    crowded = materialize(_crowded_keys(details, keys, piece_rows))
+    uncrowded = (lookup(frame, crowded, keys, "anti") for frame in (rows, *details))
+    joined = reduce(lambda so_far, detail: so_far.join(detail, keys, "left"), uncrowded)
+    return joined.unionByName(_join_by_pieces(rows, details, keys, crowded))
 
 
 def _crowded_keys(details: Sequence[DataFrame], keys: list[str], piece_rows: int) -> DataFrame:
@@ -53,13 +51,12 @@ def _crowded_keys(details: Sequence[DataFrame], keys: list[str], piece_rows: int
 def _join_by_pieces(
     rows: DataFrame, details: Sequence[DataFrame], keys: list[str], crowded: DataFrame
 ) -> DataFrame:
-    wanted = rows.select(*keys, F.lit(True).alias("_wanted"))
-    crowded = materialize(crowded.join(wanted, keys, "left"))
+    # Spark pushes a semi join down towards the scans, so that only crowded keys are worked out here.
+    wanted = lookup(rows, crowded, keys, "semi")
     salts = [f"_salt_{axis}" for axis in range(len(details))]
 
     def sized(frame: DataFrame) -> DataFrame:
-        can_match = F.isnull("_pieces") | F.col("_wanted")
-        return lookup(frame, crowded, keys).where(can_match).drop("_wanted")
+        return lookup(frame, crowded, keys, "inner")
 
     def copied_to_other_pieces(frame: DataFrame) -> DataFrame:
         for axis, salt in enumerate(salts):
@@ -68,13 +65,14 @@ def _join_by_pieces(
         # A stated number of partitions keeps Spark from merging them for their small inputs.
         return frame.repartition(shuffle_partitions(frame.sparkSession), *keys, *salts)
 
-    joined = copied_to_other_pieces(sized(rows))
+    joined = copied_to_other_pieces(sized(wanted))
     for axis, detail in enumerate(details):
         # Only its position tells a row from its copies. Stored, it stays put if a task is retried.
         piece = F.pmod(F.xxhash64(F.monotonically_increasing_id()), _pieces(axis))
         dealt = materialize(sized(detail).withColumns({salts[axis]: piece, "_found": F.lit(True)}))
+        matched = lookup(dealt, wanted.select(*keys), keys, "semi")
         # Spark's size estimate leaves the copies out, so it must not choose a broadcast by it.
-        copied = copied_to_other_pieces(dealt).drop("_pieces").hint("merge")
+        copied = copied_to_other_pieces(matched).drop("_pieces").hint("merge")
         joined = joined.join(copied, keys + salts, "left")
         # A piece that happens to be empty does not make its key an unmatched one.
         joined = joined.where(F.col("_found") | (_pieces(axis) == 1)).drop("_found")

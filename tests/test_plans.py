@@ -1,7 +1,9 @@
 """What the plans must look like for the jobs to scale: narrow scans and no task with a hot key."""
 
 import re
+from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -104,6 +106,13 @@ def test_salted_copies_are_never_broadcast(spark, plan):
     assert joins.count(") SortMergeJoin") == len(copies)
 
 
+def test_only_the_rows_of_crowded_keys_are_stored(cluster, skewed, tmp_path):
+    with patch("courtbook.runtime.scratch.shared_folder", return_value=str(tmp_path)):
+        attach_all(cluster.range(20_000).toDF("key"), [skewed], ["key"])
+    stored = [pq.read_table(path)["key"].to_pylist() for path in tmp_path.rglob("*.parquet")]
+    assert set().union(*stored) == {0}
+
+
 def test_superseded_copies_of_one_draft_entry_are_split(cluster, sources):
     source_dir = sources(drafts=rows("playerid", *["a"] * 3000))
     assert largest_task_share(superseded_entries(Staging(cluster, source_dir).raw("drafts"))) < 0.2
