@@ -15,6 +15,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(located)
 
 
+def modified(spark: SparkSession, path: str) -> int:
+    file_system, located = _resolve(spark, path)
+    return file_system.getFileStatus(located).getModificationTime()
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """Paths that match a glob pattern, including those that Spark's readers treat as hidden."""
     file_system, located = _resolve(spark, pattern)

@@ -2,8 +2,8 @@
 
 from collections.abc import Iterable
 from functools import partial
-from itertools import chain
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from courtbook.runtime import files
@@ -14,11 +14,15 @@ from courtbook.sources.stored import StoredTable
 # By default a stream skips a file whose timestamp is a week behind the newest that it has seen.
 _ANY_AGE = "36500d"
 
+# Paths that had all their columns, with the time of their last change. Looking takes a Spark job.
+_COMPLETE: set[tuple[str, int]] = set()
+
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Read ``<name>.parquet`` (a file or a folder), or else the table that a CSV load stored."""
     delivered = _parquet_path(source_dir, name)
     if files.exists(spark, delivered):
+        _require_columns(spark, delivered, name)
         return spark.read.schema(SCHEMAS[name]).parquet(delivered)
     return StoredTable(spark, f"{source_dir}/{name}").read().to(SCHEMAS[name])
 
@@ -27,6 +31,14 @@ def stream_table(
     spark: SparkSession, source_dir: str, name: str, files_per_batch: int
 ) -> DataFrame:
     """Read the Parquet files that arrive in ``<name>.parquet`` as a stream."""
+    delivered = _parquet_path(source_dir, name)
+    if files.exists(spark, delivered):
+        _require_columns(spark, delivered, name)
+    elif StoredTable(spark, f"{source_dir}/{name}").exists():
+        raise ValueError(
+            f"{name} was loaded from CSV, and each load replaces it whole. "
+            f"A stream needs Parquet files that arrive in {delivered}"
+        )
     # Spark's file source insists on a folder unless it is given a pattern. This pattern matches
     # the one path only, and so accepts a single file as well.
     pattern = f"{source_dir}/{{{name}}}.parquet"
@@ -35,18 +47,25 @@ def stream_table(
 
 
 def require_declared_columns(spark: SparkSession, source_dir: str, names: Iterable[str]) -> None:
-    """Stop if a Parquet table lacks a declared column, which Spark would read as all nulls."""
+    """Check several tables at once, so that a build stops before it has written anything."""
+    run_together(spark, [partial(read_table, spark, source_dir, name) for name in names])
 
-    def lacking(name: str) -> list[str]:
-        delivered = _parquet_path(source_dir, name)
-        if not files.exists(spark, delivered):
-            return []
-        present = {column.lower() for column in spark.read.parquet(delivered).columns}
-        return [f"{name}.{column}" for column in SCHEMAS[name].names if column not in present]
 
-    missing = list(chain(*run_together(spark, [partial(lacking, name) for name in names])))
-    if missing:
-        raise ValueError(f"Declared columns are missing from {source_dir}: {', '.join(missing)}")
+def _require_columns(spark: SparkSession, path: str, name: str) -> None:
+    """Stop if a Parquet table lacks a declared column, which Spark would read as all nulls."""
+    state = path, files.modified(spark, path)
+    if state in _COMPLETE:
+        return
+    try:
+        present = {column.lower() for column in spark.read.parquet(path).columns}
+    except AnalysisException as error:
+        # A folder in which no file has arrived yet lacks nothing.
+        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+            return
+        raise
+    if missing := [f"{name}.{column}" for column in SCHEMAS[name].names if column not in present]:
+        raise ValueError(f"Declared columns are missing from {path}: {', '.join(missing)}")
+    _COMPLETE.add(state)
 
 
 def _parquet_path(source_dir: str, name: str) -> str:
