@@ -1,9 +1,9 @@
 """A table of coach careers that takes in one delivery of seasons at a time.
 
 Distinct seasons and teams cannot be added up, so the table ``coach_seasons`` keeps each coach's
-totals per team and season beside ``coach_careers``. A delivery sets such totals instead of adding
-to them. Merging it twice, or again after a stop between the two tables, thus changes nothing, and
-a corrected season can simply be delivered again.
+totals per team, season and stint beside ``coach_careers``. A delivery sets such totals instead of
+adding to them. Merging it twice, or again after a stop between the two tables, thus changes
+nothing, and a corrected stint can simply be delivered again.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,8 +25,9 @@ def build_coach_careers(spark: SparkSession, source_dir: str, warehouse_dir: str
 def merge_coach_delivery(spark: SparkSession, source_dir: str, warehouse_dir: str) -> DataFrame:
     """Merge the newly delivered coaching rows in ``source_dir`` into the coach career table.
 
-    A delivery holds all rows of each coach, team and season that it covers, and replaces what was
-    stored for them. Merging it again changes nothing.
+    A delivery holds all rows of each stint that it covers, and replaces what was stored for that
+    stint alone, so a stint may come later than the rest of its season. Merging it again changes
+    nothing.
     """
     return merge_delivery(Warehouse(spark, warehouse_dir), Staging(spark, source_dir).coach_info)
 
@@ -47,19 +48,22 @@ def merge_delivery(warehouse: Warehouse, delivery: DataFrame) -> DataFrame:
     delivered = _season_totals(delivery)
     seasons.merge(delivered)
 
-    coaches = delivered.groupBy("coach_id").agg(F.count("*").alias("delivered"))
-    has_history = F.count("*") > F.max("delivered")
-    changed = _careers(
-        lookup(seasons.read(), coaches, ["coach_id"], "inner"),
-        F.when(has_history, "updated").otherwise("inserted"),
-    )
+    coaches = delivered.select("coach_id").distinct()
+    rebuilt = _careers(lookup(seasons.read(), coaches, ["coach_id"], "semi"), F.lit("inserted"))
+    career = F.struct(*rebuilt.columns)
+    stored = careers.read().select("coach_id", career.alias("stored"))
+    # A career that is stored as just inserted, with the same figures, came from this very delivery.
+    is_new = F.isnull("stored") | F.col("stored").eqNullSafe(career)
+    change = F.when(is_new, "inserted").otherwise("updated")
+    changed = rebuilt.join(stored, "coach_id", "left").withColumn("last_change", change)
     settled = changed_earlier.join(coaches, "coach_id", "anti")
-    careers.merge(changed.unionByName(settled.withColumn("last_change", F.lit("unchanged"))))
+    unchanged = settled.withColumn("last_change", F.lit("unchanged"))
+    careers.merge(changed.drop("stored").unionByName(unchanged))
     return careers.read()
 
 
 def _season_totals(stints: DataFrame) -> DataFrame:
-    seasons = stints.groupBy("coach_id", "team_id", "season_year")
+    seasons = stints.groupBy("coach_id", "team_id", "season_year", "stint")
     return seasons.agg(*[F.sum(figure).alias(figure) for figure in _FIGURES])
 
 

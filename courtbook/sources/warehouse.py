@@ -9,7 +9,7 @@ from courtbook.sources.stored import StoredTable
 # The tables that are changed in part, and the columns by which a change supersedes stored rows.
 TABLE_KEYS = {
     "mart_playoff_trends": ("playoff_year",),
-    "coach_seasons": ("coach_id", "team_id", "season_year"),
+    "coach_seasons": ("coach_id", "team_id", "season_year", "stint"),
     "coach_careers": ("coach_id",),
     "award_counts": ("player_id",),
     "draft_entries": ("player_id",),

@@ -40,6 +40,15 @@ def test_a_season_can_be_corrected_by_delivering_it_again(spark, sources, tmp_pa
     ]
 
 
+def test_a_late_stint_adds_to_its_season_and_a_correction_is_an_update(spark, sources, tmp_path):
+    columns = "coachid year stint won"
+    history = rows(columns, ("late", 1990, 1, 30), ("fixed", 1990, 1, 5))
+    delivery = rows(columns, ("late", 1990, 3, 2), ("late", 1991, 1, 40), ("fixed", 1990, 1, 6))
+    build_coach_careers(spark, sources(coaches=history), str(tmp_path))
+    careers = merge_coach_delivery(spark, sources(coaches=delivery), str(tmp_path))
+    assert values(careers, CAREER) == [("fixed", 1, 1, 6, "updated"), ("late", 2, 1, 72, "updated")]
+
+
 def test_refreshing_a_year_gives_the_full_mart_and_rewrites_no_other(spark, sources, tmp_path):
     tables = odd_tables(seed=3)
     finals = rows("year round tmidwinner", (2030, "CF", "AAA"), (2030, "F", "BBB"))
