@@ -67,19 +67,25 @@ class StoredTable:
     def merge(self, rows: DataFrame, label: str = "") -> None:
         """Add ``rows``. They supersede all stored rows of the same key, if the table has a key.
 
-        Only ``rows`` are written. Once ``compact_after`` changes have piled up on a keyed table,
-        they are folded into a new full version to keep reads cheap.
+        Only ``rows`` are written. Once ``compact_after`` changes have piled up, they are folded
+        into a new full version to keep reads cheap.
         """
         if self.has_write(label):
             return
         self._publish(rows, _CHANGE, label)
-        if self.key and len(self._live_versions()) > self.compact_after:
+        if len(self._live_versions()) > self.compact_after:
             self.compact()
 
     def compact(self) -> None:
         """Fold all changes into a new full version, which keeps the latest write's label."""
         self._publish(self.read(), _FULL, self._live_versions()[-1].label)
 
+    def as_one_folder(self) -> str:
+        """A folder that holds the whole table as plain Parquet, after compacting it if need be."""
+        if len(self._live_versions()) > 1:
+            self.compact()
+        return self._folder(self._live_versions()[-1].number)
+
     def unused_folders(self) -> list[str]:
         """The superseded and abandoned versions. One that may still be written is not listed."""
         live = {version.number for version in self._live_versions()}

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from courtbook.operators.joins import lookup
 from courtbook.operators.reshape import union_all
+from courtbook.runtime.scratch import materialize, release
 from courtbook.sources.tables import stream_table
 from courtbook.sources.warehouse import Warehouse
 from courtbook.staging.admission import admitted, rejection_reason
@@ -25,21 +26,23 @@ def stream_allstar_intake(
 
     Accepted rows are appended to ``allstar_intake`` under their corrected ids. Rejects, which
     staging would not admit, and orphans, whose id has no biography, go to ``quarantine_allstars``.
+    Biographies are read once, when the run starts, and the correction lists for every batch.
     """
     warehouse = Warehouse(spark, warehouse_dir)
     intake, quarantine = warehouse.table("allstar_intake"), warehouse.table("quarantine_allstars")
     is_accepted = F.col("route") == "accepted"
+    arrivals = stream_table(spark, source_dir, _SOURCE, files_per_batch)
+    known_ids = materialize(Staging(spark, source_dir).known_ids)
 
     def append(batch: DataFrame, label: str) -> None:
-        routed = route_allstars(batch, Staging(spark, source_dir)).persist()
-        try:
-            quarantine.merge(routed.where(~is_accepted), label)
-            intake.merge(routed.where(is_accepted), label)
-        finally:
-            routed.unpersist()
+        sound = materialize(Staging(spark, source_dir).with_corrected_ids(admitted(batch, _SOURCE)))
+        routed = materialize(_routed(batch, sound, known_ids))
+        quarantine.merge(routed.where(~is_accepted), label)
+        intake.merge(routed.where(is_accepted), label)
+        release(sound, routed)
 
-    arrivals = stream_table(spark, source_dir, _SOURCE, files_per_batch)
     accepted = run_stream(arrivals, warehouse, "allstar_intake", append, poll_every)
+    release(known_ids)
     stored = accepted.unionByName(quarantine.read())
     return stored.groupBy("route", F.col("season_id").alias("season_year")).agg(
         F.count("*").alias("row_count"),
@@ -47,10 +50,13 @@ def stream_allstar_intake(
     )
 
 
-def route_allstars(raw: DataFrame, staged: Staging) -> DataFrame:
-    """Give each raw row its ``route``. Admitted rows get a corrected id and keep ``filed_id``."""
-    corrected = staged.with_corrected_ids(admitted(raw, _SOURCE))
+def _routed(raw: DataFrame, corrected: DataFrame, known_ids: DataFrame) -> DataFrame:
+    """Give each row of a batch its ``route``. The admitted ones come with ``corrected`` ids.
+
+    The known ids are first narrowed to the batch's, which for a small batch takes no shuffle.
+    """
+    relevant = lookup(known_ids, corrected.select("player_id").distinct(), ["player_id"], "semi")
     route = F.when(F.col("has_bio"), "accepted").otherwise("orphan")
-    sound = lookup(corrected, staged.known_ids, ["player_id"]).withColumn("route", route)
+    sound = lookup(corrected, relevant, ["player_id"]).withColumn("route", route)
     rejects = raw.where(rejection_reason(_SOURCE).isNotNull())
     return union_all([sound.drop("has_bio"), rejects.withColumn("route", F.lit("rejected"))])
