@@ -86,7 +86,7 @@ def _quality(predictions: DataFrame, label: str, has_both_classes: bool) -> dict
         F.avg("probability").alias("mean_probability"),
         F.avg((F.col("probability") - F.col("label")) ** 2).alias("brier_score"),
     )
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability")
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability", numBins=0)
     area = evaluator.evaluate(scored) if has_both_classes else None
     return {**calibration.first().asDict(), "area_under_roc": area}
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtbook.operators.joins import lookup
-from courtbook.runtime.scratch import materialize, materialize_and_measure
+from courtbook.runtime.scratch import materialize, materialize_and_measure, release
 
 
 def fit_crossed_effects(
@@ -28,7 +28,7 @@ def fit_crossed_effects(
     if penalty <= 0 or tolerance <= 0:
         raise ValueError("penalty and tolerance must be positive")
     cells = materialize(_cells(observations, penalty))
-    state = _initial_state(cells, penalty)
+    state = previous = _initial_state(cells, penalty)
     step_size = progress = None
     for _ in range(max_steps):
         state, measured = materialize_and_measure(
@@ -37,6 +37,8 @@ def fit_crossed_effects(
             curvature=F.sum(F.col("trial_product") * F.col("trial")),
             worst_residual=F.max(F.abs("residual")),
         )
+        release(previous)
+        previous = state
         if (measured["worst_residual"] or 0) <= tolerance * penalty:
             return state.select("subject", "effect")
         momentum = measured["progress"] / progress if progress else 0.0

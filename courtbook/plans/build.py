@@ -13,6 +13,7 @@ from courtbook.marts.playoffs import playoff_trends
 from courtbook.operators.reshape import literal_rows, union_all
 from courtbook.quality.checks import log_results, run_checks
 from courtbook.quality.suite import DECLARED_CHECKS
+from courtbook.runtime.scratch import materialize
 from courtbook.runtime.session import run_together
 from courtbook.sources.csv_files import require_valid_corrections
 from courtbook.sources.schemas import CORRECTION_SCHEMAS, SOURCE_SCHEMAS
@@ -62,7 +63,10 @@ def data_test_report(
 
     def stored_or_planned(name: str, build: Callable[[], DataFrame]) -> DataFrame:
         table = warehouse.table(name)
-        return table.read() if table.exists() else build()
+        if table.exists():
+            return table.read()
+        # The draft mart reads the player mart several times, so that one is worked out beforehand.
+        return materialize(build()) if name == "mart_player_accolades" else build()
 
     staged = Staging(spark, source_dir)
     views = {view: staged.model(view) for view in STAGING_VIEWS}
