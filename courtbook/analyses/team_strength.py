@@ -19,18 +19,23 @@ def team_expected_wins(spark: SparkSession, source_dir: str) -> DataFrame:
     The odds of winning are taken as the ratio of points scored to points allowed, raised to an
     ``exponent``. As scoring has changed over time, that is fitted per decade, by least squares on
     the logarithms. Teams that won or lost every game have no odds and are left out of the fit.
+
+    Of a season's several ``source_rows`` the one with the most games counts, and then the one with
+    the most wins, points scored and points allowed.
     """
     has_points = (F.col("team_points") > 0) & (F.col("opponent_points") > 0)
     recorded = Staging(spark, source_dir).regular_season.where(
         has_points & has_valid_record(F.col("wins"), F.col("losses"))
     )
+    fullest = F.max(F.struct("games_played", "wins", "team_points", "opponent_points", "losses"))
     seasons = materialize(
         recorded.groupBy("season_year", "team_id").agg(
             decade_label(F.col("season_year")).alias("decade"),
-            F.sum("games_played").alias("games"),
-            F.sum("wins").alias("wins"),
-            F.log(F.sum("team_points") / F.sum("opponent_points")).alias("margin"),
-            F.log(F.try_divide(F.sum("wins"), F.sum("losses"))).alias("log_odds"),
+            F.count("*").alias("source_rows"),
+            fullest["games_played"].alias("games"),
+            fullest["wins"].alias("wins"),
+            F.log(fullest["team_points"] / fullest["opponent_points"]).alias("margin"),
+            F.log(F.try_divide(fullest["wins"], fullest["losses"])).alias("log_odds"),
         )
     )
     margin, log_odds = F.col("margin"), F.col("log_odds")
@@ -46,6 +51,7 @@ def team_expected_wins(spark: SparkSession, source_dir: str) -> DataFrame:
         "exponent",
         expected.alias("expected_wins"),
         (F.col("wins") - expected).alias("wins_above_expected"),
+        "source_rows",
     )
 
 

@@ -87,22 +87,30 @@ def audit_playoff_records(spark: SparkSession, source_dir: str) -> DataFrame:
     these are the runs on which the marts differ. ``finding`` is the first that applies:
 
     - 'no_series': the team or its coaches claim playoff games, but no series names the team
+    - 'no_team_row': the team played a series, but has no record of that season
+    - 'not_flagged': the team played a series, but its record has no playoff code
     - 'round_differs': the team's last round is not as deep as its deepest series, or is deeper
-    - 'games_differ': the coaches' playoff wins or losses are not those of the series
+    - 'no_coach_row': nobody is listed as having coached the team that season
+    - 'games_differ': the coaches' playoff wins or losses are not those that the series state
     """
     staged = Staging(spark, source_dir)
     run = [playoff_year_of_season(), "team_id"]
-    last_round = F.max(round_order(F.col("playoff_round"))).alias("team_round_order")
-    teams = staged.regular_season.where("made_playoffs").groupBy(*run).agg(last_round)
+    last_round = F.max(F.when(F.col("made_playoffs"), round_order(F.col("playoff_round"))))
+    teams = staged.regular_season.groupBy(*run).agg(
+        last_round.alias("team_round_order"), F.count("*").alias("team_rows")
+    )
     benches = staged.coach_info.groupBy(*run).agg(
         F.sum("playoff_wins").alias("coach_wins"), F.sum("playoff_losses").alias("coach_losses")
     )
     is_claimed = F.expr("team_round_order IS NOT NULL OR coach_wins <> 0 OR coach_losses <> 0")
-    games_differ = F.expr("coach_wins <> total_series_wins OR coach_losses <> total_series_losses")
+    games_agree = F.expr("coach_wins <=> total_series_wins AND coach_losses <=> total_series_losses")
     finding = (
-        F.when(F.isnull("deepest_round_order") & is_claimed, "no_series")
+        F.when(F.isnull("deepest_round_order"), F.when(is_claimed, "no_series"))
+        .when(F.isnull("team_rows"), "no_team_row")
+        .when(F.isnull("team_round_order"), "not_flagged")
         .when(F.col("team_round_order") != F.col("deepest_round_order"), "round_differs")
-        .when(games_differ, "games_differ")
+        .when(F.isnull("coach_wins"), "no_coach_row")
+        .when(~games_agree, "games_differ")
     )
     runs = playoff_runs(staged.playoffs)
     accounts = runs.join(teams, [*RUN_KEY], "full").join(benches, [*RUN_KEY], "full")

@@ -1,9 +1,9 @@
 -- Team seasons in which the series, the team's playoff code and the coaches' games disagree.
 WITH teams AS (
     SELECT year + 1 AS playoff_year, tmid AS team_id,
-           max(coalesce(depth, 0)) AS team_round_order
+           max(coalesce(depth, 0)) FILTER (playoff <> '') AS team_round_order,
+           count(*) AS team_rows
     FROM admitted_seasons LEFT JOIN round_depths ON round = playoff
-    WHERE playoff <> ''
     GROUP BY ALL
 ),
 benches AS (
@@ -17,8 +17,12 @@ SELECT playoff_year, team_id, deepest_round_order, team_round_order, total_serie
        CASE WHEN series_won IS NULL
             THEN if(team_round_order >= 0 OR coach_wins <> 0 OR coach_losses <> 0,
                     'no_series', NULL)
+            WHEN team_rows IS NULL THEN 'no_team_row'
+            WHEN team_round_order IS NULL THEN 'not_flagged'
             WHEN team_round_order <> deepest_round_order THEN 'round_differs'
-            WHEN coach_wins <> total_series_wins OR coach_losses <> total_series_losses
+            WHEN coach_wins IS NULL THEN 'no_coach_row'
+            WHEN coach_wins IS DISTINCT FROM total_series_wins
+              OR coach_losses IS DISTINCT FROM total_series_losses
             THEN 'games_differ' END AS finding
 FROM playoff_runs
 FULL JOIN teams USING (playoff_year, team_id)
