@@ -8,20 +8,24 @@ from pyspark.sql import functions as F
 
 from courtbook.functions.numbers import zero_if_null
 from courtbook.functions.scoring import ON_COURT_WEIGHTS, weighted_score
-from courtbook.marts.drafts import drafted_players, score_summary
+from courtbook.marts.drafts import score_summary
 from courtbook.marts.players import season_honours
+from courtbook.marts.subjects import Subjects
 from courtbook.runtime.scratch import materialize_and_measure
 from courtbook.staging.layer import Staging
 
 
-def draft_class_shrunk_strength(spark: SparkSession, source_dir: str) -> DataFrame:
+def draft_class_shrunk_strength(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Rank draft classes by an average that a few stars in a small class cannot inflate.
 
     Each class average is drawn towards the overall average by the share of its variance that is
     mere sampling noise. ``reliability`` is the remaining share, from 0 to 1. The variances within
     and between classes are the moment estimates of a one-way analysis of variance.
     """
-    by_year = drafted_players(Staging(spark, source_dir)).groupBy("draft_year")
+    subjects = Subjects(spark, source_dir, warehouse_dir)
+    by_year = subjects.drafted_players().groupBy("draft_year")
     classes = by_year.agg(*score_summary(), F.var_pop("draft_pick_score").alias("variance"))
 
     def overall(value: Column) -> Column:
@@ -71,13 +75,18 @@ def draft_class_early_career(spark: SparkSession, source_dir: str, seasons: int
     return classes.withColumn("complete", is_complete.eqNullSafe(True))
 
 
-def draft_class_projection(spark: SparkSession, source_dir: str) -> DataFrame:
+def draft_class_projection(
+    spark: SparkSession, source_dir: str, as_of_season: int | None = None
+) -> DataFrame:
     """Project each draft class's score to the end of its careers.
 
     For every career season that a class has yet to play, its players are credited with what the
     average player of the older classes earned in that season. Induction earns nothing here.
+
+    Careers are observed up to ``as_of_season``, and later honours are ignored. Without it they are
+    observed up to the latest honour, so give it where a year may be mistyped.
     """
-    careers, latest_season = _career_seasons(Staging(spark, source_dir))
+    careers, latest_season = _career_seasons(Staging(spark, source_dir), as_of_season)
     scored = careers.where(F.col("career_season") >= 1)
     earned = scored.groupBy("career_season").agg(F.sum("season_score").alias("earned"))
     so_far = F.sum(F.when(F.col("career_season") >= 1, F.col("season_score")))
@@ -107,10 +116,13 @@ def draft_class_projection(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def _career_seasons(staged: Staging) -> tuple[DataFrame, int | None]:
-    """Every pick with their honoured seasons, if any, and the latest season that honours anyone."""
+def _career_seasons(staged: Staging, as_of: int | None = None) -> tuple[DataFrame, int | None]:
+    """Every pick with their honoured seasons, if any, and the last season that is observed."""
+    observed = season_honours(staged)
+    if as_of is not None:
+        observed = observed.where(F.col("season_year") <= as_of)
     honours, measured = materialize_and_measure(
-        season_honours(staged).select(
+        observed.select(
             "player_id", "season_year", weighted_score(ON_COURT_WEIGHTS).alias("season_score")
         ),
         latest_season=F.max("season_year"),
@@ -118,7 +130,7 @@ def _career_seasons(staged: Staging) -> tuple[DataFrame, int | None]:
     # A player has at most one row of honours per year, so this join has no hot key.
     careers = staged.picks().join(honours, "player_id", "left")
     numbered = careers.withColumn("career_season", _career_season(F.col("season_year")))
-    return numbered, measured["latest_season"]
+    return numbered, measured["latest_season"] if as_of is None else as_of
 
 
 def _career_season(season_year: Column) -> Column:

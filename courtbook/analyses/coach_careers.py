@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from courtbook.functions.codes import OPENING_STINT
 from courtbook.functions.dates import decade_label
 from courtbook.functions.numbers import zero_if_null
-from courtbook.functions.scoring import COACH_WEIGHTS, weighted_score
-from courtbook.marts.coaches import APPEARANCES, appearance_counts, distinct_coaches, win_pct_bonus
-from courtbook.marts.players import distinct_players
+from courtbook.functions.scoring import COACH_WEIGHTS, Weights, weighted_score
+from courtbook.marts.coaches import APPEARANCES, appearance_counts, win_pct_bonus
+from courtbook.marts.subjects import Subjects
 from courtbook.operators.joins import lookup
 from courtbook.operators.ranking import number_rows, top_k, with_rank
 from courtbook.operators.runs import with_run_start
@@ -23,17 +23,25 @@ _SCORE_PARTS = {
 }
 
 
-def coach_leaderboard(spark: SparkSession, source_dir: str, places: int = 10) -> DataFrame:
+def coach_leaderboard(
+    spark: SparkSession,
+    source_dir: str,
+    places: int = 10,
+    warehouse_dir: str | None = None,
+    weights: Weights = COACH_WEIGHTS,
+) -> DataFrame:
     """Rank the best coaches by the decade in which they began, and break their scores down.
 
     The five parts add up to ``coach_score``. ``overall_rank`` is among the coaches of all decades.
+    For a mart that was built with other ``weights``, give the same ones here.
     """
+    subjects = Subjects(spark, source_dir, warehouse_dir)
     parts = [
-        weighted_score({achievement: COACH_WEIGHTS[achievement]}).alias(part)
+        weighted_score({achievement: weights.get(achievement, 0)}).alias(part)
         for part, achievement in _SCORE_PARTS.items()
     ]
     coaches = materialize(
-        distinct_coaches(Staging(spark, source_dir)).select(
+        subjects.coaches(weights).select(
             _start_decade(),
             "coach_id",
             "coach_name",
@@ -84,18 +92,24 @@ def coach_tenure_spells(spark: SparkSession, source_dir: str) -> DataFrame:
     return number_rows(spells, ["coach_id"], ["first_season", "team_id"], "spell_number")
 
 
-def coach_survival_curve(spark: SparkSession, source_dir: str) -> DataFrame:
+def coach_survival_curve(
+    spark: SparkSession, source_dir: str, as_of_season: int | None = None
+) -> DataFrame:
     """Show how long coaches keep a job, by the decade in which they took it.
 
     ``survival`` is the Kaplan-Meier estimate of the share of spells that outlast ``seasons``. A
-    spell that reaches the latest season counts as at risk while it lasts, but not as ended.
+    spell that reaches ``as_of_season``, by default the latest on record, counts as at risk while it
+    lasts, but not as ended. Later stints are ignored.
     """
-    spells = _spells(Staging(spark, source_dir).coach_info)
+    stints = Staging(spark, source_dir).coach_info
+    if as_of_season is not None:
+        stints = stints.where(F.col("season_year") <= as_of_season)
+    spells = _spells(stints)
     periods, measured = materialize_and_measure(
         spells.groupBy("first_season", "last_season", "seasons").count(),
-        latest_season=F.max("last_season"),
+        latest=F.max("last_season"),
     )
-    is_over = F.col("last_season") < F.lit(measured["latest_season"])
+    is_over = F.col("last_season") < F.coalesce(F.lit(as_of_season), F.lit(measured["latest"]))
     lengths = periods.groupBy(_start_decade(), "seasons").agg(
         F.sum("count").alias("spells"),
         F.sum(F.when(is_over, F.col("count")).otherwise(0)).alias("spells_ended"),
@@ -107,23 +121,25 @@ def coach_survival_curve(spark: SparkSession, source_dir: str) -> DataFrame:
     return steps.withColumn("survival", F.product(staying).over(decade.orderBy("seasons")))
 
 
-def coach_results_by_playing_career(spark: SparkSession, source_dir: str) -> DataFrame:
+def coach_results_by_playing_career(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Show whether great players make great coaches, by grouping coaches on how they played.
 
     The groups are 'hall_of_fame', 'all_star', 'other_player' for the rest of the player mart, and
     'no_record'.
     """
-    staged = Staging(spark, source_dir)
+    subjects = Subjects(spark, source_dir, warehouse_dir)
     standing = (
         F.when(F.col("inducted_to_hof"), "hall_of_fame")
         .when(F.col("all_star_appearances") > 0, "all_star")
         .otherwise("other_player")
     )
-    players = distinct_players(staged).select(
+    players = subjects.players().select(
         F.col("player_id").alias("coach_id"), standing.alias("playing_career")
     )
     return (
-        distinct_coaches(staged)
+        subjects.coaches()
         .join(players, "coach_id", "left")
         .fillna({"playing_career": "no_record"})
         .groupBy("playing_career")

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from courtbook.functions.scoring import AWARD_PATTERNS, PLAYER_WEIGHTS, Weights, weighted_score
 from courtbook.functions.text import folded, null_if_empty
-from courtbook.marts.drafts import best_first, drafted_players, notable_names, score_summary
+from courtbook.marts.drafts import best_first, notable_names, score_summary
+from courtbook.marts.subjects import Subjects
 from courtbook.operators.ranking import first_row, top_k, with_rank
 from courtbook.runtime.scratch import materialize, materialize_and_measure
-from courtbook.staging.layer import Staging
 
 # The usual weights, but paying the general 3 points only for awards without a weight of their own.
 SINGLE_COUNT_WEIGHTS = {
@@ -20,12 +20,15 @@ SINGLE_COUNT_WEIGHTS = {
 _SCORE = "draft_pick_score"
 
 
-def draft_class_strength(spark: SparkSession, source_dir: str) -> DataFrame:
+def draft_class_strength(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Rank draft classes by total and average score, with the share of their three best players.
 
     Every player of a class counts once, even if their pick number is unknown. Ties share a rank.
     """
-    drafted = drafted_players(Staging(spark, source_dir))
+    subjects = Subjects(spark, source_dir, warehouse_dir)
+    drafted = subjects.drafted_players()
     players = materialize(
         drafted.select("player_id", "leading_names", "draft_year", "draft_decade", _SCORE)
     )
@@ -48,17 +51,21 @@ def draft_class_strength(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def draft_score_reweighted(
-    spark: SparkSession, source_dir: str, weights: Weights = SINGLE_COUNT_WEIGHTS
+    spark: SparkSession,
+    source_dir: str,
+    weights: Weights = SINGLE_COUNT_WEIGHTS,
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Rescore drafted players under other ``weights``, and show how their class ranks move.
 
     A weight may name any accolade counter, ``inducted_to_hof``, or ``other_awards``: the awards
     that have no weight of their own in the usual score.
     """
+    subjects = Subjects(spark, source_dir, warehouse_dir)
     weighted = [F.col(counter) for counter in AWARD_PATTERNS if counter in PLAYER_WEIGHTS]
     other_awards = F.greatest(F.col("total_awards") - sum(weighted), F.lit(0))
     players = materialize(
-        drafted_players(Staging(spark, source_dir))
+        subjects.drafted_players()
         .withColumn("other_awards", other_awards)
         .withColumn("new_score", weighted_score(weights))
         .select("player_id", "draft_year", _SCORE, "other_awards", "new_score")
@@ -67,14 +74,20 @@ def draft_score_reweighted(
     return with_rank(ranked, "new_score", "new_class_rank", within=["draft_year"], among=players)
 
 
-def draft_score_sensitivity(spark: SparkSession, source_dir: str) -> DataFrame:
+def draft_score_sensitivity(
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    weights: Weights = PLAYER_WEIGHTS,
+) -> DataFrame:
     """Show how much the career score rests on each of its weights, which are a matter of choice.
 
     ``class_leaders_changed`` counts the classes that would have another best player if the accolade
     earned nothing.
     """
-    parts = {name: weighted_score({name: weight}) for name, weight in PLAYER_WEIGHTS.items()}
-    players = drafted_players(Staging(spark, source_dir)).withColumns(parts)
+    subjects = Subjects(spark, source_dir, warehouse_dir)
+    parts = {name: weighted_score({name: weight}) for name, weight in weights.items()}
+    players = subjects.drafted_players().withColumns({**parts, _SCORE: weighted_score(weights)})
     # Most players of a class have the same points. The smallest id stands for all of them.
     alike = players.groupBy("draft_year", _SCORE, *parts).agg(
         F.count("*").alias("players"), F.min("player_id").alias("player_id")
@@ -96,14 +109,17 @@ def draft_score_sensitivity(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def draft_value_by_origin(spark: SparkSession, source_dir: str) -> DataFrame:
+def draft_value_by_origin(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Show which colleges and countries draft value comes from, whatever their case or padding.
 
     ``score_share`` is an origin's part of all career points. Players without one are 'unknown'.
     """
+    subjects = Subjects(spark, source_dir, warehouse_dir)
     origin = F.coalesce(null_if_empty(folded("drafted_from")), F.lit("unknown")).alias("origin")
     players, total_score, avg_score = score_summary()
-    by_origin = drafted_players(Staging(spark, source_dir), "drafted_from").groupBy(origin)
+    by_origin = subjects.drafted_players("drafted_from").groupBy(origin)
     origins, measured = materialize_and_measure(
         by_origin.agg(
             players,

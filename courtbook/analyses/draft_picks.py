@@ -4,14 +4,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtbook.functions.numbers import decimal_ratio
-from courtbook.marts.drafts import best_first, drafted_players, notable_names, score_summary
+from courtbook.marts.drafts import best_first, notable_names, score_summary
+from courtbook.marts.subjects import Subjects
 from courtbook.operators.isotonic import fit_non_increasing
 from courtbook.operators.joins import lookup
 from courtbook.operators.quantiles import exact_percentiles
 from courtbook.operators.ranking import in_place_order, top_k
 from courtbook.operators.reshape import union_all
 from courtbook.runtime.scratch import materialize
-from courtbook.staging.layer import Staging
 
 LAST_CHARTED_PICK = 60
 
@@ -20,15 +20,19 @@ _SCORE = "draft_pick_score"
 
 
 def pick_value_curve(
-    spark: SparkSession, source_dir: str, last_pick: int = LAST_CHARTED_PICK
+    spark: SparkSession,
+    source_dir: str,
+    last_pick: int = LAST_CHARTED_PICK,
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Show how much career value each overall pick has produced, over all years.
 
     One row per pick number up to ``last_pick``. Each player counts once, and picks who never played
     do not count: ``pick_expected_value`` includes them.
     """
+    subjects = Subjects(spark, source_dir, warehouse_dir)
     players = materialize(
-        drafted_players(Staging(spark, source_dir), _PICK)
+        subjects.drafted_players(_PICK)
         .where(_is_charted(last_pick))
         .select(
             "player_id", "leading_names", _PICK, _SCORE, "all_star_appearances", "inducted_to_hof"
@@ -56,10 +60,14 @@ def pick_value_curve(
 
 
 def pick_expected_value(
-    spark: SparkSession, source_dir: str, last_pick: int = LAST_CHARTED_PICK
+    spark: SparkSession,
+    source_dir: str,
+    last_pick: int = LAST_CHARTED_PICK,
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Give each overall pick's expected career value, counting picks who never played as zero."""
-    picks = _all_picks(Staging(spark, source_dir), _PICK).where(_is_charted(last_pick))
+    subjects = Subjects(spark, source_dir, warehouse_dir)
+    picks = _all_picks(subjects, _PICK).where(_is_charted(last_pick))
     return picks.groupBy(_PICK).agg(
         *_pick_counts(),
         (F.count("player_id") / F.count("*")).alias("played_share"),
@@ -68,28 +76,36 @@ def pick_expected_value(
     )
 
 
-def pick_value_fit(spark: SparkSession, source_dir: str) -> DataFrame:
+def pick_value_fit(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Fit a value chart per decade in which a later pick is never worth more than an earlier.
 
     ``fitted_score`` is the least-squares fit to the players' scores under that constraint. Every
     known pick number is charted, however late.
     """
-    players = drafted_players(Staging(spark, source_dir), _PICK).where(F.col(_PICK) >= 1)
+    subjects = Subjects(spark, source_dir, warehouse_dir)
+    players = subjects.drafted_players(_PICK).where(F.col(_PICK) >= 1)
     picks = players.groupBy("draft_decade", _PICK).agg(*score_summary())
     fit = fit_non_increasing(picks, "draft_decade", _PICK, "total_score", "players", "fitted_score")
     return fit.drop("total_score")
 
 
 def draft_value_and_bust_boards(
-    spark: SparkSession, source_dir: str, places: int = 10, last_pick: int = LAST_CHARTED_PICK
+    spark: SparkSession,
+    source_dir: str,
+    places: int = 10,
+    last_pick: int = LAST_CHARTED_PICK,
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
     """List each decade's best value picks and biggest busts against their pick's usual yield.
 
     ``expected_score`` is the mean score at the pick number over all years, and ``surplus`` is the
     player's score less that. The board 'value' holds the highest surpluses and 'bust' the lowest.
     """
+    subjects = Subjects(spark, source_dir, warehouse_dir)
     shown = ["player_id", "player_name", "draft_year", _PICK, _SCORE]
-    charted = drafted_players(Staging(spark, source_dir), _PICK).where(_is_charted(last_pick))
+    charted = subjects.drafted_players(_PICK).where(_is_charted(last_pick))
     players = materialize(charted.select("draft_decade", *shown))
     usual = decimal_ratio(F.sum(_SCORE), F.count("*")).cast("decimal(18,3)")
     expected = players.groupBy(_PICK).agg(usual.alias("expected_score"))
@@ -102,13 +118,14 @@ def draft_value_and_bust_boards(
 
 
 def approx_score_percentiles(
-    spark: SparkSession, source_dir: str, accuracy: int = 10_000
+    spark: SparkSession, source_dir: str, accuracy: int = 10_000, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Estimate typical and best-case scores of decorated players per draft round.
 
     Each estimate is a score that occurs, and its rank is off by at most ``1 / accuracy``.
     """
-    players = drafted_players(Staging(spark, source_dir), "draft_round")
+    subjects = Subjects(spark, source_dir, warehouse_dir)
+    players = subjects.drafted_players("draft_round")
     decorated = players.where((F.col(_SCORE) > 0) & F.col("draft_round").isNotNull())
     estimates = F.percentile_approx(_SCORE, [0.5, 0.9, 0.99], accuracy)
     return decorated.groupBy("draft_round").agg(
@@ -117,13 +134,16 @@ def approx_score_percentiles(
     )
 
 
-def team_draft_record(spark: SparkSession, source_dir: str, best: int = 3) -> DataFrame:
+def team_draft_record(
+    spark: SparkSession, source_dir: str, best: int = 3, warehouse_dir: str | None = None
+) -> DataFrame:
     """Judge each team's drafting: picks used and wasted, career value gained and best picks.
 
     A pick who never played counts with a score of 0. A player counts for the team of their standing
     draft entry.
     """
-    picks = materialize(_all_picks(Staging(spark, source_dir), "team_id"))
+    subjects = Subjects(spark, source_dir, warehouse_dir)
+    picks = materialize(_all_picks(subjects, "team_id"))
     records = picks.groupBy("team_id").agg(
         *_pick_counts(),
         F.count_distinct("draft_year").alias("draft_years"),
@@ -141,10 +161,11 @@ def _is_charted(last_pick: int) -> Column:
     return F.col(_PICK).between(1, last_pick)
 
 
-def _all_picks(staged: Staging, entry_column: str) -> DataFrame:
+def _all_picks(subjects: Subjects, entry_column: str) -> DataFrame:
     """Each drafted player once, and each entry of a pick who never played with a score of 0."""
-    never_played = staged.draft_entries.where(F.isnull("player_id")).withColumn(_SCORE, F.lit(0))
-    picks = union_all([drafted_players(staged, entry_column), never_played])
+    entries = subjects.staged.draft_entries
+    never_played = entries.where(F.isnull("player_id")).withColumn(_SCORE, F.lit(0))
+    picks = union_all([subjects.drafted_players(entry_column), never_played])
     return picks.select("player_id", "draft_year", entry_column, _SCORE)
 
 

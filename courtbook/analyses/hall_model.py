@@ -5,12 +5,12 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtbook.marts.players import COUNTERS, decorated_players, last_accolade_year
+from courtbook.marts.players import COUNTERS, last_accolade_year
+from courtbook.marts.subjects import Subjects
 from courtbook.operators.cross_validation import cross_validate_logistic
 from courtbook.operators.reshape import literal_rows
 from courtbook.runtime.scratch import materialize_and_measure
 from courtbook.sources.warehouse import Warehouse
-from courtbook.staging.layer import Staging
 
 logger = logging.getLogger(__name__)
 
@@ -31,9 +31,10 @@ def hall_of_fame_model(
     enter on a logarithmic scale, as a tenth award says less than a first. The years since the last
     accolade let the model allow for players who are not eligible yet.
     """
+    subjects = Subjects(spark, source_dir, warehouse_dir)
     first_accolade_year = F.least("first_award_year", "first_all_star_year")
     players, measured = materialize_and_measure(
-        decorated_players(Staging(spark, source_dir)), latest_year=F.max(last_accolade_year())
+        subjects.decorated_players(), latest_year=F.max(last_accolade_year())
     )
     examples = players.withColumns(
         {

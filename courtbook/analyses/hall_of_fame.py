@@ -6,12 +6,8 @@ from pyspark.sql import functions as F
 from courtbook.functions.codes import COACH, PLAYER
 from courtbook.functions.numbers import zero_if_null
 from courtbook.functions.scoring import ON_COURT_WEIGHTS, weighted_score
-from courtbook.marts.players import (
-    COUNTERS,
-    decorated_players,
-    distinct_players,
-    last_accolade_year,
-)
+from courtbook.marts.players import COUNTERS, last_accolade_year
+from courtbook.marts.subjects import Subjects
 from courtbook.operators.joins import lookup
 from courtbook.operators.quantiles import histogram
 from courtbook.operators.ranking import top_k
@@ -20,12 +16,15 @@ from courtbook.runtime.scratch import materialize
 from courtbook.staging.layer import Staging
 
 
-def hall_of_fame_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+def hall_of_fame_profile(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Compare inducted all-stars with the other all-stars, accolade by accolade.
 
     One row per accolade and side, with the mean, median and maximum, and the share who have any.
     """
-    players = decorated_players(Staging(spark, source_dir)).where(F.col("all_star_appearances") > 0)
+    subjects = Subjects(spark, source_dir, warehouse_dir)
+    players = subjects.decorated_players().where(F.col("all_star_appearances") > 0)
     group = ["metric", "inducted_to_hof"]
     values = players.unpivot("inducted_to_hof", list(COUNTERS), "metric", "value")
     value, frequency, size = F.col("value"), F.col("frequency"), F.sum("frequency")
@@ -42,13 +41,16 @@ def hall_of_fame_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def hall_rate_by_allstar_count(spark: SparkSession, source_dir: str) -> DataFrame:
+def hall_rate_by_allstar_count(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Find how many all-star appearances make induction likely, with and without an MVP award.
 
     ``induction_rate`` is for exactly that many appearances and ``rate_at_or_above`` for at least
     that many.
     """
-    players = distinct_players(Staging(spark, source_dir))
+    subjects = Subjects(spark, source_dir, warehouse_dir)
+    players = subjects.players()
     has_mvp = (F.col("mvp_awards") > 0).alias("has_mvp")
     groups = players.groupBy(has_mvp, "all_star_appearances").agg(
         F.count("*").alias("players"), F.count_if("inducted_to_hof").alias("inducted")
@@ -62,13 +64,16 @@ def hall_rate_by_allstar_count(spark: SparkSession, source_dir: str) -> DataFram
     )
 
 
-def hall_of_fame_snubs(spark: SparkSession, source_dir: str, places: int = 100) -> DataFrame:
+def hall_of_fame_snubs(
+    spark: SparkSession, source_dir: str, places: int = 100, warehouse_dir: str | None = None
+) -> DataFrame:
     """List the most decorated players outside the Hall, and how many inductees each outscores.
 
     ``accolade_score`` is the career score without the points for induction.
     """
+    subjects = Subjects(spark, source_dir, warehouse_dir)
     score, is_inducted = F.col("accolade_score"), F.col("inducted_to_hof")
-    scored = distinct_players(Staging(spark, source_dir)).select(
+    scored = subjects.players().select(
         "player_id",
         "player_name",
         "inducted_to_hof",

@@ -56,13 +56,18 @@ def coach_performance(staged: Staging, weights: Weights = COACH_WEIGHTS) -> Data
     return _scored(listed, weights)
 
 
-def distinct_coaches(staged: Staging) -> DataFrame:
-    """One mart row per coach: the highest score, then the smallest name."""
+def distinct_coaches(staged: Staging, weights: Weights = COACH_WEIGHTS) -> DataFrame:
+    """One mart row per coach, without building the rows that further inductions would add."""
     inducted = _inductions(staged).groupBy("coach_id", "inducted_to_hof")
     first_inductions = inducted.agg(F.min("induction_year").alias("induction_year"))
     careers = _careers(staged).join(first_inductions, "coach_id", "left")
-    rows = _scored(attach_all(careers, [_names(staged)], ["coach_id"]), COACH_WEIGHTS)
-    return top_k(rows, ["coach_id"], [F.desc("coach_score"), "coach_name"], 1).drop("place")
+    return best_rows(_scored(attach_all(careers, [_names(staged)], ["coach_id"]), weights))
+
+
+def best_rows(mart: DataFrame) -> DataFrame:
+    """Each coach's row with the highest score, then the smallest name and first induction."""
+    order = [F.desc("coach_score"), "coach_name", F.asc_nulls_last("induction_year")]
+    return top_k(mart, ["coach_id"], order, 1).drop("place")
 
 
 def appearance_counts() -> list[Column]:

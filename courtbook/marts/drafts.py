@@ -82,6 +82,16 @@ def drafted_players(staged: Staging, *entry_columns: str) -> DataFrame:
     return _scored(staged.picks(*entry_columns).join(people, "player_id", "left"), PLAYER_WEIGHTS)
 
 
+def players_of_mart(mart: DataFrame, accolades: DataFrame, *entry_columns: str) -> DataFrame:
+    """What ``drafted_players`` gives, from the stored marts and with the scores that they hold."""
+    shown = ("draft_year", "draft_decade", *entry_columns, *_ACCOLADE_COLUMNS, "draft_pick_score")
+    # Each of a player's n biographies fills n rows.
+    players = mart.groupBy("player_id", *shown).agg(*_name_summary(F.sqrt(F.count("*"))))
+    others = [F.max(name).alias(name) for name in COUNTERS if name not in _ACCOLADE_COLUMNS]
+    counters = accolades.groupBy("player_id").agg(*others)
+    return players.join(counters, "player_id", "left").fillna(NO_HONOURS)
+
+
 def score_summary() -> list[Column]:
     """Aggregates over drafted players: their number, and their total and average score."""
     size, total = F.count("*"), F.sum("draft_pick_score")
@@ -101,7 +111,7 @@ def notable_names(players: DataFrame, cohort: Sequence[str], name: str) -> DataF
     return leaders.groupBy(*cohort).agg(F.array_join(names, ", ").alias(name))
 
 
-def _name_summary() -> list[Column]:
+def _name_summary(rows_per_biography: Column | int = 1) -> list[Column]:
     """Aggregates over one id's biographies.
 
     ``leading_names`` starts with the names on the player's first three mart rows. With n
@@ -109,10 +119,11 @@ def _name_summary() -> list[Column]:
     where it is the largest.
     """
     name = full_name()
-    smallest = F.array_repeat(F.min(name), F.least(F.count("*"), F.lit(_NOTABLE_ROWS)).cast("int"))
+    count, named = F.count("*") / rows_per_biography, F.count(name) / rows_per_biography
+    smallest = F.array_repeat(F.min(name), F.least(count, F.lit(_NOTABLE_ROWS)).cast("int"))
     leading = (
-        F.when(F.count(name) > 1, F.array_append(smallest, F.max(name)))
-        .when(F.count(name) == 1, smallest)
+        F.when(named > 1, F.array_append(smallest, F.max(name)))
+        .when(named == 1, smallest)
         .otherwise(F.array())
     )
     return [F.min(name).alias("player_name"), leading.alias("leading_names")]

@@ -47,7 +47,7 @@ def distinct_players(staged: Staging) -> DataFrame:
 
 def decorated_players(staged: Staging) -> DataFrame:
     """The mart's players with an award or an all-star game, one row each. Drafts are not read."""
-    return honours(staged).where(_is_decorated()).join(staged.known_ids, "player_id", "semi")
+    return honours(staged).where(is_decorated()).join(staged.known_ids, "player_id", "semi")
 
 
 def biographies(staged: Staging) -> DataFrame:
@@ -111,7 +111,7 @@ def _accolades(staged: Staging) -> DataFrame:
     return union_all([awards, games.withColumnRenamed("season_year", "all_star_year")])
 
 
-def _is_decorated() -> Column:
+def is_decorated() -> Column:
     return F.col("total_awards") + F.col("all_star_appearances") > 0
 
 
@@ -119,5 +119,5 @@ def _careers(staged: Staging) -> DataFrame:
     """Honours and draft entry of each id that belongs in the mart. An induction is not enough."""
     picks = staged.picks("draft_overall_pick", "team_id", "drafted_from")
     careers = honours(staged).join(picks.withColumn("drafted", F.lit(True)), "player_id", "full")
-    qualified = careers.where(_is_decorated() | F.col("drafted")).drop("drafted")
+    qualified = careers.where(is_decorated() | F.col("drafted")).drop("drafted")
     return qualified.fillna(NO_HONOURS)
