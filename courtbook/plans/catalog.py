@@ -18,7 +18,7 @@ from courtbook.identity import audits, lineage, name_matching, people, team_code
 from courtbook.incremental import coach_careers as stored_careers
 from courtbook.incremental import playoff_years
 from courtbook.marts import jobs as marts
-from courtbook.plans import build, maintenance, query
+from courtbook.plans import build, maintenance, publishing, query
 from courtbook.quality import fan_out, findings, season_audits, source_audits
 from courtbook.sources import csv_files
 from courtbook.staging import jobs as staging
@@ -31,6 +31,7 @@ JOBS_BY_TOPIC = {
         build.build_warehouse,
         build.data_test_report,
         query.query_warehouse,
+        publishing.publish_catalog,
         maintenance.compare_warehouses,
         maintenance.compact_table,
         maintenance.list_unused_folders,
