@@ -16,8 +16,8 @@ from courtbook.llm.rows import packed, stored, unpacked
 from courtbook.operators.joins import lookup
 from courtbook.runtime.scratch import release
 
-# An epoch's order is cut into 2 ** 12 slices, of which only one needs sorting.
-_SLICE_BITS = 12
+# The end of a prefix is narrowed down by this many leading bits of the draws in turn.
+_SLICE_BITS = (7, 14)
 
 
 @dataclass(frozen=True)
@@ -130,11 +130,14 @@ def _share_among_siblings(nodes: DataFrame) -> DataFrame:
 def _last_draws(rows: DataFrame) -> DataFrame:
     """For each leaf, the ``draw`` at which the running total of tokens reaches what is ``wanted``.
 
-    The tokens are first summed by slices of the order, so that no task sorts a whole leaf.
+    The tokens are first summed by ever finer slices of the order, so that no task sorts a leaf.
     """
-    sliced = rows.withColumn("slice", F.shiftright("draw", 64 - _SLICE_BITS))
-    last_slices = _where_total_is_reached(sliced, "slice")
-    inside = lookup(sliced.drop("wanted"), last_slices, ["path", "slice"], "inner")
+    inside = rows
+    for bits in _SLICE_BITS:
+        own_slice = F.shiftright("draw", 64 - bits)
+        last_slices = stored(_where_total_is_reached(inside.withColumn("slice", own_slice), "slice"))
+        sliced = rows.drop("wanted").withColumn("slice", own_slice)
+        inside = lookup(sliced, last_slices, ["path", "slice"], "inner")
     return _where_total_is_reached(inside, "draw").select("path", F.col("draw").alias("last_draw"))
 
 
