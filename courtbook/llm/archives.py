@@ -72,7 +72,8 @@ def write_archives(
     )
     record_id = _record_id(F.col("page_id"), F.col("url"), F.coalesce("copy", F.lit(0)))
     stamp = (date or datetime.now()).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
-    _write(records.withColumn("record_id", record_id), folder, stamp, content_type, records_per_file)
+    identified = records.withColumn("record_id", record_id)
+    _write(identified, folder, stamp, content_type, records_per_file)
     release(headers, revisiting)
 
 
@@ -100,7 +101,7 @@ def read_archives(spark: SparkSession, folder: str, with_payload: bool = True) -
 
 
 def resolve_revisits(records: DataFrame) -> DataFrame:
-    """Join each revisit to the response with its payload digest, and add that page as ``refers_to``.
+    """Join each revisit to the response with its payload digest, whose page it ``refers_to``.
 
     The revisit gets the response's ``payload_bytes`` and, if the records have one, its ``payload``.
     Of several such responses the one with the largest page id counts, and without any all three
@@ -120,9 +121,11 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
 
 
 def _revisiting(headers: DataFrame) -> DataFrame:
-    """The headers whose copies, from ``first_copy`` on, revisit the ``original`` of their digest."""
+    """The headers whose copies, from ``first_copy`` on, revisit their digest's ``original``."""
     own = F.struct("page_id", "url")
-    payloads = headers.groupBy("digest").agg(F.max(own).alias("original"), F.sum("count").alias("n"))
+    payloads = headers.groupBy("digest").agg(
+        F.max(own).alias("original"), F.sum("count").alias("n")
+    )
     shared = lookup(headers, payloads.where(F.col("n") > 1).drop("n"), ["digest"], "inner")
     numbered = shared.withColumn("first_copy", own.eqNullSafe(F.col("original")).cast("long"))
     return numbered.where(F.col("first_copy") < F.col("count"))

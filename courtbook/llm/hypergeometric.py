@@ -46,11 +46,10 @@ def multivariate_hypergeometric(colours: Column, draws: Column, seed: Column) ->
         return F.struct(drawn.alias("drawn"), in_urn.alias("in_urn"), to_draw.alias("to_draw"))
 
     def draw_colour(before: Column, balls: Column) -> Column:
-        others = before["in_urn"] - balls
-        own_seed = F.xxhash64(seed, F.size(before["drawn"]))
+        drawn, others, to_draw = before["drawn"], before["in_urn"] - balls, before["to_draw"]
         return bind(
-            hypergeometric(balls, others, before["to_draw"], own_seed),
-            lambda own: state(F.array_append(before["drawn"], own), others, before["to_draw"] - own),
+            hypergeometric(balls, others, to_draw, F.xxhash64(seed, F.size(drawn))),
+            lambda own: state(F.array_append(drawn, own), others, to_draw - own),
         )
 
     start = state(F.array().cast("array<long>"), total(colours), draws.cast("long"))

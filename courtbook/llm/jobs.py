@@ -86,8 +86,9 @@ def learn_languages(docs: DataFrame) -> LanguageModel:
 
 
 def benchmark_leaks(spark: SparkSession, corpus_dir: str, threshold: float = 0.8) -> DataFrame:
-    """Tell for every document which benchmark items it contains, lest a model train on its tests."""
-    docs, items = (read_corpus_table(spark, corpus_dir, name) for name in ("documents", "benchmark"))
+    """Tell which benchmark items each document contains, lest a model train on its tests."""
+    docs = read_corpus_table(spark, corpus_dir, "documents")
+    items = read_corpus_table(spark, corpus_dir, "benchmark")
     marked = mark_contamination(docs.select("doc_id", "text"), items, threshold=threshold)
     return marked.select("doc_id", "contaminated", "containment", "leaks")
 
@@ -151,7 +152,9 @@ def source_mix(spark: SparkSession, corpus_dir: str, recipe: Mapping | None = No
 def boilerplate_lines(spark: SparkSession, corpus_dir: str, max_ratio: float = 0.1) -> DataFrame:
     """Give every page its visible text, without the lines that its site repeats on many pages."""
     pages = read_corpus_table(spark, corpus_dir, "pages")
-    texts = pages.select("page_id", host_of("url").alias("host"), visible_text("html").alias("text"))
+    texts = pages.select(
+        "page_id", host_of("url").alias("host"), visible_text("html").alias("text")
+    )
     return drop_boilerplate_lines(stored(texts), F.col("host"), max_ratio)
 
 

@@ -1,4 +1,4 @@
-"""Mixing a corpus to target weights, by budgeting tokens down a tree such as domain, language, source.
+"""Mixing to target weights, by budgeting tokens down a tree such as domain, language, source.
 
 A node shares its budget among its children by their weights. What a child cannot supply goes to its
 siblings, and only what all of them together cannot supply goes to the siblings of their parent. A
@@ -135,9 +135,9 @@ def _last_draws(rows: DataFrame) -> DataFrame:
     inside = rows
     for bits in _SLICE_BITS:
         own_slice = F.shiftright("draw", 64 - bits)
-        last_slices = stored(_where_total_is_reached(inside.withColumn("slice", own_slice), "slice"))
+        last_slices = _where_total_is_reached(inside.withColumn("slice", own_slice), "slice")
         sliced = rows.drop("wanted").withColumn("slice", own_slice)
-        inside = lookup(sliced, last_slices, ["path", "slice"], "inner")
+        inside = lookup(sliced, stored(last_slices), ["path", "slice"], "inner")
     return _where_total_is_reached(inside, "draw").select("path", F.col("draw").alias("last_draw"))
 
 

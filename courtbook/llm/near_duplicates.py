@@ -30,7 +30,9 @@ from courtbook.operators.joins import lookup
 from courtbook.operators.ranking import top_k
 from courtbook.runtime.scratch import release
 
-_SKETCH = "key binary, weight double, shared double, rarity double, vector binary, bands array<long>"
+_SKETCH = (
+    "key binary, weight double, shared double, rarity double, vector binary, bands array<long>"
+)
 _TILE_ROWS = 1024
 # Sums of weights are rounded, which must not cost a pair that lies exactly on the threshold.
 _SLACK = 1e-9
@@ -215,7 +217,7 @@ def _with_label(rows: DataFrame, labels: DataFrame) -> DataFrame:
 def _unsettled_prefixes(
     spokes: DataFrame, labels: DataFrame, sketches: DataFrame, similarity: Similarity
 ) -> DataFrame:
-    """The rarest shingles of the texts that share a bucket with an uncompared text of another class.
+    """The rarest shingles of the texts in buckets whose members are still in several classes.
 
     With all shingles ordered from rare to common, ``rest`` is a text's weight from a given one on.
     It bounds the overlap of two texts for which that shingle is the first in common.

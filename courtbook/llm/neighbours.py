@@ -50,7 +50,7 @@ class Index:
 def nearest_neighbours(
     rows: DataFrame, is_query: Column, k: int = 10, index: Index = Index()
 ) -> DataFrame:
-    """For each row that ``is_query``, the ``k`` nearest other rows found, or all if there are fewer.
+    """For each row that ``is_query``, the ``k`` nearest other rows found, or all if fewer.
 
     Rows have a ``vec_id`` and an ``embedding``. The result has ``query_id``, ``rank`` from 1,
     ``vec_id`` and the exact distance in double precision as ``score``. Ties go to the smaller id.
@@ -72,7 +72,8 @@ def nearest_neighbours(
     tables = CrossPolytopeTables.fit(sample, index.tables, bits, index.seed)
     filed = stored(_with_buckets(comparable, tables))
     queries = filed.where("is_query").drop("buckets")
-    probes = _tune_probes(filed, _sample(queries, index.sample_queries, index.seed), tables, k, index)
+    trial_queries = _sample(queries, index.sample_queries, index.seed)
+    probes = _tune_probes(filed, trial_queries, tables, k, index)
     cells = math.ceil(commonest["ids"] * index.tables / _CELL_ROWS)
     cells = max(cells, shuffle_partitions(rows.sparkSession))
 
@@ -113,7 +114,8 @@ def _with_buckets(points: DataFrame, tables: CrossPolytopeTables, probes: int =
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         step = math.ceil(_TILE_ROWS / probes)
-        for part in (batch[at : at + step] for batch in batches for at in range(0, len(batch), step)):
+        parts = (batch[at : at + step] for batch in batches for at in range(0, len(batch), step))
+        for part in parts:
             vectors = _vectors(part)
             found = tables.probes(vectors, probes) if probes > 1 else tables.buckets(vectors)
             lists = pa.FixedSizeListArray.from_arrays(found.ravel(), found[0].size)
@@ -153,7 +155,7 @@ def _tune_probes(
 
 
 def _search(filed: DataFrame, queries: DataFrame, k: int, cells: int) -> DataFrame:
-    """Rank the rows in each query's buckets. A cell is a group of tiles that is searched at once."""
+    """Rank the rows in each query's buckets. A cell is a group of tiles searched at once."""
 
     def search_cell(probes: pa.Table, entries: pa.Table) -> pa.Table:
         matches = [_best(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0), k)]
@@ -164,7 +166,8 @@ def _search(filed: DataFrame, queries: DataFrame, k: int, cells: int) -> DataFra
         return pa.Table.from_batches([_best(*columns, k)])
 
     sides = (
-        side.select("id", "vector", F.explode("buckets").alias("bucket")) for side in (queries, filed)
+        side.select("id", "vector", F.explode("buckets").alias("bucket"))
+        for side in (queries, filed)
     )
     tile = F.xxhash64("bucket", *TILE)
     cell = F.pmod(tile, F.lit(cells))
@@ -212,7 +215,7 @@ def _best(query_ids: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) ->
     order = order[np.lexsort((scores[order], query_ids[order]))]
     _, place = enumerate_groups(np.unique(query_ids[order], return_counts=True)[1])
     kept = order[place < k]
-    return pa.record_batch({"query_id": query_ids[kept], "vec_id": ids[kept], "score": scores[kept]})
+    return pa.record_batch({"query_id": query_ids, "vec_id": ids, "score": scores}).take(kept)
 
 
 def _ranked(matches: DataFrame, k: int) -> DataFrame:

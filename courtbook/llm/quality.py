@@ -54,7 +54,7 @@ class OrdinalModel(NamedTuple):
 def fit_quality_model(
     docs: DataFrame, ratings: DataFrame, fitting: Fitting = Fitting()
 ) -> OrdinalModel:
-    """Learn the numeric ``grade`` of ``ratings`` from the ``text`` of ``docs``, joined by ``doc_id``.
+    """Learn the numeric ``grade`` of ``ratings`` from the ``text`` of ``docs``, by ``doc_id``.
 
     A seeded sample of at most ``max_examples`` ratings is used, each with its whole text. Ratings
     without an id, a grade or a document are passed over. A repeated rating counts once, differing
@@ -126,7 +126,8 @@ def fit_ordinal(features: SparseRows, ratings: np.ndarray, fitting: Fitting) ->
         at_scores = -(at_lower + at_upper)
         return features.transposed_times(at_scores) + fitting.ridge * weights, at_spacing
 
-    minimise([weights, spacing], gradients, fitting.steps, fitting.learning_rate, [fitting.lasso, 0])
+    lasso = [fitting.lasso, 0]
+    minimise([weights, spacing], gradients, fitting.steps, fitting.learning_rate, lasso)
     all_weights[is_used] = weights
     return OrdinalModel(grades, thresholds(), all_weights)
 

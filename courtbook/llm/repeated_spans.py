@@ -187,4 +187,5 @@ def _cut(texts: pa.Array, spans: pa.Array) -> pa.StructArray:
         remainders.append(b"".join(pieces))
     is_null = texts.is_null().to_numpy(zero_copy_only=False)
     text = pa.array(remainders, pa.binary(), mask=is_null).view(pa.string())
-    return pa.StructArray.from_arrays([text, words.counts, removed], ["text", "n_words", "n_removed"])
+    fields = {"text": text, "n_words": words.counts, "n_removed": removed}
+    return pa.record_batch(fields).to_struct_array()

@@ -111,4 +111,5 @@ def _running_totals(matrix: DataFrame) -> DataFrame:
 
 
 def _broadcast_if_small(table: DataFrame, rows: int, array_bytes: int = 0) -> DataFrame:
-    return F.broadcast(table) if rows * (_BYTES_PER_ROW + array_bytes) <= _BROADCAST_BYTES else table
+    size = rows * (_BYTES_PER_ROW + array_bytes)
+    return F.broadcast(table) if size <= _BROADCAST_BYTES else table

@@ -15,7 +15,7 @@ _NO_URL = "about:blank"
 
 
 def format_record(capture: Mapping, date: str, content_type: str) -> bytes:
-    """A compressed record with fresh headers: a revisit if ``original_id`` is set, else a response."""
+    """A compressed record with fresh headers. It is a revisit if ``original_id`` is set."""
     is_revisit = capture["original_id"] is not None
     head = _HTTP_HEAD.format(content_type, capture["payload_bytes"]).encode()
     block = head if is_revisit else head + capture["payload"]
@@ -43,7 +43,7 @@ def format_record(capture: Mapping, date: str, content_type: str) -> bytes:
 
 
 def parse_archive(content: bytes) -> Iterator[dict]:
-    """The responses and revisits of an archive, compressed or not. Other records are passed over."""
+    """The responses and revisits of an archive, compressed or not. Other records are skipped."""
     for headers, block in _records(content):
         record_type = headers.get("warc-type")
         if record_type not in ("response", "revisit"):

@@ -19,16 +19,16 @@ SYLLABLES = {
 }
 
 
-def frame(spark: SparkSession, rows: Sequence[tuple], schema: str, partitions: int = 2) -> DataFrame:
+def frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
     record = StructType.fromDDL(schema)
     named = [dict(zip(record.names, row, strict=True)) for row in rows]
     table = pa.Table.from_pylist(named, to_arrow_schema(record))
-    return spark.createDataFrame(table, record).coalesce(partitions)
+    return spark.createDataFrame(table, record).coalesce(2)
 
 
 def invented_words(seed: int, count: int, language: str = "aa") -> list[str]:
-    chance = random.Random(seed)
-    return ["".join(chance.choices(SYLLABLES[language], k=chance.randint(1, 6))) for _ in range(count)]
+    chance, syllables = random.Random(seed), SYLLABLES[language]
+    return ["".join(chance.choices(syllables, k=chance.randint(1, 6))) for _ in range(count)]
 
 
 def prose(seed: int, count: int, language: str = "aa") -> str:

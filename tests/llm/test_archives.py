@@ -40,7 +40,8 @@ def test_payloads_survive_the_round_trip_and_are_stored_once(spark, tmp_path):
     restored = values(resolve_revisits(read_archives(spark, str(folder))), "page_id payload")
     assert restored == sorted((at, payload or b"") for at, _, payload in rows + rows[19:20])
     records = [member for member in members_of(folder) if member]
-    heads = [dict(re.findall(r"\n(.+?): (.*)\r", record[:700].decode("latin-1"))) for record in records]
+    beginnings = [record[:700].decode("latin-1") for record in records]
+    heads = [dict(re.findall(r"\n(.+?): (.*)\r", beginning)) for beginning in beginnings]
     responses = {head["WARC-Record-ID"] for head in heads if head["WARC-Type"] == "response"}
     assert all(record.startswith(b"WARC/1.1\r\n") for record in records)
     assert len({head["WARC-Record-ID"] for head in heads}) == 23 and len(responses) == 4
@@ -60,7 +61,8 @@ def test_small_payloads_stay_responses_until_the_archives_are_rewritten(spark, t
 
 @pytest.mark.parametrize("size", [40, 0])
 def test_the_job_matches_its_definition(spark, corpus, size):
-    rows = [(None, None, "é1"), (-1, "", None), (-2, "u", ""), (None, "u", "own"), *[(99, "u", "é2")] * 3]
+    rows = [(None, None, "é1"), (-1, "", None), (-2, "u", ""), (None, "u", "own")]
+    rows += [(99, "u", "é2")] * 3
     rows += [(at, f"http://a.example/{at}", f"é{min(at, 9)}") for at in range(30)]
     pages = frame(spark, rows[:size], "page_id long, url string, html string")
     expected = run_sql(WEB_ARCHIVES_SQL, pages=pages.toArrow())

@@ -23,7 +23,9 @@ def test_dropped_lines_are_those_that_brute_force_finds(spark):
     pages += [pages[0], (900, "hot", None), (901, "hot", ""), *[(902, "long", very_long)] * 2]
     totals = Counter(site for _, site, _ in pages)
     counts = Counter(
-        (site, line) for _, site, text in pages for line in set(map(str.strip, (text or "").split("\n")))
+        (site, line)
+        for _, site, text in pages
+        for line in set(map(str.strip, (text or "").split("\n")))
     )
 
     def stays(site, line):
@@ -35,7 +37,8 @@ def test_dropped_lines_are_those_that_brute_force_finds(spark):
     for page_id, site, text in pages:
         lines = text.split("\n") if text else []
         kept = [line for line in lines if stays(site, line)]
-        expected.append((page_id, site, text and "\n".join(kept), len(lines), len(lines) - len(kept)))
+        removed = len(lines) - len(kept)
+        expected.append((page_id, site, text and "\n".join(kept), len(lines), removed))
     assert Counter(values(cleaned)) == Counter(expected)
     assert "Python" not in plan_of(cleaned)
 
@@ -60,7 +63,7 @@ def test_hosts_and_visible_text(spark):
         None: None,
     }
     texts = {
-        '<P>One <b>bold</b><br/> &amp;lt; 2 < 3 </p><script>a="</p>"</script>': "One bold\n&lt; 2 < 3",
+        '<P>A <b>bold</b><br/> &amp;lt; 2 < 3 </p><script>a="</p>"</script>': "A bold\n&lt; 2 < 3",
         "<!-- <p>hidden</p> --><li>a</li>\r\n<li>b<style>never closed": "a\nb",
         "": "",
         None: None,

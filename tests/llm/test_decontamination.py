@@ -17,8 +17,8 @@ ITEMS = [
 ]
 DOCS = [
     *[
-        (100 * edits + number, f"{prose(500 + number, 60 * number)} {edited(text, edits, edits)} end")
-        for number, text in ITEMS[:24]
+        (100 * edits + item, f"{prose(500 + item, 60 * item)} {edited(text, edits, edits)} end")
+        for item, text in ITEMS[:24]
         for edits in range(4)
     ],
     (1000, f"{prose(700, 60_000)}\n{ITEMS[0][1].upper().replace(' ', ',  ')} {prose(701, 9)}"),

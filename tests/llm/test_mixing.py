@@ -36,7 +36,8 @@ def test_each_leaf_reads_a_prefix_of_its_seeded_epochs(spark):
     levels = [Level(F.col("lang")), Level(F.col("source"), {"hot": 2})]
     mixed = mix_to_weights(docs.repartition(5), levels, budget=12_600, max_epochs=2, seed=3)
 
-    draws = [F.xxhash64(F.lit(3), F.lit(at).cast("long"), F.xxhash64("doc_id", "text")) for at in (0, 1)]
+    identity = F.xxhash64("doc_id", "text")
+    draws = [F.xxhash64(F.lit(3), F.lit(epoch).cast("long"), identity) for epoch in (0, 1)]
     readings = defaultdict(list)
     for row in docs.select("*", F.posexplode(F.array(*draws))).collect():
         readings[row.source].append((row.pos, row.col, row.doc_id, len(row.text.split())))

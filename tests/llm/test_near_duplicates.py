@@ -17,7 +17,8 @@ from tests.support.comparison import values
 
 LONG = prose(1, 30_000)
 ODD_ROWS = [
-    *[(900, None), (901, None), (902, ""), (903, ""), (904, "?!"), (905, "Hi you"), (906, "hi, YOU")],
+    *[(900, None), (901, None), (902, ""), (903, ""), (904, "?!")],
+    *[(905, "Hi you"), (906, "hi, YOU")],
     *[(907, LONG), (908, edited(LONG, 0, 100)), (909, prose(2, 80)), (909, prose(2, 80))],
     *[(None, prose(2, 80)), (909, prose(2, 79)), (None, prose(3, 80))],
 ]

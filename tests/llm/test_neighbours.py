@@ -50,7 +50,8 @@ def test_recall_is_high_and_scores_are_exact(spark, shape):
 
 
 def test_odd_rows_take_no_part_and_every_query_gets_all_it_can(spark):
-    usable = [(0, [1.0, 0.0]), (3, [1.0, 3.0]), (2, [1.0, -3.0]), (2, [9.0, 9.0]), (4, [-99.0, 0.0])]
+    usable = [(0, [1.0, 0.0]), (3, [1.0, 3.0]), (2, [1.0, -3.0])]
+    usable += [(2, [9.0, 9.0]), (4, [-99.0, 0.0])]
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, np.nan], [np.inf, 1.0], [1.0, 2.0, 3.0]]
     rows = [*usable, usable[0], (None, [1.0, 0.0]), *[(100, vector) for vector in unusable]]
     points = frame(spark, rows, VECTORS).withColumns({"id": F.lit("own"), "vector": F.lit(1)})

@@ -11,7 +11,9 @@ from tests.support.comparison import values
 
 ITEMS = "item_id long, text string"
 ITEM = prose(999, 30)
-CLEAN = [(at, prose(at, 200, lang), lang, f"src{at % 7}") for at, lang in enumerate(["aa", "bb"] * 50)]
+CLEAN = [
+    (at, prose(at, 200, lang), lang, f"src{at % 7}") for at, lang in enumerate(["aa", "bb"] * 50)
+]
 PLANTED = [
     *[(200, None, "aa", "src0"), (201, "", None, None), (202, "1 2 3", "bb", "src1")],
     *[CLEAN[0], (203, *CLEAN[1][1:]), (204, edited(CLEAN[2][1], 0, 1), None, None)],
@@ -21,7 +23,7 @@ PLANTED = [
 
 
 def test_every_stage_removes_its_own_cases_and_nothing_else(spark, corpus):
-    clashing = {name: F.lit("own") for name in ("row", "key", "score", "epoch", "n_tokens", "document")}
+    clashing = dict.fromkeys(["row", "key", "score", "epoch", "n_tokens", "document"], F.lit("own"))
     docs = frame(spark, CLEAN + PLANTED, DOCUMENTS).withColumns(clashing)
     folder = corpus(benchmark=frame(spark, [(1, ITEM)], ITEMS))
     results = {"input": docs}

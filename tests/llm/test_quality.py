@@ -35,7 +35,8 @@ def test_unlabelled_documents_are_graded_like_the_labelled(spark, corpus):
     docs = frame(spark, [(at, text_of(at)) for at in range(900)], TEXTS)
     flags = [(at, int(at % 5 != 1), int(at % 5 == 0)) for at in range(600)]
     labels = frame(spark, flags, "doc_id long, quality int, toxic int")
-    unseen = jobs.quality_grades(spark, corpus(documents=docs, labels=labels)).where("doc_id >= 600")
+    graded = jobs.quality_grades(spark, corpus(documents=docs, labels=labels))
+    unseen = graded.where("doc_id >= 600")
     ids, expected_grade, selected = np.array(values(unseen, "doc_id expected_grade selected")).T
     assert np.mean(expected_grade.round() == np.minimum(ids % 5, 2)) > 0.95
     assert np.mean(selected == (ids % 5 >= 2)) > 0.98

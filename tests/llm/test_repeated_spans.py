@@ -24,7 +24,9 @@ def branching_texts():
 
 def assert_like_brute_force(spark, texts, window, blocking):
     split = [(text or "").split() for text in texts]
-    windows = [[tuple(own[at : at + window]) for at in range(len(own) - window + 1)] for own in split]
+    windows = [
+        [tuple(own[at : at + window]) for at in range(len(own) - window + 1)] for own in split
+    ]
     counts = Counter(passage for own in windows for passage in own)
     docs = frame(spark, list(enumerate(texts)), TEXTS)
     rows = remove_repeated_spans(docs, window, blocking).collect()
@@ -57,14 +59,17 @@ def test_edges_that_only_seem_repeated_are_refuted(spark):
 def test_the_job_matches_its_definition(spark, corpus):
     passage, long = prose(0, 35), prose(1, 8000)
     docs = [
-        *[(seed, f"{prose(10 + seed, seed)}\t{passage}\r\n{prose(50 + seed, 9)}") for seed in range(9)],
-        *[(20, long), (21, edited(long, 0, 60)), (22, f"{prose(2, 34)} a"), (23, f"{prose(2, 34)} b")],
+        *[(at, f"{prose(10 + at, at)}\t{passage}\r\n{prose(50 + at, 9)}") for at in range(9)],
+        *[(20, long), (21, edited(long, 0, 60))],
+        *[(22, f"{prose(2, 34)} a"), (23, f"{prose(2, 34)} b")],
         *[(24, prose(3, 40)), (24, prose(3, 40)), (None, prose(4, 50)), (25, None), (26, "")],
-        *[(27, passage.replace(" ", "\xa0")), (28, passage.upper()), (29, passage.replace(" ", "\v"))],
+        *[(27, passage.replace(" ", "\xa0")), (28, passage.upper())],
+        (29, passage.replace(" ", "\v")),
     ]
     documents = frame(spark, docs, TEXTS)
     expected = run_sql(REPEATED_SPANS_SQL, documents=documents.toArrow())
-    assert Counter(values(jobs.repeated_spans(spark, corpus(documents=documents)))) == Counter(expected)
+    found = jobs.repeated_spans(spark, corpus(documents=documents))
+    assert Counter(values(found)) == Counter(expected)
 
 
 def test_what_is_left_keeps_its_white_space_and_its_other_columns(spark):

@@ -56,7 +56,8 @@ def test_shards_are_exact_gapless_well_mixed_and_repeatable(spark):
 
 
 def test_identical_and_null_rows_get_slots_of_their_own(spark):
-    rows = frame(spark, [(None, None, None)] * 5 + [("a", 1, 2)] * 5, "shard string, ticket int, row int")
+    copies = [(None, None, None)] * 5 + [("a", 1, 2)] * 5
+    rows = frame(spark, copies, "shard string, ticket int, row int")
     sharded = shuffle_into_shards(rows, 3)
     assert sharded.columns == ["shard", "ticket", "row", "slot"]
     assert values(sharded, "shard slot") == sorted((at % 3, at // 3) for at in range(10))
