@@ -1,9 +1,9 @@
 """Outer joins to tables that may repeat a key any number of times.
 
 Adaptive execution is no help here. It cannot split the optional side of an outer join, and it goes
-by the size of the inputs, whereas n and m rows of one key give n * m. So keys are counted first. The
-rows of a crowded key are salted: each table's rows are dealt into pieces, and every combination of
-pieces is joined on its own. All other rows take ordinary joins and are never stored.
+by the size of the inputs, whereas n and m rows of one key give n * m. So keys are counted first.
+The rows of a crowded key are salted: each table's rows are dealt into pieces, and every combination
+of pieces is joined on its own. All other rows take ordinary joins and are never stored.
 """
 
 from collections.abc import Sequence
@@ -51,7 +51,7 @@ def _crowded_keys(details: Sequence[DataFrame], keys: list[str], piece_rows: int
 def _join_by_pieces(
     rows: DataFrame, details: Sequence[DataFrame], keys: list[str], crowded: DataFrame
 ) -> DataFrame:
-    # Spark pushes a semi join down towards the scans, so that only crowded keys are worked out here.
+    # Spark pushes a semi join towards the scans, so that only crowded keys are worked out here.
     wanted = lookup(rows, crowded, keys, "semi")
     salts = [f"_salt_{axis}" for axis in range(len(details))]
 

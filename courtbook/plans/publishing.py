@@ -16,8 +16,8 @@ MODEL_DESCRIPTIONS = {
     "stage_allstars": "All-star selections under corrected ids, with box scores.",
     "stage_playoffs": "Playoff series by the calendar year in which they were played.",
     "stage_regular_season": "Team seasons with records and box score totals.",
-    "mart_player_accolades": "Honours and draft entry, per biography of a decorated or drafted player.",
-    "mart_draft_performance": "Career scores of drafted players, beside their class and pick number.",
+    "mart_player_accolades": "Honours and draft entries of decorated or drafted players.",
+    "mart_draft_performance": "Career scores of drafted players, beside their class and pick.",
     "mart_coach_performance": "Career records, honours and scores of coaches.",
     "mart_playoff_trends": "Playoff runs by team and year, with the season that led to them.",
 }

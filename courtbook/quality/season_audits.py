@@ -103,7 +103,9 @@ def audit_playoff_records(spark: SparkSession, source_dir: str) -> DataFrame:
         F.sum("playoff_wins").alias("coach_wins"), F.sum("playoff_losses").alias("coach_losses")
     )
     is_claimed = F.expr("team_round_order IS NOT NULL OR coach_wins <> 0 OR coach_losses <> 0")
-    games_agree = F.expr("coach_wins <=> total_series_wins AND coach_losses <=> total_series_losses")
+    games_agree = F.expr(
+        "coach_wins <=> total_series_wins AND coach_losses <=> total_series_losses"
+    )
     finding = (
         F.when(F.isnull("deepest_round_order"), F.when(is_claimed, "no_series"))
         .when(F.isnull("team_rows"), "no_team_row")

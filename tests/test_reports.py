@@ -19,9 +19,13 @@ def test_every_kind_of_disagreement_about_a_playoff_run_is_found(spark, sources)
     finals = [("FINE", "BLANK"), ("ABSENT", "EARLY"), ("ALONE", "OFF"), ("NULL", "TWICE")]
     codes = {"FINE": "F", "BLANK": "", "EARLY": "CF", "ALONE": "F", "OFF": "F", "NULL": None}
     source_dir = sources(
-        playoff_results=rows("tmidwinner tmidloser round w l", *[(*two, "F", 4, 2) for two in finals]),
+        playoff_results=rows(
+            "tmidwinner tmidloser round w l", *[(*teams, "F", 4, 2) for teams in finals]
+        ),
         team_results=rows(
-            "tmid playoff", *codes.items(), ("TWICE", None), ("TWICE", "F"), ("LIAR", "F"), ("OUT", "")
+            "tmid playoff",
+            *codes.items(),
+            *[("TWICE", None), ("TWICE", "F"), ("LIAR", "F"), ("OUT", "")],
         ),
         coaches=rows(
             "coachid tmid post_wins post_losses",
@@ -42,7 +46,8 @@ def test_every_kind_of_disagreement_about_a_playoff_run_is_found(spark, sources)
 
 def test_a_repeated_season_counts_once_towards_expected_wins(spark, sources):
     seasons = [*[("A", 64, 16, 200, 100)] * 2, ("A", 70, 0, 900, 100), ("B", 45, 35, 100, 100)]
-    source_dir = sources(team_results=rows("tmid won lost o_pts d_pts", *seasons, ("C", 1, 1, 0, 5)))
+    seasons.append(("UNRECORDED", 1, 1, 0, 5))
+    source_dir = sources(team_results=rows("tmid won lost o_pts d_pts", *seasons))
     # Twice the points gave four times the wins, so the exponent is 2.
     columns = "games wins exponent expected_wins wins_above_expected source_rows"
     assert values(team_expected_wins(spark, source_dir), columns) == [
@@ -62,8 +67,9 @@ def test_box_scores_are_checked_only_against_the_rules_they_have_figures_for(spa
 
 
 def test_fan_out_is_the_product_of_the_repeats(spark, sources):
+    people = [*[("p", "Al")] * 3, ("c", "Bo"), ("c", "Cy"), *[("x", "Di")] * 2]
     source_dir = sources(
-        bios=rows("bioid firstname", *[("p", "Al")] * 3, ("c", "Bo"), ("c", "Cy"), *[("x", "Di")] * 2),
+        bios=rows("bioid firstname", *people),
         drafts=rows("playerid", "p", "p", None),
         coaches=rows("coachid", "c", "d"),
         hall_of_fame=rows("hofid category", *[("c", "Coach")] * 2, ("c", "Player")),
