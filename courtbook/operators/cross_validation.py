@@ -40,8 +40,8 @@ def cross_validate_logistic(
 ) -> CrossValidation:
     """Predict the boolean ``label`` in each of a few folds with a model fitted on the others.
 
-    Equal examples are counted first and enter the fit as one weighted row, so its many passes run
-    over the distinct examples only.
+    Equal examples are counted first and enter the fit as one weighted row, so its many passes, and
+    those of the evaluation, run over the distinct examples only.
     """
     distinct = examples.groupBy(fold, label, F.array(*features.values()).alias("features")).count()
     counted = materialize(distinct)
@@ -65,40 +65,52 @@ def cross_validate_logistic(
         return held_out, _Model(fitted.intercept, slopes)
 
     models = dict(run_together(examples.sparkSession, [partial(fit, *size) for size in sizes]))
-    by_fold = [
-        F.when(F.col(fold) == held_out, model.probability(features))
-        for held_out, model in models.items()
-    ]
-    probability = F.coalesce(*by_fold, F.lit(None).cast("double"))
-    predictions = examples.withColumn("probability", probability)
+
+    def with_probability(frame: DataFrame, values: Mapping[str, Column]) -> DataFrame:
+        by_fold = [
+            F.when(F.col(fold) == held_out, model.probability(values))
+            for held_out, model in models.items()
+        ]
+        return frame.withColumn("probability", F.coalesce(*by_fold, F.lit(None).cast("double")))
+
+    stored_features = {name: F.col("features")[place] for place, name in enumerate(features)}
     return CrossValidation(
-        predictions,
-        _quality(predictions, label, has_both_classes=0 < positives < rows),
-        _influence(examples, features, list(models.values())),
+        with_probability(examples, features),
+        _quality(with_probability(counted, stored_features), label, 0 < positives < rows),
+        _influence(counted, stored_features, list(models.values())),
     )
 
 
-def _quality(predictions: DataFrame, label: str, has_both_classes: bool) -> dict[str, float | None]:
-    scored = predictions.select("probability", F.col(label).cast("double").alias("label"))
+def _mean(value: Column) -> Column:
+    """Aggregate counted examples to the mean of ``value``."""
+    return F.sum(value * F.col("count")) / F.sum("count")
+
+
+def _quality(counted: DataFrame, label: str, has_both_classes: bool) -> dict[str, float | None]:
+    scored = counted.select("probability", F.col(label).cast("double").alias("label"), "count")
     calibration = scored.agg(
-        F.count("*").cast("double").alias("examples"),
-        F.avg("label").alias("positive_share"),
-        F.avg("probability").alias("mean_probability"),
-        F.avg((F.col("probability") - F.col("label")) ** 2).alias("brier_score"),
+        F.coalesce(F.sum("count"), F.lit(0.0)).alias("examples"),
+        _mean(F.col("label")).alias("positive_share"),
+        _mean(F.col("probability")).alias("mean_probability"),
+        _mean((F.col("probability") - F.col("label")) ** 2).alias("brier_score"),
+    )
+    evaluator = BinaryClassificationEvaluator(
+        rawPredictionCol="probability", weightCol="count", numBins=0
     )
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability", numBins=0)
     area = evaluator.evaluate(scored) if has_both_classes else None
     return {**calibration.first().asDict(), "area_under_roc": area}
 
 
 def _influence(
-    examples: DataFrame, features: Mapping[str, Column], models: list[_Model]
+    counted: DataFrame, features: Mapping[str, Column], models: list[_Model]
 ) -> dict[str, float]:
     """The change in log odds per standard deviation of each feature, averaged over the folds."""
     if not models:
         return {}
-    spreads = examples.agg(*[F.stddev_pop(value).alias(name) for name, value in features.items()])
+    variances = counted.agg(
+        *[(_mean(value**2) - _mean(value) ** 2).alias(name) for name, value in features.items()]
+    )
     return {
-        name: spread * fmean(model.slopes[name] for model in models)
-        for name, spread in spreads.first().asDict().items()
+        name: math.sqrt(max(variance, 0)) * fmean(model.slopes[name] for model in models)
+        for name, variance in variances.first().asDict().items()
     }
