@@ -4,6 +4,8 @@ Biographies are the register of people. Every other mention of a person is match
 of rules, from the safest to the loosest. Most are settled by the first, and meet no other.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ from courtbook.identity.register import build_register, made_id
 from courtbook.operators.joins import lookup
 from courtbook.operators.reshape import union_all
 from courtbook.runtime.scratch import materialize
+from courtbook.runtime.session import run_together
 from courtbook.sources.warehouse import Warehouse
 from courtbook.staging.layer import Staging
 
@@ -54,9 +57,11 @@ def resolve_person_identities(
     playing, at most ``oldest_playing_age``. The biographies are stored in ``person_register``.
     """
     staged = Staging(spark, source_dir)
-    stored = Warehouse(spark, warehouse_dir).table(_REGISTER_TABLE)
-    register = stored.replace(build_register(staged.raw("bios")))
-    filed = gather_mentions(staged, MENTIONING_TABLES, youngest_age, oldest_playing_age)
+    steps = [
+        partial(_stored_register, staged, warehouse_dir, rebuild=True),
+        partial(gather_mentions, staged, MENTIONING_TABLES, youngest_age, oldest_playing_age),
+    ]
+    register, filed = run_together(spark, steps)
     mentions = _identify(filed, register)
     biographies = register.groupBy("source_id", "first_name", "last_name", "person_id").agg(
         F.lit("bios").alias("source_table"),
@@ -84,11 +89,11 @@ def propose_composite_corrections(
     The register that ``resolve_person_identities`` last stored is used, or else built first.
     """
     staged = Staging(spark, source_dir)
-    stored = Warehouse(spark, warehouse_dir).table(_REGISTER_TABLE)
-    if not stored.exists():
-        stored.replace(build_register(staged.raw("bios")))
-    register = stored.read()
-    filed = gather_mentions(staged, ["all_star_data"], youngest_age, oldest_playing_age)
+    steps = [
+        partial(_stored_register, staged, warehouse_dir, rebuild=False),
+        partial(gather_mentions, staged, ["all_star_data"], youngest_age, oldest_playing_age),
+    ]
+    register, filed = run_together(spark, steps)
     mentions = _identify(filed, register)
     is_known = ~F.col("matched_by").isin("ambiguous", "new_id", "unidentified")
     is_certain = F.bool_and(is_known) & (F.min("person_id") == F.max("person_id"))
@@ -109,6 +114,13 @@ def propose_composite_corrections(
     )
 
 
+def _stored_register(staged: Staging, warehouse_dir: str | None, rebuild: bool) -> DataFrame:
+    table = Warehouse(staged.spark, warehouse_dir).table(_REGISTER_TABLE)
+    if rebuild or not table.exists():
+        return table.replace(build_register(staged.raw("bios")))
+    return table.read()
+
+
 def _identify(mentions: DataFrame, register: DataFrame) -> DataFrame:
     """The mentions with their ``person_id`` and ``matched_by``."""
     has_id = F.isnotnull("player_id")

@@ -13,27 +13,23 @@ from courtbook.runtime.scratch import materialize
 def build_register(bios: DataFrame) -> DataFrame:
     """Every raw biography with its match keys and its ``person_id``."""
     own_id = null_if_empty(F.col("bioid"))
-    filed = bios.withColumns(
-        {
-            "player_id": F.coalesce(own_id, made_id("firstname", "lastname", "birthdate")),
-            "last_key": match_key("lastname"),
-            "born": parse_slash_date(F.col("birthdate")),
-        }
-    )
-    keyed = _with_bearers(filed)
-    register = keyed.select(
-        F.col("bioid").alias("source_id"),
-        F.col("firstname").alias("first_name"),
-        F.col("lastname").alias("last_name"),
-        "player_id",
-        "bearer_id",
+    listed = {
+        "source_id": F.col("bioid"),
+        "first_name": F.col("firstname"),
+        "last_name": F.col("lastname"),
+        "player_id": F.coalesce(own_id, made_id("firstname", "lastname", "birthdate")),
+        "first_keys": _first_keys(),
+        "last_key": match_key("lastname"),
+    }
+    keyed = bios.withColumns({**listed, "born": parse_slash_date(F.col("birthdate"))})
+    profiles = keyed.select(*listed, "born", "college", "birthcity", "height", "weight")
+    bearers = _with_bearers(materialize(profiles))
+    return lookup(bearers, _second_ids(bearers), ["bearer_id"]).select(
+        *listed,
         match_key("player_id").alias("id_key"),
-        _first_keys().alias("first_keys"),
-        "last_key",
         F.year("born").alias("birth_year"),
+        F.coalesce("person_id", "bearer_id").alias("person_id"),
     )
-    merged = lookup(register, _second_ids(keyed), ["bearer_id"])
-    return merged.withColumn("person_id", F.coalesce("person_id", "bearer_id")).drop("bearer_id")
 
 
 def made_id(*parts: Column | str) -> Column:
@@ -48,11 +44,11 @@ def _with_bearers(bios: DataFrame) -> DataFrame:
     somebody else, and gets an id made from that date. One difference alone is taken for a slip.
     """
     dated = bios.where(F.isnotnull("born"))
-    profile = F.struct("born", "last_key", _first_keys().alias("first_keys"))
+    profile = F.struct("born", "last_key", "first_keys")
     ids = with_repeated_key(dated, ["player_id"]).groupBy("player_id")
     owners = ids.agg(F.min(profile).alias("owner"), F.max("born").alias("last_born"))
     shared = materialize(owners.where(F.col("owner.born") < F.col("last_born")).drop("last_born"))
-    other_first_name = ~F.arrays_overlap(_first_keys(), "owner.first_keys")
+    other_first_name = ~F.arrays_overlap("first_keys", "owner.first_keys")
     other_name = other_first_name | (F.col("last_key") != F.col("owner.last_key"))
     is_stranger = (F.col("born") != F.col("owner.born")) & other_name
     bearer_id = F.when(is_stranger, made_id("player_id", "born")).otherwise(F.col("player_id"))
@@ -75,7 +71,7 @@ def _second_ids(bios: DataFrame) -> DataFrame:
     clues = (
         with_repeated_key(bios, ["last_key", "born"])
         .withColumn("detail", F.explode(evidence))
-        .withColumn("first_key", F.explode(_first_keys()))
+        .withColumn("first_key", F.explode("first_keys"))
         .select("bearer_id", joined_key("first_key", "last_key", "detail").alias("clue"))
     )
     return connected_components(materialize(clues), "bearer_id", "clue", "person_id")
