@@ -7,7 +7,7 @@ of pieces is joined on its own. All other rows take ordinary joins and are never
 """
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from courtbook.operators.joins import lookup
 from courtbook.operators.reshape import union_all
 from courtbook.runtime.scratch import materialize
-from courtbook.runtime.session import shuffle_partitions
+from courtbook.runtime.session import run_together, shuffle_partitions
 
 _PIECES_PER_TASK = 4
 
@@ -51,12 +51,16 @@ def _crowded_keys(details: Sequence[DataFrame], keys: list[str], piece_rows: int
 def _join_by_pieces(
     rows: DataFrame, details: Sequence[DataFrame], keys: list[str], crowded: DataFrame
 ) -> DataFrame:
-    # Spark pushes a semi join towards the scans, so that only crowded keys are worked out here.
-    wanted = lookup(rows, crowded, keys, "semi")
     salts = [f"_salt_{axis}" for axis in range(len(details))]
 
     def sized(frame: DataFrame) -> DataFrame:
-        return lookup(frame, crowded, keys, "inner")
+        # Spark pushes the semi join towards the scans, so that only crowded keys are worked out.
+        return lookup(lookup(frame, crowded, keys, "semi"), crowded, keys, "inner")
+
+    def dealt(axis: int) -> DataFrame:
+        # Only its position tells a row from its copies. Stored, it stays put if a task is retried.
+        piece = F.pmod(F.xxhash64(F.monotonically_increasing_id()), _pieces(axis))
+        return sized(details[axis]).withColumns({salts[axis]: piece, "_found": F.lit(True)})
 
     def copied_to_other_pieces(frame: DataFrame) -> DataFrame:
         for axis, salt in enumerate(salts):
@@ -65,12 +69,11 @@ def _join_by_pieces(
         # A stated number of partitions keeps Spark from merging them for their small inputs.
         return frame.repartition(shuffle_partitions(frame.sparkSession), *keys, *salts)
 
-    joined = copied_to_other_pieces(sized(wanted))
-    for axis, detail in enumerate(details):
-        # Only its position tells a row from its copies. Stored, it stays put if a task is retried.
-        piece = F.pmod(F.xxhash64(F.monotonically_increasing_id()), _pieces(axis))
-        dealt = materialize(sized(detail).withColumns({salts[axis]: piece, "_found": F.lit(True)}))
-        matched = lookup(dealt, wanted.select(*keys), keys, "semi")
+    sides = [sized(rows), *map(dealt, range(len(details)))]
+    wanted, *stored = run_together(rows.sparkSession, [partial(materialize, one) for one in sides])
+    joined = copied_to_other_pieces(wanted)
+    for axis, detail in enumerate(stored):
+        matched = lookup(detail, wanted.select(*keys), keys, "semi")
         # Spark's size estimate leaves the copies out, so it must not choose a broadcast by it.
         copied = copied_to_other_pieces(matched).drop("_pieces").hint("merge")
         joined = joined.join(copied, keys + salts, "left")
