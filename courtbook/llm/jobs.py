@@ -44,10 +44,10 @@ class Recipe:
     """
 
     domains: Mapping[str, Sequence[str]] = field(
-        default_factory=lambda: {"books": ["src1", "src2", "src3"], "reference": ["src4", "src5"]}
+        default_factory=lambda: {"books": ["src1", "src2", "src3"], "wiki": ["src4", "src5"]}
     )
     domain_weights: Mapping[str, float] = field(
-        default_factory=lambda: {"web": 6, "books": 2.5, "reference": 1.5}
+        default_factory=lambda: {"web": 6, "books": 2.5, "wiki": 1.5}
     )
     language_weights: Mapping[str, float] = field(default_factory=lambda: {"en": 3})
     source_weights: Mapping[str, float] = field(default_factory=dict)
