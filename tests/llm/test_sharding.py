@@ -1,7 +1,6 @@
 """Hypergeometric draws, the communication matrix, and the shuffle built on them."""
 
 import math
-from collections import Counter
 
 import numpy as np
 import pytest
