@@ -51,6 +51,7 @@ def write_archives(
     id, and then URL, is a response and all others revisit it, even its own repeats. A null payload
     is empty, a null id is the smallest and is left out of the headers, and a missing URL is written
     as about:blank. All records bear ``date``, by default the present. No rows give no records.
+    Other columns are ignored whatever their names.
     """
     payload = F.coalesce("payload", F.lit(b""))
     captures = pages.select(

@@ -26,6 +26,7 @@ def drop_boilerplate_lines(
     Every row comes back once and counts as a page, also a repeated row or one with a null text. A
     null text stays null and, like an empty one, has no lines. Pages with a null host belong to no
     site and lose nothing.
+    An empty table stays empty, and a new column replaces any input column of its name.
     """
     if not 0 < max_ratio <= 1:
         raise ValueError("The boilerplate ratio must be above 0 and at most 1")

@@ -43,6 +43,8 @@ def mark_contamination(
     Every row comes back once, and rows with equal texts get equal results. A null text, or one
     without words, matches nothing. An item shorter than a shingle matches only documents that have
     exactly its words. Repeated item rows count once, and a null item id is an id like any other.
+    Without items nothing is contaminated.
+    An empty table stays empty, and a new column replaces any input column of its name.
     """
     leaks = _leaks_by_text(docs, items, shingle_words, threshold, miss_probability)
     marked = lookup(packed(docs, key=text_key("text")), leaks, ["key"])

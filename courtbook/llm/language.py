@@ -92,6 +92,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     Nothing but the text is looked at, and ties go to the first language in sort order. A text that
     is null or has no letter gets 'und' and a score of 0, as do all if the model knows no language.
+    Every row comes back once, and repeated rows get the same answer.
+    An empty table stays empty, and a new column replaces any input column of its name.
     """
     guessed = _with_guess(docs, model)
     return unpacked(guessed, lang_pred=F.col("guess.language"), score=F.col("guess.score"))

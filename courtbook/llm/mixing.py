@@ -59,6 +59,7 @@ def mix_to_weights(
     The result depends on the rows and the seed, not on their partitioning. Rows without tokens,
     such as null texts, are never read. Rows that agree in ``doc_id`` and ``text`` tie in the order,
     and are read or left together. A null value at a level is a node like any other.
+    An empty table stays empty, and a new column replaces any input column of its name.
     """
     if max_epochs < 1 or corpus_share < 0 or (budget or 0) < 0:
         raise ValueError("A mix needs at least one epoch and a budget that is not negative")

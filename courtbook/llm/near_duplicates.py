@@ -73,6 +73,7 @@ def near_duplicate_classes(
     steps. Its id is its smallest ``doc_id``, and the rows with another id are its duplicates. A row
     with a null text is a class of its own, and a text without words has exact copies only. Repeated
     rows and rows with a null id are members like any other.
+    An empty table has no classes, and other columns are ignored whatever their names.
     """
     members, labels = _label_texts(docs, similarity, blocking)
     labelled = _with_label(members, labels)

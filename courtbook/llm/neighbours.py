@@ -58,6 +58,7 @@ def nearest_neighbours(
     A row takes no part if its id is null, or if its vector is null, zero, holds a null or
     non-finite value, or is not of the commonest length. Rows that share an id act as one, at the
     smallest of their distances.
+    Without queries or candidates the result is empty. Other columns are ignored.
     """
     points = stored(_usable(rows, is_query))
     lengths = points.groupBy(F.size("vector").alias("length"))

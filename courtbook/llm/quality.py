@@ -83,6 +83,7 @@ def grade_documents(
     It is if its ``tail_probability``, that of ``min_grade`` or better, reaches ``min_probability``.
     Every row comes back once, and a null text is graded as an empty one. A model that has seen a
     single grade gives that to all. One that has seen none gives nulls and selects nothing.
+    An empty table stays empty, and a new column replaces any input column of its name.
     """
 
     def grade(texts: pa.Array) -> pa.Array:

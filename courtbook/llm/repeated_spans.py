@@ -43,6 +43,7 @@ def remove_repeated_spans(
 
     Every row comes back once. A null text stays null and has no words, and a text shorter than the
     window is never cut.
+    An empty table stays empty, and a new column replaces any input column of its name.
     """
     if window < 2:
         raise ValueError("A window must have at least two words")

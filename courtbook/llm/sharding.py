@@ -32,6 +32,7 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFram
     arrangements are equally likely. Every row gets a slot of its own, be it repeated or all nulls.
     The same seed and the same partitioning of the input give the same result. The permuted
     partitions are stored, so a task that is run again sends the same rows to the same slots.
+    An empty table stays empty, and a new column replaces any input column of its name.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard")
