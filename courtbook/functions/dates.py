@@ -11,10 +11,14 @@ FIRST_FULL_DECADE = 1960
 LAST_DECADE = 2010
 
 
-def parse_slash_date(text: Column) -> Column:
-    """Read year/month/day, padded or not. Anything that is not a real date gives null."""
-    dashed = F.replace(text, F.lit("/"), F.lit("-"))
-    return F.when(text.rlike(_YEAR_MONTH_DAY), dashed.try_cast("date"))
+def slash_date_sql(column: str) -> str:
+    """SQL that reads year/month/day, padded or not. Anything but a real date gives null."""
+    parsed = f"try_cast(replace({column}, '/', '-') AS date)"
+    return f"CASE WHEN regexp_like({column}, r'{_YEAR_MONTH_DAY}') THEN {parsed} END"
+
+
+def parse_slash_date(column: str) -> Column:
+    return F.expr(slash_date_sql(column))
 
 
 def decade_label(year: Column) -> Column:

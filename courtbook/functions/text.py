@@ -18,11 +18,6 @@ def _plain_letters() -> dict[str, str]:
 _PLAIN_LETTERS = _plain_letters()
 
 
-def is_filled(text: Column) -> Column:
-    """True if the text is neither null nor empty, and never null itself."""
-    return text.isNotNull() & (text != "")
-
-
 def null_if_empty(text: Column) -> Column:
     return F.nullif(text, F.lit(""))
 

@@ -21,7 +21,7 @@ def build_register(bios: DataFrame) -> DataFrame:
         "first_keys": _first_keys(),
         "last_key": match_key("lastname"),
     }
-    keyed = bios.withColumns({**listed, "born": parse_slash_date(F.col("birthdate"))})
+    keyed = bios.withColumns({**listed, "born": parse_slash_date("birthdate")})
     profiles = keyed.select(*listed, "born", "college", "birthcity", "height", "weight")
     bearers = _with_bearers(materialize(profiles))
     return lookup(bearers, _second_ids(bearers), ["bearer_id"]).select(

@@ -1,8 +1,6 @@
 """Which raw rows are admitted to staging. Staging, its audit and the streams share these rules."""
 
 from dataclasses import dataclass
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,16 +14,20 @@ class Admission:
     league_column: str | None = None
     categories: tuple[str, ...] = ()
 
-    def conditions(self) -> dict[str, Column]:
-        """What a row must satisfy, in order, by the reason given to a row that does not."""
+    def conditions(self) -> dict[str, str]:
+        """The SQL that a row must satisfy, in order, by the reason given to a row that does not."""
         conditions = {}
         if self.league_column:
-            conditions["other_league"] = F.col(self.league_column) == COVERED_LEAGUE
-        conditions["missing_key"] = reduce(and_, map(F.isnotnull, self.required))
+            conditions["other_league"] = f"{self.league_column} = '{COVERED_LEAGUE}'"
+        conditions["missing_key"] = " AND ".join(f"`{key}` IS NOT NULL" for key in self.required)
         if self.categories:
-            conditions["other_category"] = F.col("category").isin(*self.categories)
+            listed = ", ".join(f"'{category}'" for category in self.categories)
+            conditions["other_category"] = f"category IN ({listed})"
         return conditions
 
+    def predicate(self) -> str:
+        return " AND ".join(self.conditions().values())
+
 
 ADMISSIONS = {
     "all_star_data": Admission(("player_id", "season_id"), "league_id"),
@@ -42,10 +44,11 @@ ADMISSIONS = {
 
 def admitted(rows: DataFrame, table: str) -> DataFrame:
     """The admitted rows of a raw table. The filter is simple enough to reach the Parquet scan."""
-    return rows.where(reduce(and_, ADMISSIONS[table].conditions().values()))
+    return rows.where(ADMISSIONS[table].predicate())
 
 
 def rejection_reason(table: str) -> Column:
     """The first condition that a raw row fails, null for an admitted row."""
     conditions = ADMISSIONS[table].conditions().items()
-    return F.coalesce(*[F.when(passes, None).otherwise(reason) for reason, passes in conditions])
+    failed = [F.when(F.expr(passes), None).otherwise(reason) for reason, passes in conditions]
+    return F.coalesce(*failed)

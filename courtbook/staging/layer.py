@@ -10,17 +10,19 @@ from courtbook.staging import models
 from courtbook.staging.corrections import correct_ids
 
 VIEW_PREFIX = "stage_"
-STAGING_VIEWS = (
-    "stage_bios",
-    "stage_coach_info",
-    "stage_coach_awards",
-    "stage_drafts",
-    "stage_hall_of_fame",
-    "stage_player_awards",
-    "stage_allstars",
-    "stage_playoffs",
-    "stage_regular_season",
-)
+
+# Each view, and the raw table that it stages.
+STAGING_VIEWS = {
+    "stage_bios": "bios",
+    "stage_coach_info": "coaches",
+    "stage_coach_awards": "coach_awards",
+    "stage_drafts": "drafts",
+    "stage_hall_of_fame": "hall_of_fame",
+    "stage_player_awards": "player_awards",
+    "stage_allstars": "all_star_data",
+    "stage_playoffs": "playoff_results",
+    "stage_regular_season": "team_results",
+}
 
 
 class Staging:

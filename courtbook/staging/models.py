@@ -1,14 +1,12 @@
 """The nine staging models, each a function of its raw table. All of them also run on streams."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtbook.functions.codes import COVERED_LEAGUE, DISPERSAL_ROUND
-from courtbook.functions.dates import parse_slash_date
-from courtbook.functions.numbers import zero_if_null
-from courtbook.functions.text import is_filled
+from courtbook.functions.dates import parse_slash_date, slash_date_sql
 from courtbook.operators.joins import lookup
 from courtbook.operators.ranking import first_row
 from courtbook.sources.schemas import TEAM_FIGURES
@@ -34,7 +32,6 @@ STAGED_NAMES = {
         "firstname": "first_name",
         "lastname": "last_name",
         "pos": "position",
-        "birthdate": "birth_date",
         "birthcity": "birth_city",
         "birthstate": "birth_state",
         "birthcountry": "birth_country",
@@ -48,8 +45,6 @@ STAGED_NAMES = {
         "lgid": "league_id",
         "won": "season_wins",
         "lost": "season_losses",
-        "post_wins": "playoff_wins",
-        "post_losses": "playoff_losses",
     },
     "drafts": {
         "draftyear": "draft_year",
@@ -70,7 +65,6 @@ STAGED_NAMES = {
         "pos": "position",
     },
     "playoff_results": {
-        "year": "playoff_year",
         "round": "playoff_round",
         "tmidwinner": "winner_team_id",
         "lgidwinner": "winner_league_id",
@@ -89,10 +83,8 @@ STAGED_NAMES = {
         "divid": "division_id",
         "rank": "league_rank",
         "confrank": "conference_rank",
-        "playoff": "playoff_round",
         "won": "wins",
         "lost": "losses",
-        "games": "games_played",
         "homewon": "home_wins",
         "homelost": "home_losses",
         "awaywon": "away_wins",
@@ -109,8 +101,29 @@ STAGED_NAMES = {
     },
 }
 
+# The staged columns that are worked out, as SQL, by the raw column whose place they take.
+_DERIVED_COLUMNS = {
+    ("bios", "birthdate"): [f"{slash_date_sql('birthdate')} AS birth_date"],
+    ("coaches", "post_wins"): [
+        "won + lost + post_wins + post_losses AS games_coached",
+        "coalesce(post_wins, 0) AS playoff_wins",
+    ],
+    ("coaches", "post_losses"): ["coalesce(post_losses, 0) AS playoff_losses"],
+    ("playoff_results", "year"): ["`year` + 1 AS playoff_year"],
+    ("team_results", "playoff"): [
+        "playoff IS NOT NULL AND playoff != '' AS made_playoffs",
+        "playoff AS playoff_round",
+    ],
+    ("team_results", "games"): ["won + lost AS games_played"],
+}
+
+_IS_DISPERSAL = f"draft_round <=> {DISPERSAL_ROUND}"
+
+# Of a player's entries a regular draft beats a dispersal draft, and then a later year an earlier.
+DRAFT_PREFERENCE = (_IS_DISPERSAL, "-draft_year")
+
 # What settles a tie between a player's draft entries of the same year, in ascending order.
-_DRAFT_TIE_BREAKERS = (
+DRAFT_TIE_BREAKERS = (
     "team_id",
     "draft_overall_pick",
     "draft_round",
@@ -120,24 +133,29 @@ _DRAFT_TIE_BREAKERS = (
 )
 
 
+def staged_columns(table: str, raw_columns: Sequence[str]) -> list[str]:
+    """The select list that stages a raw table. DataFrames and catalog views share it."""
+    selected = []
+    for name in raw_columns:
+        renamed = f"`{name}` AS `{STAGED_NAMES[table].get(name, name)}`"
+        selected += _DERIVED_COLUMNS.get((table, name), [renamed])
+    return selected
+
+
 def bios(raw: DataFrame) -> DataFrame:
     """People with an id and a last name. A birth date that cannot be read becomes null."""
-    return _cleaned(raw, "bios").withColumn("birth_date", parse_slash_date(F.col("birth_date")))
+    return _cleaned(raw, "bios")
 
 
 def unreadable_birth_dates(raw: DataFrame) -> DataFrame:
     """The admitted raw biographies whose birth date is given but is not a date."""
-    given = F.col("birthdate")
-    return admitted(raw, "bios").where(given.isNotNull() & parse_slash_date(given).isNull())
+    is_unreadable = F.isnotnull("birthdate") & parse_slash_date("birthdate").isNull()
+    return admitted(raw, "bios").where(is_unreadable)
 
 
 def coach_info(raw: DataFrame) -> DataFrame:
     """Coaching stints. A missing playoff figure reads as 0, yet leaves ``games_coached`` null."""
-    games = {"games_coached": F.expr("season_wins + season_losses + playoff_wins + playoff_losses")}
-    stints = _with_columns_after(_cleaned(raw, "coaches"), "season_losses", games)
-    return stints.withColumns(
-        {name: zero_if_null(name) for name in ("playoff_wins", "playoff_losses")}
-    )
+    return _cleaned(raw, "coaches")
 
 
 def coach_awards(raw: DataFrame) -> DataFrame:
@@ -164,7 +182,7 @@ def draft_entries(raw: DataFrame) -> DataFrame:
 
 def drafts(raw: DataFrame) -> DataFrame:
     """One entry per player, and one for all the picks without a player id together."""
-    standing = standing_entries(draft_entries(raw), _DRAFT_TIE_BREAKERS)
+    standing = standing_entries(draft_entries(raw), DRAFT_TIE_BREAKERS)
     in_league = standing.withColumn("league_id", F.lit(COVERED_LEAGUE))
     return in_league.select(*STAGED_NAMES["drafts"].values())
 
@@ -175,9 +193,9 @@ def standing_entries(entries: DataFrame, columns: Sequence[str]) -> DataFrame:
     All entries without a player id form one group, which is reduced before the shuffle.
     """
     # A tie-breaker cannot change the columns before it, so the trailing unwanted ones are not read.
-    depth = max((_DRAFT_TIE_BREAKERS.index(name) + 1 for name in columns), default=0)
+    depth = max((DRAFT_TIE_BREAKERS.index(name) + 1 for name in columns), default=0)
     players = entries.groupBy("player_id").agg(
-        first_row(_draft_preference(), [*_DRAFT_TIE_BREAKERS[:depth], "draft_year"]).alias("best"),
+        first_row(_draft_preference(), [*DRAFT_TIE_BREAKERS[:depth], "draft_year"]).alias("best"),
         F.count("*").alias("entries_seen"),
     )
     chosen = [f"best.{name}" for name in ("draft_year", *columns)]
@@ -192,39 +210,29 @@ def superseded_entries(raw: DataFrame) -> DataFrame:
     """
     position = {"file": F.xxhash64("_metadata.file_path"), "row": F.col("_metadata.row_index")}
     entries = draft_entries(raw.withColumns(position))
-    best = first_row(_draft_preference(), [*_DRAFT_TIE_BREAKERS, *position])
+    best = first_row(_draft_preference(), [*DRAFT_TIE_BREAKERS, *position])
     standing = entries.groupBy("player_id").agg(*[best[name].alias(name) for name in position])
     losing = lookup(entries, standing, ["player_id", *position], "anti")
     return losing.drop(*position).toDF(*raw.columns)
 
 
 def is_dispersal() -> Column:
-    return F.col("draft_round").eqNullSafe(DISPERSAL_ROUND)
+    return F.expr(_IS_DISPERSAL)
 
 
 def playoffs(raw: DataFrame) -> DataFrame:
     """Series under the calendar year in which they were played, the one after the season began."""
-    return _cleaned(raw, "playoff_results").withColumn("playoff_year", F.col("playoff_year") + 1)
+    return _cleaned(raw, "playoff_results")
 
 
 def regular_season(raw: DataFrame) -> DataFrame:
     """Team seasons. Games are counted from the record, as the source has 0 for recent years."""
-    games = F.col("wins") + F.col("losses")
-    seasons = _cleaned(raw, "team_results").withColumn("games_played", games)
-    made_playoffs = is_filled(F.col("playoff_round"))
-    return _with_columns_after(seasons, "conference_rank", {"made_playoffs": made_playoffs})
+    return _cleaned(raw, "team_results")
 
 
 def _draft_preference() -> list[Column]:
-    """A regular draft beats a dispersal draft, and then a later year an earlier one."""
-    return [is_dispersal(), -F.col("draft_year")]
+    return [F.expr(key) for key in DRAFT_PREFERENCE]
 
 
 def _cleaned(raw: DataFrame, table: str) -> DataFrame:
-    return admitted(raw, table).withColumnsRenamed(STAGED_NAMES[table])
-
-
-def _with_columns_after(rows: DataFrame, anchor: str, added: Mapping[str, Column]) -> DataFrame:
-    names = rows.columns
-    cut = names.index(anchor) + 1
-    return rows.withColumns(added).selectExpr(*names[:cut], *added, *names[cut:])
+    return admitted(raw, table).selectExpr(*staged_columns(table, raw.columns))

@@ -27,16 +27,20 @@ def check(spark):
     return run
 
 
+def as_date(_):
+    return parse_slash_date("c0")
+
+
 def test_dates_may_be_unpadded_or_have_outer_spaces(check):
     same_day = dict.fromkeys(["1963/02/07", "1963/2/7", " 1963/2/07  "], date(1963, 2, 7))
     extremes = {"0001/1/1": date(1, 1, 1), "1582/10/10": date(1582, 10, 10)}
-    check(parse_slash_date, "string", same_day | extremes | {"2000/2/29": date(2000, 2, 29)})
+    check(as_date, "string", same_day | extremes | {"2000/2/29": date(2000, 2, 29)})
 
 
 def test_anything_but_a_real_date_is_null(check):
     unreal = ["1963/02/30", "1900/2/29", "0000/01/01", "1963/13/1", "1963/0/1"]
     malformed = ["1963-02-07", "63/2/7", "1963/002/7", "1963/2/7\n", "\t1963/2/7", "", None]
-    check(parse_slash_date, "string", dict.fromkeys(unreal + malformed))
+    check(as_date, "string", dict.fromkeys(unreal + malformed))
 
 
 def test_first_and_last_era_are_open_ended(check):
