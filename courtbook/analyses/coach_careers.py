@@ -33,9 +33,10 @@ def coach_leaderboard(
     """Rank the best coaches by the decade in which they began, and break their scores down.
 
     The five parts add up to ``coach_score``. ``overall_rank`` is among the coaches of all decades.
-    For a mart that was built with other ``weights``, give the same ones here.
+    ``weights`` apply to raw tables only: a stored mart brings those that it was built with.
     """
     subjects = Subjects(spark, source_dir, warehouse_dir)
+    weights = subjects.coach_weights(weights)
     parts = [
         weighted_score({achievement: weights.get(achievement, 0)}).alias(part)
         for part, achievement in _SCORE_PARTS.items()

@@ -1,7 +1,7 @@
 """How well conference and regular season foretold playoff success.
 
 The playoff mart repeats a run for every season row and opening coach. These reports count each run
-once, so they start from the runs themselves and never build that product.
+once, so on raw tables they start from the runs themselves and never build that product.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,34 +9,22 @@ from pyspark.sql import functions as F
 
 from courtbook.analyses.league import team_seasons
 from courtbook.functions.codes import round_order
-from courtbook.marts.playoffs import (
-    RUN_KEY,
-    conference_of_run,
-    deepest_rounds,
-    playoff_decade,
-    playoff_runs,
-    playoff_seasons,
-    playoff_year_of_season,
-    with_normalized_depth,
-)
-from courtbook.operators.combinations import attach_all
+from courtbook.marts.playoffs import playoff_decade, playoff_year_of_season
+from courtbook.marts.subjects import Subjects
 from courtbook.operators.joins import lookup
 from courtbook.runtime.scratch import materialize
 from courtbook.staging.layer import Staging
 
 
-def conference_balance(spark: SparkSession, source_dir: str) -> DataFrame:
+def conference_balance(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Compare conferences' playoff success in every year, also before there were conferences.
 
     Earlier divisions stand in for conferences. ``title_share`` is the conference's part of the
     year's champions, and ``avg_depth`` is on the scale where the year's last round is 7.
     """
-    staged = Staging(spark, source_dir)
-    seasons = playoff_seasons(staged.regular_season)
-    memberships = seasons.select(*RUN_KEY, "conference_id", "division_id").distinct()
-    runs = playoff_runs(staged.playoffs).drop("total_series_wins", "total_series_losses")
-    members = attach_all(runs, [memberships], RUN_KEY).select(*runs.columns, conference_of_run())
-    teams = with_normalized_depth(members.distinct(), deepest_rounds(staged.playoffs))
+    teams = Subjects(spark, source_dir, warehouse_dir).conference_runs()
     conferences = materialize(
         teams.groupBy("playoff_year", "conference_normalized").agg(
             F.count("*").alias("playoff_teams"),
@@ -74,26 +62,18 @@ def playoff_upsets(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def playoff_depth_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+def playoff_depth_profile(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Relate regular-season strength to how deep teams went, on the scale that spans all eras.
 
     One row per decade and depth. A run weighs as one, however many season rows it has.
     """
-    staged = Staging(spark, source_dir)
-    seasons = playoff_seasons(staged.regular_season)
-    strengths = seasons.groupBy(*RUN_KEY).agg(
-        F.avg("regular_season_win_pct").alias("win_pct"),
-        F.avg("season_point_differential").alias("point_differential"),
-    )
-    runs = playoff_runs(staged.playoffs).join(strengths, [*RUN_KEY], "left")
-    return (
-        with_normalized_depth(runs, deepest_rounds(staged.playoffs))
-        .groupBy(playoff_decade(), "deepest_round_normalized")
-        .agg(
-            F.count("*").alias("runs"),
-            F.count_if("won_championship").alias("champions"),
-            F.count_if(F.isnull("win_pct")).alias("runs_without_record"),
-            F.avg("win_pct").alias("avg_win_pct"),
-            F.avg("point_differential").alias("avg_point_differential"),
-        )
+    runs = Subjects(spark, source_dir, warehouse_dir).rated_runs()
+    return runs.groupBy(playoff_decade(), "deepest_round_normalized").agg(
+        F.count("*").alias("runs"),
+        F.count_if("won_championship").alias("champions"),
+        F.count_if(F.isnull("win_pct")).alias("runs_without_record"),
+        F.avg("win_pct").alias("avg_win_pct"),
+        F.avg("point_differential").alias("avg_point_differential"),
     )

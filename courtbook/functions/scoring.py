@@ -1,8 +1,9 @@
 """What counts as which accolade, and what each is worth in a career score."""
 
+import json
 from collections.abc import Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtbook.functions.numbers import zero_if_null
@@ -52,6 +53,16 @@ def weighted_score(weights: Weights) -> Column:
     return sum(terms, F.lit(0))
 
 
+def noting_weights(mart: DataFrame, score: str, weights: Weights) -> DataFrame:
+    """Note the weights on the ``score`` column, so that they are stored in the same files."""
+    return mart.withMetadata(score, {"weights": json.dumps(dict(weights))})
+
+
+def noted_weights(mart: DataFrame, score: str, default: Weights) -> Weights:
+    noted = mart.schema[score].metadata.get("weights")
+    return json.loads(noted) if noted else default
+
+
 def tiered_bonus(value: Column, bonuses: Mapping[float, int]) -> Column:
     """The bonus of the highest threshold that ``value`` strictly exceeds, else 0."""
     reached = [F.when(value > floor, bonuses[floor]) for floor in sorted(bonuses, reverse=True)]

@@ -9,6 +9,7 @@ from courtbook.functions.scoring import (
     COACH_WEIGHTS,
     WIN_PCT_BONUSES,
     Weights,
+    noting_weights,
     tiered_bonus,
     weighted_score,
 )
@@ -53,7 +54,7 @@ def coach_performance(staged: Staging, weights: Weights = COACH_WEIGHTS) -> Data
     the totals over all pairings of rows without ever forming the pairs.
     """
     listed = attach_all(_careers(staged), [_names(staged), _inductions(staged)], ["coach_id"])
-    return _scored(listed, weights)
+    return noting_weights(_scored(listed, weights), "coach_score", weights)
 
 
 def distinct_coaches(staged: Staging, weights: Weights = COACH_WEIGHTS) -> DataFrame:

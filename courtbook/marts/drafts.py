@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtbook.functions.dates import decade_label
-from courtbook.functions.scoring import PLAYER_WEIGHTS, Weights, weighted_score
+from courtbook.functions.scoring import PLAYER_WEIGHTS, Weights, noting_weights, weighted_score
 from courtbook.functions.text import full_name
 from courtbook.marts.players import BIOGRAPHY_COLUMNS, COUNTERS, NO_HONOURS, biographies, honours
 from courtbook.operators.combinations import attach_all
@@ -60,7 +60,7 @@ def draft_performance(
     repeated = repeat_rows(players.where(is_repeated), "copies")
     rows = union_all([players.where(~is_repeated), repeated])
     classes, numbers = _cohorts(players)
-    return lookup(lookup(rows, classes, ["draft_year"]), numbers, ["draft_overall_pick"]).select(
+    mart = lookup(lookup(rows, classes, ["draft_year"]), numbers, ["draft_overall_pick"]).select(
         *_PLAYER_COLUMNS,
         (F.col("total_class_score") / F.col("class_size")).alias("avg_class_score"),
         "total_class_score",
@@ -69,6 +69,7 @@ def draft_performance(
         "notable_players_at_pick",
         "notable_players_in_class",
     )
+    return noting_weights(mart, "draft_pick_score", weights)
 
 
 def drafted_players(staged: Staging, *entry_columns: str) -> DataFrame:

@@ -17,6 +17,13 @@ from courtbook.operators.reshape import two_sided
 from courtbook.staging.layer import Staging
 
 RUN_KEY = ("playoff_year", "team_id")
+RUN_OUTCOME = (
+    *RUN_KEY,
+    "deepest_round_normalized",
+    "series_won",
+    "reached_finals",
+    "won_championship",
+)
 
 _SEASON_FIGURES = (
     "team_points",
@@ -64,6 +71,30 @@ def playoff_trends(staged: Staging) -> DataFrame:
     )
 
 
+def conference_runs(staged: Staging) -> DataFrame:
+    """The mart's runs, once per conference, without building the rows that it repeats."""
+    seasons = playoff_seasons(staged.regular_season)
+    memberships = seasons.select(*RUN_KEY, "conference_id", "division_id").distinct()
+    runs = playoff_runs(staged.playoffs).drop("total_series_wins", "total_series_losses")
+    members = attach_all(runs, [memberships], RUN_KEY).select(*runs.columns, conference_of_run())
+    return with_normalized_depth(members.distinct(), deepest_rounds(staged.playoffs))
+
+
+def rated_runs(staged: Staging) -> DataFrame:
+    """The mart's runs, one row each, with ``season_strength``."""
+    strengths = playoff_seasons(staged.regular_season).groupBy(*RUN_KEY).agg(*season_strength())
+    runs = playoff_runs(staged.playoffs).join(strengths, [*RUN_KEY], "left")
+    return with_normalized_depth(runs, deepest_rounds(staged.playoffs))
+
+
+def season_strength() -> list[Column]:
+    """Aggregates over the season rows of one run."""
+    return [
+        F.avg("regular_season_win_pct").alias("win_pct"),
+        F.avg("season_point_differential").alias("point_differential"),
+    ]
+
+
 def playoff_runs(playoffs: DataFrame) -> DataFrame:
     """Sum up each team's series of a year, as winner and as loser. Also runs on a stream."""
     wins, losses = F.col("series_wins"), F.col("series_losses")

@@ -1,13 +1,13 @@
-"""The players and coaches that reports are about, one row each."""
+"""The players, coaches and playoff runs that reports are about, one row each."""
 
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtbook.functions.scoring import COACH_WEIGHTS, Weights
+from courtbook.functions.scoring import COACH_WEIGHTS, Weights, noted_weights
 from courtbook.functions.text import full_name
-from courtbook.marts import coaches, drafts, players
+from courtbook.marts import coaches, drafts, players, playoffs
 from courtbook.sources.warehouse import Warehouse
 from courtbook.staging.layer import Staging
 
@@ -44,6 +44,24 @@ class Subjects:
             return coaches.best_rows(*marts)
         return coaches.distinct_coaches(self.staged, weights)
 
+    def coach_weights(self, default: Weights = COACH_WEIGHTS) -> Weights:
+        """The weights behind the scores of ``coaches(default)``."""
+        if marts := self._stored("mart_coach_performance"):
+            return noted_weights(*marts, "coach_score", default)
+        return default
+
+    def conference_runs(self) -> DataFrame:
+        """Each playoff run once for every conference that its season rows name."""
+        if marts := self._stored("mart_playoff_trends"):
+            return marts[0].select(*playoffs.RUN_OUTCOME, "conference_normalized").distinct()
+        return playoffs.conference_runs(self.staged)
+
+    def rated_runs(self) -> DataFrame:
+        """Each playoff run with the mean strength of its season rows."""
+        if marts := self._stored("mart_playoff_trends"):
+            return marts[0].groupBy(*playoffs.RUN_OUTCOME).agg(*playoffs.season_strength())
+        return playoffs.rated_runs(self.staged)
+
     def _stored(self, *names: str) -> list[DataFrame]:
         """All of the named marts, or none."""
         if self._warehouse is None:
