@@ -1,11 +1,13 @@
 """Build and test the whole warehouse."""
 
+from collections import ChainMap
 from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from courtbook.functions.scoring import COACH_WEIGHTS, PLAYER_WEIGHTS, Weights
 from courtbook.marts.coaches import coach_performance
 from courtbook.marts.drafts import draft_performance
 from courtbook.marts.players import player_accolades
@@ -24,11 +26,16 @@ from courtbook.staging.layer import STAGING_VIEWS, Staging
 Models = Mapping[str, DataFrame]
 Store = Callable[[str, Callable[[], DataFrame]], DataFrame]
 
-_RESULTS_TABLE = "data_test_results"
+RESULTS_TABLE = "data_test_results"
 
 
 def build_warehouse(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, build_id: str = ""
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    build_id: str = "",
+    player_weights: Weights = PLAYER_WEIGHTS,
+    coach_weights: Weights = COACH_WEIGHTS,
 ) -> DataFrame:
     """Rebuild lookups, staging views and marts, test them, and list every model with its size.
 
@@ -42,11 +49,11 @@ def build_warehouse(
         return table.read() if table.has_write(build_id) else table.replace(build(), build_id)
 
     require_declared_columns(spark, source_dir, [*SOURCE_SCHEMAS, *CORRECTION_SCHEMAS])
-    lookups = _build_lookups(spark, source_dir, store)
+    lookups = build_lookups(spark, source_dir, store)
     staged = Staging(spark, source_dir, **lookups)
     views = {view: staged.publish(view) for view in STAGING_VIEWS}
-    marts = _build_marts(staged, store)
-    results = store(_RESULTS_TABLE, partial(run_checks, DECLARED_CHECKS, views | marts))
+    marts = build_marts(staged, store, player_weights, coach_weights)
+    results = store(RESULTS_TABLE, partial(run_checks, DECLARED_CHECKS, views | marts))
     log_results(results)
     return _list_models({"lookup": lookups, "staging": views, "mart": marts}, results)
 
@@ -70,31 +77,32 @@ def data_test_report(
 
     staged = Staging(spark, source_dir)
     views = {view: staged.model(view) for view in STAGING_VIEWS}
-    marts = _build_marts(staged, stored_or_planned)
-    results = warehouse.table(_RESULTS_TABLE).replace(run_checks(DECLARED_CHECKS, views | marts))
+    marts = build_marts(staged, stored_or_planned)
+    results = warehouse.table(RESULTS_TABLE).replace(run_checks(DECLARED_CHECKS, views | marts))
     log_results(results)
     return results
 
 
+def count_rows(models: Models) -> DataFrame:
+    """The ``row_count`` of each ``model`` that has any rows, in one job."""
+    tagged_rows = [rows.select(F.lit(model).alias("model")) for model, rows in models.items()]
+    return union_all(tagged_rows).groupBy("model").agg(F.count("*").alias("row_count"))
+
+
 def _list_models(layers: Mapping[str, Models], results: DataFrame) -> DataFrame:
     listed = [
         (model, layer, "view" if layer == "staging" else "table")
         for layer, models in layers.items()
         for model in models
     ]
-    tagged_rows = [
-        rows.select(F.lit(model).alias("model"))
-        for models in layers.values()
-        for model, rows in models.items()
-    ]
-    sizes = union_all(tagged_rows).groupBy("model").agg(F.count("*").alias("row_count"))
+    sizes = count_rows(ChainMap(*layers.values()))
     failed = results.groupBy("model").agg(F.count_if(~F.col("passed")).alias("failed_tests"))
     schema = "model string, layer string, materialized string"
     report = literal_rows(results.sparkSession, listed, schema)
     return report.join(sizes, "model", "left").join(failed, "model", "left").fillna(0)
 
 
-def _build_lookups(spark: SparkSession, source_dir: str, store: Store) -> dict[str, DataFrame]:
+def build_lookups(spark: SparkSession, source_dir: str, store: Store) -> dict[str, DataFrame]:
     def checked(name: str) -> DataFrame:
         corrections = read_table(spark, source_dir, name)
         require_valid_corrections({name: corrections})
@@ -104,7 +112,12 @@ def _build_lookups(spark: SparkSession, source_dir: str, store: Store) -> dict[s
     return dict(zip(CORRECTION_SCHEMAS, run_together(spark, jobs), strict=True))
 
 
-def _build_marts(staged: Staging, store: Store) -> dict[str, DataFrame]:
+def build_marts(
+    staged: Staging,
+    store: Store,
+    player_weights: Weights = PLAYER_WEIGHTS,
+    coach_weights: Weights = COACH_WEIGHTS,
+) -> dict[str, DataFrame]:
     """The draft mart waits for the player mart that it reads. The others run beside them."""
     marts = {}
 
@@ -114,9 +127,9 @@ def _build_marts(staged: Staging, store: Store) -> dict[str, DataFrame]:
     def players_then_drafts() -> None:
         build("mart_player_accolades", player_accolades, staged)
         accolades = marts["mart_player_accolades"]
-        build("mart_draft_performance", draft_performance, staged, accolades)
+        build("mart_draft_performance", draft_performance, staged, accolades, player_weights)
 
-    coaches = partial(build, "mart_coach_performance", coach_performance, staged)
+    coaches = partial(build, "mart_coach_performance", coach_performance, staged, coach_weights)
     playoffs = partial(build, "mart_playoff_trends", playoff_trends, staged)
     run_together(staged.spark, [players_then_drafts, coaches, playoffs])
     return marts

@@ -15,10 +15,10 @@ from courtbook.analyses import (
     titles,
 )
 from courtbook.identity import audits, lineage, name_matching, people, team_codes
+from courtbook.incremental import changed_models, playoff_years
 from courtbook.incremental import coach_careers as stored_careers
-from courtbook.incremental import playoff_years
 from courtbook.marts import jobs as marts
-from courtbook.plans import build, maintenance, publishing, query
+from courtbook.plans import build, maintenance, publishing, query, reports
 from courtbook.quality import fan_out, findings, season_audits, source_audits
 from courtbook.sources import csv_files
 from courtbook.staging import jobs as staging
@@ -31,7 +31,11 @@ JOBS_BY_TOPIC = {
         build.build_warehouse,
         build.data_test_report,
         query.query_warehouse,
+        reports.serve_reports_from_marts,
+        reports.refresh_reports,
         publishing.publish_catalog,
+        publishing.describe_catalog,
+        publishing.reload_warehouse,
         maintenance.compare_warehouses,
         maintenance.compact_table,
         maintenance.list_unused_folders,
@@ -131,6 +135,7 @@ JOBS_BY_TOPIC = {
         team_strength.champion_playing_style,
     ),
     "Incremental updates": (
+        changed_models.rebuild_changed_models,
         stored_careers.build_coach_careers,
         stored_careers.merge_coach_delivery,
         playoff_years.replace_playoff_year,

@@ -1,89 +1,123 @@
-"""Publishing the warehouse in Spark's catalog, for readers that do not use this library."""
+"""Publishing the warehouse in Spark's catalog, for readers that know only SQL.
+
+Staging models are views over the raw tables, so they show a load as soon as it is stored. Lookups
+and marts are external tables on the one folder that holds their current rows.
+"""
+
+import re
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructField, StructType
 
-from courtbook.operators.reshape import literal_rows
+from courtbook.plans.build import build_warehouse, count_rows
+from courtbook.plans.dependencies import INPUTS, MART_INPUTS
+from courtbook.plans.descriptions import COLUMN_DESCRIPTIONS, MODEL_DESCRIPTIONS
+from courtbook.runtime.scratch import materialize
+from courtbook.runtime.session import run_together
+from courtbook.sources.csv_files import require_valid_corrections
+from courtbook.sources.external import text_literal
+from courtbook.sources.schemas import CORRECTION_SCHEMAS, SOURCE_SCHEMAS
+from courtbook.sources.tables import load_tables, read_table, register_table
 from courtbook.sources.warehouse import Warehouse
-from courtbook.staging.layer import STAGING_VIEWS, Staging
-
-MODEL_DESCRIPTIONS = {
-    "stage_bios": "Biographies that have an id and a last name.",
-    "stage_coach_info": "Coaching stints by coach, team and season.",
-    "stage_coach_awards": "Awards won by identified coaches.",
-    "stage_drafts": "The standing draft entry of each player.",
-    "stage_hall_of_fame": "Inductions of identified players and coaches.",
-    "stage_player_awards": "Awards won by identified players.",
-    "stage_allstars": "All-star selections under corrected ids, with box scores.",
-    "stage_playoffs": "Playoff series by the calendar year in which they were played.",
-    "stage_regular_season": "Team seasons with records and box score totals.",
-    "mart_player_accolades": "Honours and draft entries of decorated or drafted players.",
-    "mart_draft_performance": "Career scores of drafted players, beside their class and pick.",
-    "mart_coach_performance": "Career records, honours and scores of coaches.",
-    "mart_playoff_trends": "Playoff runs by team and year, with the season that led to them.",
-}
-
-# A column means the same in every model that has it. Those not listed need no explanation.
-COLUMN_DESCRIPTIONS = {
-    "bio_id": "The id of a person, player or coach. The source may repeat it.",
-    "player_id": "The biography id of the player.",
-    "coach_id": "The id of the coach, which is a biography id if the coach has one.",
-    "hof_id": "The id of the inducted player or coach.",
-    "team_id": "The team code, which changes when a club moves.",
-    "season_year": "The year in which the season started.",
-    "award_year": "The year in which the honoured season started.",
-    "playoff_year": "The calendar year of the playoffs, one more than the season year.",
-    "stint": "1 for the coach who opened the season, and higher for those who took over.",
-    "games_coached": "Regular-season and playoff games, or null if any part is unknown.",
-    "made_playoffs": "Whether the season has a playoff code.",
-    "draft_overall_pick": "The overall pick number, or 0 if it is unknown.",
-    "draft_round": "The round of the draft, or 99 for a dispersal draft.",
-    "total_awards": "All awards won, including those that have a counter of their own.",
-    "inducted_to_hof": "Whether the person is in the Hall of Fame in this role.",
-    "draft_pick_score": "The weighted sum of the career honours of the player.",
-    "avg_class_score": "The mean score over the rows of the draft year.",
-    "players_at_pick": "The rows with this overall pick number, over all years.",
-    "notable_players_at_pick": "The names on the three best rows of this pick number.",
-    "notable_players_in_class": "The names on the three best rows of this draft year.",
-    "career_win_pct": "Regular-season wins over all games coached, playoff games included.",
-    "playoff_appearances": "Seasons that the coach opened and that led to the playoffs.",
-    "coach_score": "The weighted sum of honours and playoff results, plus a bonus for winning.",
-    "deepest_round_order": "The deepest round played, from 1 to 7, or 0 for an unknown one.",
-    "deepest_round_normalized": "The deepest round, shifted so that the last of its year is 7.",
-    "conference_normalized": "The conference, taken from the division in years without any.",
-    "total_teams_that_year": "All teams of the league in that season.",
-}
+from courtbook.staging.layer import STAGING_VIEWS
+from courtbook.staging.views import view_query
+
+DATABASE = "courtbook"
+
+_TABLES = (*CORRECTION_SCHEMAS, *MART_INPUTS)
+_DICTIONARY_SCHEMA = (
+    "model string, column_name string, position bigint, data_type string, materialized string, "
+    "model_description string, column_description string"
+)
 
 
 def publish_catalog(
-    spark: SparkSession, source_dir: str, warehouse_dir: str, database: str = "courtbook"
+    spark: SparkSession, source_dir: str, warehouse_dir: str, database: str = DATABASE
+) -> DataFrame:
+    """Publish a built warehouse as described views and tables in a catalog database.
+
+    The raw tables behind the views go into ``<database>_raw``. Publishing is needed once: any job
+    on the same catalog that loads a raw table or writes a mart keeps its entry current. Returns
+    what ``describe_catalog`` does.
+    """
+    if not re.fullmatch(r"\w+", database, re.ASCII):
+        raise ValueError(f"A database name may hold only letters, digits and '_': {database!r}")
+    warehouse, raw_database = Warehouse(spark, warehouse_dir), f"{database}_raw"
+    warehouse.require(_TABLES)
+
+    def publish_table(model: str) -> None:
+        table = warehouse.table(model)
+        schema = StructType([_described(field) for field in table.read().schema])
+        table.register(f"{database}.{model}", schema, MODEL_DESCRIPTIONS[model])
+
+    def publish_view(model: str) -> None:
+        query = view_query(model, raw_database, database)
+        columns = ", ".join(map(_view_column, spark.sql(query).columns))
+        spark.sql(
+            f"CREATE OR REPLACE VIEW {database}.{model} ({columns}) "
+            f"COMMENT {text_literal(MODEL_DESCRIPTIONS[model])} AS {query}"
+        )
+
+    for name in (database, raw_database):
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {name}")
+    publish_source = partial(register_table, spark, source_dir, database=raw_database)
+    run_together(spark, [partial(publish_source, name) for name in SOURCE_SCHEMAS])
+    run_together(spark, [partial(publish_table, model) for model in _TABLES])
+    run_together(spark, [partial(publish_view, model) for model in STAGING_VIEWS])
+    return describe_catalog(spark, database)
+
+
+def describe_catalog(spark: SparkSession, database: str = DATABASE) -> DataFrame:
+    """List every published column with its type and descriptions, as a new session finds them."""
+    reader, columns = spark.newSession(), []
+    for model in MODEL_DESCRIPTIONS:
+        entry = reader.catalog.getTable(f"{database}.{model}")
+        kind = "view" if entry.tableType == "VIEW" else "table"
+        for position, field in enumerate(reader.table(f"{database}.{model}").schema, start=1):
+            column = model, field.name, position, field.dataType.simpleString()
+            columns.append((*column, kind, entry.description, field.metadata.get("comment")))
+    return spark.createDataFrame(columns, _DICTIONARY_SCHEMA)
+
+
+def reload_warehouse(
+    spark: SparkSession,
+    delivery_dir: str,
+    raw_dir: str,
+    warehouse_dir: str,
+    database: str = DATABASE,
 ) -> DataFrame:
-    """Publish the staging models and the built marts as described views in a catalog database.
+    """Load a whole Parquet delivery into a published warehouse, rebuild it, and show the effect.
 
-    The views last as long as the catalog does and read plain Parquet. They show the state at this
-    moment, for which the staging models are stored, so run this again after a build.
+    Adds two counts to ``describe_catalog``, both taken by name in a new session. Between load and
+    rebuild, when views are current and tables stale, a model had ``rows_before_rebuild`` rows.
+    ``row_count`` is what it has now. Nothing is loaded unless all tables and lists are usable.
     """
-    staged, warehouse = Staging(spark, source_dir), Warehouse(spark, warehouse_dir)
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)}")
-    published = []
-    for model, description in MODEL_DESCRIPTIONS.items():
-        table = warehouse.table(f"_staging/{model}" if model in STAGING_VIEWS else model)
-        if model in STAGING_VIEWS:
-            table.replace(staged.model(model))
-        if table.exists():
-            folder = table.as_one_folder()
-            columns = ", ".join(map(_described, table.read().columns))
-            spark.sql(
-                f"CREATE OR REPLACE VIEW {_quoted(database)}.{model} ({columns}) "
-                f"COMMENT '{description}' AS SELECT * FROM parquet.{_quoted(folder)}"
-            )
-            published.append((f"{database}.{model}", folder))
-    return literal_rows(spark, published, "view string, folder string")
-
-
-def _described(column: str) -> str:
-    description = COLUMN_DESCRIPTIONS.get(column)
-    return f"{_quoted(column)} COMMENT '{description}'" if description else _quoted(column)
-
-
-def _quoted(identifier: str) -> str:
-    return "`" + identifier.replace("`", "``") + "`"
+    deliveries = {name: read_table(spark, delivery_dir, name) for name in INPUTS}
+    require_valid_corrections({name: deliveries[name] for name in CORRECTION_SCHEMAS})
+    load_tables(spark, raw_dir, deliveries)
+    before = _published_sizes(spark, database).toDF("model", "rows_before_rebuild")
+    build_warehouse(spark, raw_dir, warehouse_dir)
+    after = _published_sizes(spark, database)
+    dictionary = describe_catalog(spark, database)
+    *column, model_description, column_description = dictionary.columns
+    sized = dictionary.join(before, "model", "left").join(after, "model", "left").fillna(0)
+    return sized.select(
+        *column, "rows_before_rebuild", "row_count", model_description, column_description
+    )
+
+
+def _published_sizes(spark: SparkSession, database: str) -> DataFrame:
+    reader = spark.newSession()
+    models = {model: reader.table(f"{database}.{model}") for model in MODEL_DESCRIPTIONS}
+    return materialize(count_rows(models))
+
+
+def _described(field: StructField) -> StructField:
+    description = COLUMN_DESCRIPTIONS.get(field.name)
+    return StructField(field.name, field.dataType, True, description and {"comment": description})
+
+
+def _view_column(name: str) -> str:
+    description = COLUMN_DESCRIPTIONS.get(name)
+    return f"`{name}` COMMENT {text_literal(description)}" if description else f"`{name}`"

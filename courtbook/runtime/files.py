@@ -15,6 +15,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(located)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The one spelling of a path, with its file system, under which paths can be compared."""
+    file_system, located = _resolve(spark, path)
+    return file_system.makeQualified(located).toString()
+
+
 def modified(spark: SparkSession, path: str) -> int:
     file_system, located = _resolve(spark, path)
     return file_system.getFileStatus(located).getModificationTime()

@@ -14,12 +14,15 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from courtbook.operators.joins import lookup
 from courtbook.runtime import files
+from courtbook.sources import external
 
 _FULL = "full"
 _CHANGE = "change"
+_CATALOGUED = "_catalog."
 _LABEL = re.compile(r"[\w.-]*")
 _MARKER = re.compile(rf"/version=(\d+)/_published\.({_FULL}|{_CHANGE})-({_LABEL.pattern})$")
 
@@ -46,8 +49,13 @@ class StoredTable:
     def exists(self) -> bool:
         return bool(self._live_versions())
 
-    def read(self) -> DataFrame:
-        live = self._live_versions()
+    def version(self) -> int:
+        """The number of the latest published write, or 0 before the first."""
+        return max((version.number for version in self._live_versions()), default=0)
+
+    def read(self, undoing: str = "") -> DataFrame:
+        """The rows, or what they were without the writes whose labels start with ``undoing``."""
+        live = self._live_versions(undoing)
         if not live:
             raise FileNotFoundError(f"No published table at {self.path}")
         if not self.key or len(live) == 1:
@@ -68,23 +76,24 @@ class StoredTable:
         """Add ``rows``. They supersede all stored rows of the same key, if the table has a key.
 
         Only ``rows`` are written. Once ``compact_after`` changes have piled up, they are folded
-        into a new full version to keep reads cheap.
+        into a new full version to keep reads cheap. A table in the catalog is folded at once.
         """
-        if self.has_write(label):
-            return
-        self._publish(rows, _CHANGE, label)
-        if len(self._live_versions()) > self.compact_after:
+        if not self.has_write(label):
+            self._publish(rows, _CHANGE, label)
+        if len(self._live_versions()) > (1 if self._catalog_names() else self.compact_after):
             self.compact()
 
     def compact(self) -> None:
         """Fold all changes into a new full version, which keeps the latest write's label."""
         self._publish(self.read(), _FULL, self._live_versions()[-1].label)
 
-    def as_one_folder(self) -> str:
-        """A folder that holds the whole table as plain Parquet, after compacting it if need be."""
+    def register(self, name: str, schema: StructType, description: str = "") -> None:
+        """Enter the table in the catalog as ``name``. Every later write moves that entry along."""
         if len(self._live_versions()) > 1:
             self.compact()
-        return self._folder(self._live_versions()[-1].number)
+        external.declare(self.spark, name, self._folder(self.version()), schema, description)
+        if name not in self._catalog_names():
+            files.touch(self.spark, f"{self.path}/{_CATALOGUED}{name}")
 
     def unused_folders(self) -> list[str]:
         """The superseded and abandoned versions. One that may still be written is not listed."""
@@ -101,17 +110,27 @@ class StoredTable:
             raise ValueError(f"A label may hold only letters, digits, '_', '.' and '-': {label!r}")
         folder = self._folder(1 + max(self._started_versions(), default=0))
         rows.write.parquet(folder)
+        # The catalog moves first: a job that stops in between then repeats the write, and the move.
+        if kind == _FULL:
+            for name in self._catalog_names():
+                external.advance(self.spark, name, folder)
         files.touch(self.spark, f"{folder}/_published.{kind}-{label}")
         return folder
 
+    def _catalog_names(self) -> list[str]:
+        markers = files.matching(self.spark, f"{self.path}/{_CATALOGUED}*")
+        return [marker.rpartition(f"/{_CATALOGUED}")[-1] for marker in markers]
+
     def _started_versions(self) -> list[int]:
         folders = files.matching(self.spark, f"{self.path}/version=*")
         return [int(folder.rpartition("=")[-1]) for folder in folders]
 
-    def _live_versions(self) -> list[_Version]:
+    def _live_versions(self, undoing: str = "") -> list[_Version]:
         markers = files.matching(self.spark, f"{self.path}/version=*/_published.*")
         found = [match.groups() for match in map(_MARKER.search, markers) if match]
         versions = sorted(_Version(int(number), kind, label) for number, kind, label in found)
+        if undoing:
+            versions = [version for version in versions if not version.label.startswith(undoing)]
         base = max((version.number for version in versions if version.kind == _FULL), default=0)
         return [version for version in versions if version.number >= base]
 

@@ -1,6 +1,6 @@
 """Raw tables, read in batch or as a stream under their declared schemas."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from functools import partial
 
 from pyspark.errors import AnalysisException
@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from courtbook.runtime import files
 from courtbook.runtime.session import run_together
+from courtbook.sources import external
 from courtbook.sources.schemas import SCHEMAS
 from courtbook.sources.stored import StoredTable
 
@@ -27,6 +28,24 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return StoredTable(spark, f"{source_dir}/{name}").read().to(SCHEMAS[name])
 
 
+def load_tables(spark: SparkSession, raw_dir: str, deliveries: Mapping[str, DataFrame]) -> None:
+    """Store raw tables in ``raw_dir``, each replacing its earlier load."""
+    for name in deliveries:
+        if files.exists(spark, _parquet_path(raw_dir, name)):
+            raise ValueError(f"{_parquet_path(raw_dir, name)} would be read instead of the load")
+    tables = {name: StoredTable(spark, f"{raw_dir}/{name}") for name in deliveries}
+    run_together(spark, [partial(tables[name].replace, deliveries[name]) for name in tables])
+
+
+def register_table(spark: SparkSession, source_dir: str, name: str, database: str) -> None:
+    """Enter what ``read_table`` reads in a catalog database, under its declared schema."""
+    schema, delivered = read_table(spark, source_dir, name).schema, _parquet_path(source_dir, name)
+    if files.exists(spark, delivered):
+        external.declare(spark, f"{database}.{name}", delivered, schema)
+    else:
+        StoredTable(spark, f"{source_dir}/{name}").register(f"{database}.{name}", schema)
+
+
 def stream_table(
     spark: SparkSession, source_dir: str, name: str, files_per_batch: int
 ) -> DataFrame:

@@ -1,5 +1,7 @@
 """The output location of the jobs: one stored table per name."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import SparkSession
 
 from courtbook.runtime import files
@@ -9,6 +11,7 @@ from courtbook.sources.stored import StoredTable
 # The tables that are changed in part, and the columns by which a change supersedes stored rows.
 TABLE_KEYS = {
     "mart_playoff_trends": ("playoff_year",),
+    "data_test_results": ("model", "column_name", "test_name"),
     "coach_seasons": ("coach_id", "team_id", "season_year", "stint"),
     "coach_careers": ("coach_id",),
     "award_counts": ("player_id",),
@@ -31,6 +34,10 @@ class Warehouse:
     def table(self, name: str) -> StoredTable:
         return StoredTable(self.spark, f"{self.folder}/{name}", TABLE_KEYS.get(name, ()))
 
+    def require(self, names: Iterable[str]) -> None:
+        if missing := [name for name in names if not self.table(name).exists()]:
+            raise FileNotFoundError(f"Not built yet in {self.folder}: {', '.join(missing)}")
+
     def table_names(self) -> list[str]:
         folders = (path.rsplit("/")[-1] for path in files.matching(self.spark, f"{self.folder}/*"))
         return sorted(name for name in folders if self.table(name).exists())

@@ -4,6 +4,7 @@ from unittest.mock import Mock
 
 import pytest
 
+from courtbook.operators.differences import changed_keys
 from courtbook.plans.maintenance import compact_table, compare_warehouses, list_unused_folders
 from courtbook.runtime.scratch import CHECKPOINT_SETTING, materialize, shared_folder
 from courtbook.sources.stored import StoredTable
@@ -85,13 +86,62 @@ def test_two_builds_are_compared_key_by_key(spark, tmp_path, frame):
         StoredTable(spark, f"{tmp_path}/{name}/totals").replace(rows)
     changes = compare_warehouses(spark, f"{tmp_path}/old", f"{tmp_path}/new", "totals", "key")
     assert values(changes) == [
-        (None, "altered", 1, 1, ["value"]),
-        ("doubled", "altered", 0, 1, []),
-        ("fresh", "added", 0, 1, []),
-        ("gone", "removed", 1, 0, []),
+        (None, "changed", 2, 2, 1, 1, ["value"]),
+        ("doubled", "changed", 1, 2, 0, 1, []),
+        ("fresh", "added", 0, 1, 0, 1, []),
+        ("gone", "removed", 1, 0, 1, 0, []),
     ]
 
 
+def test_rows_are_compared_as_multisets_and_columns_as_sets(spark):
+    before = [
+        *[("noise", "x", 0.1000000004), ("moved", "x", 0.1), ("renamed", "x", 0.5)],
+        *[("swapped", "x", 1.0), ("swapped", "y", 2.0), ("blank", None, None)],
+        *[("emptied", None, 1.0), ("undefined", "x", float("nan"))],
+    ]
+    after = [
+        *[("noise", "x", 0.1000000006), ("moved", "x", 0.100000002), ("renamed", "X", 0.5 + 1e-12)],
+        *[("swapped", "x", 2.0), ("swapped", "y", 1.0), ("blank", None, None)],
+        *[("emptied", "", None), ("undefined", "x", float("nan"))],
+    ]
+    schema = "id string, name string, Share double"
+    states = (spark.createDataFrame(rows, schema) for rows in (before, after))
+    assert values(changed_keys(*states, ["id"]), "id changed_columns") == [
+        ("emptied", ["Share", "name"]),
+        ("moved", ["Share"]),
+        ("renamed", ["name"]),
+        ("swapped", []),
+    ]
+
+
+def test_the_catalog_follows_replacements_merges_and_restarts(spark, tmp_path, frame):
+    table = StoredTable(spark, f"{tmp_path}/o'neal's totals", ("key",))
+    table.register("followed", table.replace(frame(("a", 1))).schema, "Totals")
+    table.replace(frame(("a", 2), ("b", 2)))
+    assert values(spark.newSession().table("followed")) == [("a", 2), ("b", 2)]
+    with stopping_at("o'neal's totals", published=True):
+        table.merge(frame(("b", 3)), "late")
+    table.merge(frame(("b", 3)), "late")
+    assert values(spark.newSession().table("followed")) == [("a", 2), ("b", 3)]
+    assert spark.catalog.getTable("followed").description == "Totals"
+
+
+def test_a_catalog_name_stays_with_the_table_that_took_it_last(spark, tmp_path, frame):
+    old, new = (StoredTable(spark, f"{tmp_path}/{name}") for name in ("old", "new"))
+    for table, value in ((old, 1), (new, 2)):
+        table.register("taken_over", table.replace(frame(("a", value))).schema)
+    assert values(old.read()) == [("a", 1)]
+    old.replace(frame(("a", 3)))
+    assert values(spark.newSession().table("taken_over")) == [("a", 2)]
+
+
+def test_a_managed_table_is_never_replaced(spark, table, frame):
+    frame(("a", 1)).write.saveAsTable("managed")
+    with pytest.raises(ValueError, match="not an external table"):
+        table.register("managed", table.replace(frame()).schema)
+    assert values(spark.table("managed")) == [("a", 1)]
+
+
 def test_a_label_cannot_leave_the_folder(table, frame):
     with pytest.raises(ValueError, match="label"):
         table.replace(frame(), "../other")

@@ -1,17 +1,19 @@
-"""Reports and catalog views over a built warehouse."""
+"""Reports over a built warehouse."""
 
 import inspect
 from functools import partial
 
+import pyarrow.compute as pc
 import pytest
 
 from courtbook.analyses.draft_picks import approx_score_percentiles, pick_value_curve
 from courtbook.analyses.hall_of_fame import hall_of_fame_profile
-from courtbook.marts.jobs import mart_coach_performance, mart_draft_performance
+from courtbook.marts.jobs import mart_coach_performance, mart_draft_performance, mart_playoff_trends
 from courtbook.plans.catalog import JOBS
 from courtbook.plans.definitions import definition, has_definition
-from courtbook.plans.publishing import COLUMN_DESCRIPTIONS, publish_catalog
+from courtbook.plans.reports import MART_REPORTS, refresh_reports, serve_reports_from_marts
 from courtbook.runtime.session import run_together
+from courtbook.sources.warehouse import Warehouse
 from tests.support.comparison import assert_matches_sql, values
 from tests.support.tables import read_rows, rows
 
@@ -25,7 +27,7 @@ REPORTS = [
 @pytest.fixture(scope="module")
 def warehouse_dir(spark, odd_dir, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("warehouse"))
-    jobs = (mart_draft_performance, mart_coach_performance)
+    jobs = (mart_draft_performance, mart_coach_performance, mart_playoff_trends)
     run_together(spark, [partial(job, spark, odd_dir, folder) for job in jobs])
     return folder
 
@@ -38,7 +40,7 @@ def test_reports_give_the_same_rows_from_the_marts_alone(spark, odd_dir, sources
         return JOBS[name](spark, drafts_only, warehouse_dir=warehouse_dir).toArrow()
 
     results = run_together(spark, [partial(run, name) for name in REPORTS])
-    assert len(results) == 17
+    assert len(results) == 19
     for name, result in zip(REPORTS, results, strict=True):
         assert result.num_rows, name
         if has_definition(name):
@@ -60,9 +62,42 @@ def test_a_report_takes_the_scores_that_the_mart_was_built_with(spark, sources,
     assert values(curve, "total_score") == [11]
 
 
-def test_published_views_are_described_and_seen_by_other_sessions(spark, odd_dir, warehouse_dir):
-    assert publish_catalog(spark, odd_dir, warehouse_dir, "league").count() == 12
-    for model, column in (("mart_coach_performance", "coach_score"), ("stage_bios", "bio_id")):
-        view = spark.newSession().table(f"league.{model}")
-        assert view.schema[column].metadata["comment"] == COLUMN_DESCRIPTIONS[column]
-        assert_matches_sql(view.toArrow(), definition(model), odd_dir)
+def test_all_reports_are_stored_with_their_control_totals(spark, odd_dir, sources, warehouse_dir):
+    drafts_only = sources(drafts=read_rows(odd_dir, "drafts"))
+    totals = refresh_reports(spark, drafts_only, warehouse_dir).collect()
+    warehouse = Warehouse(spark, warehouse_dir)
+    stored = {job.__name__: warehouse.table(job.__name__).read().toArrow() for job in MART_REPORTS}
+    listed = [(name, column) for name, table in stored.items() for column in table.column_names]
+    assert sorted(row[:2] for row in totals) == sorted(listed)
+    for report, name, row_count, null_count, total in totals:
+        column = stored[report][name]
+        assert (row_count, null_count) == (len(column), column.null_count)
+        is_number = str(column.type).startswith(("int", "double", "decimal"))
+        is_estimate = name in ("fold", "hof_probability", "p50", "p90", "p99")
+        expected = pc.sum(column).as_py() if is_number and not is_estimate else None
+        assert total == (None if expected is None else pytest.approx(float(expected))), name
+    assert warehouse.table("mart_draft_performance").version() == 1
+
+
+def test_served_reports_agree_on_the_weights_of_the_marts(spark, sources, tmp_path):
+    source_dir = sources(
+        bios=rows("bioid", "a"),
+        drafts=rows("playerid", "a", None),
+        coaches=rows("coachid", "a"),
+        hall_of_fame=rows("hofid category", ("a", "Player"), ("a", "Coach")),
+    )
+    served = serve_reports_from_marts(spark, source_dir, str(tmp_path))
+    totals = {row[:2]: row[2:] for row in served.collect()}
+    assert totals["pick_value_curve", "total_score"] == (1, 0, 100)
+    assert totals["pick_expected_value", "expected_score"] == (1, 0, 50)
+    assert totals["draft_score_reweighted", "new_score"] == (1, 0, 50)
+    assert totals["coach_leaderboard", "coach_score"] == (1, 0, 100)
+    assert totals["coach_leaderboard", "hall_points"] == (1, 0, 100)
+    assert totals["coach_leaderboard", "career_win_pct"] == (1, 1, None)
+    assert totals["conference_balance", "champions"] == (0, 0, None)
+    assert len(list(tmp_path.glob("mart_*/version=*"))) == 4
+
+
+def test_reports_are_not_served_from_marts_that_are_missing(spark, odd_dir, tmp_path):
+    with pytest.raises(FileNotFoundError, match="mart_playoff_trends"):
+        refresh_reports(spark, odd_dir, str(tmp_path))
