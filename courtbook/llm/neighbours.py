@@ -37,9 +37,14 @@ _VALUES_AT_ONCE = 1 << 20
 
 @dataclass(frozen=True)
 class Index:
-    """The shape of the index, and the two bounded samples on which it is tuned."""
+    """The shape of the index, and the two bounded samples on which it is tuned.
+
+    Each table shuffles a copy of the vectors. Searching ``tables_at_once`` of them at a time bounds
+    the disk that this takes, and does not change the result.
+    """
 
     tables: int = 8
+    tables_at_once: int = 4
     bucket_rows: int = 128
     target_recall: float = 0.97
     sample_rows: int = 2000
@@ -72,20 +77,21 @@ def nearest_neighbours(
     sample = _vectors(_sample(comparable, index.sample_rows, index.seed))
     tables = CrossPolytopeTables.fit(sample, index.tables, bits, index.seed)
     filed = stored(_with_buckets(comparable, tables))
+    release(points)
     queries = filed.where("is_query").drop("buckets")
     trial_queries = _sample(queries, index.sample_queries, index.seed)
     probes = _tune_probes(filed, trial_queries, tables, k, index)
-    cells = math.ceil(commonest["ids"] * index.tables / _CELL_ROWS)
+    cells = math.ceil(commonest["ids"] * index.tables_at_once / _CELL_ROWS)
     cells = max(cells, shuffle_partitions(rows.sparkSession))
 
     # A query in an empty region may meet too few rows. It is asked again with wider probes.
     answers = []
     while not queries.isEmpty():
-        found = stored(_search(filed, _with_buckets(queries, tables, probes), k, cells))
+        found = _search_in_passes(filed, _with_buckets(queries, tables, probes), k, cells, index)
         complete = found.where(F.col("rank") == min(k, commonest["ids"] - 1)).select("query_id")
         answers.append(found.join(complete, "query_id", "semi"))
         queries, probes = queries.join(complete.toDF("id"), "id", "anti"), 4 * probes
-    release(points, filed)
+    release(filed)
     return union_all(answers)
 
 
@@ -155,6 +161,26 @@ def _tune_probes(
         width *= 4
 
 
+def _search_in_passes(
+    filed: DataFrame, queries: DataFrame, k: int, cells: int, index: Index
+) -> DataFrame:
+    """Search a few tables at a time. A pass keeps its best matches and frees its shuffle."""
+
+    def in_tables(points: DataFrame, first: int) -> DataFrame:
+        per_table = (F.size("buckets") / index.tables).cast("int")
+        chosen = F.slice("buckets", first * per_table + 1, index.tables_at_once * per_table)
+        return points.withColumn("buckets", chosen)
+
+    probing = stored(queries)
+    passes = [
+        stored(_search(in_tables(filed, first), in_tables(probing, first), k, cells))
+        for first in range(0, index.tables, index.tables_at_once)
+    ]
+    found = stored(_ranked(union_all(passes), k))
+    release(probing, *passes)
+    return found
+
+
 def _search(filed: DataFrame, queries: DataFrame, k: int, cells: int) -> DataFrame:
     """Rank the rows in each query's buckets. A cell is a group of tiles searched at once."""
 

@@ -49,6 +49,17 @@ def test_recall_is_high_and_scores_are_exact(spark, shape):
     assert np.mean(recalls) >= 0.9
 
 
+def test_the_result_does_not_depend_on_how_many_tables_a_pass_takes(spark):
+    vectors = np.random.default_rng(2).normal(size=(1500, 16))
+    rows = frame(spark, list(enumerate(vectors.tolist())), VECTORS)
+
+    def search(at_once):
+        index = Index(tables=3, tables_at_once=at_once, bucket_rows=16, target_recall=0.7)
+        return values(nearest_neighbours(rows, F.col("vec_id") % 50 == 0, index=index))
+
+    assert search(2) == search(3)
+
+
 def test_odd_rows_take_no_part_and_every_query_gets_all_it_can(spark):
     usable = [(0, [1.0, 0.0]), (3, [1.0, 3.0]), (2, [1.0, -3.0])]
     usable += [(2, [9.0, 9.0]), (4, [-99.0, 0.0])]
