@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtbook.functions.scoring import COACH_WEIGHTS, PLAYER_WEIGHTS, Weights
+from courtbook.functions.scoring import COACH_WEIGHTS, PLAYER_WEIGHTS, Weights, noted_weights
 from courtbook.marts.coaches import coach_performance
 from courtbook.marts.drafts import draft_performance
 from courtbook.marts.players import player_accolades
@@ -83,6 +83,15 @@ def data_test_report(
     return results
 
 
+def stored_weights(warehouse: Warehouse) -> dict[str, Weights]:
+    """The weights that the stored marts were built with, as arguments for the next build."""
+    picks, coaches = map(warehouse.table, ("mart_draft_performance", "mart_coach_performance"))
+    return {
+        "player_weights": noted_weights(picks.read(), "draft_pick_score", PLAYER_WEIGHTS),
+        "coach_weights": noted_weights(coaches.read(), "coach_score", COACH_WEIGHTS),
+    }
+
+
 def count_rows(models: Models) -> DataFrame:
     """The ``row_count`` of each ``model`` that has any rows, in one job."""
     tagged_rows = [rows.select(F.lit(model).alias("model")) for model, rows in models.items()]

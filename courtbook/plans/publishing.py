@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
-from courtbook.plans.build import build_warehouse, count_rows
+from courtbook.plans.build import build_warehouse, count_rows, stored_weights
 from courtbook.plans.dependencies import INPUTS, MART_INPUTS
 from courtbook.plans.descriptions import COLUMN_DESCRIPTIONS, MODEL_DESCRIPTIONS
 from courtbook.runtime.scratch import materialize
@@ -91,13 +91,17 @@ def reload_warehouse(
 
     Adds two counts to ``describe_catalog``, both taken by name in a new session. Between load and
     rebuild, when views are current and tables stale, a model had ``rows_before_rebuild`` rows.
-    ``row_count`` is what it has now. Nothing is loaded unless all tables and lists are usable.
+    ``row_count`` is what it has now. Marts keep the weights that they were built with. Nothing is
+    loaded unless all tables and lists are usable.
     """
+    if not spark.catalog.databaseExists(database):
+        raise ValueError(f"The catalog has no database {database}. Run publish_catalog first")
+    weights = stored_weights(Warehouse(spark, warehouse_dir))
     deliveries = {name: read_table(spark, delivery_dir, name) for name in INPUTS}
     require_valid_corrections({name: deliveries[name] for name in CORRECTION_SCHEMAS})
     load_tables(spark, raw_dir, deliveries)
     before = _published_sizes(spark, database).toDF("model", "rows_before_rebuild")
-    build_warehouse(spark, raw_dir, warehouse_dir)
+    build_warehouse(spark, raw_dir, warehouse_dir, **weights)
     after = _published_sizes(spark, database)
     dictionary = describe_catalog(spark, database)
     *column, model_description, column_description = dictionary.columns

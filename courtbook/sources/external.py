@@ -1,7 +1,7 @@
 """External Parquet tables in Spark's catalog. The catalog owns none of their files."""
 
 from pyspark.sql import SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from courtbook.runtime import files
 
@@ -20,17 +20,25 @@ def declare(
     spark.catalog.createTable(name, files.qualified(spark, folder), "parquet", schema, description)
 
 
-def advance(spark: SparkSession, name: str, folder: str) -> None:
-    """Move a table to a folder beside its present one, in one step and keeping its descriptions.
+def advance(spark: SparkSession, name: str, folder: str, schema: StructType) -> None:
+    """Move a table to a folder beside its present one, keeping its descriptions.
 
-    Nothing happens if this catalog lacks the table, or has since given its name to other data.
+    That is one step, unless the columns have changed and the table must be declared anew. Nothing
+    happens if this catalog lacks the table, or has since given its name to other data.
     """
     if not spark.catalog.tableExists(name):
         return
     folder = files.qualified(spark, folder)
     details = {row[0]: row[1] for row in spark.sql(f"DESCRIBE EXTENDED {name}").collect()}
-    if "Location" in details and _parent(spark, details["Location"]) == _parent(spark, folder):
+    if "Location" not in details or _parent(spark, details["Location"]) != _parent(spark, folder):
+        return
+    declared = spark.table(name).schema
+    if declared.simpleString() == schema.simpleString():
         spark.sql(f"ALTER TABLE {name} SET LOCATION {text_literal(folder)}")
+        return
+    notes = {field.name: field.metadata for field in declared}
+    fields = [StructField(new.name, new.dataType, True, notes.get(new.name)) for new in schema]
+    declare(spark, name, folder, StructType(fields), details.get("Comment", ""))
 
 
 def text_literal(text: str) -> str:

@@ -113,7 +113,7 @@ class StoredTable:
         # The catalog moves first: a job that stops in between then repeats the write, and the move.
         if kind == _FULL:
             for name in self._catalog_names():
-                external.advance(self.spark, name, folder)
+                external.advance(self.spark, name, folder, rows.schema)
         files.touch(self.spark, f"{folder}/_published.{kind}-{label}")
         return folder
 

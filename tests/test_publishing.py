@@ -77,3 +77,9 @@ def test_nothing_is_published_before_it_is_built(spark, odd_dir, tmp_path):
     with pytest.raises(FileNotFoundError, match="Not built yet"):
         publish_catalog(spark, odd_dir, str(tmp_path), "unbuilt")
     assert not spark.catalog.databaseExists("unbuilt")
+
+
+def test_the_draft_view_cuts_a_hot_player_id_before_the_shuffle(spark, folders, capsys):
+    spark.table("league.stage_drafts").explain()
+    before_shuffle = capsys.readouterr().out.partition("Exchange")[-1]
+    assert "WindowGroupLimit" in before_shuffle and "EqualTo(lgid,NBA)" in before_shuffle

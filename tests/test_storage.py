@@ -126,6 +126,16 @@ def test_the_catalog_follows_replacements_merges_and_restarts(spark, tmp_path, f
     assert spark.catalog.getTable("followed").description == "Totals"
 
 
+def test_the_catalog_takes_a_new_column_type_and_keeps_the_descriptions(spark, table, frame):
+    described = table.replace(frame(("a", 1))).withMetadata("value", {"comment": "Points"})
+    table.register("retyped", described.schema, "Totals")
+    table.replace(frame(("a", 1)).selectExpr("key", "value / 2 AS value"))
+    found = spark.newSession().table("retyped")
+    assert values(found) == [("a", 0.5)]
+    assert found.schema["value"].metadata["comment"] == "Points"
+    assert spark.catalog.getTable("retyped").description == "Totals"
+
+
 def test_a_catalog_name_stays_with_the_table_that_took_it_last(spark, tmp_path, frame):
     old, new = (StoredTable(spark, f"{tmp_path}/{name}") for name in ("old", "new"))
     for table, value in ((old, 1), (new, 2)):
