@@ -2,7 +2,8 @@
 
 Every row is filed in one bucket of each table. A query probes the most promising buckets of each,
 and the rows that it meets there are ranked by their exact distance. Rows and queries meet in a
-shuffle by bucket, so neither side is broadcast, and crowded buckets are split into tiles.
+shuffle by bucket, so neither side is broadcast, and crowded buckets are split into tiles. The copies
+of a vector are filed under the few ids that can win a tie, so a group of any size costs the same.
 
 How many buckets to probe depends on the data. It is measured: a bounded sample of the queries is
 answered by brute force over all rows, and the probes are widened until they reach those answers.
@@ -23,6 +24,7 @@ from courtbook.llm.batches import enumerate_groups
 from courtbook.llm.cross_polytope import CrossPolytopeTables
 from courtbook.llm.joins import TILE, in_tiles
 from courtbook.llm.rows import stored
+from courtbook.operators.joins import lookup
 from courtbook.operators.ranking import top_k
 from courtbook.operators.reshape import union_all
 from courtbook.runtime.scratch import release
@@ -73,12 +75,14 @@ def nearest_neighbours(
         return _ranked(rows.sparkSession.createDataFrame([], _MATCH), k)
 
     comparable = points.where(F.size("vector") == commonest["length"])
+    # One of a vector's first ids may be the query's own.
+    candidates = _without_surplus_copies(comparable.drop("is_query"), k + 1)
     bits = max(1, round(math.log2(commonest["ids"] / index.bucket_rows)))
-    sample = _vectors(_sample(comparable, index.sample_rows, index.seed))
+    sample = _vectors(_sample(candidates, index.sample_rows, index.seed))
     tables = CrossPolytopeTables.fit(sample, index.tables, bits, index.seed)
-    filed = stored(_with_buckets(comparable, tables))
+    filed = stored(_with_buckets(candidates, tables))
+    queries = all_queries = stored(comparable.where("is_query").drop("is_query").distinct())
     release(points)
-    queries = filed.where("is_query").drop("buckets")
     trial_queries = _sample(queries, index.sample_queries, index.seed)
     probes = _tune_probes(filed, trial_queries, tables, k, index)
     cells = math.ceil(commonest["ids"] * index.tables_at_once / _CELL_ROWS)
@@ -91,7 +95,7 @@ def nearest_neighbours(
         complete = found.where(F.col("rank") == min(k, commonest["ids"] - 1)).select("query_id")
         answers.append(found.join(complete, "query_id", "semi"))
         queries, probes = queries.join(complete.toDF("id"), "id", "anti"), 4 * probes
-    release(filed)
+    release(filed, all_queries)
     return union_all(answers)
 
 
@@ -107,6 +111,18 @@ def _usable(rows: DataFrame, is_query: Column) -> DataFrame:
     )
 
 
+def _without_surplus_copies(points: DataFrame, needed: int) -> DataFrame:
+    """Keep the ``needed`` smallest ids of each vector. The others lose every tie against those.
+
+    Hashes only pick out the vectors worth comparing, which keeps all others out of the shuffle.
+    """
+    hashed = points.withColumn("hash", F.xxhash64("vector"))
+    crowded = stored(hashed.groupBy("hash").count().where(F.col("count") > needed))
+    copies = lookup(hashed, crowded, ["hash"], "semi").distinct()
+    leaders = top_k(copies, ["vector"], ["id"], needed).drop("place")
+    return union_all([lookup(hashed, crowded, ["hash"], "anti"), leaders]).drop("hash")
+
+
 def _sample(points: DataFrame, count: int, seed: int) -> pa.Table:
     return points.orderBy(F.xxhash64(F.lit(seed), "id", "vector")).limit(count).toArrow()
 

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from courtbook.llm import neighbours
 from courtbook.llm.cross_polytope import CrossPolytopeTables, hadamard
 from courtbook.llm.neighbours import Index, nearest_neighbours
 from tests.llm.support import frame
@@ -60,6 +61,26 @@ def test_the_result_does_not_depend_on_how_many_tables_a_pass_takes(spark):
     assert search(2) == search(3)
 
 
+def test_a_crowd_of_copies_is_answered_exactly_without_pairing_its_members(spark, monkeypatch):
+    crowd = [(vec_id, [1.0, 2.0]) for vec_id in range(3000)]
+    repeats = [(5000, [1.0, 3.0])] * 3000
+    rows = frame(spark, [*crowd, *repeats, (2999, [1.0, 3.5]), (5001, [9.0, 9.0])], VECTORS)
+    search, searched = neighbours._search, []
+
+    def counted_search(filed, queries, *settings):
+        searched.append((filed.count(), queries.count()))
+        return search(filed, queries, *settings)
+
+    monkeypatch.setattr(neighbours, "_search", counted_search)
+    found = nearest_neighbours(rows, F.col("vec_id").isin(1, 2000, 5000), k=3)
+    assert values(found, "query_id vec_id score") == [
+        *[(1, vec_id, 0.0) for vec_id in (0, 2, 3)],
+        *[(2000, vec_id, 0.0) for vec_id in (0, 1, 2)],
+        *[(5000, 0, 1.0), (5000, 1, 1.0), (5000, 2999, 0.5)],
+    ]
+    assert max(searched) == (7, 3)
+
+
 def test_odd_rows_take_no_part_and_every_query_gets_all_it_can(spark):
     usable = [(0, [1.0, 0.0]), (3, [1.0, 3.0]), (2, [1.0, -3.0])]
     usable += [(2, [9.0, 9.0]), (4, [-99.0, 0.0])]
