@@ -83,14 +83,17 @@ def nearest_neighbours(
     filed = stored(_with_buckets(candidates, tables))
     queries = all_queries = stored(comparable.where("is_query").drop("is_query").distinct())
     release(points)
-    trial_queries = _sample(queries, index.sample_queries, index.seed)
+    # Copies find each other with one probe, and would hide a poor recall of all other queries.
+    different = queries.groupBy("vector").agg(F.min("id").alias("id"))
+    trial_queries = _sample(different, index.sample_queries, index.seed)
     probes = _tune_probes(filed, trial_queries, tables, k, index)
-    cells = math.ceil(commonest["ids"] * index.tables_at_once / _CELL_ROWS)
-    cells = max(cells, shuffle_partitions(rows.sparkSession))
 
     # A query in an empty region may meet too few rows. It is asked again with wider probes.
     answers = []
-    while not queries.isEmpty():
+    while unanswered := queries.count():
+        per_table = commonest["ids"] + unanswered * min(probes, 1 << bits)
+        cells = math.ceil(per_table * index.tables_at_once / _CELL_ROWS)
+        cells = max(cells, shuffle_partitions(rows.sparkSession))
         found = _search_in_passes(filed, _with_buckets(queries, tables, probes), k, cells, index)
         complete = found.where(F.col("rank") == min(k, commonest["ids"] - 1)).select("query_id")
         answers.append(found.join(complete, "query_id", "semi"))

@@ -47,7 +47,8 @@ def test_recall_is_high_and_scores_are_exact(spark, shape):
         assert answer[:, 3] == pytest.approx(distances[ids], rel=1e-14, abs=0)
         assert ids == sorted(set(ids), key=lambda at: (distances[at], at))
         recalls.append(np.isin(np.argsort(distances, kind="stable")[:10], ids).mean())
-    assert np.mean(recalls) >= 0.9
+    outside_the_crowd = np.delete(recalls, np.s_[::3])
+    assert np.mean(recalls) >= 0.9 and outside_the_crowd.mean() >= 0.9
 
 
 def test_the_result_does_not_depend_on_how_many_tables_a_pass_takes(spark):
