@@ -13,6 +13,7 @@ Texts = pa.Array | pa.ChunkedArray
 _SLICE_BYTES = 1 << 20
 _NOT_SPACE = bytes(byte not in b" \t\n\v\f\r" for byte in range(256))
 _ALPHANUMERIC = bytes(byte > 127 or chr(byte).isalnum() for byte in range(256))
+_WIDE_SEPARATOR = r"[^\x00-\x7F\p{L}\p{M}\p{N}]"
 # The increment and the two multipliers of the SplitMix64 generator.
 _GOLDEN, _FIRST, _SECOND = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
 
@@ -66,8 +67,9 @@ class Words(NamedTuple):
 
     @classmethod
     def normalised(cls, texts: Texts) -> "Words":
-        """Words are in lower case, and end at ASCII punctuation too."""
-        return cls._split(pc.utf8_lower(texts), _ALPHANUMERIC)
+        """Words are the runs of letters, marks and digits of any script, in lower case."""
+        spaced = pc.replace_substring_regex(pc.utf8_lower(texts), _WIDE_SEPARATOR, " ")
+        return cls._split(spaced, _ALPHANUMERIC)
 
     @classmethod
     def _split(cls, texts: Texts, is_word_byte: bytes) -> "Words":

@@ -42,9 +42,9 @@ _SLACK = 1e-9
 class Similarity:
     """When two texts are near duplicates, and how they are banded.
 
-    Case and ASCII punctuation are ignored, and a text shorter than a shingle is one shingle. A
-    shingle weighs ``tf * (1 + ln((1 + texts) / (1 + df)))``, with exact copies counted once. The
-    default bands miss a pair at the threshold with a probability of 5e-8.
+    Case and punctuation are ignored, and a text shorter than a shingle is one shingle. A shingle
+    weighs ``tf * (1 + ln((1 + texts) / (1 + df)))``, with exact copies counted once. The default
+    bands miss a pair at the threshold with a probability of 5e-8.
     """
 
     threshold: float = 0.8

@@ -78,5 +78,13 @@ def test_exactly_one_row_of_each_class_stays(spark):
     assert values(kept, "doc_id") == [None, 900, 901, 902, 904, 905, 907, 909]
 
 
+def test_typographic_punctuation_and_spaces_do_not_hide_a_copy(spark):
+    words = invented_words(8, 60, "bb")
+    separators = [" ", "\N{NO-BREAK SPACE}", "” “", "—", "… ", "。"]
+    texts = [separator.join(words) for separator in separators]
+    docs = frame(spark, list(enumerate([*texts, texts[0].replace("ü", "ö")])), TEXTS)
+    assert values(near_duplicate_classes(docs), "class_id") == [0] * 6 + [6]
+
+
 def test_an_empty_table_has_no_classes(spark):
     assert near_duplicate_classes(frame(spark, [], TEXTS)).isEmpty()
