@@ -74,10 +74,13 @@ def playoff_trends(staged: Staging) -> DataFrame:
 def conference_runs(staged: Staging) -> DataFrame:
     """The mart's runs, once per conference, without building the rows that it repeats."""
     seasons = playoff_seasons(staged.regular_season)
-    memberships = seasons.select(*RUN_KEY, "conference_id", "division_id").distinct()
+    # Many codes can mean one conference. Any one of them stands for it in the join.
+    codes = F.min(F.struct("conference_id", "division_id")).alias("codes")
+    by_conference = seasons.groupBy(*RUN_KEY, conference_of_run()).agg(codes)
+    memberships = by_conference.select(*RUN_KEY, "codes.*")
     runs = playoff_runs(staged.playoffs).drop("total_series_wins", "total_series_losses")
     members = attach_all(runs, [memberships], RUN_KEY).select(*runs.columns, conference_of_run())
-    return with_normalized_depth(members.distinct(), deepest_rounds(staged.playoffs))
+    return with_normalized_depth(members, deepest_rounds(staged.playoffs))
 
 
 def rated_runs(staged: Staging) -> DataFrame:
