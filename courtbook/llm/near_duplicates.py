@@ -7,12 +7,17 @@
    Jaccard similarity. A bucket of any size takes one comparison per member.
 4. Members that this leaves in different classes may still resemble each other. Prefix filtering
    (Xiao et al., 2008) finds every such pair without listing the pairs of the bucket.
+
+Near copies raise the document frequency of the very text that they share, so under TF-IDF alone the
+same edits would count for more the larger their group is. Steps 1 to 4 therefore also weigh texts
+by term frequency alone. Every weight and overlap is an array, with one entry for each weighting.
 """
 
 import math
+import operator
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -31,8 +36,10 @@ from courtbook.operators.ranking import top_k
 from courtbook.runtime.scratch import release
 
 _SKETCH = (
-    "key binary, weight double, shared double, rarity double, vector binary, bands array<long>"
+    "key binary, weight array<double>, shared array<double>, rarity double, vector binary, "
+    "bands array<long>"
 )
+_WEIGHTINGS = range(2)
 _TILE_ROWS = 1024
 # Sums of weights are rounded, which must not cost a pair that lies exactly on the threshold.
 _SLACK = 1e-9
@@ -43,8 +50,10 @@ class Similarity:
     """When two texts are near duplicates, and how they are banded.
 
     Case and punctuation are ignored, and a text shorter than a shingle is one shingle. A shingle
-    weighs ``tf * (1 + ln((1 + texts) / (1 + df)))``, with exact copies counted once. The default
-    bands miss a pair at the threshold with a probability of 5e-8.
+    weighs ``tf * (1 + ln((1 + texts) / (1 + df)))``, with exact copies counted once. Two texts
+    are linked if they reach the threshold with these weights or with ``tf`` alone, which no number
+    of further copies can undo. The default bands miss a pair at the threshold with a probability of
+    5e-8.
     """
 
     threshold: float = 0.8
@@ -61,7 +70,9 @@ class Similarity:
         return self.threshold * (1 - _SLACK)
 
     def is_reached(self, overlap: Column, weight: Column, other_weight: Column) -> Column:
-        return overlap >= self.least * (weight + other_weight - overlap)
+        unions = (weight[way] + other_weight[way] - overlap[way] for way in _WEIGHTINGS)
+        reached = (overlap[way] >= self.least * union for way, union in enumerate(unions))
+        return reduce(operator.or_, reached)
 
 
 def near_duplicate_classes(
@@ -141,8 +152,9 @@ def _tally_shingles(block: pa.Table, texts: int, similarity: Similarity) -> Tall
     def sketch(frequencies: np.ndarray) -> pa.Table:
         is_shared = frequencies[shingle] > 1
         idf = (1 + math.log(1 + texts) - np.log1p(frequencies)).astype(np.float32)[shingle]
-        weight, shared = per_text(tf * idf), per_text(tf * idf * is_shared)
-        kept = np.flatnonzero((shared > 0) & (shared >= similarity.least * weight))
+        weight = np.column_stack([per_text(tf * idf), per_text(tf)])
+        shared = np.column_stack([per_text(tf * idf * is_shared), per_text(tf * is_shared)])
+        kept = np.flatnonzero(((shared > 0) & (shared >= similarity.least * weight)).any(axis=1))
         keys, offsets = block["key"].take(kept), offsets_of(per_text(None))
         vectors, bands = [], []
         for row, key in zip(kept, keys.to_pylist(), strict=True):
@@ -153,9 +165,9 @@ def _tally_shingles(block: pa.Table, texts: int, similarity: Similarity) -> Tall
         return pa.table(
             {
                 "key": keys,
-                "weight": pa.array(weight[kept], pa.float64()),
-                "shared": pa.array(shared[kept], pa.float64()),
-                "rarity": weight[kept] / per_text(tf)[kept],
+                "weight": _per_weighting(weight[kept]),
+                "shared": _per_weighting(shared[kept]),
+                "rarity": weight[kept, 0] / weight[kept, 1],
                 "vector": pa.array(vectors, pa.binary()),
                 "bands": pa.array(bands, pa.list_(pa.int64())),
             }
@@ -164,12 +176,24 @@ def _tally_shingles(block: pa.Table, texts: int, similarity: Similarity) -> Tall
     return Tally(fingerprints, np.bincount(shingle), sketch)
 
 
-def _buckets(key: bytes, vector: Vector, own_weight: float, similarity: Similarity) -> np.ndarray:
+def _buckets(key: bytes, vector: Vector, own: np.ndarray, similarity: Similarity) -> np.ndarray:
     """Band a text. The shingles that it alone has act as one feature, named by the text's key."""
     features = np.append(vector.fingerprints, np.frombuffer(key, np.uint64, 1))
-    weights = np.append(vector.weights, own_weight)
-    held = weights > 0
-    return band_keys(features[held], weights[held], similarity.bands, similarity.rows_per_band)
+    shape = similarity.bands, similarity.rows_per_band
+    buckets = [
+        band_keys(features[weights > 0], weights[weights > 0], *shape)
+        for weights in np.vstack([vector.weights, own]).T
+    ]
+    return np.unique(buckets)
+
+
+def _per_weighting(weights: np.ndarray) -> pa.Array:
+    offsets = np.arange(len(weights) + 1, dtype=np.int32) * len(_WEIGHTINGS)
+    return pa.ListArray.from_arrays(offsets, pa.array(weights.ravel(), pa.float64()))
+
+
+def _smaller(one: str, other: str) -> Column:
+    return F.array(*[F.least(F.col(one)[way], F.col(other)[way]) for way in _WEIGHTINGS])
 
 
 def _spokes(sketches: DataFrame, similarity: Similarity) -> DataFrame:
@@ -180,7 +204,7 @@ def _spokes(sketches: DataFrame, similarity: Similarity) -> DataFrame:
         F.min(F.struct(*traits)).alias("hub"), F.count("*").alias("size")
     )
     paired = lookup(members, hubs.where(F.col("size") > 1), ["bucket"], "inner")
-    best_case = F.least("shared", "hub.shared"), F.col("weight"), F.col("hub.weight")
+    best_case = _smaller("shared", "hub.shared"), F.col("weight"), F.col("hub.weight")
     return paired.where(F.col("key") != F.col("hub.key")).select(
         "bucket",
         "key",
@@ -192,10 +216,10 @@ def _spokes(sketches: DataFrame, similarity: Similarity) -> DataFrame:
 def _verify(pairs: DataFrame, sketches: DataFrame, similarity: Similarity) -> DataFrame:
     """The distinct pairs of ``key`` and ``other`` that reach the threshold."""
 
-    @F.arrow_udf("double")
+    @F.arrow_udf("array<double>")
     def overlap(vectors: pa.Array, others: pa.Array) -> pa.Array:
         sides = ((Vector.from_bytes(data.as_py()) for data in side) for side in (vectors, others))
-        return pa.array(map(Vector.overlap, *sides), pa.float64())
+        return _per_weighting(np.array(list(map(Vector.overlap, *sides))))
 
     vectors = sketches.select("key", "weight", "vector")
     halves = lookup(pairs.select("key", "other").distinct(), vectors, ["key"], "inner")
@@ -234,7 +258,7 @@ def _unsettled_prefixes(
     unsettled = lookup(labelled, buckets.where("mixed"), ["bucket"], "semi")
     vectors = sketches.join(unsettled.select("key", "label").distinct(), "key")
     return vectors.select("key", "label", "weight", "vector").mapInArrow(
-        prefixes, "key binary, label binary, weight double, shingle long, rest double"
+        prefixes, "key binary, label binary, weight array<double>, shingle long, rest array<double>"
     )
 
 
@@ -243,14 +267,14 @@ def _prefixes(batch: pa.RecordBatch, similarity: Similarity) -> pa.RecordBatch:
     for data, weight in zip(batch["vector"].to_pylist(), batch["weight"].to_pylist(), strict=True):
         vector = Vector.from_bytes(data)
         commonest_first = np.argsort(vector.idf, kind="stable")
-        rest = np.cumsum(vector.weights[commonest_first])
-        in_prefix = rest >= similarity.least * weight
+        rest = np.cumsum(vector.weights[commonest_first], axis=0)
+        in_prefix = (rest >= similarity.least * np.array(weight)).any(axis=1)
         shingles.append(vector.fingerprints[commonest_first[in_prefix]].view(np.int64))
         rests.append(rest[in_prefix])
     owners = np.repeat(np.arange(len(batch)), [len(rest) for rest in rests])
     rows = batch.drop_columns("vector").take(owners)
     rows = rows.append_column("shingle", pa.array(np.concatenate(shingles)))
-    return rows.append_column("rest", pa.array(np.concatenate(rests)))
+    return rows.append_column("rest", _per_weighting(np.concatenate(rests)))
 
 
 def _viable(prefixes: DataFrame, similarity: Similarity) -> DataFrame:
@@ -260,10 +284,11 @@ def _viable(prefixes: DataFrame, similarity: Similarity) -> DataFrame:
     """
     groups = prefixes.groupBy("shingle").agg(
         F.min(F.struct("weight", "label")).alias("lightest"),
+        F.array(*[F.min(F.col("weight")[way]) for way in _WEIGHTINGS]).alias("least_weight"),
         (F.min("label") != F.max("label")).alias("mixed"),
     )
     entries = lookup(prefixes, groups.where("mixed"), ["shingle"], "inner")
-    best_case = F.col("rest"), F.col("weight"), F.col("lightest.weight")
+    best_case = F.col("rest"), F.col("weight"), F.col("least_weight")
     outsider = (F.col("label") != F.col("lightest.label")).alias("outsider")
     return entries.where(similarity.is_reached(*best_case)).select(*prefixes.columns, outsider)
 
@@ -271,7 +296,7 @@ def _viable(prefixes: DataFrame, similarity: Similarity) -> DataFrame:
 def _pairs_across_classes(viable: DataFrame, similarity: Similarity) -> DataFrame:
     outsiders, everyone = in_tiles(viable.where("outsider"), viable, "shingle", "key", _TILE_ROWS)
     partners = everyone.select("shingle", *TILE, F.struct(*viable.columns).alias("other"))
-    best_case = F.least("rest", "other.rest"), F.col("weight"), F.col("other.weight")
+    best_case = _smaller("rest", "other.rest"), F.col("weight"), F.col("other.weight")
     pairs = outsiders.join(partners, ["shingle", *TILE]).where(
         (F.col("label") != F.col("other.label"))
         & (~F.col("other.outsider") | (F.col("key") < F.col("other.key")))

@@ -30,14 +30,15 @@ class Vector(NamedTuple):
 
     @property
     def weights(self) -> np.ndarray:
-        return self.idf.astype(np.float64) * self.tf
+        """A row per shingle: its weight by TF-IDF, and by term frequency alone."""
+        return np.column_stack([self.idf.astype(np.float64) * self.tf, self.tf])
 
-    def overlap(self, other: "Vector") -> float:
-        """The sum over all shingles of the smaller of the two weights."""
+    def overlap(self, other: "Vector") -> np.ndarray:
+        """For each weighting, the sum over all shingles of the smaller of the two weights."""
         _, own, theirs = np.intersect1d(
             self.fingerprints, other.fingerprints, assume_unique=True, return_indices=True
         )
-        return float(np.minimum(self.weights[own], other.weights[theirs]).sum())
+        return np.minimum(self.weights[own], other.weights[theirs]).sum(axis=0)
 
 
 def consistent_samples(features: np.ndarray, weights: np.ndarray, count: int) -> np.ndarray:

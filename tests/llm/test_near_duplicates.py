@@ -28,14 +28,15 @@ def classes_by_brute_force(docs):
     counts = {text: Counter(shingles_of(text)) for _, text in docs if text is not None}
     frequency = Counter(shingle for own in counts.values() for shingle in own)
     idf = {shingle: 1 + math.log((1 + len(counts)) / (1 + df)) for shingle, df in frequency.items()}
-    weight = {text: sum(tf * idf[own] for own, tf in counts[text].items()) for text in counts}
     group = {text: {text} for text in counts}
-    for one, other in combinations(counts, 2):
-        common = counts[one].keys() & counts[other].keys()
-        overlap = sum(min(counts[one][own], counts[other][own]) * idf[own] for own in common)
-        if overlap and overlap >= 0.8 * (weight[one] + weight[other] - overlap):
-            merged = group[one] | group[other]
-            group.update(dict.fromkeys(merged, merged))
+    for worth in (idf, dict.fromkeys(idf, 1)):
+        weight = {text: sum(tf * worth[own] for own, tf in counts[text].items()) for text in counts}
+        for one, other in combinations(counts, 2):
+            common = counts[one].keys() & counts[other].keys()
+            overlap = sum(min(counts[one][own], counts[other][own]) * worth[own] for own in common)
+            if overlap and overlap >= 0.8 * (weight[one] + weight[other] - overlap):
+                merged = group[one] | group[other]
+                group.update(dict.fromkeys(merged, merged))
     for doc_id, text in docs:
         ids = [own_id for own_id, own in docs if own in group[text]] if text in group else [doc_id]
         class_id = min((own_id for own_id in ids if own_id is not None), default=None)
@@ -71,6 +72,16 @@ def test_classes_are_those_that_brute_force_finds(spark, similarity, blocking):
     assert Counter(values(found)) == Counter(classes_by_brute_force(docs))
 
 
+@pytest.mark.parametrize("copies", [1, 300])
+def test_a_near_copy_is_found_however_large_its_group(spark, copies):
+    original = prose(20, 200)
+    texts = [original, *[edited(original, seed, 3) for seed in range(copies)]]
+    unrelated = [(1000 + seed, prose(30 + seed, 200)) for seed in range(20)]
+    found = near_duplicate_classes(frame(spark, [*enumerate(texts), *unrelated], TEXTS))
+    expected = [0] * len(texts) + [doc_id for doc_id, _ in unrelated]
+    assert Counter(values(found, "class_id")) == Counter(expected)
+
+
 def test_exactly_one_row_of_each_class_stays(spark):
     docs = frame(spark, ODD_ROWS, TEXTS).withColumns({"key": F.lit(1), "place": F.lit("own")})
     kept = drop_near_duplicates(docs)
