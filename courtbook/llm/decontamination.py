@@ -15,9 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtbook.llm.expressions import shingles, text_key
-from courtbook.llm.joins import possibly_in
 from courtbook.llm.rows import packed, stored, unpacked
-from courtbook.operators.joins import lookup
+from courtbook.operators.joins import lookup, possibly_in
 from courtbook.runtime.scratch import release
 
 # The sizes in one partition lie within this factor of each other.

@@ -1,4 +1,4 @@
-"""Preparing the sides of large joins: thinning them out, and splitting crowded keys."""
+"""Preparing the sides of large joins by splitting their crowded keys."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -6,24 +6,9 @@ from pyspark.sql import functions as F
 from courtbook.llm.rows import stored
 from courtbook.operators.joins import lookup
 
-_BITMAP_WORDS = 1 << 20
 TILE = ("left_tile", "right_tile")
 
 
-def possibly_in(rows: DataFrame, members: DataFrame, key: str) -> DataFrame:
-    """Keep the rows whose ``key`` is in ``members``, and a few others, without shuffling them.
-
-    The members are hashed into a bitmap. It has at most 2 ** 20 words however many they are, so it
-    can be broadcast. A fuller bitmap lets more other rows through and never loses one.
-    """
-    word = F.pmod(F.shiftright(F.xxhash64(key), 6), F.lit(_BITMAP_WORDS))
-    bit = F.pmod(F.xxhash64(key), F.lit(64)).cast("int")
-    mask = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
-    bitmap = members.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_mask"))
-    is_set = (word == F.col("_word")) & (F.getbit("_mask", bit) == 1)
-    return rows.join(F.broadcast(bitmap), is_set, "semi")
-
-
 def in_tiles(
     left: DataFrame, right: DataFrame, key: str, identity: str, tile_rows: int
 ) -> tuple[DataFrame, DataFrame]:

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from courtbook.llm.batches import Words, small_slices
 from courtbook.llm.counting import Blocking, Tally, with_corpus_counts
 from courtbook.llm.expressions import count_at_most
-from courtbook.llm.joins import TILE, in_tiles, possibly_in
+from courtbook.llm.joins import TILE, in_tiles
 from courtbook.llm.rows import packed, unpacked
+from courtbook.operators.joins import possibly_in
 from tests.llm.support import frame, prose
 from tests.support.comparison import values
 
