@@ -1,5 +1,6 @@
 """The warehouse as readers find it who have the catalog and plain SQL."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from courtbook.plans.build import build_warehouse
@@ -83,3 +84,9 @@ def test_the_draft_view_cuts_a_hot_player_id_before_the_shuffle(spark, folders,
     spark.table("league.stage_drafts").explain()
     before_shuffle = capsys.readouterr().out.partition("Exchange")[-1]
     assert "WindowGroupLimit" in before_shuffle and "EqualTo(lgid,NBA)" in before_shuffle
+
+
+def test_loads_are_stored_with_the_stronger_compression(spark, odd_dir, tmp_path):
+    load_tables(spark, str(tmp_path), {"bios": read_table(spark, odd_dir, "bios")})
+    footers = map(pq.read_metadata, tmp_path.rglob("*.parquet"))
+    assert {footer.row_group(0).column(0).compression for footer in footers} == {"ZSTD"}
