@@ -1,6 +1,8 @@
 """The players, coaches and playoff runs that reports are about, one row each."""
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,11 +10,32 @@ from pyspark.sql import functions as F
 from courtbook.functions.scoring import COACH_WEIGHTS, Weights, noted_weights
 from courtbook.functions.text import full_name
 from courtbook.marts import coaches, drafts, players, playoffs
+from courtbook.operators.joins import possibly_in, surely_not_in
+from courtbook.operators.reshape import union_all
+from courtbook.runtime.scratch import materialize
 from courtbook.sources.warehouse import Warehouse
 from courtbook.staging.layer import Staging
 
 logger = logging.getLogger(__name__)
 
+# By warehouse folder, the ids with several rows in a mart, while ``sharing_roll_ups`` lasts.
+_REPEATED_PLAYERS: dict[str, DataFrame] = {}
+
+
+@contextmanager
+def sharing_roll_ups(warehouse: Warehouse) -> Iterator[None]:
+    """Find the players with several mart rows once, so that each report groups only their rows.
+
+    The marts must not be rebuilt inside the block.
+    """
+    marts = map(warehouse.table, ("mart_player_accolades", "mart_draft_performance"))
+    counts = union_all(mart.read().groupBy("player_id").count() for mart in marts)
+    _REPEATED_PLAYERS[warehouse.folder] = materialize(counts.where(F.col("count") > 1))
+    try:
+        yield
+    finally:
+        _REPEATED_PLAYERS.pop(warehouse.folder, None)
+
 
 class Subjects:
     """Read from the marts in ``warehouse_dir``, with the scores that they were built with.
@@ -23,20 +46,21 @@ class Subjects:
     def __init__(self, spark: SparkSession, source_dir: str, warehouse_dir: str | None = None):
         self.staged = Staging(spark, source_dir)
         self._warehouse = Warehouse(spark, warehouse_dir) if warehouse_dir else None
+        self._repeated = _REPEATED_PLAYERS.get(warehouse_dir)
 
     def drafted_players(self, *entry_columns: str) -> DataFrame:
         if marts := self._stored("mart_draft_performance", "mart_player_accolades"):
-            return drafts.players_of_mart(*marts, *entry_columns)
+            return drafts.players_of_mart(*marts, *entry_columns, repeated=self._repeated)
         return drafts.drafted_players(self.staged, *entry_columns)
 
     def players(self) -> DataFrame:
         if marts := self._stored("mart_player_accolades"):
-            return _one_row_each(*marts)
+            return _one_row_each(*marts, self._repeated)
         return players.distinct_players(self.staged)
 
     def decorated_players(self) -> DataFrame:
         if marts := self._stored("mart_player_accolades"):
-            return _one_row_each(*marts).where(players.is_decorated())
+            return _one_row_each(*marts, self._repeated).where(players.is_decorated())
         return players.decorated_players(self.staged)
 
     def coaches(self, weights: Weights = COACH_WEIGHTS) -> DataFrame:
@@ -73,7 +97,11 @@ class Subjects:
         return [table.read() for table in tables]
 
 
-def _one_row_each(accolades: DataFrame) -> DataFrame:
+def _one_row_each(accolades: DataFrame, repeated: DataFrame | None) -> DataFrame:
     """A player's rows differ only in their biography."""
     career = accolades.drop(*players.BIOGRAPHY_COLUMNS).columns
-    return accolades.groupBy(*career).agg(F.min(full_name()).alias("player_name"))
+    grouped = accolades if repeated is None else possibly_in(accolades, repeated, "player_id")
+    rows = grouped.groupBy(*career).agg(F.min(full_name()).alias("player_name"))
+    if repeated is None:
+        return rows
+    return rows.union(surely_not_in(accolades, repeated, "player_id").select(*career, full_name()))

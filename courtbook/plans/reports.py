@@ -16,6 +16,7 @@ from courtbook.analyses import (
     playoff_balance,
 )
 from courtbook.functions.scoring import COACH_WEIGHTS, PLAYER_WEIGHTS, Weights
+from courtbook.marts.subjects import sharing_roll_ups
 from courtbook.operators.profiles import profile_columns
 from courtbook.operators.reshape import union_all
 from courtbook.plans.build import build_marts
@@ -86,7 +87,8 @@ def refresh_reports(spark: SparkSession, source_dir: str, warehouse_dir: str) ->
         rows = report(spark, source_dir, warehouse_dir=warehouse_dir)
         return _control_totals(report.__name__, warehouse.table(report.__name__).replace(rows))
 
-    return union_all(run_together(spark, [partial(serve, report) for report in MART_REPORTS]))
+    with sharing_roll_ups(warehouse):
+        return union_all(run_together(spark, [partial(serve, report) for report in MART_REPORTS]))
 
 
 def _control_totals(report: str, rows: DataFrame) -> DataFrame:

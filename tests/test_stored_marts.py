@@ -9,6 +9,7 @@ import pytest
 from courtbook.analyses.draft_picks import approx_score_percentiles, pick_value_curve
 from courtbook.analyses.hall_of_fame import hall_of_fame_profile
 from courtbook.marts.jobs import mart_coach_performance, mart_draft_performance, mart_playoff_trends
+from courtbook.marts.subjects import Subjects, sharing_roll_ups
 from courtbook.plans.catalog import JOBS
 from courtbook.plans.definitions import definition, has_definition
 from courtbook.plans.reports import MART_REPORTS, refresh_reports, serve_reports_from_marts
@@ -54,6 +55,19 @@ def test_a_report_scans_nothing_but_marts(spark, odd_dir, warehouse_dir, report)
     assert values(stored) == values(report(spark, odd_dir))
 
 
+def test_shared_roll_ups_set_single_rows_aside(spark, odd_dir, warehouse_dir, capsys):
+    def roll_ups():
+        subjects = Subjects(spark, odd_dir, warehouse_dir)
+        return subjects.players(), subjects.drafted_players("team_id")
+
+    with sharing_roll_ups(Warehouse(spark, warehouse_dir)):
+        shared = roll_ups()
+    for split, grouped in zip(shared, roll_ups(), strict=True):
+        assert split.dtypes == grouped.dtypes and values(split) == values(grouped)
+        split.explain()
+        assert "LeftAnti" in capsys.readouterr().out
+
+
 def test_a_report_takes_the_scores_that_the_mart_was_built_with(spark, sources, tmp_path):
     ids = rows("playerid", "a")
     source_dir = sources(bios=rows("bioid", "a"), drafts=ids, player_awards=ids)
