@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from courtbook.functions.text import match_key, slip_keys
 from courtbook.identity.mentions import could_be_born
-from courtbook.operators.joins import lookup
+from courtbook.operators.joins import lookup, possibly_in
 from courtbook.operators.ranking import first_row
 from courtbook.operators.reshape import union_all
 from courtbook.runtime.scratch import materialize
@@ -36,22 +36,23 @@ def loose_matches(mentions: DataFrame, register: DataFrame) -> DataFrame:
     sought = keyed.withColumn("form", F.explode(_sought_forms()))
 
     def offered(key: str) -> DataFrame:
-        relevant = lookup(register, keyed.select(key).dropna().distinct(), [key], "semi")
-        # Taking distinct rows also spreads a hot key over the cluster before its forms multiply it.
-        people = relevant.select("person_id", "id_key", "last_key", "birth_year", "first_keys")
-        return people.distinct().withColumn("form", F.explode(_offered_forms())).drop("first_keys")
+        relevant = possibly_in(register.dropna(subset=key), keyed, key)
+        form = F.explode(_offered_forms()).alias("form")
+        return relevant.select("person_id", "id_key", "last_key", "birth_year", form)
 
     name = ["last_key", "form"]
     named = sought.where(~F.col("form").isin(_NAMELESS_MENTION, _NAMELESS_BIOGRAPHY))
     names_sought = named.select(*name).distinct()
-    namesakes = materialize(lookup(offered("last_key"), names_sought, name, "semi"))
+    likely = possibly_in(offered("last_key"), named, *name).distinct()
+    namesakes = materialize(lookup(likely, names_sought, name, "semi"))
     misspelt = lookup(named, _similar_ids(keyed, namesakes), ["last_key", "id_key"], "inner")
-    respelt = misspelt.withColumn("id_key", F.col("similar_key"))
+    respelt = materialize(misspelt.withColumn("id_key", F.col("similar_key")))
+    similar = possibly_in(namesakes, respelt, "id_key")
     formal = lookup(keyed, _nicknames(register), ["first_key"], "inner")
     owners = offered("id_key")
     rules = {
         "loose_id": _only_match(sought, owners, ["id_key", "form"]),
-        "similar_id": _only_match(respelt, namesakes, [*name, "id_key"]),
+        "similar_id": _only_match(respelt, similar, [*name, "id_key"]),
         "nickname": _only_match(formal, owners, ["id_key", "form"]),
         "name": _only_match(named.where(~F.col("has_own_id")), namesakes, name),
     }
@@ -68,11 +69,12 @@ def _similar_ids(mentions: DataFrame, namesakes: DataFrame) -> DataFrame:
     """The ids of the same last name that are one slip away. The alphabet bounds their number."""
 
     def slips(rows: DataFrame, name: str) -> DataFrame:
-        ids = rows.select("last_key", F.col("id_key").alias(name)).dropna().distinct()
+        ids = rows.select("last_key", F.col("id_key").alias(name)).dropna()
         return ids.withColumn("slip", F.explode(slip_keys(F.col(name))))
 
-    near = slips(mentions, "id_key").join(slips(namesakes, "similar_key"), ["last_key", "slip"])
-    return near.drop("slip").distinct()
+    keys, sought = ["last_key", "slip"], slips(mentions, "id_key")
+    offered = possibly_in(slips(namesakes, "similar_key"), sought, *keys)
+    return sought.distinct().join(offered.distinct(), keys).drop("slip").distinct()
 
 
 def _only_match(mentions: DataFrame, register: DataFrame, keys: Sequence[str]) -> DataFrame:

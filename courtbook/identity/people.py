@@ -18,7 +18,7 @@ from courtbook.identity.mentions import (
     gather_mentions,
 )
 from courtbook.identity.register import build_register, made_id
-from courtbook.operators.joins import lookup
+from courtbook.operators.joins import lookup, possibly_in
 from courtbook.operators.reshape import union_all
 from courtbook.runtime.scratch import materialize
 from courtbook.runtime.session import run_together
@@ -139,12 +139,14 @@ def _match_by_id(mentions: DataFrame, register: DataFrame) -> DataFrame:
     keys = ["player_id", "first_key"]
     names = register.withColumn("first_key", F.explode("first_keys")).groupBy(*keys)
     only_bearer = F.when(F.min("person_id") == F.max("person_id"), F.min("person_id"))
-    return lookup(mentions, names.agg(only_bearer.alias("person_id")), keys)
+    # Mentions are distinct, so a key has no more of them than there are ways to file its name.
+    return mentions.join(names.agg(only_bearer.alias("person_id")), keys, "left")
 
 
 def _match_the_rest(mentions: DataFrame, register: DataFrame) -> DataFrame:
     """Try the looser rules. A mention that fails them all keeps its id, or is given a new one."""
-    taken_ids = register.select("player_id", F.lit(True).alias("is_taken")).distinct()
+    mentioned = possibly_in(register, mentions, "player_id")
+    taken_ids = mentioned.select("player_id", F.lit(True).alias("is_taken")).distinct()
     is_free = F.isnotnull("player_id") & F.isnull("is_taken")
     added = {"has_own_id": is_free, "mention": F.monotonically_increasing_id()}
     rest = materialize(lookup(mentions, taken_ids, ["player_id"]).withColumns(added))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from courtbook.functions.dates import parse_slash_date
 from courtbook.functions.text import joined_key, match_key, null_if_empty
 from courtbook.operators.graphs import connected_components
-from courtbook.operators.joins import lookup, with_repeated_key
+from courtbook.operators.joins import sparse_lookup, with_repeated_key
 from courtbook.runtime.scratch import materialize
 
 
@@ -24,7 +24,7 @@ def build_register(bios: DataFrame) -> DataFrame:
     keyed = bios.withColumns({**listed, "born": parse_slash_date("birthdate")})
     profiles = keyed.select(*listed, "born", "college", "birthcity", "height", "weight")
     bearers = _with_bearers(materialize(profiles))
-    return lookup(bearers, _second_ids(bearers), ["bearer_id"]).select(
+    return sparse_lookup(bearers, _second_ids(bearers), ["bearer_id"]).select(
         *listed,
         match_key("player_id").alias("id_key"),
         F.year("born").alias("birth_year"),
@@ -52,7 +52,8 @@ def _with_bearers(bios: DataFrame) -> DataFrame:
     other_name = other_first_name | (F.col("last_key") != F.col("owner.last_key"))
     is_stranger = (F.col("born") != F.col("owner.born")) & other_name
     bearer_id = F.when(is_stranger, made_id("player_id", "born")).otherwise(F.col("player_id"))
-    return lookup(bios, shared, ["player_id"]).withColumn("bearer_id", bearer_id).drop("owner")
+    owned = sparse_lookup(bios, shared, ["player_id"])
+    return owned.withColumn("bearer_id", bearer_id).drop("owner")
 
 
 def _second_ids(bios: DataFrame) -> DataFrame:
@@ -68,10 +69,14 @@ def _second_ids(bios: DataFrame) -> DataFrame:
         joined_key(anchor, F.lit("birthplace"), match_key("birthcity")),
         joined_key("born", F.lit("build"), build),
     )
+    # The more people there are, the larger the share who have a last name and birth date in common.
+    # So the first name takes part in sifting them.
+    anchored = bios.where(anchor.isNotNull() & F.isnotnull("last_key"))
+    named = anchored.withColumn("first_key", F.explode("first_keys"))
+    profiled = named.withColumn("profile", F.xxhash64("first_key", "last_key", anchor))
     clues = (
-        with_repeated_key(bios, ["last_key", "born"])
+        with_repeated_key(profiled, ["profile"])
         .withColumn("detail", F.explode(evidence))
-        .withColumn("first_key", F.explode("first_keys"))
         .select("bearer_id", joined_key("first_key", "last_key", "detail").alias("clue"))
     )
     return connected_components(materialize(clues), "bearer_id", "clue", "person_id")

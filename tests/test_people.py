@@ -1,11 +1,15 @@
 """Resolving who is who. The people here are made up, and their ids are misspelt on purpose."""
 
 from pathlib import Path
+from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
 
 from courtbook.identity.people import propose_composite_corrections, resolve_person_identities
+from courtbook.identity.register import build_register
 from courtbook.sources.schemas import SOURCE_SCHEMAS
+from courtbook.sources.tables import read_table
 from tests.support.comparison import query, values
 from tests.support.tables import read_rows, rows
 
@@ -174,3 +178,15 @@ def test_the_curated_corrections_are_found_again_when_withheld(spark, sample_dir
     right = sum(found[entry[:3]] == person_of[entry[3]] for entry in curated)
     assert right / len(curated) >= 0.9
     assert right / matched >= 0.98
+
+
+def test_a_common_last_name_and_birth_date_alone_store_no_evidence(spark, sources, tmp_path):
+    people = [(f"doe{number}", f"Sam{number}", "1960/01/01", "North") for number in range(50)]
+    bios = rows("bioid firstname birthdate college", *people, ("second", *people[0][1:]))
+    with patch("courtbook.runtime.scratch.shared_folder", return_value=str(tmp_path)):
+        register = build_register(read_table(spark, sources(bios=bios), "bios"))
+    expected = {person[0]: person[0] for person in people} | {"second": "doe0"}
+    assert sorted(values(register, "source_id person_id")) == sorted(expected.items())
+    stored = map(pq.read_table, tmp_path.rglob("*.parquet"))
+    compared = [table["bearer_id"].to_pylist() for table in stored if "clue" in table.column_names]
+    assert set().union(*compared) == {"doe0", "second"}
