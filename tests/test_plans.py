@@ -11,6 +11,8 @@ from courtbook.marts.playoffs import playoff_runs
 from courtbook.operators.combinations import attach_all
 from courtbook.operators.joins import lookup
 from courtbook.operators.ranking import number_rows, top_k, with_rank
+from courtbook.plans.build import build_marts
+from courtbook.runtime.scratch import materialize
 from courtbook.staging.layer import Staging
 from courtbook.staging.models import superseded_entries
 from tests.support.tables import rows
@@ -116,3 +118,23 @@ def test_only_the_rows_of_crowded_keys_are_stored(cluster, skewed, tmp_path):
 def test_superseded_copies_of_one_draft_entry_are_split(cluster, sources):
     source_dir = sources(drafts=rows("playerid", *["a"] * 3000))
     assert largest_task_share(superseded_entries(Staging(cluster, source_dir).raw("drafts"))) < 0.2
+
+
+def test_without_a_crowded_key_there_is_only_the_ordinary_join(cluster, plan):
+    keys = cluster.range(100).toDF("key")
+    joins = plan(attach_all(keys, [keys.withColumn("detail", F.lit(1))], ["key"]))
+    assert joins.count(") SortMergeJoin") == 1
+
+
+def test_a_build_chooses_the_standing_draft_entries_once(spark, sources):
+    staged = Staging(spark, sources(bios=rows("bioid", "a"), drafts=rows("playerid", "a", None)))
+    standing, read = staged.drafts.collect(), []
+
+    def store(name, build):
+        mart = build()
+        read.extend(mart.inputFiles())
+        return materialize(mart)
+
+    build_marts(staged, store)
+    assert not [path for path in read + staged.drafts.inputFiles() if "drafts.parquet" in path]
+    assert sorted(staged.drafts.collect(), key=str) == sorted(standing, key=str)
